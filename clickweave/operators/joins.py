@@ -1,0 +1,19 @@
+"""Joins in which null is a key value like any other."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``on`` and an optional further condition; null matches null."""
+    partners = {name: f"_right_{name}" for name in on}
+    conditions = [F.col(name).eqNullSafe(F.col(partner)) for name, partner in partners.items()]
+    if where is not None:
+        conditions.append(where)
+    return left.join(right.withColumnsRenamed(partners), reduce(and_, conditions), how).drop(*partners.values())
