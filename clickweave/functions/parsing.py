@@ -1,12 +1,15 @@
-"""Strict conversion of text fields.
+"""Splitting lines into fields, and converting fields strictly.
 
-Spark's casts forgive padding, decimals in integers and partial dates. A loader that has to tell good
-records from bad ones cannot, so the spelling is checked before the cast.
+A loader has to say why it rejects a line. Spark's CSV reader does not tell how many fields a line had,
+and its casts forgive padding, decimals in integers and partial dates.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED_TEXT = r'(?:[^"\\]++|\\"?+)*+'
+_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _SPELLINGS = {
     "int": r"[+-]?\d+",
@@ -16,6 +19,18 @@ _SPELLINGS = {
 }
 
 
+def raw_fields(line: Column) -> Column:
+    """A CSV line's fields with their quotes still on. A quote that is never closed runs to the line's end."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The text of a raw field; null if it is empty."""
+    inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})', 1), F.lit('\\"'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+
+
 def parse_strictly(text: Column, kind: str) -> Column:
     """``text`` as the Spark type ``kind``; null if it is misspelt, out of range or not on the calendar."""
     if kind == "string":

@@ -10,10 +10,11 @@ from clickweave.functions.times import day_of, week_of
 from clickweave.jobs.loads import dated_loads
 from clickweave.operators.history import faulty_changes, newest_states, record_states
 from clickweave.operators.snapshots import keyed_delta, unique_records
-from clickweave.schema import DELETED, SCORE_KEY, UNCHANGED
+from clickweave.schema import DELETED, SCORE_FIELDS, SCORE_KEY, UNCHANGED, ddl
 from clickweave.sources.table import Table
 
 _WEEK = "score_week"
+_STATES = ddl({**SCORE_FIELDS, "change_no": "bigint", "deleted": "boolean", _WEEK: "date"})
 
 
 def _with_week(records: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ class ChangeStore:
     """The newest state of each record in ``scores``, deletes included, and a ``quarantine`` of invalid changes."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.scores = Table(spark, f"{output}/scores", _WEEK)
+        self.scores = Table(spark, f"{output}/scores", _WEEK, schema=_STATES)
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def start_from(self, snapshot: DataFrame) -> None:

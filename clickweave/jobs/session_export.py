@@ -9,10 +9,9 @@ from clickweave.operators.sessions import session_events
 from clickweave.schema import EVENT_COLUMNS, GAP_SECONDS
 from clickweave.sources.table import Table
 
-# RFC 4180 quoting, with padding and line breaks in values kept as they are.
+# Inside quotes, a backslash escapes a quote or a backslash. Padding and line breaks are kept as they are.
 CSV_OPTIONS = {
     "header": "true",
-    "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",

@@ -12,19 +12,24 @@ from clickweave.operators.sessions import activity_slots, merge_spans
 from clickweave.schema import GAP_SECONDS
 from clickweave.sources.table import Table
 
+_SESSIONS = (
+    "category string, user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
+    "events bigint, first_load date, last_load date, session_week date"
+)
+
 
 class SessionTable:
     """Sessions divided by the week of their start, each with the first and last load that added to it."""
 
     def __init__(self, spark: SparkSession, path: str, gap: int = GAP_SECONDS):
-        self.table = Table(spark, path, "session_week")
+        self.table = Table(spark, path, "session_week", schema=_SESSIONS)
         self.gap = gap
 
     def read(self) -> DataFrame:
         """The sessions of all loads so far."""
         return self.table.read().drop("session_week")
 
-    def add(self, events: DataFrame, load_date: str | None) -> None:
+    def add(self, events: DataFrame, load_date: str) -> None:
         """Merge in one load, unless it is done already. Its events may extend or fuse stored sessions.
 
         A stored session's bounds say all that matters about its events, so it takes part as one span.
@@ -57,6 +62,4 @@ def build_session_table(deliveries: DataFrame, output: str, gap: int = GAP_SECON
     sessions = SessionTable(deliveries.sparkSession, output, gap)
     for monday, events in dated_loads(deliveries.drop("product", "event_type"), week_of("received_at")):
         sessions.add(events, monday)
-    if not sessions.table.exists():
-        sessions.add(deliveries.limit(0), None)
     return sessions.read()

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration
 from clickweave.operators.events import timed
-from clickweave.operators.sessions import session_events
+from clickweave.operators.products import product_stays
 from clickweave.schema import GAP_SECONDS, SESSION
 
 SHAPE = ("duration", "events", "products")
 
 
-def session_shapes(events: DataFrame, gap: int = GAP_SECONDS, measures: Sequence[Column] = ()) -> DataFrame:
-    """Each session's ``duration``, number of ``events`` and of distinct ``products``, and any ``measures``."""
-    sessions = session_events(timed(events), gap=gap).groupBy(*SESSION, "session_end")
-    counted = sessions.agg(F.count("*").alias("events"), F.count_distinct("product").alias("products"), *measures)
-    return counted.withColumn("session_end", duration()).withColumnRenamed("session_end", "duration")
+def session_shapes(events: DataFrame, gap: int = GAP_SECONDS, least: Sequence[str] = ()) -> DataFrame:
+    """Each session's ``duration``, ``events`` and distinct ``products``, and its minimum of each of ``least``."""
+    sessions = product_stays(timed(events), gap, least).groupBy(*SESSION, duration().alias("duration"))
+    smallest = [F.min(name).alias(name) for name in least]
+    return sessions.agg(F.sum("events").alias("events"), F.count("product").alias("products"), *smallest)

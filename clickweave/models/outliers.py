@@ -40,9 +40,9 @@ def score_sessions(deliveries: DataFrame) -> DataFrame:
     ``pace`` is events per minute, high for scripts and retry storms. ``clock_error`` is the least number
     of seconds between any of its events and that event's arrival, high for a device with a wrong clock.
     """
-    clock_error = F.min(F.abs(seconds_between("event_time", "received_at"))).alias("clock_error")
+    checked = deliveries.withColumn("clock_error", F.abs(seconds_between("event_time", "received_at")))
     pace = F.expr("(events - 1) * 60 div (duration + 10)")
-    sessions = materialize(session_shapes(deliveries, measures=[clock_error]).withColumn("pace", pace))
+    sessions = materialize(session_shapes(checked, least=["clock_error"]).withColumn("pace", pace))
 
     surprises = {
         trait: F.lit([by_bin.get(nth, 0.0) for nth in range(max(by_bin) + 1)])[_bin(trait)]

@@ -1,23 +1,50 @@
 """Kinds of session, learned by k-means instead of fixed by duration bands."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.durations import BAND_LIMITS
 from clickweave.models.features import SHAPE, session_shapes
 from clickweave.sources.scratch import materialize
 
+_ATTEMPTS = 5
 
-def segment_sessions(events: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
+
+def segment_sessions(events: DataFrame, segments: int = 4) -> DataFrame:
     """Each session's shape and its ``segment``, clustered on the logarithms of duration, events and products.
 
     Most sessions have the same shape as many others, so k-means iterates over distinct shapes with weights.
     """
     shapes = materialize(session_shapes(events))
-    if shapes.isEmpty():
+    weighted = materialize(shapes.groupBy(*SHAPE).count())
+    distinct = weighted.count()
+    if min(segments, distinct) < 2:
         return shapes.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*(F.log1p(name) for name in SHAPE)))
-    weighted = materialize(shapes.groupBy(*SHAPE).count()).withColumn("features", point)
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=200, seed=seed)
-    return learner.fit(weighted).transform(shapes.withColumn("features", point)).drop("features")
+    # Among few points, the default initialization may draw fewer centres than it needs.
+    start = "k-means||" if distinct > 25 * segments else "random"
+    learner = KMeans(k=min(segments, distinct), initMode=start, maxIter=200, weightCol="count", predictionCol="segment")
+    return _best_fit(learner, weighted).transform(_with_points(shapes)).drop("features")
+
+
+def _with_points(shapes: DataFrame) -> DataFrame:
+    return shapes.withColumn("features", array_to_vector(F.array(*(F.log1p(name) for name in SHAPE))))
+
+
+def _best_fit(learner: KMeans, weighted: DataFrame) -> KMeansModel:
+    """Fit again from another start as long as the segments are no tighter than the duration bands."""
+    to_beat, models = _spread_within_bands(weighted), []
+    for seed in range(_ATTEMPTS):
+        models.append(learner.setSeed(seed).fit(_with_points(weighted)))
+        if models[-1].summary.trainingCost < to_beat:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _spread_within_bands(weighted: DataFrame) -> float:
+    """The summed squared distance of the sessions from the mean of their duration band."""
+    (low, high), weight = BAND_LIMITS, F.col("count")
+    spread = sum(F.sum(weight * x * x) - F.sum(weight * x) ** 2 / F.sum(weight) for x in map(F.log1p, SHAPE))
+    bands = weighted.groupBy(F.col("duration") < low, F.col("duration") <= high).agg(spread.alias("spread"))
+    return bands.agg(F.sum("spread")).first()[0]

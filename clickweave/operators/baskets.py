@@ -9,8 +9,7 @@ through the whole catalogue yields no candidates; it is only probed for the pair
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.operators.products import ITEM, identified
-from clickweave.operators.sessions import session_events
+from clickweave.operators.products import ITEM, identified, product_stays
 from clickweave.schema import GAP_SECONDS
 from clickweave.sources.scratch import materialize
 
@@ -24,7 +23,7 @@ _PAIR = ["category", "product_a", "product_b"]
 def viewed_together(events: DataFrame, gap: int = GAP_SECONDS, tile_products: int = TILE_PRODUCTS) -> DataFrame:
     """Pairs of products that are ``together`` in two sessions or more, and their ``lift`` over chance."""
     session = F.struct("session_start", "user_id").alias("session")
-    members = materialize(session_events(identified(events), gap=gap).select(*ITEM, session).distinct())
+    members = materialize(product_stays(identified(events), gap).select(*ITEM, session))
     widths = members.groupBy(*_BASKET).agg(F.count("*").alias("width"))
     sized = members.join(widths, _BASKET)
     products = materialize(

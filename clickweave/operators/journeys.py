@@ -17,6 +17,9 @@ from clickweave.sources.scratch import materialize
 # The steps of the purchase funnel in order: the name of each one's count, and its event type.
 PURCHASE_STEPS = (("viewed", "view"), ("checked", "stock_check"), ("carted", "cart_add"))
 
+# PrefixSpan keeps growing a prefix across the cluster until what follows it is at most this many items.
+_LOCAL_ITEMS = 2_000_000
+
 
 def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS, gap: int = GAP_SECONDS) -> DataFrame:
     """Per category, the sessions that reach each step and the mean seconds from the first step to the last.
@@ -86,6 +89,6 @@ def frequent_sequences(
         return events.sparkSession.createDataFrame([], "pattern array<string>, sessions bigint")
 
     # PrefixSpan rounds its support up to a count; half a session less is safe from floating-point error.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=longest)
+    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=longest, maxLocalProjDBSize=_LOCAL_ITEMS)
     found = miner.findFrequentSequentialPatterns(sequences).withColumn("pattern", F.flatten("sequence"))
     return found.where(F.size("pattern") == F.size("sequence")).select("pattern", F.col("freq").alias("sessions"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import (
@@ -13,9 +13,9 @@ from clickweave.functions.durations import (
     event_seconds,
     hundredths,
 )
-from clickweave.functions.times import day_of, seconds
+from clickweave.functions.times import day_of, epoch_seconds, seconds
 from clickweave.operators.joins import null_safe_join
-from clickweave.operators.sessions import gap_sessions, merge_spans
+from clickweave.operators.sessions import activity_slots
 from clickweave.schema import SESSION_KEY
 from clickweave.sources.scratch import materialize
 
@@ -79,18 +79,36 @@ def daily_report(sessions: DataFrame) -> DataFrame:
 
 
 def gap_sensitivity(events: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) -> DataFrame:
-    """Session counts and lengths per category under each of several timeouts, from events.
+    """Session counts and lengths per category under each of several timeouts, from events in whole seconds.
 
-    The events are read once: sessions of a longer gap are fused from those of the shortest.
+    One pass over slots as wide as the shortest timeout serves all of them: the pause before a slot
+    either opens a session or adds to one.
     """
-    finest = gap_sessions(events, gap=min(gaps)).withColumn("gap_seconds", F.explode(F.lit(list(gaps))))
-    sessions = merge_spans(finest, [*SESSION_KEY, "gap_seconds"], F.col("gap_seconds"))
-    return sessions.groupBy("category", "gap_seconds").agg(
-        F.count("*").alias("sessions"),
-        F.count_if(F.col("events") == 1).alias("bounces"),
-        F.sum(duration()).alias("seconds"),
-        F.max(duration()).alias("longest"),
+    slots = activity_slots(events, width=min(gaps)).select(
+        *SESSION_KEY, "events", epoch_seconds("session_start").alias("first"), epoch_seconds("session_end").alias("last")
+    )
+    first, last, history = F.col("first"), F.col("last"), Window.partitionBy(*SESSION_KEY).orderBy("first")
+    endless = F.lit(max(gaps))
+    paused = slots.withColumns(
+        {
+            "before": F.coalesce(first - F.lag(last).over(history), endless),
+            "after": F.coalesce(F.lead(first).over(history) - last, endless),
+        }
     )
+    before, after = F.col("before"), F.col("after")
+    aged = paused.withColumns({f"age_{gap}": last - F.max(F.when(before >= gap, first)).over(history) for gap in gaps})
+
+    def figures(gap: int) -> Column:
+        return F.struct(
+            F.lit(gap).alias("gap_seconds"),
+            F.count_if(before >= gap).alias("sessions"),
+            F.count_if((F.col("events") == 1) & (before >= gap) & (after >= gap)).alias("bounces"),
+            F.sum(last - first + F.when(before < gap, before).otherwise(0)).alias("seconds"),
+            F.max(f"age_{gap}").alias("longest"),
+        )
+
+    reports = aged.groupBy("category").agg(F.array(*map(figures, gaps)).alias("reports"))
+    return reports.select("category", F.inline("reports"))
 
 
 def peak_concurrency(sessions: DataFrame, by: str = "category") -> DataFrame:
@@ -129,7 +147,7 @@ def robot_impact(sessions: DataFrame, min_events: int = 50, seconds_per_event: i
     )
     judged = usage.withColumn("robot", F.bool_or("hectic").over(Window.partitionBy("user_id")))
 
-    def mean_time(counted):
+    def mean_time(counted: Column) -> Column:
         total = F.sum(F.when(counted, F.col("event_seconds")))
         return total.cast("double") / F.sum(F.when(counted, F.col("events")))
 

@@ -1,5 +1,6 @@
 """Positions, neighbours and ranks, without giving one task a whole key or the whole table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +10,13 @@ from clickweave.functions.times import day_of, seconds
 from clickweave.operators.joins import null_safe_join
 from clickweave.sources.scratch import materialize
 
-# A key with more rows than this is sorted by several tasks.
+# A key with more rows than this is sorted by several tasks, each taking no more than about a block.
 HOT_KEY_ROWS = 50_000
+BLOCK_ROWS = 2_000_000
+
+# Bounds on what is broadcast. A key that is not among the largest 10,000 has under 0.01% of the rows.
+_BROADCAST_KEYS = 10_000
+_BROADCAST_BLOCKS = 100_000
 
 # A block of time is this many times as long as its overlap with the next one.
 BLOCK_TO_OVERLAP = 12
@@ -26,12 +32,14 @@ def in_sequence(
     into sorted blocks of even size, and each block is told how the blocks before it ended.
     """
     if not keys:
-        return _sequence_in_blocks(rows, keys, order)
-    hot_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > hot_key_rows).select(*keys))
-    if hot_keys.isEmpty():
+        return _sequence_in_blocks(rows, keys, order, rows.count())
+    large_keys = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_key_rows)
+    hot_keys = materialize(large_keys.orderBy(F.desc("_rows")).limit(_BROADCAST_KEYS))
+    hot_row_count = hot_keys.agg(F.sum("_rows")).first()[0]
+    if not hot_row_count:
         return _sequence_in_groups(rows, keys, order)
-    ordinary = _sequence_in_groups(null_safe_join(rows, hot_keys, keys, "anti"), keys, order)
-    return ordinary.unionByName(_sequence_in_blocks(null_safe_join(rows, hot_keys, keys, "semi"), keys, order))
+    ordinary, hot = (null_safe_join(rows, F.broadcast(hot_keys), keys, how) for how in ("anti", "semi"))
+    return _sequence_in_groups(ordinary, keys, order).unionByName(_sequence_in_blocks(hot, keys, order, hot_row_count))
 
 
 def _sequence_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,10 +49,11 @@ def _sequence_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[s
     )
 
 
-def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
+    block_count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS))
     # The input partition splits runs of equal rows and, unlike a random salt, is the same when a task is
     # retried. Range bounds come from a sample, so the blocks are stored before they are read twice.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(block_count, *keys, *order, "_origin")
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()).drop("_origin"))
     group = ["_block", *keys]
 
@@ -55,9 +64,12 @@ def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
         F.sum("_rows").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
         F.lag("_last").over(earlier).alias("_last_before"),
     ).where(F.col("_rows_before").isNotNull())
-
     # Only a block's first key can continue from the block before: at most one handover per block.
-    joined = null_safe_join(_sequence_in_groups(blocks, group, order), F.broadcast(handovers), group, "left")
+    if block_count <= _BROADCAST_BLOCKS:
+        handovers = F.broadcast(handovers)
+
+    in_blocks = _sequence_in_groups(blocks.repartitionById(block_count, "_block"), group, order)
+    joined = null_safe_join(in_blocks, handovers, group, "left")
     continued = {
         "position": F.col("position") + F.coalesce("_rows_before", F.lit(0)),
         "previous": F.coalesce("previous", "_last_before"),
@@ -91,7 +103,7 @@ def with_time_rank(rows: DataFrame, time: str, name: str) -> DataFrame:
 
     Each day's distinct seconds are ranked on their own; only one count per day is summed in one task.
     """
-    times = rows.select(time).distinct().withColumn("_day", day_of(time))
+    times = rows.select(time).where(F.col(time).isNotNull()).distinct().withColumn("_day", day_of(time))
     before = F.sum("count").over(Window.orderBy("_day")) - F.col("count")
     offsets = times.groupBy("_day").count().select("_day", before.alias("_before"))
     in_day = times.withColumn("_in_day", F.row_number().over(Window.partitionBy("_day").orderBy(time)))

@@ -1,5 +1,7 @@
 """Products in sessions: time spent, rankings, entries and exits, switches and co-occurrence."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from clickweave.functions.times import week_of
 from clickweave.operators.events import timed, with_values
 from clickweave.operators.joins import null_safe_join
 from clickweave.operators.ordering import top_per_group, with_neighbour
-from clickweave.operators.sessions import session_events
+from clickweave.operators.sessions import activity_slots, attach_sessions, gap_sessions
 from clickweave.operators.snapshots import compare_sides
 from clickweave.schema import GAP_SECONDS, SESSION, SESSION_KEY
+from clickweave.sources.scratch import materialize
 
 ITEM = ("category", "product")
 
@@ -36,22 +39,36 @@ def weekly_ranking_changes(product_sessions: DataFrame, count: int = 10) -> Data
     """
     weekly = product_sessions.groupBy(*ITEM, week_of("session_start").alias("week"))
     totals = weekly.agg(F.sum(duration()).alias("seconds"))
-    ranked = top_per_group(totals, ["category", "week"], [F.desc("seconds"), "product"], count)
+    ranked = materialize(top_per_group(totals, ["category", "week"], [F.desc("seconds"), "product"], count))
     # A ranking is the new side of its own week and the old side of the next.
     sides = F.stack(F.lit(2), "week", F.lit(True), F.date_add("week", 7), F.lit(False)).alias("week", "is_new")
     changes = compare_sides(ranked.select(*ITEM, "rank", sides), ["category", "week", "product"], ["rank"])
     return changes.join(ranked.select("week").distinct(), "week", "semi").select(*changes.columns)
 
 
+def product_stays(events: DataFrame, gap: int = GAP_SECONDS, least: Sequence[str] = ()) -> DataFrame:
+    """One row per inactivity session and product, with its ``first`` and ``last`` time and its ``events``.
+
+    For the columns in ``least`` it has the smallest value. Events are reduced per slot of time before
+    they meet their sessions.
+    """
+    smallest = [F.min(name).alias(name) for name in least]
+    slots = activity_slots(events, [*SESSION_KEY, "product"], gap, measures=smallest)
+    stints = slots.withColumnsRenamed({"session_start": "first", "session_end": "last"})
+    sessions = gap_sessions(events, gap=gap).select(*SESSION, "session_end")
+    return (
+        attach_sessions(stints, sessions, time="first", how="inner")
+        .groupBy(*SESSION, "session_end", "product")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), *smallest)
+    )
+
+
 def entries_and_exits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """Per product, the sessions that contain it, begin on it, end on it, and hold no other product.
 
     Events without a product keep a session alive but are neither its entry nor its exit.
     """
-    in_sessions = with_values(session_events(events, gap=gap), "product")
-    stays = in_sessions.groupBy(*SESSION, "product").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
-    )
+    stays = materialize(with_values(product_stays(events, gap), "product").select(*SESSION, "product", "first", "last"))
     ends = stays.groupBy(*SESSION).agg(
         F.min(F.struct("first", "product"))["product"].alias("entry"),
         F.max(F.struct("last", "product"))["product"].alias("exit"),
@@ -67,8 +84,7 @@ def entries_and_exits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
             F.count_if(F.col("enters") & F.col("alone")).alias("sole"),
         )
     )
-    # Counting both times keeps this branch's input the same as the other's, so they share one shuffle.
-    containing = stays.groupBy(*ITEM).agg(F.count(F.coalesce("first", "last")).alias("sessions"))
+    containing = stays.groupBy(*ITEM).agg(F.count("*").alias("sessions"))
     return null_safe_join(containing, counted_ends, ITEM, "left").fillna(0, ["entries", "exits", "sole"])
 
 

@@ -17,6 +17,7 @@ from clickweave.operators.events import cut_to_seconds, with_values
 from clickweave.operators.joins import null_safe_join
 from clickweave.operators.ordering import in_sequence, with_time_rank
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
+from clickweave.sources.scratch import materialize
 
 
 def activity_slots(
@@ -35,7 +36,7 @@ def activity_slots(
     )
 
 
-def chain_spans(spans: DataFrame, keys: Sequence[str] = SESSION_KEY, gap: Column | int = GAP_SECONDS) -> DataFrame:
+def chain_spans(spans: DataFrame, keys: Sequence[str] = SESSION_KEY, gap: int = GAP_SECONDS) -> DataFrame:
     """Add ``session_seq``, the number within its key of the session that a span is part of.
 
     A span is any row with ``session_start`` and ``session_end`` and no pause of ``gap`` inside: a slot,
@@ -48,10 +49,7 @@ def chain_spans(spans: DataFrame, keys: Sequence[str] = SESSION_KEY, gap: Column
 
 
 def merge_spans(
-    spans: DataFrame,
-    keys: Sequence[str] = SESSION_KEY,
-    gap: Column | int = GAP_SECONDS,
-    measures: Sequence[Column] = (),
+    spans: DataFrame, keys: Sequence[str] = SESSION_KEY, gap: int = GAP_SECONDS, measures: Sequence[Column] = ()
 ) -> DataFrame:
     """Fuse a key's spans that are less than ``gap`` seconds apart, aggregating any ``measures`` over them."""
     return (
@@ -109,12 +107,12 @@ def session_events(
 
 def with_end_rank(sessions: DataFrame) -> DataFrame:
     """Add ``session_id``, the dense rank of the session's end. Sessions that end together share it."""
-    return with_time_rank(sessions, "session_end", "session_id")
+    return with_time_rank(materialize(sessions), "session_end", "session_id")
 
 
 def with_unique_ids(sessions: DataFrame, keys: Sequence[str] = SESSION_KEY, first: int = 1) -> DataFrame:
     """Add ``session_id``, counting all sessions from ``first`` by their end and then their keys."""
-    numbered = in_sequence(sessions, [], ["session_end", *keys])
+    numbered = in_sequence(materialize(sessions), [], ["session_end", *keys])
     return numbered.select(*sessions.columns, (F.col("position") + (first - 1)).alias("session_id"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.parsing import parse_strictly
+from clickweave.functions.parsing import parse_strictly, raw_fields, unquote
 from clickweave.schema import EVENT_FIELDS, SCORE_FIELDS, ddl
 from clickweave.sources.scratch import materialize
 
@@ -27,10 +27,6 @@ def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _text_schema(names: Sequence[str]) -> str:
-    return ddl(dict.fromkeys(names, "string"))
-
-
 def _pick(rows: DataFrame, only: Labels) -> DataFrame:
     for label, value in (only or {}).items():
         if label in rows.columns:
@@ -72,11 +68,10 @@ def holds_record() -> Column:
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each line's fields as text columns, and ``complete``: whether it has just as many as ``names``."""
-    options = {**_DIALECT, "columnNameOfCorruptRecord": "_misfit"}
-    record = F.from_csv("line_text", _text_schema([*names, "_misfit"]), options)
-    # Behind a generator, later filters on the fields cannot make Spark parse the line again.
-    fields = lines.select("*", F.inline(F.array(record)))
-    return fields.withColumn("complete", F.col("_misfit").isNull()).drop("_misfit")
+    # Behind a generator, later filters on the fields cannot make Spark split the line again.
+    split = lines.withColumn("_fields", F.explode(F.array(raw_fields(F.col("line_text")))))
+    fields = {name: unquote(F.get("_fields", nth)) for nth, name in enumerate(names)}
+    return split.withColumns({**fields, "complete": F.size("_fields") == len(names)}).drop("_fields")
 
 
 def with_types(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -89,17 +84,18 @@ def read_fields(spark: SparkSession, location: str, names: Sequence[str], only:
     if _is_archive(location):
         records = split_lines(read_lines(spark, location, only).where(holds_record()), names)
     else:
-        records = _pick(spark.read.options(**_DIALECT).csv(location, schema=_text_schema(names), header=True), only)
+        as_text = ddl(dict.fromkeys(names, "string"))
+        records = _pick(spark.read.options(**_DIALECT).csv(location, schema=as_text, header=True), only)
     return records.select(*names)
 
 
 def header_names(spark: SparkSession, location: str, expected: Sequence[str]) -> list[str]:
     """What the header calls the ``expected`` columns, or ``expected`` itself if it has no usable names."""
     if _is_archive(location):
-        headers = split_lines(read_lines(spark, location).where(F.col("line_no") == 1), expected)
-        names = list(headers.orderBy("file_id").select(*expected).first() or ())
+        first_lines = read_lines(spark, location).where(F.col("line_no") == 1).orderBy("file_id")
     else:
-        names = spark.read.options(**_DIALECT).csv(location, header=True).columns[: len(expected)]
+        first_lines = with_file_splits(spark.read.text(location)).where(F.col("split") == 0)
+    names = list(split_lines(first_lines.limit(1), expected).select(*expected).first() or ())
     usable = {name.lower() for name in names if name and name.isidentifier()}
     return names if len(usable) == len(expected) else list(expected)
 

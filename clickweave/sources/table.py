@@ -17,7 +17,10 @@ from clickweave.sources import files
 
 
 class Table:
-    """A folder of files with atomic commits, optionally divided by the values of one column."""
+    """A folder of files with atomic commits, optionally divided by the values of one column.
+
+    A table takes its schema from what is written. With a declared ``schema`` it can be read before that.
+    """
 
     def __init__(
         self,
@@ -26,10 +29,12 @@ class Table:
         partition_by: str | None = None,
         file_format: str = "parquet",
         options: dict[str, str] | None = None,
+        schema: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.schema = schema
         self._layout = {"format": file_format, "options": options or {}}
         self._known_commits: list[dict] = []
 
@@ -63,7 +68,9 @@ class Table:
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The committed rows. Later commits do not change the returned DataFrame."""
         if not self.exists():
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing has been committed to {self.path}")
+            return self.spark.createDataFrame([], self.schema)
         latest = self._known_commits[-1]
         schema = StructType.fromJson(latest["schema"])
         reader = self.spark.read.format(latest["format"]).schema(schema).options(**latest["options"])

@@ -9,6 +9,10 @@ from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 from clickweave.streaming.runner import run_streams, to_loads
 
+_ACCOUNTS = (
+    "file_id string, skipped bigint, rejected bigint, loaded bigint, first_time timestamp_ntz, last_time timestamp_ntz"
+)
+
 
 def file_accounts(judged: DataFrame) -> DataFrame:
     """Per file, how many lines were skipped, rejected and loaded, and the times that the loaded ones span."""
@@ -27,7 +31,7 @@ def watch_click_files(
     spark: SparkSession, source: str, output: str, files_per_batch: int = 1000, every: str | None = None
 ) -> DataFrame:
     """Load each new file in ``source`` once, as the batch ingest does, and return the table ``accounts``."""
-    store, accounts = ClickStore(spark, output), Table(spark, f"{output}/accounts")
+    store, accounts = ClickStore(spark, output), Table(spark, f"{output}/accounts", schema=_ACCOUNTS)
 
     def ingest(lines: DataFrame, load: str) -> None:
         judged = materialize(judge_click_lines(number_lines(lines)))

@@ -13,13 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from clickweave.functions.times import as_instant, floor_time, seconds, wall_clock
 from clickweave.operators.events import with_values
-from clickweave.schema import EVENT_COLUMNS
+from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, ddl
 from clickweave.sources.table import Table
 from clickweave.streaming.inbox import is_end_marker
 from clickweave.streaming.runner import run_streams, to_files, to_loads
 
 TOLERANCE_SECONDS = 3600
 
+_GAUGE = "category string, as_of timestamp_ntz, events bigint, users bigint, state string"
+
 
 def _is_punctual() -> Column:
     arrival, tolerance = F.col("received_at"), seconds(TOLERANCE_SECONDS)
@@ -60,7 +62,7 @@ def deduplicate(deliveries: DataFrame, output: str, every: str | None = None) ->
     shuffle a storm of copies to one task. An event is new if all its deliveries came in this batch.
     """
     spark = deliveries.sparkSession
-    events = Table(spark, f"{output}/events")
+    events = Table(spark, f"{output}/events", schema=ddl(EVENT_FIELDS))
     stamped = watermarked(deliveries.where(~is_end_marker())).withColumn("batch_time", F.current_timestamp())
     sightings = stamped.groupBy("clock", *EVENT_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
     fresh = sightings.where("new").select(*EVENT_COLUMNS)
@@ -76,7 +78,8 @@ def active_users(deliveries: DataFrame, output: str, minutes: int = 5, every: st
     are not, the table ``presence`` remembers who has been counted.
     """
     spark = deliveries.sparkSession
-    gauge, presence = Table(spark, f"{output}/gauge", "state"), Table(spark, f"{output}/presence")
+    gauge = Table(spark, f"{output}/gauge", "state", schema=_GAUGE)
+    presence = Table(spark, f"{output}/presence")
 
     def update(batch: DataFrame, load: str) -> None:
         final = F.col("as_of") <= frontier(batch)

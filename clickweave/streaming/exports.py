@@ -16,6 +16,7 @@ from clickweave.sources.warehouse import TABLES
 from clickweave.streaming.runner import run_streams, to_loads
 
 _STATUSES = (INSERTED, UPDATED, DELETED)
+_COUNTS = "export_date date, inserted bigint, updated bigint, deleted bigint, unchanged bigint"
 
 
 def deliver_exports(exports: DataFrame, inbox: str) -> None:
@@ -45,7 +46,7 @@ def publish_deltas(
     The table ``latest`` keeps the newest snapshot, so the inbox need not.
     """
     deltas = Table(spark, f"{output}/deltas", "export_date")
-    counts, latest = Table(spark, f"{output}/counts"), Table(spark, f"{output}/latest")
+    counts, latest = Table(spark, f"{output}/counts", schema=_COUNTS), Table(spark, f"{output}/latest")
     export_date = F.col("export_date")
 
     def publish(announcements: DataFrame, _: str) -> None:
@@ -61,7 +62,4 @@ def publish_deltas(
 
     announcements = spark.readStream.option("maxFilesPerTrigger", exports_per_batch).text(f"{inbox}/ready/*")
     run_streams(spark, output, {"deltas": to_loads(announcements, publish)}, every)
-    if counts.exists():
-        return counts.read()
-    nothing = spark.createDataFrame([], TABLES["score_exports"])
-    return change_counts(nothing, changelog(nothing))
+    return counts.read()

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from clickweave.jobs.score_tables import ChangeStore
 from clickweave.operators.history import record_states
 from clickweave.operators.snapshots import latest_records
-from clickweave.schema import SCORE_FIELDS
+from clickweave.schema import SCORE_FIELDS, ddl
 from clickweave.sources.table import Table
 from clickweave.streaming.runner import run_streams, to_loads
 
 # The number of folders that users are hashed into. An existing table depends on it.
 USER_SHARDS = 16
 
+_LATEST = f"{ddl(SCORE_FIELDS)}, change_no bigint, shard bigint"
+
 
 def compact_changes(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Merge each batch into a :class:`~clickweave.jobs.score_tables.ChangeStore`, and return its records."""
@@ -23,7 +25,7 @@ def compact_changes(changes: DataFrame, output: str, every: str | None = None) -
 
 def track_latest_scores(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the table ``latest``, each user's most recent reported score, and return it. Deletes are ignored."""
-    latest = Table(changes.sparkSession, f"{output}/latest", "shard")
+    latest = Table(changes.sparkSession, f"{output}/latest", "shard", schema=_LATEST)
 
     def most_recent(stored: DataFrame, reported: DataFrame) -> DataFrame:
         return latest_records(stored.unionByName(reported), ["user_id"], ["score_date", "change_no"])

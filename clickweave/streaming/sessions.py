@@ -13,12 +13,16 @@ from clickweave.operators.breaks import change_sessions
 from clickweave.operators.events import timed
 from clickweave.operators.products import ITEM, time_spent, top_products
 from clickweave.operators.sessions import attach_sessions, session_events
-from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
+from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, ddl
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 from clickweave.streaming.clicks import accepted, frontier, rejects, watermarked
 from clickweave.streaming.runner import run_streams, to_files, to_loads
 
+_BANDS = "day date, category string, band string, sessions bigint"
+_ENRICHED = f"{ddl(EVENT_FIELDS)}, session_start timestamp_ntz, session_end timestamp_ntz, state string"
+_RANKING = "category string, rank int, product string, seconds bigint"
+
 
 def closed_sessions(deliveries: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """A stream with one row per inactivity session, emitted when the watermark has passed it."""
@@ -53,7 +57,7 @@ def _add_up(table: Table, rows: DataFrame, load: str, measure: str) -> None:
 def count_bands(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
     """Keep the table ``bands``, the known users' final sessions per day, category and band, and return it."""
     spark = deliveries.sparkSession
-    bands = Table(spark, f"{output}/bands")
+    bands = Table(spark, f"{output}/bands", schema=_BANDS)
 
     def update(sessions: DataFrame, load: str) -> None:
         groups = sessions.groupBy(day_of("session_start").alias("day"), "category", duration_band().alias("band"))
@@ -74,7 +78,7 @@ def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
     which each batch replaces in the same commit.
     """
     spark = deliveries.sparkSession
-    events = Table(spark, f"{output}/events", "state")
+    events = Table(spark, f"{output}/events", "state", schema=_ENRICHED)
 
     def update(batch: DataFrame, load: str) -> None:
         enriched = session_events(events.along_with(timed(accepted(batch)), ["open"]), gap=gap)
@@ -94,7 +98,8 @@ def rank_products(
     """
     spark = deliveries.sparkSession
     sessions = Table(spark, f"{output}/sessions", "state")
-    totals, ranking, pending = (Table(spark, f"{output}/{name}") for name in ("totals", "ranking", "pending"))
+    totals, pending = Table(spark, f"{output}/totals"), Table(spark, f"{output}/pending")
+    ranking = Table(spark, f"{output}/ranking", schema=_RANKING)
 
     def update(batch: DataFrame, load: str) -> None:
         touches = pending.along_with(timed(accepted(batch)).drop("event_type"))

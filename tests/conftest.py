@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clickweave.sources import files
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -55,3 +56,17 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def fail_commit(monkeypatch):
+    """Arm one failure: a commit whose path contains the given text stops after its files are written."""
+    publish, armed = files.publish_text, []
+
+    def publish_or_fail(spark, path, text):
+        if armed and armed[0] in path:
+            raise OSError(f"stopped before {armed.pop()}")
+        publish(spark, path, text)
+
+    monkeypatch.setattr(files, "publish_text", publish_or_fail)
+    return armed.append

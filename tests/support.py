@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,3 +86,17 @@ def assert_matches_sql(result, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_same_rows(rows(result), expected)
+
+
+def write_csv_files(data_dir, table, folder, where="true", line_end="\n"):
+    """Unpack a table of lines into files named ``<file_id>.csv``, and return the folder's path."""
+    folder.mkdir(parents=True, exist_ok=True)
+    query = f"SELECT file_id, list(line_text ORDER BY line_no) FROM {table} WHERE {where} GROUP BY 1"
+    for file_id, lines in sql_rows(data_dir, query):
+        (folder / f"{file_id}.csv").write_bytes("".join(line + line_end for line in lines).encode())
+    return str(folder)
+
+
+def with_file_numbers(result):
+    """A result on the files of :func:`write_csv_files`, with their paths turned back into ids."""
+    return result.withColumn("file_id", F.regexp_extract("file_id", r"(\d+)\.csv$", 1).cast("long"))
