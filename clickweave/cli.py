@@ -59,7 +59,8 @@ _INBOX_TABLES = {"deliveries": "click_events", "changes": "score_changes"}
 def _add_command(commands, job: Callable) -> None:
     """Give a job a command with its parameters: positional if they are required, else as options."""
     description = inspect.getdoc(job)
-    command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+    summary = description.splitlines()[0]
+    command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=description)
     command.set_defaults(job=job)
     for name, parameter in inspect.signature(job).parameters.items():
         default, flag = parameter.default, f"--{name.replace('_', '-')}"
@@ -67,7 +68,8 @@ def _add_command(commands, job: Callable) -> None:
             continue
         if default is parameter.empty:
             kind = "a folder of Parquet files" if parameter.annotation is DataFrame else None
-            command.add_argument(name, metavar=name, help=kind, choices=QUERIES if (job, name) == (query, "name") else None)
+            choices = QUERIES if (job, name) == (query, "name") else None
+            command.add_argument(name, metavar=name, help=kind, choices=choices)
         elif isinstance(default, tuple):
             command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
         else:

@@ -58,6 +58,11 @@ def to_utc(time: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), _column(time))
 
 
+def second_bit(time: Column | str, width: int = 60) -> Column:
+    """The bit for a time's second in a bitmap of its minute, or of a part of it that is ``width`` long."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.second(time) % width)
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar date of a time."""
     return _column(time).cast("date")

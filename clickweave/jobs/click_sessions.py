@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import with_values
+from clickweave.operators.nulls import with_values
 from clickweave.operators.ordering import in_sequence
 from clickweave.operators.sessions import attach_sessions, gap_sessions, with_unique_ids
 from clickweave.schema import EVENT_COLUMNS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY

@@ -7,8 +7,8 @@ from clickweave.functions.durations import BAND_LABELS
 from clickweave.functions.times import to_utc
 from clickweave.operators.breaks import sessionize_on_change
 from clickweave.operators.events import timed
-from clickweave.operators.joins import null_safe_join
 from clickweave.operators.metrics import average_duration, duration_bands, median_duration
+from clickweave.operators.nulls import null_safe_join
 from clickweave.operators.products import time_spent, top_products
 from clickweave.operators.sessions import attach_sessions, gap_sessions, with_end_rank
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, SHOP_TIME_ZONE
@@ -38,9 +38,9 @@ def analyse_sessions(
 
     records = with_types(read_untyped(spark, source, EVENT_COLUMNS).toDF(*EVENT_COLUMNS), EVENT_FIELDS)
     events = materialize(timed(records).withColumn("event_time", to_utc("event_time", zone)))
-    sessions = materialize(gap_sessions(events, gap=gap))
+    sessions = with_end_rank(gap_sessions(events, gap=gap).drop("session_seq"))
 
-    deliver("gap_session_events", attach_sessions(events, with_end_rank(sessions.select(*SESSION_KEY, *SESSION_BOUNDS))))
+    deliver("gap_session_events", attach_sessions(events, sessions.drop("events")))
     by_product = deliver("product_session_events", sessionize_on_change(events, gap=gap))
     product_sessions = by_product.select(*SESSION_KEY, *SESSION_BOUNDS, "product").distinct()
     return _overview(

@@ -66,8 +66,9 @@ def predict_carts(events: DataFrame, cutoff: str) -> DataFrame:
     else:
         learner = LogisticRegression(regParam=_RIDGE, tol=1e-5, probabilityCol="odds")
         future = learner.fit(past.withColumn("label", F.col("carted").cast("double"))).transform(future)
-        probability = F.least(F.greatest(vector_to_array(F.col("odds"))[1], F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-    return future.select(*SESSION, "carted", probability.alias("probability"))
+        probability = vector_to_array(F.col("odds"))[1]
+    never_certain = F.least(F.greatest(probability, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+    return future.select(*SESSION, "carted", never_certain.alias("probability"))
 
 
 def forecast_durations(events: DataFrame, cutoff: str) -> DataFrame:

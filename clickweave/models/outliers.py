@@ -48,7 +48,8 @@ def score_sessions(deliveries: DataFrame) -> DataFrame:
         trait: F.lit([by_bin.get(nth, 0.0) for nth in range(max(by_bin) + 1)])[_bin(trait)]
         for trait, by_bin in learn_surprises(sessions).items()
     }
-    worst = F.greatest(*(F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in surprises.items()))
+    named = [F.struct(size.alias("size"), F.lit(trait).alias("trait")) for trait, size in surprises.items()]
+    worst = F.greatest(*named)
     return sessions.withColumns(
         {"strangeness": sum(surprises.values()), "reason": F.when(worst["size"] > 0, worst["trait"])}
     )

@@ -29,7 +29,7 @@ def product_ties(events: DataFrame, reverse_weight: float = 0.5) -> DataFrame:
     )
     of_product = Window.partitionBy(*ITEM)
     strength = F.col("votes") / (F.sum("votes").over(of_product) + _DOUBTERS)
-    return ties.select(*ITEM, "next_product", strength.alias("strength"), F.bool_or("left").over(of_product).alias("left"))
+    return ties.withColumns({"strength": strength, "left": F.bool_or("left").over(of_product)}).drop("votes")
 
 
 def next_products(events: DataFrame, count: int = 3) -> DataFrame:

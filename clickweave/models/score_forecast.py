@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import with_values
+from clickweave.operators.nulls import with_values
 from clickweave.operators.snapshots import unique_records
 from clickweave.schema import SCORE_FIELDS
 from clickweave.sources.scratch import materialize

@@ -6,7 +6,8 @@ See Halfaker et al., "User Session Identification Based on Strong Regularities i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import event_sequence, timed, with_values
+from clickweave.operators.events import event_sequence, timed
+from clickweave.operators.nulls import with_values
 from clickweave.schema import SESSION_KEY
 
 _FIT_SCHEMA = (

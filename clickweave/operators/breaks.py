@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration
-from clickweave.functions.times import epoch_seconds, floor_time, from_epoch_seconds, seconds
+from clickweave.functions.times import epoch_seconds, floor_time, from_epoch_seconds, second_bit, seconds
 from clickweave.operators.events import cut_to_seconds, event_sequence, timed
 from clickweave.operators.ordering import in_sequence, with_neighbour
 from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans, with_end_rank
@@ -132,8 +132,7 @@ def bounded_sessions(
     """
     events = timed(events, time).select(*keys, time)
     width = math.gcd(60, gap, max_seconds)
-    active = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.second(time) % width))
-    slots = activity_slots(events, keys, width, time, [active.alias("active")])
+    slots = activity_slots(events, keys, width, time, [F.bit_or(second_bit(time, width)).alias("active")])
     bitmaps = F.collect_list(F.struct(epoch_seconds("slot").alias("at"), "active"))
     sessions = materialize(merge_spans(slots, keys, gap, [bitmaps.alias("bitmaps")]))
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import day_of, epoch_seconds, floor_time, seconds, seconds_between, to_utc
+from clickweave.functions.times import epoch_seconds, floor_time, seconds, seconds_between, to_utc
 from clickweave.operators.ordering import in_sequence
-from clickweave.schema import EVENT_COLUMNS, SESSION_KEY, SHOP_TIME_ZONE
+from clickweave.schema import SESSION_KEY, SHOP_TIME_ZONE
 
 # An event that takes longer than this to reach the collector is late.
 LATE_SECONDS = 3600
@@ -23,13 +23,6 @@ def timed(events: DataFrame, time: str = "event_time") -> DataFrame:
     return cut_to_seconds(events.where(F.col(time).isNotNull()), time)
 
 
-def with_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with no null in ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
-
-
 def with_utc_time(events: DataFrame, zone: str = SHOP_TIME_ZONE, time: str = "event_time") -> DataFrame:
     """Add ``utc_time`` and ``epoch_seconds``, both in whole seconds, for times read off clocks in ``zone``."""
     shifted = events.withColumn("utc_time", to_utc(time, zone))
@@ -52,22 +45,3 @@ def event_sequence(
 def is_late(late_seconds: int = LATE_SECONDS) -> Column:
     """Whether a delivery arrived more than ``late_seconds`` after its event."""
     return F.col("received_at") > F.col("event_time") + seconds(late_seconds)
-
-
-def quality_report(deliveries: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Per day of arrival, how many deliveries have each of the faults that distort sessions.
-
-    A delivery is a repeat if the same event arrived before, on any day.
-    """
-    keyless = (F.coalesce("category", F.lit("")) == "") | (F.coalesce("user_id", F.lit("")) == "")
-    faults = deliveries.groupBy(day_of("received_at").alias("day")).agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(keyless).alias("missing_key"),
-        F.count_if(F.col("event_time").isNull()).alias("missing_time"),
-        F.count_if(is_late(late_seconds)).alias("late"),
-        F.count_if(F.col("event_time") > F.col("received_at")).alias("ahead"),
-    )
-    first_arrivals = deliveries.groupBy(*EVENT_COLUMNS).agg(day_of(F.min("received_at")).alias("day"))
-    originals = first_arrivals.groupBy("day").agg(F.count("*").alias("originals"))
-    repeats = F.col("deliveries") - F.coalesce("originals", F.lit(0))
-    return faults.join(originals, "day", "left").withColumn("repeats", repeats).drop("originals")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import with_values
+from clickweave.operators.nulls import with_values
 from clickweave.operators.snapshots import latest_records, unique_records
 from clickweave.schema import DELETED, INSERTED, SCORE_KEY, UPDATED
 

@@ -27,8 +27,8 @@ def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS,
     A step is the earliest event of its type at or after the step before. Each slot of time keeps just
     the distinct seconds of those types, so the events need no join with their sessions.
     """
-    names = [name for name, _ in steps]
-    times = [F.collect_set(F.when(F.col("event_type") == kind, F.col("event_time"))).alias(name) for name, kind in steps]
+    names, time = [name for name, _ in steps], F.col("event_time")
+    times = [F.collect_set(F.when(F.col("event_type") == kind, time)).alias(name) for name, kind in steps]
     slots = chain_spans(activity_slots(events, width=gap, measures=times), gap=gap)
     session = [*SESSION_KEY, "session_seq"]
     for before, name in zip(["session_start", *names], names):

@@ -5,16 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.durations import (
-    BAND_LABELS,
-    BAND_LIMITS,
-    duration,
-    duration_band,
-    event_seconds,
-    hundredths,
-)
+from clickweave.functions.durations import BAND_LABELS, BAND_LIMITS, duration, duration_band, event_seconds, hundredths
 from clickweave.functions.times import day_of, epoch_seconds, seconds
-from clickweave.operators.joins import null_safe_join
+from clickweave.operators.nulls import null_safe_join
 from clickweave.operators.sessions import activity_slots
 from clickweave.schema import SESSION_KEY
 from clickweave.sources.scratch import materialize
@@ -84,8 +77,8 @@ def gap_sensitivity(events: DataFrame, gaps: Sequence[int] = CANDIDATE_GAPS) ->
     One pass over slots as wide as the shortest timeout serves all of them: the pause before a slot
     either opens a session or adds to one.
     """
-    slots = activity_slots(events, width=min(gaps)).select(
-        *SESSION_KEY, "events", epoch_seconds("session_start").alias("first"), epoch_seconds("session_end").alias("last")
+    slots = activity_slots(events, width=min(gaps)).withColumns(
+        {"first": epoch_seconds("session_start"), "last": epoch_seconds("session_end")}
     )
     first, last, history = F.col("first"), F.col("last"), Window.partitionBy(*SESSION_KEY).orderBy("first")
     endless = F.lit(max(gaps))

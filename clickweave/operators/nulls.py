@@ -1,4 +1,4 @@
-"""Joins in which null is a key value like any other."""
+"""Leaving nulls out, or joining on them like on any other value."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in ``columns``. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    for name in columns:
+        rows = rows.where(F.col(name).isNotNull())
+    return rows
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import day_of, seconds
-from clickweave.operators.joins import null_safe_join
+from clickweave.functions.times import floor_time, second_bit, seconds
+from clickweave.operators.nulls import null_safe_join
 from clickweave.sources.scratch import materialize
 
 # A key with more rows than this is sorted by several tasks, each taking no more than about a block.
@@ -53,7 +53,8 @@ def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     block_count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS))
     # The input partition splits runs of equal rows and, unlike a random salt, is the same when a task is
     # retried. Range bounds come from a sample, so the blocks are stored before they are read twice.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(block_count, *keys, *order, "_origin")
+    salted = rows.withColumn("_origin", F.spark_partition_id())
+    ranges = salted.repartitionByRange(block_count, *keys, *order, "_origin")
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()).drop("_origin"))
     group = ["_block", *keys]
 
@@ -101,14 +102,14 @@ def with_neighbour(
 def with_time_rank(rows: DataFrame, time: str, name: str) -> DataFrame:
     """Add the table-wide dense rank of a non-null time of whole seconds.
 
-    Each day's distinct seconds are ranked on their own; only one count per day is summed in one task.
+    The rows are not sorted. Each minute gets a bitmap of its seconds that occur, and a rank is the number
+    of bits up to one's own. Only the bitmaps, at most 1,440 a day, are put in order. Reads ``rows`` twice.
     """
-    times = rows.select(time).where(F.col(time).isNotNull()).distinct().withColumn("_day", day_of(time))
-    before = F.sum("count").over(Window.orderBy("_day")) - F.col("count")
-    offsets = times.groupBy("_day").count().select("_day", before.alias("_before"))
-    in_day = times.withColumn("_in_day", F.row_number().over(Window.partitionBy("_day").orderBy(time)))
-    ranks = in_day.join(offsets, "_day").select(time, (F.col("_before") + F.col("_in_day")).alias(name))
-    return rows.join(ranks, time).select(*rows.columns, name)
+    placed = rows.withColumn("_minute", floor_time(time, 60))
+    bitmaps = placed.groupBy("_minute").agg(F.bit_or(second_bit(time)).alias("_seconds"))
+    counted = materialize(bitmaps.withColumn("_so_far", F.sum(F.bit_count("_seconds")).over(Window.orderBy("_minute"))))
+    own_and_later = F.bit_count(F.col("_seconds").bitwiseAND(-second_bit(time)))
+    return placed.join(counted, "_minute").select(*rows.columns, (F.col("_so_far") - own_and_later + 1).alias(name))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

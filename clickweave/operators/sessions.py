@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import floor_time, seconds
-from clickweave.operators.events import cut_to_seconds, with_values
-from clickweave.operators.joins import null_safe_join
+from clickweave.operators.events import cut_to_seconds
+from clickweave.operators.nulls import null_safe_join, with_values
 from clickweave.operators.ordering import in_sequence, with_time_rank
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
 from clickweave.sources.scratch import materialize

@@ -6,21 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration, duration_band
+from clickweave.functions.hashing import fingerprint
 from clickweave.functions.times import day_of
-from clickweave.operators.events import with_values
+from clickweave.operators.nulls import with_values
 
 # Sketch sizes as powers of two, for standard errors of about 0.8% and 0.3%.
 _HLL_SIZE = 14
 _THETA_SIZE = 17
 
 
-def _fingerprint(*columns: str) -> Column:
-    """A 64-bit hash that, unlike the sketches' own, counts nulls and empty strings as values."""
-    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
-
-
 def _user_sketch() -> Column:
-    return F.hll_sketch_agg(_fingerprint("user_id"), _HLL_SIZE)
+    """A sketch of the hashed user ids; given the ids themselves, it would ignore the empty one."""
+    return F.hll_sketch_agg(fingerprint("user_id"), _HLL_SIZE)
 
 
 def duration_quantiles(sessions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
@@ -57,7 +54,7 @@ def rolling_users(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 def snapshot_sketch(snapshot: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with a theta ``sketch`` of a snapshot's distinct records, at most 2 MB."""
-    return snapshot.agg(F.theta_sketch_agg(_fingerprint(*columns), _THETA_SIZE).alias("sketch"))
+    return snapshot.agg(F.theta_sketch_agg(fingerprint(*columns), _THETA_SIZE).alias("sketch"))
 
 
 def snapshot_drift(old_sketch: DataFrame, new_sketch: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.operators.events import with_values
-from clickweave.operators.joins import null_safe_join
+from clickweave.operators.nulls import null_safe_join, with_values
 from clickweave.schema import DELETED, INSERTED, SCORE_KEY, UPDATED
 
 MOST_RECENT = "most_recent"

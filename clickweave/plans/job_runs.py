@@ -8,7 +8,7 @@ from clickweave.jobs.session_analysis import analyse_sessions
 from clickweave.jobs.session_export import export_sessions
 from clickweave.jobs.session_table import build_session_table
 from clickweave.plans import inputs
-from clickweave.plans.inputs import (
+from clickweave.plans.shared_sql import (
     CLICK_RECORDS,
     COMPARED_SNAPSHOTS,
     DECIDING_CHANGES,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.operators import baskets, journeys, product_graph, products
 from clickweave.operators.events import timed
 from clickweave.plans import inputs
-from clickweave.plans.inputs import (
+from clickweave.plans.shared_sql import (
     GAP_SESSIONS,
     IDENTIFIED_EVENTS,
     ON_PAUSE,
@@ -137,7 +137,8 @@ PRODUCT_GROUPS_SQL = f"""
         SELECT category, product, product AS origin FROM ({IDENTIFIED_EVENTS})
         UNION
         SELECT category, to_product, origin FROM reach JOIN links USING (category, product) WHERE origin < to_product)
-    SELECT category, product, min(origin) AS group_name, count(*) OVER (PARTITION BY category, min(origin)) AS group_size
+    SELECT category, product, min(origin) AS group_name,
+           count(*) OVER (PARTITION BY category, min(origin)) AS group_size
     FROM reach GROUP BY category, product"""
 
 

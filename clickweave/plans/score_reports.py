@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators import history, snapshots
-from clickweave.operators.events import with_values
-from clickweave.plans.inputs import COMPARED_SNAPSHOTS, EXPORT_GRID, PAIRED_DELTA_OF, UNIQUE_RECORDS_OF
-from clickweave.schema import SCORE_KEY
+from clickweave.operators import history, quality, snapshots
+from clickweave.operators.nulls import with_values
+from clickweave.plans.shared_sql import COMPARED_SNAPSHOTS, EXPORT_GRID, PAIRED_DELTA_OF, UNIQUE_RECORDS_OF
+from clickweave.schema import SCORE_FIELDS, SCORE_KEY
 from clickweave.sources.scratch import scratch_path
 from clickweave.sources.table import Table
 from clickweave.sources.warehouse import read_table
@@ -24,7 +24,8 @@ def mark_latest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MARK_LATEST_TIES_SQL = """
-    SELECT *, if(score_date = max(score_date) OVER (PARTITION BY user_id), 'most_recent', '') AS status FROM scores_old"""
+    SELECT *, if(score_date = max(score_date) OVER (PARTITION BY user_id), 'most_recent', '') AS status
+    FROM scores_old"""
 
 
 def mark_latest_single(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,39 @@ SNAPSHOT_KEY_AUDIT_SQL = """
     GROUP BY side, user_id, score_date HAVING records > 1 OR problem = 'null_key'"""
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each score date, whether both snapshots hold the same rows, so that a delta can skip that date."""
+    return quality.reconcile(*_snapshots(spark, data_dir), by="score_date", columns=list(SCORE_FIELDS))
+
+
+SNAPSHOT_RECONCILIATION_SQL = """
+    WITH records AS (
+        SELECT user_id, score_date, score, count(*) FILTER (NOT is_new) AS olds, count(*) FILTER (is_new) AS news
+        FROM (SELECT false AS is_new, * FROM scores_old UNION ALL SELECT true, * FROM scores_new) GROUP BY ALL)
+    SELECT score_date, sum(olds)::BIGINT AS old_rows, sum(news)::BIGINT AS new_rows, bool_and(olds = news) AS identical
+    FROM records GROUP BY ALL"""
+
+
+def change_feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, the score changes that are invalid, repeated, or older than one already received."""
+    return quality.change_feed_report(read_table(spark, data_dir, "score_changes"))
+
+
+CHANGE_FEED_QUALITY_REPORT_SQL = """
+    WITH feed AS (
+        SELECT *, received_at::DATE AS day, row_number() OVER (PARTITION BY change_no ORDER BY received_at) AS nth,
+               user_id IS NOT NULL AND score_date IS NOT NULL
+                   AND coalesce(status IN ('inserted', 'updated', 'deleted'), false) AS valid
+        FROM score_changes),
+    judged AS (
+        SELECT *, max(change_no) FILTER (valid) OVER w AS known FROM feed
+        WINDOW w AS (PARTITION BY user_id, score_date ORDER BY day RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+    SELECT day, count(*) AS deliveries, count(*) FILTER (NOT valid) AS invalid,
+           count(*) FILTER (valid AND nth > 1) AS repeats,
+           count(*) FILTER (valid AND nth = 1 AND change_no < known) AS stale
+    FROM judged GROUP BY ALL"""
+
+
 def export_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A series of full snapshots as a change log: the delta of each against the one before."""
     return history.changelog(read_table(spark, data_dir, "score_exports"))

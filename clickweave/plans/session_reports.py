@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import events, metrics, revisions, users
+from clickweave.operators import events, metrics, quality, revisions, users
 from clickweave.plans import inputs
-from clickweave.plans.inputs import BAND, GAP_SESSIONS, ON_PAUSE, SESSIONS_OF, TIMED_EVENTS
+from clickweave.plans.shared_sql import BAND, GAP_SESSIONS, ON_PAUSE, SESSIONS_OF, TIMED_EVENTS
 
 
 def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,8 @@ def median_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MEDIAN_SESSION_DURATION_SQL = f"""
     WITH {GAP_SESSIONS}
-    SELECT category, median(DISTINCT duration) AS median, median(duration) AS session_median FROM sessions GROUP BY ALL"""
+    SELECT category, median(DISTINCT duration) AS median, median(duration) AS session_median
+    FROM sessions GROUP BY ALL"""
 
 
 def session_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ ROBOT_FILTERED_DURATIONS_SQL = f"""
 
 def click_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival: missing values, repeated deliveries, late events and clocks that run ahead."""
-    return events.quality_report(inputs.deliveries(spark, data_dir))
+    return quality.quality_report(inputs.deliveries(spark, data_dir))
 
 
 CLICK_QUALITY_REPORT_SQL = """
@@ -114,6 +115,22 @@ CLICK_QUALITY_REPORT_SQL = """
     GROUP BY ALL"""
 
 
+def arrival_tolerance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and sessions that a stream would miss under five tolerances for delay, to help choose one."""
+    return quality.tolerance_report(inputs.deliveries(spark, data_dir))
+
+
+ARRIVAL_TOLERANCE_REPORT_SQL = f"""
+    WITH {GAP_SESSIONS},
+    trials AS (
+        SELECT *, abs(epoch(received_at - exact_time)) > tolerance_seconds AS rejected
+        FROM (SELECT *, unnest({list(quality.CANDIDATE_TOLERANCES)}) AS tolerance_seconds FROM enriched))
+    SELECT category, tolerance_seconds, count(*) AS events, count(*) FILTER (rejected) AS rejected_events,
+           count(DISTINCT (user_id, session_seq)) AS sessions,
+           count(DISTINCT (user_id, session_seq)) FILTER (rejected) AS affected_sessions
+    FROM trials GROUP BY ALL"""
+
+
 def late_event_session_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published sessions that events arriving over an hour late insert, change or remove."""
     return revisions.late_event_delta(inputs.deliveries(spark, data_dir))
@@ -137,18 +154,35 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.visits(inputs.sessions(spark, data_dir))
 
 
-USER_VISITS_SQL = f"""
-    WITH {GAP_SESSIONS},
+_VISITS = f"""{GAP_SESSIONS},
     rests AS (
         SELECT *, epoch(event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)) AS rest
         FROM enriched WHERE user_id IS NOT NULL),
     visits AS (
-        SELECT *, count(*) FILTER (rest >= 300) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM rests)
+        SELECT *, count(*) FILTER (rest >= 300) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM rests)"""
+
+USER_VISITS_SQL = f"""
+    WITH {_VISITS}
     SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS events,
            count(DISTINCT [category]) AS categories, count(DISTINCT (category, session_seq)) AS sessions
     FROM visits GROUP BY user_id, visit"""
 
 
+def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users move on from one category to another within a visit."""
+    return users.category_moves(inputs.sessions(spark, data_dir))
+
+
+CATEGORY_TRANSITIONS_SQL = f"""
+    WITH {_VISITS},
+    moves AS (
+        SELECT user_id, lag(category) OVER w AS from_category, category AS to_category
+        FROM (SELECT DISTINCT user_id, visit, session_start, category FROM visits)
+        WINDOW w AS (PARTITION BY user_id, visit ORDER BY session_start, category NULLS FIRST)
+        QUALIFY row_number() OVER w > 1 AND from_category IS DISTINCT FROM to_category)
+    SELECT from_category, to_category, count(*) AS moves, count(DISTINCT user_id) AS users FROM moves GROUP BY ALL"""
+
+
 def latest_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each user: session totals and their most recent session."""
     return users.profiles(inputs.sessions(spark, data_dir))
@@ -177,4 +211,5 @@ WEEKLY_RETENTION_SQL = f"""
     active AS (
         SELECT category, cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, count(DISTINCT user_id) AS users
         FROM weeks GROUP BY ALL)
-    SELECT *, users / first(users) OVER (PARTITION BY category, cohort_week ORDER BY week_offset) AS share FROM active"""
+    SELECT *, users / first(users) OVER (PARTITION BY category, cohort_week ORDER BY week_offset) AS share
+    FROM active"""

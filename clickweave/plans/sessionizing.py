@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import breaks, events, sessions
 from clickweave.plans import inputs
-from clickweave.plans.inputs import GAP_SESSIONS, ON_PAUSE, PACIFIC_TO_UTC, PRODUCT_SESSIONS, SESSIONS_OF, TIMED_EVENTS
+from clickweave.plans.shared_sql import (
+    GAP_SESSIONS,
+    ON_PAUSE,
+    PACIFIC_TO_UTC,
+    PRODUCT_SESSIONS,
+    SESSIONS_OF,
+    TIMED_EVENTS,
+)
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
 
 _RANKED_EVENTS = """

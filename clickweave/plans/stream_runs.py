@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.plans.inputs import (
+from clickweave.plans.shared_sql import (
     BAND,
     DECIDING_CHANGES,
     EXPORT_GRID,
@@ -46,7 +46,8 @@ def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ACTIVE_USERS_SQL = f"""
     SELECT category, date_trunc('minute', event_time) + to_minutes(ahead) AS as_of,
            count(*) AS events, count(DISTINCT user_id) AS users
-    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS ahead FROM ({_ACCEPTED_EVENTS})) WHERE user_id IS NOT NULL GROUP BY ALL"""
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS ahead FROM ({_ACCEPTED_EVENTS}))
+    WHERE user_id IS NOT NULL GROUP BY ALL"""
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def stream_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DURATION_BUCKETS_SQL = f"""
     WITH {_ACCEPTED_SESSIONS}
-    SELECT session_start::DATE AS day, category, {BAND} AS band, count(user_id) AS sessions FROM sessions GROUP BY ALL"""
+    SELECT session_start::DATE AS day, category, {BAND} AS band, count(user_id) AS sessions
+    FROM sessions GROUP BY ALL"""
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,15 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.sources.files import make_temporary_folder
+from clickweave.sources.files import TemporaryFolder
+
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,13 +27,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.lru_cache(maxsize=8)
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    return make_temporary_folder(spark, parent)
+def _run_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends, so that an endless stream piles up none."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path for files that are needed only while the application runs."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{name}-{uuid.uuid4().hex}"
+    """An unused path for files that last as long as the application or the enclosing :func:`scratch_scope`."""
+    folder = _scoped_folder.get() or _run_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -89,10 +89,10 @@ class Table:
         """Add rows and drop the given partitions, by default all, unless this load has been committed."""
         if load in self.loads():
             return
-        number = len(self._known_commits)
+        path = self._next_commit_path()
         note = {"load": load, "superseded": self.folders(partitions), "added": self._write(rows)}
         note.update(self._layout, schema=rows.schema.jsonValue())
-        files.publish_text(self.spark, f"{self.path}/commits/{number:010d}.json", json.dumps(note))
+        files.publish_text(self.spark, path, json.dumps(note))
 
     def merge(self, rows: DataFrame, load: str | None, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite just the partitions that ``rows`` fall in, as ``combine(their stored rows, rows)``."""
@@ -106,10 +106,12 @@ class Table:
         else:
             self.replace(combine(self.read(), rows), load)
 
+    def _next_commit_path(self) -> str:
+        return f"{self.path}/commits/{len(self._known_commits):010d}.json"
+
     def _commits(self) -> list[dict]:
-        folder = f"{self.path}/commits"
-        for name in files.list_names(self.spark, folder)[len(self._known_commits) :]:
-            self._known_commits.append(json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+        while files.exists(self.spark, path := self._next_commit_path()):
+            self._known_commits.append(json.loads(files.read_text(self.spark, path)))
         return self._known_commits
 
     def _write(self, rows: DataFrame) -> list[str]:

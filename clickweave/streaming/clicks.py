@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickweave.functions.times import as_instant, floor_time, seconds, wall_clock
-from clickweave.operators.events import with_values
+from clickweave.operators.nulls import with_values
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, ddl
 from clickweave.sources.table import Table
 from clickweave.streaming.inbox import is_end_marker
-from clickweave.streaming.runner import run_streams, to_files, to_loads
+from clickweave.streaming.runner import run_streams, stateful_to_loads, to_files, to_loads
 
 TOLERANCE_SECONDS = 3600
 
@@ -65,9 +65,8 @@ def deduplicate(deliveries: DataFrame, output: str, every: str | None = None) ->
     events = Table(spark, f"{output}/events", schema=ddl(EVENT_FIELDS))
     stamped = watermarked(deliveries.where(~is_end_marker())).withColumn("batch_time", F.current_timestamp())
     sightings = stamped.groupBy("clock", *EVENT_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
-    fresh = sightings.where("new").select(*EVENT_COLUMNS)
-    writers = {"events": to_loads(fresh, events.append, "update"), "rejected": rejects(deliveries, output)}
-    run_streams(spark, output, writers, every)
+    fresh = stateful_to_loads(sightings.where("new").select(*EVENT_COLUMNS), events, events.append)
+    run_streams(spark, output, {"events": fresh.outputMode("update"), "rejected": rejects(deliveries, output)}, every)
     return events.read()
 
 
@@ -87,7 +86,8 @@ def active_users(deliveries: DataFrame, output: str, minutes: int = 5, every: st
         per_minute = known.groupBy("category", "user_id", "minute").agg(F.count("*").alias("events"))
         readings = F.sequence(F.col("minute") + seconds(60), F.col("minute") + seconds(60 * minutes), seconds(60))
         arrivals = per_minute.select("category", "user_id", F.explode(readings).alias("as_of"), "events")
-        present = presence.along_with(arrivals).groupBy("category", "user_id", "as_of").agg(F.sum("events").alias("events"))
+        counted = presence.along_with(arrivals)
+        present = counted.groupBy("category", "user_id", "as_of").agg(F.sum("events").alias("events"))
         totals = present.groupBy("category", "as_of").agg(F.sum("events").alias("events"), F.count("*").alias("users"))
         # The gauge goes first: a replayed batch then finds the presence that it started from.
         gauge.replace(totals.withColumn("state", F.when(final, "final").otherwise("open")), load, ["open"])

@@ -15,7 +15,6 @@ from clickweave.sources.table import Table
 from clickweave.sources.warehouse import TABLES
 from clickweave.streaming.runner import run_streams, to_loads
 
-_STATUSES = (INSERTED, UPDATED, DELETED)
 _COUNTS = "export_date date, inserted bigint, updated bigint, deleted bigint, unchanged bigint"
 
 
@@ -33,7 +32,7 @@ def deliver_exports(exports: DataFrame, inbox: str) -> None:
 def change_counts(exports: DataFrame, changes: DataFrame) -> DataFrame:
     """Per export, how many keys its ``changes`` insert, update and delete, and how many they leave alone."""
     sizes = exports.groupBy("export_date").agg(F.count_distinct(*SCORE_KEY).alias("keys"))
-    counts = changes.groupBy("export_date").agg(*(F.count_if(F.col("status") == name).alias(name) for name in _STATUSES))
+    counts = changes.groupBy("export_date").pivot("status", [INSERTED, UPDATED, DELETED]).count()
     unchanged = F.col("keys") - F.col(INSERTED) - F.col(UPDATED)
     return sizes.join(counts, "export_date", "left").fillna(0).withColumn(UNCHANGED, unchanged).drop("keys")
 

@@ -6,7 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from clickweave.sources.scratch import scratch_scope
+from clickweave.sources.table import Table
+
+Store = Callable[[DataFrame, str], None]
 
 
 @contextmanager
@@ -14,7 +17,7 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Settings that a query copies when it starts. The caller's own values win and the session is restored."""
     defaults = {
         # State partitions are fixed at the first start, and adaptive execution cannot merge them.
-        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # A busy key's events then reach its task as a few sessions from each input partition.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
@@ -51,6 +54,23 @@ def to_files(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def to_loads(stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
+def to_loads(stream: DataFrame, store: Store) -> DataStreamWriter:
     """Hand each batch to ``store`` with a load name that stays the same when the batch is replayed."""
-    return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: store(batch, f"batch-{number}"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            store(batch, f"batch-{number}")
+
+    return stream.writeStream.foreachBatch(handle)
+
+
+def stateful_to_loads(stream: DataFrame, table: Table, store: Store) -> DataStreamWriter:
+    """:func:`to_loads` for a stream with state, which Spark saves only if every batch is really computed."""
+
+    def store_or_discard(batch: DataFrame, load: str) -> None:
+        if load in table.loads():
+            batch.write.format("noop").mode("append").save()
+        else:
+            store(batch, load)
+
+    return to_loads(stream, store_or_discard)

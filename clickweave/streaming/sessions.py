@@ -17,7 +17,7 @@ from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 from clickweave.streaming.clicks import accepted, frontier, rejects, watermarked
-from clickweave.streaming.runner import run_streams, to_files, to_loads
+from clickweave.streaming.runner import run_streams, stateful_to_loads, to_files, to_loads
 
 _BANDS = "day date, category string, band string, sessions bigint"
 _ENRICHED = f"{ddl(EVENT_FIELDS)}, session_start timestamp_ntz, session_end timestamp_ntz, state string"
@@ -50,8 +50,8 @@ def emit_sessions(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
 
 def _add_up(table: Table, rows: DataFrame, load: str, measure: str) -> None:
     """Add ``measure`` to the stored totals, matching rows by all their other columns."""
-    keys = rows.drop(measure).columns
-    table.merge(rows, load, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(F.sum(measure).alias(measure)))
+    keys, total = rows.drop(measure).columns, F.sum(measure).alias(measure)
+    table.merge(rows, load, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(total))
 
 
 def count_bands(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def count_bands(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ever
         groups = sessions.groupBy(day_of("session_start").alias("day"), "category", duration_band().alias("band"))
         _add_up(bands, groups.agg(F.count("user_id").alias("sessions")), load, "sessions")
 
-    run_streams(spark, output, {"bands": to_loads(closed_sessions(deliveries, gap), update)}, every)
+    run_streams(spark, output, {"bands": stateful_to_loads(closed_sessions(deliveries, gap), bands, update)}, every)
     return bands.read()
 
 

@@ -60,13 +60,16 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def fail_commit(monkeypatch):
-    """Arm one failure: a commit whose path contains the given text stops after its files are written."""
+    """Arm one failure: the commit whose path contains a given text stops just before, or just after, it counts."""
     publish, armed = files.publish_text, []
 
     def publish_or_fail(spark, path, text):
-        if armed and armed[0] in path:
-            raise OSError(f"stopped before {armed.pop()}")
-        publish(spark, path, text)
+        if not armed or armed[0][0] not in path:
+            return publish(spark, path, text)
+        _, after = armed.pop()
+        if after:
+            publish(spark, path, text)
+        raise OSError(f"stopped at {path}")
 
     monkeypatch.setattr(files, "publish_text", publish_or_fail)
-    return armed.append
+    return lambda text, after=False: armed.append((text, after))

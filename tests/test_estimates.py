@@ -9,9 +9,9 @@ import pytest
 from clickweave.operators import sketches
 from clickweave.operators.users import sample_users
 from clickweave.plans import estimates
-from clickweave.plans.inputs import GAP_SESSIONS
 from clickweave.plans.product_reports import PRODUCT_TIME_SPENT_SQL
 from clickweave.plans.session_reports import SESSION_DURATION_BUCKETS_SQL
+from clickweave.plans.shared_sql import GAP_SESSIONS
 from tests.support import assert_same_rows, at, frame, rows, sql_rows
 
 
@@ -25,7 +25,8 @@ def about(count, error=0.05):
 
 
 def test_quantiles_are_durations_of_nearly_the_right_rank(spark, data_dir):
-    durations = dict(sql_rows(data_dir, f"WITH {GAP_SESSIONS} SELECT category, list(duration) FROM sessions GROUP BY 1"))
+    query = f"WITH {GAP_SESSIONS} SELECT category, list(duration) FROM sessions GROUP BY 1"
+    durations = dict(sql_rows(data_dir, query))
     for category, sessions, *quantiles in rows(estimates.approx_duration_quantiles(spark, data_dir)):
         values = durations.pop(category)
         assert sessions == len(values)
@@ -43,7 +44,8 @@ def test_users_per_band(spark, data_dir):
 
 def test_rolling_users(spark, data_dir):
     query = """
-        WITH seen AS (SELECT DISTINCT category, user_id, event_time::DATE AS day FROM click_events WHERE user_id NOTNULL)
+        WITH seen AS (
+            SELECT DISTINCT category, user_id, event_time::DATE AS day FROM click_events WHERE user_id NOTNULL)
         SELECT d.category, d.day, count(*) FILTER (s.day = d.day), count(DISTINCT user_id)
         FROM (SELECT DISTINCT category, day FROM seen) d
         JOIN seen s ON s.category IS NOT DISTINCT FROM d.category AND s.day BETWEEN d.day - 6 AND d.day GROUP BY ALL"""

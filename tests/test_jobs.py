@@ -116,7 +116,8 @@ def test_a_late_event_fuses_stored_sessions_of_two_weeks(spark, tmp_path):
     far_away = sessions.table.folders([day(36)])
     for _ in range(2):
         sessions.add(clicks(spark, [click(WEEK + 10)]), "2023-11-20")
-    expected = [(at(WEEK - 200), at(WEEK + 200), 3, day(36), day(43)), (at(5 * WEEK), at(5 * WEEK), 1, day(36), day(36))]
+    fused = (at(WEEK - 200), at(WEEK + 200), 3, day(36), day(43))
+    expected = [fused, (at(5 * WEEK), at(5 * WEEK), 1, day(36), day(36))]
     assert_same_rows(rows(sessions.read().drop("category", "user_id")), expected)
     assert sessions.table.folders([day(36)]) == far_away
 

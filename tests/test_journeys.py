@@ -5,8 +5,8 @@ import math
 import pytest
 
 from clickweave.operators import journeys
-from clickweave.plans.inputs import GAP_SESSIONS
 from clickweave.plans.product_reports import frequent_event_sequences
+from clickweave.plans.shared_sql import GAP_SESSIONS
 from tests.support import assert_same_rows, click, clicks, rows, sql_rows
 
 

@@ -74,6 +74,11 @@ def test_a_visit_bridges_the_pauses_of_each_category(spark):
     assert_same_rows(rows(users.visits(sessions(spark, table))), expected)
 
 
+def test_a_move_between_categories_stays_within_a_visit(spark):
+    table = [session(10), session(500, 100, category=None), session(0, 700), session(0, 1000, category="d")]
+    assert_same_rows(rows(users.category_moves(sessions(spark, table))), [("c", None, 1, 1), (None, "c", 1, 1)])
+
+
 def test_the_most_recent_session_ends_last_then_starts_last(spark):
     table = [session(100, category="a"), session(50, 50, category="c"), session(50, 50, category="b")]
     assert rows(users.profiles(sessions(spark, table))) == [("u", 3, 200, 1, "b", at(50), at(100))]

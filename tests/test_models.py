@@ -14,8 +14,8 @@ from clickweave.models.score_forecast import forecast_scores
 from clickweave.operators.events import timed
 from clickweave.operators.sessions import session_events
 from clickweave.plans import inputs, learning
-from clickweave.plans.inputs import GAP_SESSIONS, IDENTIFIED_EVENTS, UNIQUE_RECORDS_OF
 from clickweave.plans.learning import CUTOFF
+from clickweave.plans.shared_sql import GAP_SESSIONS, IDENTIFIED_EVENTS, UNIQUE_RECORDS_OF
 from tests.support import assert_same_rows, click, clicks, frame, rows, scores, sql_rows
 
 SESSION = ["category", "user_id", "session_start"]

@@ -47,6 +47,7 @@ def test_neighbours_are_found_across_block_edges(spark, following):
 
 
 def test_time_rank_is_dense_across_days(spark):
-    ranks = {-(10**9): 1, 0: 2, 86_399: 3, 86_400: 4, 10**7: 5}
+    ranks = {-2 * 10**9: 1, 0: 2, 31: 3, 59: 4, 60: 5, 86_399: 6, 86_400: 7, 10**7: 8}
     times = frame(spark, [(at(second),) for second in [*ranks, 0]], "time timestamp_ntz")
-    assert_same_rows(rows(with_time_rank(times, "time", "rank")), [(at(second), ranks[second]) for second in [*ranks, 0]])
+    expected = [(at(second), ranks[second]) for second in [*ranks, 0]]
+    assert_same_rows(rows(with_time_rank(times, "time", "rank")), expected)

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from clickweave.operators.events import event_sequence, quality_report, timed, with_utc_time
+from clickweave.operators.events import event_sequence, timed, with_utc_time
 from clickweave.operators.revisions import late_event_delta
 from clickweave.operators.sessions import (
     gap_sessions,
@@ -17,7 +17,7 @@ from clickweave.operators.sessions import (
     sessionize,
     with_unique_ids,
 )
-from tests.support import assert_same_rows, at, bounds, click, clicks, day, frame, rows
+from tests.support import assert_same_rows, at, bounds, click, clicks, frame, rows
 
 
 def test_a_pause_of_exactly_the_gap_ends_a_session(spark):
@@ -87,8 +87,8 @@ def test_rollup_lists_every_time_in_order(spark):
 
 def test_preview_starts_with_the_session_that_ends_first(spark):
     events = clicks(spark, [click(0, user="a"), click(200, user="a"), click(100, user="b")])
-    preview = session_preview(events, count=2)
-    assert rows(preview, "row_pos", "user_id", "session_end", "session_id") == [(1, "b", at(100), 1), (2, "a", at(200), 2)]
+    preview = rows(session_preview(events, count=2), "row_pos", "user_id", "session_end", "session_id")
+    assert preview == [(1, "b", at(100), 1), (2, "a", at(200), 2)]
 
 
 def test_sql_reads_the_enriched_events_by_name(spark):
@@ -116,12 +116,6 @@ def test_utc_follows_daylight_saving(spark):
     assert_same_rows(rows(converted), [*expected, (None, None, None)])
 
 
-def test_a_repeat_counts_on_the_day_it_arrives(spark):
-    deliveries = [click(0), click(0, received=90_000), click(5, user="", received=4), click(None)]
-    expected = [(day(1), 3, 1, 1, 0, 1, 0), (day(2), 1, 0, 0, 1, 0, 1)]
-    assert_same_rows(rows(quality_report(clicks(spark, deliveries))), expected)
-
-
 def test_a_late_event_fuses_two_published_sessions(spark):
     deliveries = [click(0), click(400), click(200, received=9000), click(5000, received=8600)]
     delta = late_event_delta(clicks(spark, deliveries))

@@ -22,7 +22,8 @@ def _paired_changes(old_values, new_values):
     if old_values or new_values:
         for old, new in itertools.product(old_values or [None], new_values or [None]):
             if old is None or old != new:
-                yield old if new is None else new, "inserted" if old is None else "deleted" if new is None else "updated"
+                status = "inserted" if old is None else "deleted" if new is None else "updated"
+                yield old if new is None else new, status
 
 
 def test_delta_equals_pairing_the_rows_for_every_mix_of_values(spark):
@@ -48,7 +49,8 @@ def test_keyed_delta_tells_a_null_score_from_a_missing_record(spark):
     old = scores(spark, [(1, 1, None), (2, 1, 5), (3, 1, None), (4, 1, None), (6, 1, 1), (6, 1, 2)])
     new = scores(spark, [(1, 1, 5), (2, 1, None), (3, 1, None), (5, 1, None), (6, 1, 2), (None, 1, 9)])
     delta = snapshots.keyed_delta(snapshots.unique_records(old), snapshots.unique_records(new), SCORE_KEY, ["score"])
-    expected = [(1, None, 5, "updated"), (2, 5, None, "updated"), (4, None, None, "deleted"), (5, None, None, "inserted")]
+    expected = [(1, None, 5, "updated"), (2, 5, None, "updated")]
+    expected += [(4, None, None, "deleted"), (5, None, None, "inserted")]
     assert_same_rows(rows(delta.drop("score_date")), expected)
 
 

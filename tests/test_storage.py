@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from clickweave.sources import files
-from clickweave.sources.scratch import materialize, shared_folder
+from clickweave.sources.scratch import materialize, scratch_scope, shared_folder
 from clickweave.sources.table import Table
 from tests.support import frame, rows
 
@@ -73,6 +73,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert sorted(rows(stored)) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_frees_only_its_own_scratch_space(spark):
+    outer = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inner = materialize(spark.range(1))
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+    assert rows(outer) == [(0,)]
+
+
 def _cluster(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

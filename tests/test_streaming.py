@@ -73,7 +73,7 @@ def test_a_late_event_splits_a_product_session_that_is_still_open(feed):
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "stopped_table", "sql"),
+    ("job", "source", "last_table", "sql"),
     [
         (deduplicate, "click_events", "events", stream_runs.STREAM_CLICK_DEDUP_SQL),
         (active_users, "click_events", "presence", stream_runs.STREAM_ACTIVE_USERS_SQL),
@@ -85,12 +85,13 @@ def test_a_late_event_splits_a_product_session_that_is_still_open(feed):
     ],
     ids=["dedup", "gauge", "enrich", "bands", "ranking", "latest", "upsert"],
 )
-def test_a_job_stopped_in_its_second_batch_resumes(spark, odd_dir, tmp_path, fail_commit, job, source, stopped_table, sql):
+def test_a_job_stopped_within_a_batch_resumes(spark, odd_dir, tmp_path, fail_commit, job, source, last_table, sql):
     stream = replay(read_table(spark, odd_dir, source), f"{tmp_path}/inbox", batches=5, close=source == "click_events")
-    fail_commit(f"out/{stopped_table}/commits/0000000001")
-    with pytest.raises(StreamingQueryException, match="stopped before"):
-        job(stream, f"{tmp_path}/out")
-    assert spark.streams.active == []
+    for commit, after in [("0000000001", False), ("0000000002", True)]:
+        fail_commit(f"out/{last_table}/commits/{commit}", after)
+        with pytest.raises(StreamingQueryException, match="stopped at"):
+            job(stream, f"{tmp_path}/out")
+        assert spark.streams.active == []
     assert_matches_sql(job(stream, f"{tmp_path}/out"), odd_dir, sql)
 
 
@@ -100,7 +101,7 @@ def test_the_watcher_loads_each_file_once(spark, odd_dir, tmp_path, fail_commit)
     assert watch_click_files(spark, source, output).count() == 1
     write_csv_files(odd_dir, "click_lines", tmp_path / "in", "file_id <> 11")
     fail_commit("accounts/commits")
-    with pytest.raises(StreamingQueryException, match="stopped before"):
+    with pytest.raises(StreamingQueryException, match="stopped at"):
         watch_click_files(spark, source, output)
     accounts = sorted(rows(with_file_numbers(watch_click_files(spark, source, output))))
     outcomes = with_file_numbers(ClickStore(spark, output).outcomes())
@@ -117,7 +118,7 @@ def test_each_delta_is_published_once(spark, odd_dir, tmp_path, fail_commit, exp
     assert exports.publish_deltas(spark, inbox, output, exports_per_batch).count() == 2
     exports.deliver_exports(series.where("export_date > '2023-11-02'"), inbox)
     fail_commit("latest/commits")
-    with pytest.raises(StreamingQueryException, match="stopped before"):
+    with pytest.raises(StreamingQueryException, match="stopped at"):
         exports.publish_deltas(spark, inbox, output, exports_per_batch)
     counts = exports.publish_deltas(spark, inbox, output, exports_per_batch)
     assert_matches_sql(counts, odd_dir, stream_runs.STREAM_SNAPSHOT_DELTA_SQL)
