@@ -54,7 +54,7 @@ def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0, min_s
     shelves = items.groupBy("category").agg(F.count("*").alias("stocked"), F.sum("fans").alias("all_fans"))
     interests = seen.groupBy("user_id", "category").agg(F.count("*").alias("touched")).join(shelves, "category")
 
-    strong_ties = product_ties(events).where(F.col("strength") >= min_strength)
+    strong_ties = materialize(product_ties(events).where(F.col("strength") >= min_strength))
     tied = seen.join(strong_ties, list(ITEM)).select("user_id", "category", "next_product", "strength")
     running_out = (
         interests.groupBy("user_id")

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.operators.nulls import null_safe_join
 from clickweave.sources.scratch import materialize
 
 # Planning slows down with the depth of a plan, so a long iteration is stored after this many steps.
 _STEPS_PER_PLAN = 5
 
+# Up to this many nodes, their values are broadcast: 16 bytes each.
+_BROADCAST_NODES = 1_000_000
+
 
 def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     """Repeat ``value(target) = sum(weight * value(source) + constant)`` over each node's incoming edges.
@@ -15,15 +19,22 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     ``edges`` has ``source``, ``target``, ``weight`` and ``constant``; ``values`` has ``node`` and ``value``.
     A node needs an incoming edge to keep a value; a loop of weight 0 will do.
     """
-    edges = materialize(edges)
+    # Nodes can be long texts, so the steps run on numbers. These are stored, and so cannot change on a retry.
+    nodes = materialize(values.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        ids = nodes.select(F.col("node").alias(end), "id")
+        edges = edges.join(ids, end).drop(end).withColumnRenamed("id", end)
+    edges, few_nodes = materialize(edges), nodes.count() <= _BROADCAST_NODES
+
+    state = nodes.select(F.col("id").alias("source"), "value")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
-            values = materialize(values)
-        # The values are still partitioned by node and the edges' shuffle is reused: one shuffle a step.
-        flows = edges.join(values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
+            state = materialize(state)
+        # The null-safe join shuffles the state afresh, without which Spark would not split a hub's edges.
+        flows = edges.join(F.broadcast(state), "source") if few_nodes else null_safe_join(edges, state, ["source"])
         received = F.sum(F.col("weight") * F.col("value") + F.col("constant"))
-        values = flows.groupBy(F.col("target").alias("node")).agg(received.alias("value"))
-    return values
+        state = flows.groupBy(F.col("target").alias("source")).agg(received.alias("value"))
+    return nodes.drop("value").join(state.withColumnRenamed("source", "id"), "id").select("node", "value")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,7 +56,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's own lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    # A big component's edges all end at one root. Against a stored table, Spark can broadcast or split that join.
+    joined = edges.join(materialize(_lowest_neighbours(edges)).withColumnRenamed("node", "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

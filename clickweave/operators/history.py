@@ -13,11 +13,11 @@ from clickweave.schema import DELETED, INSERTED, SCORE_KEY, UPDATED
 def _appearances(exports: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and export that has it, with how it relates to the exports before and after.
 
-    A key has at most one row per export, and the list of export dates is a calendar, so both are small.
+    There is at most one export a day, which bounds both the broadcast calendar and each key's window.
     """
     dates = exports.select("export_date").distinct()
     calendar = dates.withColumn("next_export", F.lead("export_date").over(Window.orderBy("export_date")))
-    records = unique_records(exports, ["export_date", *keys]).join(calendar, "export_date")
+    records = unique_records(exports, ["export_date", *keys]).join(F.broadcast(calendar), "export_date")
     history = Window.partitionBy(*keys).orderBy("export_date")
     return records.withColumns(
         {

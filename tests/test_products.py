@@ -6,9 +6,8 @@ from collections import Counter
 
 import pytest
 
-from clickweave.operators import baskets, product_graph, products
+from clickweave.operators import baskets, graphs, product_graph, products
 from clickweave.operators.breaks import change_sessions
-from clickweave.operators.graphs import connected_components
 from tests.support import assert_same_rows, click, clicks, day, frame, rows
 
 
@@ -65,7 +64,10 @@ def test_a_crawl_of_the_whole_catalogue_is_not_paired_up(spark):
     assert rows(pairs, "product_a", "product_b", "together") == [("p1", "p2", 2)]
 
 
-def test_a_dead_end_passes_its_rank_to_all(spark):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("broadcast_nodes", [0, 100])
+def test_a_dead_end_passes_its_rank_to_all(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(graphs, "_BROADCAST_NODES", broadcast_nodes)
     a = b = 0.5
     for _ in range(7):
         a, b = 0.075 + 0.85 * b / 2, 0.075 + 0.85 * (a + b / 2)
@@ -90,4 +92,4 @@ def test_components_follow_chains_of_any_length(spark):
     chains = [nodes[:250], sorted(nodes[250:])]
     links = [link for chain in chains for link in zip(chain, chain[1:])] + [(5000, 5000)]
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
-    assert_same_rows(rows(connected_components(frame(spark, links, "a int, b int"))), expected)
+    assert_same_rows(rows(graphs.connected_components(frame(spark, links, "a int, b int"))), expected)
