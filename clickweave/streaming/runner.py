@@ -1,5 +1,6 @@
 """Starting a job's streaming queries and waiting for them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from clickweave.sources.table import Table
 
 Store = Callable[[DataFrame, str], None]
 
+_starting = threading.Lock()
+
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
@@ -39,7 +42,7 @@ def run_streams(spark: SparkSession, output: str, writers: Mapping[str, DataStre
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        with _stream_settings(spark):
+        with _starting, _stream_settings(spark):
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoints/{name}"))
         while running:

@@ -8,16 +8,16 @@ from pyspark.sql import SparkSession
 
 from clickweave.sources import files
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import LARGE_INPUT_PLANS, spark_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
+        .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs never repay the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,13 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Plan small inputs the way large ones are: in several partitions, with shuffle joins."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with spark_settings(spark, LARGE_INPUT_PLANS):
+        yield
 
 
 @pytest.fixture(scope="session")

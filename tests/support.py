@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import duckdb
@@ -14,6 +15,23 @@ from tests.odd_tables import SCHEMAS
 
 ORIGIN = datetime(2023, 10, 9)
 
+# Small inputs are then planned the way large ones are: in several partitions, with shuffle joins.
+LARGE_INPUT_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def spark_settings(spark, settings):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
 
 def at(second):
     """The time ``second`` seconds after a Monday's midnight."""

@@ -61,11 +61,8 @@ def test_values_must_be_spelt_exactly(spark, kind, good, bad):
 def test_line_numbers_hold_across_the_splits_of_a_file(spark, tmp_path):
     for name, count in {"large": 3000, "small": 5}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(f"{name} {number}" for number in range(1, count + 1)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
-    try:
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         lines = rows(csv_files.read_lines(spark, str(tmp_path)), "file_id", "line_no", "line_text")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 3005
     assert all(path.endswith(f"/{text.removesuffix(f' {number}')}.csv") for path, number, text in lines)
 

@@ -1,22 +1,52 @@
-"""Every named query against the SQL beside it."""
+"""Every named query against the SQL beside it.
+
+On small tables a query is mostly planning, which uses one core, so the queries of a class run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from clickweave.plans.catalog import QUERIES, QUERY_SQL
-from tests.support import assert_matches_sql, rows
+from tests.support import LARGE_INPUT_PLANS, assert_same_rows, rows, run_sql, spark_settings
+
+
+@pytest.fixture(scope="class")
+def results(spark, request):
+    """The future columns and rows of each query that is selected in the requesting class."""
+    data_dir = request.getfixturevalue(request.cls.folder)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows(result)
+
+    with spark_settings(spark, request.cls.settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class ComparedWithSql:
+    @pytest.mark.parametrize("name", QUERY_SQL)
+    def test_matches_sql(self, results, request, name):
+        columns, expected = run_sql(request.getfixturevalue(self.folder), QUERY_SQL[name])
+        actual_columns, actual = results[name].result()
+        assert actual_columns == columns
+        assert_same_rows(actual, expected)
+
 
+class TestShopData(ComparedWithSql):
+    folder, settings = "small_dir", {}
 
-@pytest.mark.parametrize("name", QUERY_SQL)
-def test_matches_sql_on_shop_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, QUERY_SQL[name])
 
+class TestOddRows(ComparedWithSql):
+    folder, settings = "odd_dir", LARGE_INPUT_PLANS
 
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", QUERY_SQL)
-def test_matches_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, QUERY_SQL[name])
 
+class TestEmptyTables:
+    folder, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
-    assert rows(QUERIES[name](spark, empty_dir)) == ([(0, 0, 0, 0.0)] if name == "approx_snapshot_drift" else [])
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_finds_nothing(self, results, name):
+        _, actual = results[name].result()
+        assert actual == ([(0, 0, 0, 0.0)] if name == "approx_snapshot_drift" else [])
