@@ -48,11 +48,6 @@ def from_epoch_seconds(count: Column | str) -> Column:
     return wall_clock("1970-01-01") + seconds(_column(count))
 
 
-def as_instant(time: Column | str) -> Column:
-    """The second of a wall-clock time as a zoned ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
 def to_utc(time: Column | str, zone: str) -> Column:
     """The UTC reading of a wall clock in ``zone``; skipped and doubled hours keep the earlier offset."""
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), _column(time))

@@ -1,11 +1,9 @@
 """A stored session table, kept current load by load without going back to earlier events."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import seconds, week_of
+from clickweave.functions.times import day_of, seconds, week_of
 from clickweave.jobs.loads import dated_loads
 from clickweave.operators.events import timed
 from clickweave.operators.sessions import activity_slots, merge_spans
@@ -44,14 +42,19 @@ class SessionTable:
         sessions = merge_spans(self.table.along_with(spans, weeks), gap=self.gap, measures=loads).drop("session_seq")
         self.table.replace(sessions.withColumn("session_week", week_of("session_start")), load_date, weeks)
 
-    def _weeks_in_reach(self, events: DataFrame) -> list[date]:
-        """The stored weeks whose sessions last into a week that the events are in or come close to."""
+    def _weeks_in_reach(self, events: DataFrame) -> list[str]:
+        """The stored weeks whose sessions last into a day that the events are in or come close to."""
         if not self.table.exists():
             return []
         time, gap = F.col("event_time"), seconds(self.gap)
-        reaches = events.select(week_of(time - gap), week_of(time + gap)).distinct().collect()
-        extents = self.table.read().groupBy("session_week").agg(week_of(F.max("session_end"))).collect()
-        return [first for first, last in extents if any(low <= last and first <= high for low, high in reaches)]
+        reaches = events.select(_day_number(time - gap), _day_number(time + gap)).distinct().collect()
+        weeks = self.table.read().groupBy("session_week").agg(_day_number(F.max("session_end")).alias("last"))
+        extents = weeks.select(F.col("session_week").cast("string"), F.unix_date("session_week"), "last").collect()
+        return [week for week, first, last in extents if any(low <= last and first <= high for low, high in reaches)]
+
+
+def _day_number(time: Column) -> Column:
+    return F.unix_date(day_of(time))
 
 
 def build_session_table(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS) -> DataFrame:

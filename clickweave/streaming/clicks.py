@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickweave.functions.times import as_instant, floor_time, seconds, wall_clock
+from clickweave.functions.times import epoch_seconds, floor_time, seconds, wall_clock
 from clickweave.operators.nulls import with_values
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, ddl
 from clickweave.sources.table import Table
@@ -20,6 +20,9 @@ from clickweave.streaming.runner import run_streams, stateful_to_loads, to_files
 
 TOLERANCE_SECONDS = 3600
 
+# Watermarks start at 1970 and drop what is not later, so the stream's clock runs exactly 2,000 years ahead.
+_CLOCK_LEAD = 730_485 * 86_400
+
 _GAUGE = "category string, as_of timestamp_ntz, events bigint, users bigint, state string"
 
 
@@ -34,11 +37,12 @@ def accepted(deliveries: DataFrame) -> DataFrame:
 
 
 def watermarked(deliveries: DataFrame) -> DataFrame:
-    """The accepted deliveries, and any end marker, with a watermark on ``clock``, the event's second.
+    """The accepted deliveries, and any end marker, with a watermark on ``clock``, made from the event's second.
 
     An early event may be followed by a late one, so the watermark trails by twice the tolerance.
     """
-    clocked = deliveries.where(_is_punctual()).withColumn("clock", as_instant("event_time"))
+    clock = F.timestamp_seconds(epoch_seconds("event_time") + _CLOCK_LEAD)
+    clocked = deliveries.where(_is_punctual()).withColumn("clock", clock)
     return clocked.withWatermark("clock", f"{2 * TOLERANCE_SECONDS + 1} seconds")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration_band
-from clickweave.functions.times import day_of, from_epoch_seconds, seconds
+from clickweave.functions.times import day_of, seconds
 from clickweave.operators.breaks import change_sessions
-from clickweave.operators.events import timed
+from clickweave.operators.events import cut_to_seconds, timed
 from clickweave.operators.products import ITEM, time_spent, top_products
 from clickweave.operators.sessions import attach_sessions, session_events
 from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, ddl
@@ -28,16 +28,10 @@ def closed_sessions(deliveries: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """A stream with one row per inactivity session, emitted when the watermark has passed it."""
     # Session windows that just touch are merged, but a pause of exactly ``gap`` must end a session.
     window = F.session_window("clock", f"{gap * 1000 - 1} milliseconds")
-    return (
-        watermarked(deliveries)
-        .groupBy(*SESSION_KEY, window)
-        .agg(
-            from_epoch_seconds(F.unix_seconds(F.min("clock"))).alias("session_start"),
-            from_epoch_seconds(F.unix_seconds(F.max("clock"))).alias("session_end"),
-            F.count("*").alias("events"),
-        )
-        .drop("session_window")
-    )
+    sessions = watermarked(deliveries).groupBy(*SESSION_KEY, window)
+    bounds = F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")
+    closed = sessions.agg(*bounds, F.count("*").alias("events")).drop("session_window")
+    return cut_to_seconds(cut_to_seconds(closed, "session_start"), "session_end")
 
 
 def emit_sessions(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:

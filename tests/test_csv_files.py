@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from clickweave.schema import EVENT_COLUMNS
 from clickweave.sources import csv_files
 from tests.odd_tables import CLICK_HEADER
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, spark_settings
 
 
 def _split_by_hand(line):

@@ -1,6 +1,7 @@
 """The batch jobs on real files, stopped halfway and run again."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -129,6 +130,13 @@ def test_a_load_reaches_a_session_that_began_weeks_before(spark, tmp_path):
     assert bounds(sessions.read()) == [(0, 2 * WEEK + 90_299)]
 
 
+def test_a_load_may_hold_the_first_day_of_the_calendar(spark, tmp_path):
+    sessions, dawn = SessionTable(spark, str(tmp_path)), (datetime.min - at(0)).total_seconds()
+    sessions.add(clicks(spark, [click(dawn)]), "2023-10-23")
+    sessions.add(clicks(spark, [click(dawn + 5)]), "2023-10-30")
+    assert bounds(sessions.read()) == [(dawn, dawn + 5)]
+
+
 def test_the_session_table_resumes_within_a_load(spark, small_dir, tmp_path, fail_commit):
     deliveries = read_table(spark, small_dir, "click_events")
     fail_commit(f"{tmp_path}/commits/0000000002")

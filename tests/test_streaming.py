@@ -50,6 +50,12 @@ def test_a_session_waits_for_the_latest_event_that_could_join_it(feed, job):
     assert bounds(feed(job)) == [(0, 598), (7499, 7499), (9000, 9000)]
 
 
+@pytest.mark.parametrize("job", [sessions.emit_sessions, deduplicate])
+def test_the_first_watermark_drops_nothing_from_before_1970(feed, job):
+    feed(job, click(-2 * 10**9))
+    assert feed(job).count() == 1
+
+
 def test_dedup_passes_an_event_on_at_once_and_later_forgets_it(spark, feed, tmp_path):
     assert feed(deduplicate, click(0.5), click(0.5), click(7200, received=3600)).count() == 2
     late_copies = click(0.5, received=3600.5), click(0.5, received=3601), click(None, received=3601)
