@@ -51,10 +51,10 @@ class ClickStore:
 
 
 def ingest_clicks(spark: SparkSession, source: str, output: str, load: str | None = None) -> DataFrame:
-    """Add the files at ``source`` to the tables under ``output``, and return :meth:`ClickStore.outcomes`.
+    """Add the files at ``source`` to the tables under ``output``, and return every stored line's outcome.
 
     A load is taken once; its name is ``source`` unless given. To follow a folder that keeps receiving
-    files, use :func:`clickweave.streaming.click_files.watch_click_files`.
+    files, use ``watch_click_files``.
     """
     store = ClickStore(spark, output)
     store.add(materialize(judge_click_lines(read_lines(spark, source))), load or source)

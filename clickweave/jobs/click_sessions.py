@@ -14,7 +14,7 @@ _PAYLOAD = ("product", "event_type")
 
 
 def number_events(spark: SparkSession, source: str, view: str = "raw_clicks") -> DataFrame:
-    """Each record as text with ``rnm``, its position in its key by time as written and then file order.
+    """Number the text records of each user and category in ``rnm``, by time as written and then file order.
 
     The records can also be queried as ``view``, under the column names of their header.
     """
@@ -39,12 +39,12 @@ def _with_numbered_sessions(events: DataFrame, gap: int) -> DataFrame:
 
 
 def sessionize_records(spark: SparkSession, source: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """Every record that has a time, fractions kept, with its session's start, end and an id of its own."""
+    """Give every record that has a time, fractions kept, its session's start, end and unique id."""
     enriched = _with_numbered_sessions(_attributed_events(spark, source), gap)
     return enriched.select(*SESSION_KEY, "event_time", *SESSION_BOUNDS, "session_id", *_PAYLOAD)
 
 
 def sessionize_distinct(spark: SparkSession, source: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """As :func:`sessionize_records`, with repeated records dropped. The ids count up from 0."""
+    """Give each distinct record that has a time its session's start, end and id, counting sessions from 0."""
     enriched = _with_numbered_sessions(_attributed_events(spark, source).distinct(), gap)
     return enriched.select(*SESSION_KEY, "event_time", "session_id", *SESSION_BOUNDS, *_PAYLOAD)

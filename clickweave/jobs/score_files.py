@@ -15,7 +15,7 @@ _ORIGIN = ("file_id", "line_no")
 
 
 def mark_most_recent(spark: SparkSession, source: str, side: str | None = None) -> DataFrame:
-    """Every record with two marks: ``status_all`` on a user's latest date, ``status_single`` on its last line.
+    """Mark all records of each user's latest date in ``status_all``, and the last of them in ``status_single``.
 
     ``side`` picks one snapshot where ``source`` holds several.
     """
@@ -26,7 +26,7 @@ def mark_most_recent(spark: SparkSession, source: str, side: str | None = None)
 
 
 def compare_snapshots(spark: SparkSession, old: str, new: str, keys: Sequence[str] = SCORE_KEY) -> DataFrame:
-    """The :func:`~clickweave.operators.snapshots.snapshot_delta` of the snapshots at two locations.
+    """Find the inserted, updated and deleted records between the snapshots at two locations.
 
     They may be one location whose lines are labelled with their ``side``.
     """
@@ -54,7 +54,10 @@ def ingest_scores(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     A rerun replaces both tables. Returns every stored line with its outcome.
     """
-    judged = judge_score_lines(read_lines(spark, source))
+    lines = read_lines(spark, source)
+    if "side" not in lines.columns:
+        raise ValueError(f"the files of each snapshot must lie in a folder like {source}/side=old")
+    judged = judge_score_lines(lines)
     loaded = F.col("outcome") == "loaded"
     snapshots, quarantine = Table(spark, f"{output}/snapshots", "snapshot"), Table(spark, f"{output}/quarantine")
     snapshots.replace(judged.where(loaded).drop("outcome", "line_text").withColumn("snapshot", F.col("side")))

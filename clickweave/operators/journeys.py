@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.times import seconds_between
 from clickweave.operators.ordering import top_per_group
-from clickweave.operators.sessions import activity_slots, chain_spans, session_events
+from clickweave.operators.sessions import activity_slots, attach_sessions, chain_spans, gap_sessions
 from clickweave.schema import GAP_SECONDS, SESSION, SESSION_KEY
 from clickweave.sources.scratch import materialize
 
@@ -45,23 +45,43 @@ def _first_from(times: str, earliest: str) -> Column:
     return F.array_min(F.filter(times, lambda time: time >= F.col(earliest)))
 
 
-def _session_actions(events: DataFrame, gap: int) -> DataFrame:
-    """One row per session with ``actions``: its distinct (time, type) pairs in order.
+def _slot_actions(events: DataFrame, gap: int) -> DataFrame:
+    """One row per key and slot of time with ``actions``: its distinct (time, type) pairs in order."""
+    action = F.when(F.col("event_type").isNotNull(), F.struct("event_time", "event_type"))
+    return activity_slots(events, width=gap, measures=[F.sort_array(F.collect_set(action)).alias("actions")])
+
 
-    Copies are gone before anything is gathered, so the array grows with the session's length in
-    seconds, not with its number of events.
+def _session_parts(slots: DataFrame, events: DataFrame, gap: int) -> DataFrame:
+    """One row per session with ``parts``: the ``part`` of each of its slots, in order.
+
+    Sorting and deduplicating are done slot by slot, so one task only strings a session's results together.
     """
-    actions = events.select(*SESSION_KEY, "event_time", "event_type").distinct()
-    action = F.when(F.col("event_type").isNotNull(), F.struct("event_time", "event_type"))
-    return session_events(actions, gap=gap).groupBy(*SESSION).agg(F.sort_array(F.collect_list(action)).alias("actions"))
+    parts = slots.select(*SESSION_KEY, F.col("session_start").alias("first"), "part")
+    sessions = gap_sessions(events, gap=gap).select(*SESSION, "session_end")
+    in_order = F.sort_array(F.collect_list(F.struct("first", "part")))["part"]
+    return attach_sessions(parts, sessions, time="first", how="inner").groupBy(*SESSION).agg(in_order.alias("parts"))
 
 
 def common_paths(events: DataFrame, count: int = 20, gap: int = GAP_SECONDS) -> DataFrame:
     """Each category's ``count`` most common paths, such as ``view>zoom>view``, with runs of a type collapsed."""
-    named = _session_actions(events.fillna({"event_type": "unknown"}), gap)
-    kinds = named.select("category", F.col("actions.event_type").alias("kinds"))
-    turns = F.filter("kinds", lambda kind, index: ~kind.eqNullSafe(F.get("kinds", index - 1)))
-    paths = kinds.groupBy("category", F.array_join(turns, ">").alias("path")).agg(F.count("*").alias("sessions"))
+    actions = F.col("actions")
+
+    def turn(action: Column, nth: Column) -> Column:
+        kind = action["event_type"]
+        return F.when(kind != F.get(actions, nth - 1)["event_type"], F.concat(F.lit(">"), kind))
+
+    def continuation(part: Column, nth: Column) -> Column:
+        joint = F.when(part["head"] != F.get("parts", nth - 1)["tail"], F.concat(F.lit(">"), part["head"]))
+        return F.concat_ws("", F.when(nth == 0, part["head"]), joint, part["turns"])
+
+    stretch = F.struct(
+        actions[0]["event_type"].alias("head"),
+        F.array_join(F.transform(actions, turn), "").alias("turns"),
+        F.element_at(actions, -1)["event_type"].alias("tail"),
+    )
+    slots = _slot_actions(events.fillna({"event_type": "unknown"}), gap).withColumn("part", stretch)
+    path = F.array_join(F.transform("parts", continuation), "").alias("path")
+    paths = _session_parts(slots, events, gap).groupBy("category", path).agg(F.count("*").alias("sessions"))
     ranked = top_per_group(paths, ["category"], [F.desc("sessions"), "path"], count)
     return ranked.select("category", "rank", "path", "sessions")
 
@@ -81,8 +101,8 @@ def frequent_sequences(
         end = F.coalesce(F.get(breaks, nth + 1), F.size(actions))
         return F.slice(actions, start + 1, end - start)["event_type"]
 
-    grouped = _session_actions(events, gap).withColumn("breaks", new_second)
-    sequences = materialize(grouped.select(F.transform(breaks, itemset).alias("sequence")))
+    slots = _slot_actions(events, gap).withColumn("breaks", new_second).withColumn("part", F.transform(breaks, itemset))
+    sequences = materialize(_session_parts(slots, events, gap).select(F.flatten("parts").alias("sequence")))
     total, longest = sequences.agg(F.count("*"), F.max(F.size("sequence"))).first()
     needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * total), 1)
     if total < needed or not longest:

@@ -10,28 +10,29 @@ from clickweave.schema import SCORE_FIELDS, ddl
 from clickweave.sources.table import Table
 from clickweave.streaming.runner import run_streams, to_loads
 
-# The number of folders that users are hashed into. An existing table depends on it.
-USER_SHARDS = 16
-
 _LATEST = f"{ddl(SCORE_FIELDS)}, change_no bigint, shard bigint"
 
 
 def compact_changes(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Merge each batch into a :class:`~clickweave.jobs.score_tables.ChangeStore`, and return its records."""
+    """Keep the table ``scores``, the newest state of every edited record, and quarantine invalid changes."""
     store = ChangeStore(changes.sparkSession, output)
     run_streams(changes.sparkSession, output, {"scores": to_loads(changes, store.apply)}, every)
     return store.read()
 
 
-def track_latest_scores(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep the table ``latest``, each user's most recent reported score, and return it. Deletes are ignored."""
+def track_latest_scores(changes: DataFrame, output: str, shards: int = 16, every: str | None = None) -> DataFrame:
+    """Keep the table ``latest``, each user's most recent reported score, and return it. Deletes are ignored.
+
+    Users are hashed into ``shards``, and a batch rewrites those that it touches. Keep the number the same
+    for the life of the table.
+    """
     latest = Table(changes.sparkSession, f"{output}/latest", "shard", schema=_LATEST)
 
     def most_recent(stored: DataFrame, reported: DataFrame) -> DataFrame:
         return latest_records(stored.unionByName(reported), ["user_id"], ["score_date", "change_no"])
 
     def upsert(batch: DataFrame, load: str) -> None:
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARDS)).alias("shard")
+        shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
         reported = record_states(batch).where(~F.col("deleted")).select(*SCORE_FIELDS, "change_no", shard)
         latest.merge(reported, load, most_recent)
 

@@ -93,6 +93,11 @@ def test_score_ingest_replaces_its_outputs(spark, odd_dir, score_folder, tmp_pat
     assert Table(spark, f"{tmp_path}/snapshots").partitions() == ["new", "old"]
 
 
+def test_score_ingest_needs_to_know_the_sides(spark, score_folder, tmp_path):
+    with pytest.raises(ValueError, match="side=old"):
+        score_files.ingest_scores(spark, f"{score_folder}/side=new", str(tmp_path))
+
+
 def test_any_text_survives_the_export(spark, tmp_path):
     # Made-up text, dense with everything that CSV writers and readers treat specially.
     rng, pieces = random.Random(6), [*',"\\\n\r\t #\0a﻿\U0001f33f', "\r\n", '""', "null"]
