@@ -1,5 +1,8 @@
 """The streaming jobs: what they release when, and that a restart changes nothing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -137,6 +140,22 @@ def test_a_job_can_start_before_anything_has_arrived(spark, tmp_path, job):
     assert rows(job(read_inbox(spark, f"{tmp_path}/inbox", TABLES["click_events"]), f"{tmp_path}/out")) == []
 
 
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream, events = read_inbox(spark, f"{tmp_path}/inbox", TABLES["click_events"]), Table(spark, f"{tmp_path}/events")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(deduplicate, stream, str(tmp_path), every="1 second")
+        clicks(spark, [click(0), click(0)]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        deadline = time.monotonic() + 120
+        while not (events.exists() or running.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        still_running = not running.done()
+        for query in spark.streams.active:
+            query.stop()
+    assert running.result().count() == 1
+    assert still_running
+
+
 def test_the_callers_settings_are_left_as_they_were(spark, feed):
     before = spark.conf.getAll
     feed(sessions.emit_sessions, click(0))
