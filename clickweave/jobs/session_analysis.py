@@ -1,5 +1,8 @@
 """The main job: from CSV click files, through both kinds of session, to the reports on each category."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +12,15 @@ from clickweave.operators.breaks import sessionize_on_change
 from clickweave.operators.events import timed
 from clickweave.operators.metrics import average_duration, duration_bands, median_duration
 from clickweave.operators.nulls import null_safe_join
+from clickweave.operators.ordering import with_time_rank
 from clickweave.operators.products import time_spent, top_products
-from clickweave.operators.sessions import attach_sessions, gap_sessions, with_end_rank
+from clickweave.operators.sessions import attach_sessions, gap_sessions
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, SHOP_TIME_ZONE
 from clickweave.sources.csv_files import read_untyped, with_types
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 
+_REPORTS = {"mean_durations": average_duration, "median_durations": median_duration, "duration_bands": duration_bands}
 _BAND_COLUMNS = ("short_sessions", "medium_sessions", "long_sessions")
 
 
@@ -28,27 +33,33 @@ def analyse_sessions(
     queried in SQL by its name: ``gap_session_events``, ``product_session_events``, ``mean_durations``,
     ``median_durations``, ``duration_bands`` and ``top_products``.
     """
-
-    def deliver(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{output}/{name}")
-        table.replace(rows)
-        stored = table.read()
-        stored.createOrReplaceTempView(name)
-        return stored
-
     records = with_types(read_untyped(spark, source, EVENT_COLUMNS).toDF(*EVENT_COLUMNS), EVENT_FIELDS)
     events = materialize(timed(records).withColumn("event_time", to_utc("event_time", zone)))
-    sessions = with_end_rank(gap_sessions(events, gap=gap).drop("session_seq"))
+    # The two kinds of session do not depend on each other, so one's small stages overlap the other's.
+    with ThreadPoolExecutor(1) as pool:
+        ranking = pool.submit(inheritable_thread_target(spark)(_analyse_products), events, output, gap)
+        return _overview(*_analyse_durations(events, output, gap), ranking.result())
+
+
+def _deliver(rows: DataFrame, output: str, name: str) -> DataFrame:
+    table = Table(rows.sparkSession, f"{output}/{name}")
+    table.replace(rows)
+    stored = table.read()
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+def _analyse_durations(events: DataFrame, output: str, gap: int) -> list[DataFrame]:
+    sessions = materialize(gap_sessions(events, gap=gap).drop("session_seq"))
+    numbered = with_time_rank(sessions.drop("events"), "session_end", "session_id")
+    _deliver(attach_sessions(events, numbered), output, "gap_session_events")
+    return [_deliver(report(sessions), output, name) for name, report in _REPORTS.items()]
+
 
-    deliver("gap_session_events", attach_sessions(events, sessions.drop("events")))
-    by_product = deliver("product_session_events", sessionize_on_change(events, gap=gap))
-    product_sessions = by_product.select(*SESSION_KEY, *SESSION_BOUNDS, "product").distinct()
-    return _overview(
-        deliver("mean_durations", average_duration(sessions)),
-        deliver("median_durations", median_duration(sessions)),
-        deliver("duration_bands", duration_bands(sessions)),
-        deliver("top_products", top_products(time_spent(product_sessions))),
-    )
+def _analyse_products(events: DataFrame, output: str, gap: int) -> DataFrame:
+    enriched = _deliver(sessionize_on_change(events, gap=gap), output, "product_session_events")
+    sessions = enriched.select(*SESSION_KEY, *SESSION_BOUNDS, "product").distinct()
+    return _deliver(top_products(time_spent(sessions)), output, "top_products")
 
 
 def _overview(means: DataFrame, medians: DataFrame, bands: DataFrame, ranking: DataFrame) -> DataFrame:

@@ -7,10 +7,7 @@ from clickweave.operators.nulls import null_safe_join
 from clickweave.sources.scratch import materialize
 
 # Planning slows down with the depth of a plan, so a long iteration is stored after this many steps.
-_STEPS_PER_PLAN = 5
-
-# Up to this many nodes, their values are broadcast: 16 bytes each.
-_BROADCAST_NODES = 1_000_000
+_STEPS_PER_PLAN = 10
 
 
 def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
@@ -24,14 +21,14 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     for end in ("source", "target"):
         ids = nodes.select(F.col("node").alias(end), "id")
         edges = edges.join(ids, end).drop(end).withColumnRenamed("id", end)
-    edges, few_nodes = materialize(edges), nodes.count() <= _BROADCAST_NODES
+    edges = materialize(edges)
 
     state = nodes.select(F.col("id").alias("source"), "value")
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             state = materialize(state)
         # The null-safe join shuffles the state afresh, without which Spark would not split a hub's edges.
-        flows = edges.join(F.broadcast(state), "source") if few_nodes else null_safe_join(edges, state, ["source"])
+        flows = null_safe_join(edges, state, ["source"])
         received = F.sum(F.col("weight") * F.col("value") + F.col("constant"))
         state = flows.groupBy(F.col("target").alias("source")).agg(received.alias("value"))
     return nodes.drop("value").join(state.withColumnRenamed("source", "id"), "id").select("node", "value")

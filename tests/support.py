@@ -24,13 +24,14 @@ LARGE_INPUT_PLANS = {
 
 @contextmanager
 def spark_settings(spark, settings):
+    before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def at(second):

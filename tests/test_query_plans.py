@@ -1,10 +1,17 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickweave.operators.breaks import change_sessions
+from clickweave.operators.sessions import sessionize
+from clickweave.operators.snapshots import mark_latest
 from clickweave.plans.catalog import QUERIES
+from clickweave.sources.scratch import materialize
+from tests.support import rows, spark_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -53,3 +60,38 @@ def test_range_and_pair_conditions_become_equi_joins(plan, name):
 
 def test_a_top_list_is_cut_before_its_shuffle(plan):
     assert operators(plan("top_products_by_time"), "WindowGroupLimit") == 2
+
+
+def busiest_share(result):
+    """The largest share of a result's rows that one task produces."""
+    tasks = Counter(row[-1] for row in rows(result.withColumn("task", F.spark_partition_id())))
+    return max(tasks.values()) / tasks.total()
+
+
+def skewed_log(spark, robot_second):
+    """A log in which every other event is a robot's."""
+    return materialize(
+        spark.range(0, 160_000, numPartitions=16).selectExpr(
+            "'c' AS category",
+            "if(id % 2 = 0, 'robot', string(id % 2000)) AS user_id",
+            "string(hash(id)) AS product",
+            f"timestamp_ntz '2023-10-09' + INTERVAL 1 SECOND * if(id % 2 = 0, {robot_second}, id) AS event_time",
+        )
+    )
+
+
+def test_a_robots_product_sessions_are_formed_by_many_tasks(spark):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert busiest_share(change_sessions(skewed_log(spark, "id * 10"))) < 0.2
+
+
+@pytest.mark.parametrize("operator", [sessionize, lambda log: mark_latest(log, date="event_time")])
+def test_half_of_all_rows_in_one_instant_are_joined_by_many_tasks(spark, operator):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with spark_settings(spark, scaled_down):
+        assert busiest_share(operator(skewed_log(spark, "0"))) < 0.2
