@@ -22,7 +22,7 @@ def number_events(spark: SparkSession, source: str, view: str = "raw_clicks") ->
     records = materialize(records.select(*EVENT_COLUMNS, "file_id", "line_no"))
     records.select(*EVENT_COLUMNS).toDF(*header_names(spark, source, EVENT_COLUMNS)).createOrReplaceTempView(view)
     numbered = in_sequence(records, SESSION_KEY, ["event_time", "file_id", "line_no"])
-    return numbered.select(*EVENT_COLUMNS, F.col("position").alias("rnm"))
+    return numbered.select(*EVENT_COLUMNS, F.col("row_position").alias("rnm"))
 
 
 def _attributed_events(spark: SparkSession, source: str) -> DataFrame:

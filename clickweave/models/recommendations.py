@@ -82,6 +82,7 @@ def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0, min_s
 def _most_popular(users: DataFrame, items: DataFrame, within: list[str], count: int) -> DataFrame:
     """For each row of ``users``, so many of the top items that ``count`` of them must be untouched."""
     order = ["obscurity", *(name for name in ITEM if name not in within)]
-    positions = F.explode(F.sequence(F.lit(1), F.col("touched") + count)).alias("position")
-    listed = users.select("user_id", *within, positions).join(in_sequence(items, within, order), [*within, "position"])
+    positions = F.explode(F.sequence(F.lit(1), F.col("touched") + count)).alias("row_position")
+    charts = in_sequence(items, within, order)
+    listed = users.select("user_id", *within, positions).join(charts, [*within, "row_position"])
     return listed.select("user_id", *ITEM, F.lit(0.0).alias("strength"))

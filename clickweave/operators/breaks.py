@@ -95,7 +95,7 @@ def sessionize_on_global_change(
     """
     order = [time, *keys, item]
     log = in_sequence(timed(events, time).select(*order), [], order)
-    instants = log.groupBy(*keys, time).agg(F.bool_or(F.col("previous")[item] != F.col(item)).alias("changed"))
+    instants = log.groupBy(*keys, time).agg(F.bool_or(F.col("previous_row")[item] != F.col(item)).alias("changed"))
     opens = F.col("neighbour").isNull() | F.col("changed")
     return _enrich(events, with_neighbour(instants, keys, [time], gap).withColumn("opens", opens), keys, time)
 

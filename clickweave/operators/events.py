@@ -37,9 +37,9 @@ def event_sequence(
     The gap is between whole seconds, and null for a key's first event or next to an event without time.
     """
     numbered = in_sequence(events, keys, [time, *tiebreak])
-    cut = numbered.withColumn("_from", floor_time(F.col("previous")[time])).withColumn("_to", floor_time(time))
+    cut = numbered.withColumn("_from", floor_time(F.col("previous_row")[time])).withColumn("_to", floor_time(time))
     gap = seconds_between("_from", "_to")
-    return cut.select(*events.columns, F.col("position").alias("rnm"), gap.alias("gap_seconds"))
+    return cut.select(*events.columns, F.col("row_position").alias("rnm"), gap.alias("gap_seconds"))
 
 
 def is_late(late_seconds: int = LATE_SECONDS) -> Column:

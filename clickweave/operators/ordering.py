@@ -25,7 +25,7 @@ BLOCK_TO_OVERLAP = 12
 def in_sequence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """Add ``position``, from 1 within ``keys``, and ``previous``, the ``order`` columns of the row before.
+    """Add ``row_position``, from 1 within ``keys``, and ``previous_row``, the ``order`` columns of the row before.
 
     The order is ascending with nulls first; equal rows are numbered in any order. With no keys the
     whole table is one sequence. Ordinary keys take a single window. The rows of hot keys are first cut
@@ -44,9 +44,8 @@ def in_sequence(
 
 def _sequence_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumns(
-        {"position": F.row_number().over(window).cast("long"), "previous": F.lag(F.struct(*order)).over(window)}
-    )
+    position, previous = F.row_number().over(window).cast("long"), F.lag(F.struct(*order)).over(window)
+    return rows.withColumns({"row_position": position, "previous_row": previous})
 
 
 def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
@@ -72,8 +71,8 @@ def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     in_blocks = _sequence_in_groups(blocks.repartitionById(block_count, "_block"), group, order)
     joined = null_safe_join(in_blocks, handovers, group, "left")
     continued = {
-        "position": F.col("position") + F.coalesce("_rows_before", F.lit(0)),
-        "previous": F.coalesce("previous", "_last_before"),
+        "row_position": F.col("row_position") + F.coalesce("_rows_before", F.lit(0)),
+        "previous_row": F.coalesce("previous_row", "_last_before"),
     }
     return joined.withColumns(continued).drop("_block", "_rows_before", "_last_before")
 

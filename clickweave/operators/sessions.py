@@ -113,7 +113,7 @@ def with_end_rank(sessions: DataFrame) -> DataFrame:
 def with_unique_ids(sessions: DataFrame, keys: Sequence[str] = SESSION_KEY, first: int = 1) -> DataFrame:
     """Add ``session_id``, counting all sessions from ``first`` by their end and then their keys."""
     numbered = in_sequence(materialize(sessions), [], ["session_end", *keys])
-    return numbered.select(*sessions.columns, (F.col("position") + (first - 1)).alias("session_id"))
+    return numbered.select(*sessions.columns, (F.col("row_position") + (first - 1)).alias("session_id"))
 
 
 def sessionize(

@@ -25,13 +25,13 @@ def test_blocks_continue_each_others_numbering(spark, monkeypatch, keys, broadca
         values = sorted((value for other, value in records if other == key), key=lambda v: -1 if v is None else v)
         expected += [(key, value, nth + 1, values[nth - 1] if nth else None) for nth, value in enumerate(values)]
     numbered = in_sequence(frame(spark, records, "key string, value int"), keys, ["value"], hot_key_rows=40)
-    assert_same_rows(rows(numbered, "key", "value", "position", "previous.value"), expected)
+    assert_same_rows(rows(numbered, "key", "value", "row_position", "previous_row.value"), expected)
 
 
 def test_a_run_of_equal_rows_is_shared_among_tasks(spark):
     copies = spark.range(0, 80_000, numPartitions=8).selectExpr("id div 80000 AS key", "id div 80000 AS value")
     numbered = in_sequence(copies, ["key"], ["value"]).withColumn("task", F.spark_partition_id())
-    positions, tasks = zip(*rows(numbered, "position", "task"))
+    positions, tasks = zip(*rows(numbered, "row_position", "task"))
     assert sorted(positions) == list(range(1, 80_001))
     assert max(tasks.count(task) for task in set(tasks)) <= 30_000
 

@@ -102,6 +102,13 @@ def test_sequence_puts_missing_times_first_and_measures_whole_seconds(spark):
     assert_same_rows(rows(numbered, "rnm", "event_time", "gap_seconds"), expected)
 
 
+@pytest.mark.parametrize("operator", [sessionize, event_sequence])
+def test_the_callers_own_columns_pass_through(spark, operator):
+    own = ["position", "previous", "window", "slot", "block", "count", "events"]
+    events = clicks(spark, map(click, [0, 10])).selectExpr("*", *(f"'mine' AS `{name}`" for name in own))
+    assert rows(operator(events), *own) == [("mine",) * len(own)] * 2
+
+
 def test_utc_follows_daylight_saving(spark):
     readings = {
         datetime(2020, 1, 1): datetime(2020, 1, 1, 8),
