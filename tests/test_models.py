@@ -189,6 +189,25 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, data_dir):
         assert hits >= 1.2 * baseline_hits
 
 
+def test_recommendations_match_scoring_every_product_for_every_user(spark, small_dir):
+    events, seen = inputs.events(spark, small_dir), defaultdict(set)
+    for user, *item in sql_rows(small_dir, f"SELECT user_id, category, product FROM ({IDENTIFIED_EVENTS})"):
+        seen[user].add(tuple(item))
+    fans = Counter(item for items in seen.values() for item in items)
+    category_fans = Counter(category for category, _ in fans.elements())
+    ties = rows(recommendations.product_ties(events), "category", "product", "next_product", "strength")
+    expected = []
+    for user, items in seen.items():
+        touched = Counter(category for category, _ in items)
+        score = {item: touched[item[0]] * fans[item] / category_fans[item[0]] for item in fans}
+        for category, product, target, strength in ties:
+            if (category, product) in items and strength >= 0.05:
+                score[category, target] += 3 * strength
+        ranking = sorted((-round(score[item], 9), -fans[item], item) for item in fans.keys() - items)
+        expected += [(user, rank, *item) for rank, (*_, item) in enumerate(ranking[:10], 1)]
+    assert_same_rows(rows(recommendations.recommend(events)), expected)
+
+
 def test_recommendations_leave_a_category_that_has_run_out(spark):
     touches = [("narrow", "c", "A"), ("all", "c", "A"), ("all", "d", "B"), ("all", "d", "C"), ("other", "d", "C")]
     events = clicks(spark, [click(0, product, user, category) for user, category, product in touches])
