@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import functools
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,15 +15,18 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting. It then takes the folder in the environment variable
+    ``CLICKWEAVE_LOCAL_SCRATCH``, or else its warehouse folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweave-"))
-    return context.getCheckpointDir()
+    return os.environ.get("CLICKWEAVE_LOCAL_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 @functools.lru_cache(maxsize=8)
@@ -43,10 +46,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def application_path(spark: SparkSession, name: str) -> str:
+    """An unused path for files that last as long as the application."""
+    return f"{_run_folder(spark, shared_folder(spark)).path}/{name}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path for files that last as long as the application or the enclosing :func:`scratch_scope`."""
-    folder = _scoped_folder.get() or _run_folder(spark, shared_folder(spark))
-    return f"{folder.path}/{name}-{uuid.uuid4().hex}"
+    scope = _scoped_folder.get()
+    return f"{scope.path}/{name}-{uuid.uuid4().hex}" if scope else application_path(spark, name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
