@@ -91,13 +91,13 @@ def with_repeats(corpus: DataFrame, windows: Windows, match: Callable[[pa.Record
 
     sizes = contested.groupBy("anchor").agg(F.count("*").alias("n_rows"))
     crowded = store(sizes.where(F.col("n_rows") > CROWDED_SEGMENTS))
+    fetched = _with_content(contested, corpus, windows)
     if not crowded.isEmpty():
-        contested = join_groups(contested, crowded, "anchor", "doc_id", "left")
-        in_crowds = store(_with_content(contested.where("n_rows IS NOT NULL"), corpus, windows))
-        spans = spans.union(_match_single_windows(in_crowds, windows))
-        contested = contested.where("n_rows IS NULL")
+        fetched = store(join_groups(fetched, crowded, "anchor", "doc_id", "left"))
+        spans = spans.union(_match_single_windows(fetched.where("n_rows IS NOT NULL"), windows))
+        fetched = fetched.where("n_rows IS NULL").drop("n_rows")
 
-    shards = _with_content(contested, corpus, windows).repartition(shuffle_partitions(corpus), "anchor")
+    shards = fetched.repartition(shuffle_partitions(corpus), "anchor")
     schema = "doc_id long, start long, length long"
     spans = spans.union(store(map_batches(shards.sortWithinPartitions("anchor"), _match_shards, schema, match=match)))
     repeats = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
