@@ -54,16 +54,17 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or empty text has no ids.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    corpus = texts(docs)
-    buckets = bucket_count(corpus, _BUCKET_BYTES)
-    # The sort gives a retried task the same blocks, and so the same words for every bucket.
-    in_order = corpus.sortWithinPartitions("doc_id")
-    words = map_batches(in_order, _explode, _MESSAGES, pattern=pattern, buckets=buckets, size=LAYOUT_BYTES)
-    ids = map_batches(by_bucket(words), _encode_words, _MESSAGES, ranks_path=ranks_path)
-    returned = ids.repartition(shuffle_partitions(ids), "block").sortWithinPartitions("block", "is_layout", "bucket")
-    return map_batches(returned, _reassemble, "doc_id long, ids binary")
+    return map_batches(_encoded_blocks(docs, ranks_path, pattern), _reassemble, "doc_id long, ids binary")
+
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`decode` of :func:`encode`, in one Python worker per task where chaining them would take two."""
+
+    def reassemble_and_decode(batches: Batches) -> Batches:
+        return _decode(_reassemble(batches), ranks_path)
+
+    schema = "doc_id long, ids binary, decoded binary"
+    return map_batches(_encoded_blocks(docs, ranks_path, pattern), reassemble_and_decode, schema)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -83,6 +84,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, lines))}
 
 
+def _encoded_blocks(docs: DataFrame, ranks_path: str, pattern: str) -> DataFrame:
+    """For each block in turn, the ids of its words bucket by bucket, and then its layout."""
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
+    corpus = texts(docs)
+    buckets = bucket_count(corpus, _BUCKET_BYTES)
+    # The sort gives a retried task the same blocks, and so the same words for every bucket.
+    in_order = corpus.sortWithinPartitions("doc_id")
+    words = map_batches(in_order, _explode, _MESSAGES, pattern=pattern, buckets=buckets, size=LAYOUT_BYTES)
+    ids = map_batches(by_bucket(words), _encode_words, _MESSAGES, ranks_path=ranks_path)
+    return ids.repartition(shuffle_partitions(ids), "block").sortWithinPartitions("block", "is_layout", "bucket")
+
+
 @functools.lru_cache(maxsize=2)
 def _word_merger(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("single words", pat_str=r"[\s\S]+", mergeable_ranks=read_ranks(path), special_tokens={})

@@ -73,8 +73,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that they decode to."""
-    ranks = tokenizer_file(RANKS)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(RANKS)).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
