@@ -1,5 +1,7 @@
 """Iterative algorithms on edge lists. Every step is a join and an aggregate, so no graph has to fit a task."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,17 @@ def propagate(edges: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     return nodes.drop("value").join(state.withColumnRenamed("source", "id"), "id").select("node", "value")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """For undirected links ``(a, b)``: each ``node`` that is not its component's smallest, with that ``root``.
 
     Alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014), which never add edges and shorten a chain geometrically, until every component is a star.
+    ``store`` saves each step.
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
+    edges = store(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges, store(_lowest_neighbours(edges)))))
     return edges
 
 
@@ -51,10 +54,10 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's own lowest neighbour."""
     # A big component's edges all end at one root. Against a stored table, Spark can broadcast or split that join.
-    joined = edges.join(materialize(_lowest_neighbours(edges)).withColumnRenamed("node", "root"), "root", "left")
+    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
