@@ -13,6 +13,7 @@ ROWS_PER_SALT = 500
 # The bound on what is broadcast. A group that is not among the largest 10,000 has under 0.01% of the rows.
 _SALTED_GROUPS = 10_000
 
+_PARTITIONS_PER_SMALL_FILE = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,6 +29,12 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, "false")
 
 
+def store_small(rows: DataFrame) -> DataFrame:
+    """:func:`store` for ids and counts. Partitions are sized for texts, so many of these can share a file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return store(rows.coalesce(max(cores, shuffle_partitions(rows) // _PARTITIONS_PER_SMALL_FILE)))
+
+
 def one_per_id(rows: DataFrame, key: str, *preference: Column | str) -> DataFrame:
     """The first row by ``preference`` of each non-null ``key``. Only the keys are shuffled if none repeats."""
     rows = rows.where(F.col(key).isNotNull())
@@ -79,7 +86,7 @@ def with_group_values(
     This is a window over ``key`` for groups of any size. It reads ``rows`` twice and leaves null keys out.
     """
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    groups = store(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *named).where(having))
+    groups = store_small(rows.groupBy(key).agg(F.count("*").alias("n_rows"), *named).where(having))
     return join_groups(rows, groups, key, spread_by)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clickweave.llm.batches import Batches, map_batches, matrix, matrix_rows, whole_groups
-from clickweave.llm.corpus import join_groups, one_per_id, store
+from clickweave.llm.corpus import join_groups, one_per_id, store, store_small
 from clickweave.llm.lattice import LatticeHash
 from clickweave.llm.tiles import by_tile, deal_tiles, tile_pairs, unite
 from clickweave.operators.graphs import connected_components
@@ -48,13 +48,15 @@ def near_duplicate_vectors(
     distance = max(math.sqrt(2 - 2 * threshold), _LEAST_DISTANCE)
     schema = "vec_id long, fingerprint binary, vector binary, cells array<long>"
     hashed = store(map_batches(comparable, _hash_vectors, schema, index=index, distance=distance))
-    classes = store(hashed.groupBy("fingerprint").agg(F.min("vec_id").alias("id"), F.count("*").alias("n_rows")))
+    equal_vectors = hashed.groupBy("fingerprint")
+    classes = store_small(equal_vectors.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_rows")))
     distinct = hashed.withColumnRenamed("vec_id", "id").join(classes.drop("fingerprint"), "id").drop("fingerprint")
 
     found = store(_search(distinct, index, threshold))
     neighbours = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = store(classes.join(neighbours, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left"))
+    roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")), store_small)
+    rooted = classes.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    linked = store_small(rooted.join(neighbours, "id", "left"))
     members = join_groups(hashed.select("vec_id", "fingerprint"), linked, "fingerprint", "vec_id")
     component = F.coalesce("root", "id", "vec_id")
     return vectors.join(members, "vec_id", "left").select(

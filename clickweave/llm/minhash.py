@@ -33,7 +33,7 @@ from clickweave.llm.batches import (
     run_bounds,
     whole_groups,
 )
-from clickweave.llm.corpus import join_groups, store, texts, with_group_values
+from clickweave.llm.corpus import join_groups, store, store_small, texts, with_group_values
 from clickweave.llm.tiles import by_tile, deal_tiles, tile_pairs, unite
 from clickweave.llm.words import run_hashes, scramble, word_hashes
 from clickweave.operators.graphs import connected_components
@@ -124,11 +124,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     schema = "doc_id long, n_shingles long, fingerprint binary, band_keys array<long>, signature binary"
     signed = store(map_blocks(corpus, _sign, schema, minhash=minhash))
     equal_sets = signed.where("n_shingles > 0").groupBy("fingerprint")
-    classes = store(equal_sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("n_rows")))
+    classes = store_small(equal_sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("n_rows")))
 
     sketches = signed.drop("fingerprint").withColumnRenamed("doc_id", "id").join(classes, "id", "semi")
     roots = _components(sketches, corpus.withColumnRenamed("doc_id", "id"), minhash)
-    rooted = store(classes.join(roots.withColumnRenamed("node", "id"), "id", "left"))
+    rooted = store_small(classes.join(roots.withColumnRenamed("node", "id"), "id", "left"))
     component = F.coalesce("root", "id", "doc_id")
     return join_groups(signed, rooted, "fingerprint", "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
@@ -137,14 +137,14 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def _components(sketches: DataFrame, corpus: DataFrame, minhash: MinHash) -> DataFrame:
     entries = sketches.select("id", "n_shingles", F.posexplode("band_keys").alias("band", "bucket"))
-    members = store(with_group_values(entries, "bucket", "id", "n_rows > 1", leader=F.min("id")).drop("n_rows"))
+    members = store_small(with_group_values(entries, "bucket", "id", "n_rows > 1", leader=F.min("id")).drop("n_rows"))
     candidates = store(sketches.drop("n_shingles").join(members, "id", "semi").join(corpus, "id"))
     leads = F.col("id") == F.col("leader")
 
     # A leader meets each follower once, however many bands they share.
     followings = members.select(F.col("leader").alias("bucket"), "id", "n_shingles", leads.alias("left")).distinct()
     stars = followings.withColumns({"right": ~F.col("left"), "band": F.lit(0), "component": F.col("id")})
-    roots = connected_components(_links(stars, candidates, minhash))
+    roots = connected_components(_links(stars, candidates, minhash), store_small)
 
     placed = members.join(roots.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("root", "id"))
@@ -159,13 +159,14 @@ def _components(sketches: DataFrame, corpus: DataFrame, minhash: MinHash) -> Dat
     outside = (F.col("component") != F.col("leader_component")).alias("left")
     rest = mixed.where(~leads).select("bucket", "id", "n_shingles", "band", "component", outside)
     further_links = store(_links(rest.withColumn("right", F.lit(True)), candidates, minhash))
-    return roots if further_links.isEmpty() else connected_components(further_links.union(roots))
+    return roots if further_links.isEmpty() else connected_components(further_links.union(roots), store_small)
 
 
 def _links(entries: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough links to connect what the entries' pairs connect. Texts travel only where signatures call for them."""
     share = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
-    tiles = deal_tiles(store(entries.withColumn("searching", F.col("left"))), share).join(candidates.drop("text"), "id")
+    entries = store_small(entries.withColumn("searching", F.col("left")))
+    tiles = deal_tiles(entries, share).join(candidates.drop("text"), "id")
     likely = map_batches(by_tile(tiles), _keep_likely, tiles.schema, minhash=minhash)
     with_texts = likely.join(candidates.select("id", "text"), "id")
     return map_batches(by_tile(with_texts), _confirm, "a long, b long", minhash=minhash)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.corpus import join_groups, store, texts
+from clickweave.llm.corpus import join_groups, store, store_small, texts
 from clickweave.llm.words import WORD
 
 SYMBOL = r"[#*$%&|<>]"
@@ -88,7 +88,8 @@ def host_verdicts(measures: DataFrame, rules: QualityRules = QualityRules()) ->
     failures = rules.failures()
     failures["any_rule"] = F.greatest(*failures.values())
     counts = (F.count_if(failed).alias(name) for name, failed in failures.items())
-    hosts = store(measures.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("n_rows"), *counts))
+    by_host = measures.where("host IS NOT NULL").groupBy("host")
+    hosts = store_small(by_host.agg(F.count("*").alias("n_rows"), *counts))
     mean, strength = _beta_prior(hosts)
     rate = (F.col("any_rule") + mean * strength) / (F.col("n_rows") + strength)
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate})

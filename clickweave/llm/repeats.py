@@ -29,7 +29,15 @@ from clickweave.llm.batches import (
     text_blocks,
     whole_groups,
 )
-from clickweave.llm.corpus import bucket_count, by_bucket, join_groups, shuffle_partitions, store, with_group_values
+from clickweave.llm.corpus import (
+    bucket_count,
+    by_bucket,
+    join_groups,
+    shuffle_partitions,
+    store,
+    store_small,
+    with_group_values,
+)
 from clickweave.llm.words import run_hashes, scramble
 
 SPANS = "array<struct<start: long, length: long>>"
@@ -90,7 +98,7 @@ def with_repeats(corpus: DataFrame, windows: Windows, match: Callable[[pa.Record
     spans = segments.where(F.col("anchor").isNull()).select("doc_id", "start", "length")
 
     sizes = contested.groupBy("anchor").agg(F.count("*").alias("n_rows"))
-    crowded = store(sizes.where(F.col("n_rows") > CROWDED_SEGMENTS))
+    crowded = store_small(sizes.where(F.col("n_rows") > CROWDED_SEGMENTS))
     fetched = _with_content(contested, corpus, windows)
     if not crowded.isEmpty():
         fetched = store(join_groups(fetched, crowded, "anchor", "doc_id", "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.llm.batches import map_blocks
-from clickweave.llm.corpus import store, texts
+from clickweave.llm.corpus import store_small, texts
 from clickweave.llm.tokenizing import load_encoder
 
 # Lengths are summed in bands of this many, so that one task orders the bands and none the whole histogram.
@@ -31,7 +31,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``share_at_most`` is the share of the documents that are no longer, and ``truncated_tokens`` is what remains of
     ``total_tokens`` if all ``total_docs`` are cut to this length.
     """
-    counts = store(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
+    counts = store_small(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     length = F.col("n_tokens")
     banded = counts.withColumns({"band": F.floor(length / BAND_LENGTHS), "tokens": length * F.col("n_docs")})
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.llm.batches import Batches, map_batches, map_blocks, run_bounds
-from clickweave.llm.corpus import one_per_id, store, texts
+from clickweave.llm.corpus import one_per_id, store, store_small, texts
 from clickweave.llm.levenshtein import NO_TERM
 from clickweave.llm.toxicity import Term, ToxicityModel, features, lexicon_evidence, match_terms, tokenize
 from clickweave.llm.words import hash_each, scramble
@@ -43,7 +43,7 @@ def train_toxicity(
 
     per_block = map_blocks(examples, _count_words, "word string, toxic long, clean long, contexts long")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")
-    words = store(per_block.where("word != ''").groupBy("word").agg(*sums))
+    words = store_small(per_block.where("word != ''").groupBy("word").agg(*sums))
     toxic, clean = words.agg(*sums[:2]).first()
     if not toxic or not clean:
         return ToxicityModel(known)
