@@ -3,6 +3,8 @@
 Both models learn from the sessions that ended before a cutoff and score those that start at or after it.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -24,6 +26,8 @@ ACTIONS = ("view", "zoom", "reviews", "stock_check", "upvote", "downvote", "pric
 _RIDGE = 0.001
 _LEAST_DOUBT = 1e-6
 
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def openings(events: DataFrame) -> DataFrame:
     """One row per session: what happened in its first minute, and whether it ``carted`` afterwards."""
@@ -51,32 +55,41 @@ def _features() -> Column:
     return array_to_vector(F.array(active, F.sqrt(active), *counts, *(flag.cast("double") for flag in flags)))
 
 
-def _past_and_future(events: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+def past_and_future(events: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """The :func:`openings`, with their ``features``, of the sessions to learn from and of those to score."""
     sessions = materialize(openings(events)).withColumn("features", _features())
     past, future = F.col("session_end") < wall_clock(cutoff), F.col("session_start") >= wall_clock(cutoff)
     return sessions.where(past), sessions.where(future)
 
 
-def predict_carts(events: DataFrame, cutoff: str) -> DataFrame:
-    """By logistic regression, the ``probability`` of a cart event after the first minute, next to ``carted``."""
-    past, future = _past_and_future(events, cutoff)
+def fit_carts(past: DataFrame) -> Scorer:
+    """A logistic regression for the ``probability`` of a cart event after the first minute, next to ``carted``."""
     total, carted = past.agg(F.count("*"), F.count_if("carted")).first()
     if carted in (0, total):
-        probability = F.lit((carted + 1) / (total + 2))
-    else:
-        learner = LogisticRegression(regParam=_RIDGE, tol=1e-5, probabilityCol="odds")
-        future = learner.fit(past.withColumn("label", F.col("carted").cast("double"))).transform(future)
-        probability = vector_to_array(F.col("odds"))[1]
-    never_certain = F.least(F.greatest(probability, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-    return future.select(*SESSION, "carted", never_certain.alias("probability"))
+        return lambda future: future.select(*SESSION, "carted", F.lit((carted + 1) / (total + 2)).alias("probability"))
+    learner = LogisticRegression(regParam=_RIDGE, tol=1e-5, probabilityCol="odds")
+    model = learner.fit(past.withColumn("label", F.col("carted").cast("double")))
+    never_certain = F.least(F.greatest(vector_to_array(F.col("odds"))[1], F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+    return lambda future: model.transform(future).select(*SESSION, "carted", never_certain.alias("probability"))
+
+
+def fit_durations(past: DataFrame) -> Scorer:
+    """A linear regression on its logarithm for the ``predicted`` duration, next to the true one."""
+    known, so_far = (*SESSION, duration().alias("duration")), seconds_between("session_start", "last_seen")
+    if past.isEmpty():
+        return lambda future: future.select(*known, so_far.cast("double").alias("predicted"))
+    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(past.withColumn("label", F.log1p(duration())))
+    predicted = F.greatest(F.expm1("prediction"), so_far.cast("double"))
+    return lambda future: model.transform(future).select(*known, predicted.alias("predicted"))
+
+
+def predict_carts(events: DataFrame, cutoff: str) -> DataFrame:
+    """:func:`fit_carts` on the sessions before ``cutoff``, applied to the later ones."""
+    past, future = past_and_future(events, cutoff)
+    return fit_carts(past)(future)
 
 
 def forecast_durations(events: DataFrame, cutoff: str) -> DataFrame:
-    """By linear regression on its logarithm, the ``predicted`` duration, next to the true one."""
-    past, future = _past_and_future(events, cutoff)
-    predicted = seconds_between("session_start", "last_seen").cast("double")
-    if not past.isEmpty():
-        labelled = past.withColumn("label", F.log1p(duration()))
-        future = LinearRegression(regParam=_RIDGE, solver="normal").fit(labelled).transform(future)
-        predicted = F.greatest(F.expm1("prediction"), predicted)
-    return future.select(*SESSION, duration().alias("duration"), predicted.alias("predicted"))
+    """:func:`fit_durations` on the sessions before ``cutoff``, applied to the later ones."""
+    past, future = past_and_future(events, cutoff)
+    return fit_durations(past)(future)

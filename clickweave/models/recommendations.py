@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators.ordering import in_sequence, top_per_group
 from clickweave.operators.products import ITEM, identified, switches
+from clickweave.operators.skew import spread_join
 from clickweave.sources.scratch import materialize
 
 # Imagined users who went elsewhere. They keep a product with one or two switches from looking decisive.
@@ -38,12 +39,11 @@ def next_products(events: DataFrame, count: int = 3) -> DataFrame:
     return ranked.select(*ITEM, "rank", "next_product")
 
 
-def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0, min_strength: float = 0.05) -> DataFrame:
+def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0) -> DataFrame:
     """For each user, the ``count`` best products that they have not touched, or all if there are fewer.
 
     Every product that the user has touched votes. It spreads one vote over its category by popularity,
-    and ``tie_weight`` votes over the products tied to it with ``min_strength`` or more. Equal scores go
-    by popularity.
+    and ``tie_weight`` votes over all the products tied to it. Equal scores go by popularity.
 
     The ranking is exact without scoring every product for every user. A product without a tie can only
     win if it is among the most popular of its category, or of the shop when those categories run out.
@@ -52,10 +52,12 @@ def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0, min_s
     fans = seen.groupBy(*ITEM).agg(F.count("*").alias("fans"))
     items = materialize(fans.withColumn("obscurity", -F.col("fans")))
     shelves = items.groupBy("category").agg(F.count("*").alias("stocked"), F.sum("fans").alias("all_fans"))
-    interests = seen.groupBy("user_id", "category").agg(F.count("*").alias("touched")).join(shelves, "category")
+    touched = seen.groupBy("user_id", "category").agg(F.count("*").alias("touched"))
+    interests = materialize(spread_join(touched, shelves, ["category"], "user_id"))
 
-    strong_ties = materialize(product_ties(events).where(F.col("strength") >= min_strength))
-    tied = seen.join(strong_ties, list(ITEM)).select("user_id", "category", "next_product", "strength")
+    targets = items.select("category", F.col("product").alias("next_product"), "fans")
+    ties = materialize(product_ties(events).join(targets, ["category", "next_product"]))
+    tied = spread_join(seen, ties, ITEM, "user_id").select("user_id", "category", "next_product", "fans", "strength")
     running_out = (
         interests.groupBy("user_id")
         .agg(F.sum("touched").alias("touched"), F.sum("stocked").alias("stocked"))
@@ -65,17 +67,14 @@ def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0, min_s
         _most_popular(interests, items, ["category"], count)
         .union(_most_popular(running_out, items, [], count))
         .union(tied)
-        .groupBy("user_id", *ITEM)
+        .groupBy("user_id", *ITEM, "fans")
         .agg(F.sum("strength").alias("strength"))
         .join(seen, ["user_id", *ITEM], "anti")
     )
     by_category = F.coalesce(F.col("touched") * F.col("fans") / F.col("all_fans"), F.lit(0.0))
-    scored = (
-        candidates.join(items, list(ITEM))
-        .join(interests, ["user_id", "category"], "left")
-        .withColumn("score", F.round(by_category + tie_weight * F.col("strength"), 9))
-    )
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "obscurity", *ITEM], count)
+    score = F.round(by_category + tie_weight * F.col("strength"), 9)
+    scored = candidates.join(interests, ["user_id", "category"], "left").withColumn("score", score)
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), F.desc("fans"), *ITEM], count)
     return ranked.select("user_id", "rank", *ITEM)
 
 
@@ -84,5 +83,5 @@ def _most_popular(users: DataFrame, items: DataFrame, within: list[str], count:
     order = ["obscurity", *(name for name in ITEM if name not in within)]
     positions = F.explode(F.sequence(F.lit(1), F.col("touched") + count)).alias("row_position")
     charts = in_sequence(items, within, order)
-    listed = users.select("user_id", *within, positions).join(charts, [*within, "row_position"])
-    return listed.select("user_id", *ITEM, F.lit(0.0).alias("strength"))
+    listed = spread_join(users.select("user_id", *within, positions), charts, [*within, "row_position"], "user_id")
+    return listed.select("user_id", *ITEM, "fans", F.lit(0.0).alias("strength"))

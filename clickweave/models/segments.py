@@ -22,9 +22,9 @@ def segment_sessions(events: DataFrame, segments: int = 4) -> DataFrame:
     distinct = weighted.count()
     if min(segments, distinct) < 2:
         return shapes.withColumn("segment", F.lit(0))
-    # Among few points, the default initialization may draw fewer centres than it needs.
-    start = "k-means||" if distinct > 25 * segments else "random"
-    learner = KMeans(k=min(segments, distinct), initMode=start, maxIter=200, weightCol="count", predictionCol="segment")
+    # Even among few points, each step of the initialization draws a further centre.
+    count = min(segments, distinct)
+    learner = KMeans(k=count, initSteps=count, maxIter=200, weightCol="count", predictionCol="segment")
     return _best_fit(learner, weighted).transform(_with_points(shapes)).drop("features")
 
 
@@ -33,13 +33,17 @@ def _with_points(shapes: DataFrame) -> DataFrame:
 
 
 def _best_fit(learner: KMeans, weighted: DataFrame) -> KMeansModel:
-    """Fit again from another start as long as the segments are no tighter than the duration bands."""
+    """Fit again from another start as long as a segment is unused or they are no tighter than the duration bands."""
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        return learner.getK() - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost
+
     to_beat, models = _spread_within_bands(weighted), []
     for seed in range(_ATTEMPTS):
         models.append(learner.setSeed(seed).fit(_with_points(weighted)))
-        if models[-1].summary.trainingCost < to_beat:
+        if flaws(models[-1]) < (0, to_beat):
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=flaws)
 
 
 def _spread_within_bands(weighted: DataFrame) -> float:

@@ -56,12 +56,15 @@ def test_duration_forecast_beats_the_training_mean(spark, data_dir):
         assert np.mean((predicted - actual) ** 2) <= 0.85 * np.mean((mean - actual) ** 2)
 
 
-@pytest.mark.parametrize("model", [first_minute.predict_carts, first_minute.forecast_durations])
-def test_a_prediction_ignores_what_follows_the_first_minute(spark, small_dir, model):
+@pytest.mark.parametrize("fit", [first_minute.fit_carts, first_minute.fit_durations])
+def test_a_prediction_ignores_what_follows_the_first_minute(spark, small_dir, fit):
     events = timed(inputs.events(spark, small_dir))
     known = F.expr("event_time < session_start + INTERVAL 60 SECONDS") | (F.col("session_start") < wall_clock(CUTOFF))
     truncated = session_events(events).where(known).select(*events.columns)
-    with_future, without = ({row[:3]: row[4] for row in rows(model(log, CUTOFF))} for log in (events, truncated))
+    (past, whole), (same_past, openings) = (first_minute.past_and_future(log, CUTOFF) for log in (events, truncated))
+    assert_same_rows(rows(past.drop("features")), rows(same_past.drop("features")))
+    score = fit(past)
+    with_future, without = ({row[:3]: row[4] for row in rows(score(future))} for future in (whole, openings))
     assert with_future == pytest.approx(without, rel=1e-9)
 
 
@@ -201,7 +204,7 @@ def test_recommendations_match_scoring_every_product_for_every_user(spark, small
         touched = Counter(category for category, _ in items)
         score = {item: touched[item[0]] * fans[item] / category_fans[item[0]] for item in fans}
         for category, product, target, strength in ties:
-            if (category, product) in items and strength >= 0.05:
+            if (category, product) in items:
                 score[category, target] += 3 * strength
         ranking = sorted((-round(score[item], 9), -fans[item], item) for item in fans.keys() - items)
         expected += [(user, rank, *item) for rank, (*_, item) in enumerate(ranking[:10], 1)]
