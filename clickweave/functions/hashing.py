@@ -7,3 +7,8 @@ from pyspark.sql import functions as F
 def fingerprint(*columns: str) -> Column:
     """A 64-bit hash of some columns. Spark's own hashes skip nulls, so where they stand is hashed too."""
     return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart, whatever their order: their count and the sum of their hashes."""
+    return F.concat_ws(":", F.count("*"), F.sum(fingerprint(*columns).cast("decimal(20,0)")))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.functions.hashing import checksum
 from clickweave.functions.times import day_of
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS
 from clickweave.sources.csv_files import holds_record, read_lines, split_lines, with_types
 from clickweave.sources.scratch import materialize
-from clickweave.sources.table import Table
+from clickweave.sources.table import LoadConflict, Table
 
 LOADED, SKIPPED = "loaded", "skipped"
 
@@ -50,12 +51,27 @@ class ClickStore:
         return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
-def ingest_clicks(spark: SparkSession, source: str, output: str, load: str | None = None) -> DataFrame:
-    """Add the files at ``source`` to the tables under ``output``, and return every stored line's outcome.
+def ingest_clicks(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Add the new files at ``source`` to the tables under ``output``, and return every stored line's outcome.
 
-    A load is taken once; its name is ``source`` unless given. To follow a folder that keeps receiving
-    files, use ``watch_click_files``.
+    The table ``files`` assigns each file to a load before its lines are stored, so a stopped load resumes
+    with the same files. A file that has changed since is an error.
     """
-    store = ClickStore(spark, output)
-    store.add(materialize(judge_click_lines(read_lines(spark, source))), load or source)
+    store, ledger = ClickStore(spark, output), Table(spark, f"{output}/files")
+    judged = materialize(judge_click_lines(read_lines(spark, source)))
+    new = offered = materialize(judged.groupBy("file_id").agg(checksum(*judged.columns).alias("checksum")))
+    if ledger.exists():
+        known = ledger.read().withColumnRenamed("checksum", "taken").join(offered, "file_id", "left")
+        unfinished = ~F.col("load").isin(store.quarantine.loads())
+        if odd := known.where(F.coalesce(F.col("checksum") != F.col("taken"), unfinished)).first():
+            raise LoadConflict(f"file {odd.file_id} has changed, or has gone before its load was finished")
+        new = offered.join(ledger.read(), "file_id", "anti")
+    if not ledger.exists() or not new.isEmpty():
+        name = f"files-{len(ledger.loads())}"
+        ledger.append(new.withColumn("load", F.lit(name)), name)
+
+    finished = set(store.quarantine.loads())
+    for load in ledger.loads():
+        if load not in finished:
+            store.add(judged.join(ledger.read().where(F.col("load") == load), "file_id", "semi"), load)
     return store.outcomes()

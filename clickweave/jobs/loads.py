@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
+from clickweave.functions.hashing import checksum
 from clickweave.sources.scratch import scratch_path
 from clickweave.sources.table import Table
 
@@ -15,3 +16,8 @@ def dated_loads(rows: DataFrame, load_date: Column) -> Iterator[tuple[str, DataF
     staged.replace(rows.withColumn("load_date", load_date))
     for day in staged.partitions():
         yield day, staged.read([day]).drop("load_date")
+
+
+def content_of(rows: DataFrame) -> str:
+    """A checksum by which a load that is offered again can be told from a different one."""
+    return rows.agg(checksum(*rows.columns)).first()[0]

@@ -1,20 +1,21 @@
 """Stored score tables, kept current from full snapshots or from a feed of changes.
 
-The tables are divided by the week of the score date, and a merge rewrites only the weeks it touches.
+A synced table is divided by the week of the score date, and a delta rewrites only the weeks it touches.
+A table that follows a feed appends each load's newest states.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import day_of, week_of
-from clickweave.jobs.loads import dated_loads
+from clickweave.jobs.loads import content_of, dated_loads
 from clickweave.operators.history import faulty_changes, newest_states, record_states
 from clickweave.operators.snapshots import keyed_delta, unique_records
 from clickweave.schema import DELETED, SCORE_FIELDS, SCORE_KEY, UNCHANGED, ddl
-from clickweave.sources.table import Table
+from clickweave.sources.table import MergedTable, Table
 
 _WEEK = "score_week"
-_STATES = ddl({**SCORE_FIELDS, "change_no": "bigint", "deleted": "boolean", _WEEK: "date"})
+_STATES = ddl({**SCORE_FIELDS, "change_no": "bigint", "deleted": "boolean"})
 
 
 def _with_week(records: DataFrame) -> DataFrame:
@@ -31,19 +32,21 @@ def merge_delta(target: Table, delta: DataFrame, load: str | None = None) -> Non
     target.merge(changed, load, lambda stored, rows: stored.join(rows, list(SCORE_KEY), "anti").unionByName(rows))
 
 
-def sync_snapshot(old: DataFrame, new: DataFrame, output: str, load: str = "new") -> DataFrame:
+def sync_snapshot(old: DataFrame, new: DataFrame, output: str) -> DataFrame:
     """Bring the ``scores`` table under ``output`` up to the snapshot ``new``, and return it.
 
     A table that does not exist yet starts as ``old``. The difference is stored as the table ``delta``
-    and then merged. Give each later snapshot a ``load`` name of its own.
+    and then merged. The snapshot that was synced last changes nothing when it is offered again.
     """
     spark = new.sparkSession
     target, delta = Table(spark, f"{output}/scores", _WEEK), Table(spark, f"{output}/delta")
     if not target.exists():
         target.replace(_with_week(unique_records(old).withColumn("last_action", F.lit(UNCHANGED))))
-    live = target.read().where(F.col("last_action") != DELETED)
-    delta.replace(keyed_delta(live, unique_records(new), SCORE_KEY, ["score"]), load)
-    merge_delta(target, delta.read(), load)
+    content, synced = content_of(new), len(target.loads())
+    if not target.has_taken(f"{synced - 1}/{content}"):
+        live = target.read().where(F.col("last_action") != DELETED)
+        delta.replace(keyed_delta(live, unique_records(new), SCORE_KEY, ["score"]))
+        merge_delta(target, delta.read(), f"{synced}/{content}")
     return target.read().drop(_WEEK)
 
 
@@ -51,20 +54,19 @@ class ChangeStore:
     """The newest state of each record in ``scores``, deletes included, and a ``quarantine`` of invalid changes."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.scores = Table(spark, f"{output}/scores", _WEEK, schema=_STATES)
+        self.scores = MergedTable(spark, f"{output}/scores", _STATES, newest_states)
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Fill a table that does not exist yet with a snapshot, whose records yield to any change."""
         if not self.scores.exists():
             untouched = {"change_no": F.lit(None).cast("long"), "deleted": F.lit(False)}
-            self.scores.replace(_with_week(unique_records(snapshot).withColumns(untouched)))
+            self.scores.replace(unique_records(snapshot).withColumns(untouched))
 
-    def apply(self, changes: DataFrame, load: str) -> None:
+    def apply(self, changes: DataFrame, load: str, checksum: str | None = None) -> None:
         """Merge one load of changes, in any order and with any repeats, unless it is done already."""
-        self.quarantine.append(faulty_changes(changes), load)
-        states = _with_week(record_states(changes))
-        self.scores.merge(states, load, lambda stored, rows: newest_states(stored.unionByName(rows)))
+        self.quarantine.append(faulty_changes(changes), load, checksum)
+        self.scores.upsert(record_states(changes), load, checksum)
 
     def read(self) -> DataFrame:
         """Each record's key, deciding ``change_no``, whether it is ``deleted``, and its score."""
@@ -74,10 +76,10 @@ class ChangeStore:
 def merge_changes(snapshot: DataFrame, changes: DataFrame, output: str) -> DataFrame:
     """Store a snapshot, apply the changes in one load per day of arrival, and return the live records.
 
-    A day is taken once, so ``changes`` should hold only days that are over.
+    A day is taken once, and offering it again with other changes is an error; so give only days that are over.
     """
     store = ChangeStore(snapshot.sparkSession, output)
     store.start_from(snapshot)
     for day, load in dated_loads(changes, day_of("received_at")):
-        store.apply(load, day)
+        store.apply(load, day, content_of(load))
     return store.read().where(~F.col("deleted")).select(*SCORE_KEY, "score", F.col("change_no").alias("last_change_no"))

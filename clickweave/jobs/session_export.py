@@ -1,5 +1,7 @@
 """Publishing session-enriched events as CSV files, one folder per day on which sessions start."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from clickweave.functions.times import day_of
 from clickweave.operators.events import timed
 from clickweave.operators.sessions import session_events
 from clickweave.schema import EVENT_COLUMNS, GAP_SECONDS
-from clickweave.sources.table import Table
+from clickweave.sources import files
 
 # Inside quotes, a backslash escapes a quote or a backslash. Padding and line breaks are kept as they are.
 CSV_OPTIONS = {
@@ -21,11 +23,18 @@ CSV_OPTIONS = {
 
 
 def export_sessions(events: DataFrame, output: str, gap: int = GAP_SECONDS) -> DataFrame:
-    """Replace the export at ``output`` and return it as read back, where empty text has become null.
+    """Replace the export in ``output/sessions`` and return it as read back, where empty text has become null.
 
-    A session that runs past midnight stays whole in the folder of its first day.
+    The export is plain ``session_day=<date>`` folders, and a session that runs past midnight stays whole in that
+    of its first day. It is written under a hidden name and then swapped in. The export before it is kept as
+    ``_superseded-<id>``, which readers of ``output`` skip.
     """
+    spark, run = events.sparkSession, uuid.uuid4().hex
+    export, draft = f"{output}/sessions", f"{output}/_draft-{run}"
     enriched = session_events(timed(events).select(*EVENT_COLUMNS), gap=gap)
-    export = Table(events.sparkSession, output, "session_day", "csv", CSV_OPTIONS)
-    export.replace(enriched.select(day_of("session_start").alias("session_day"), F.col("*")))
-    return export.read()
+    dated = enriched.select(day_of("session_start").alias("session_day"), F.col("*"))
+    dated.hint("rebalance", "session_day").write.partitionBy("session_day").options(**CSV_OPTIONS).csv(draft)
+    if files.exists(spark, export):
+        files.rename(spark, export, f"{output}/_superseded-{run}")
+    files.rename(spark, draft, export)
+    return spark.read.schema(dated.schema).options(**CSV_OPTIONS).csv(export).select(*dated.columns)

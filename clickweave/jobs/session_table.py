@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import day_of, seconds, week_of
-from clickweave.jobs.loads import dated_loads
+from clickweave.jobs.loads import content_of, dated_loads
 from clickweave.operators.events import timed
 from clickweave.operators.sessions import activity_slots, merge_spans
-from clickweave.schema import GAP_SECONDS
+from clickweave.schema import GAP_SECONDS, SESSION_KEY
+from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 
 _SESSIONS = (
@@ -31,16 +32,19 @@ class SessionTable:
         """Merge in one load, unless it is done already. Its events may extend or fuse stored sessions.
 
         A stored session's bounds say all that matters about its events, so it takes part as one span.
-        Only the weeks that the load can reach are rewritten.
+        Only the weeks that the load can reach are read and rewritten. Other events under a finished
+        load's date are an error.
         """
-        if load_date in self.table.loads():
+        checksum = content_of(events.select(*SESSION_KEY, "event_time"))
+        if self.table.has_taken(load_date, checksum):
             return
         events, day = timed(events), F.lit(load_date).cast("date")
         spans = activity_slots(events, width=self.gap).drop("slot").withColumns({"first_load": day, "last_load": day})
         weeks = self._weeks_in_reach(events)
         loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
         sessions = merge_spans(self.table.along_with(spans, weeks), gap=self.gap, measures=loads).drop("session_seq")
-        self.table.replace(sessions.withColumn("session_week", week_of("session_start")), load_date, weeks)
+        sessions = materialize(sessions.withColumn("session_week", week_of("session_start")))
+        self.table.replace(sessions, load_date, weeks, checksum, _extents(sessions))
 
     def _weeks_in_reach(self, events: DataFrame) -> list[str]:
         """The stored weeks whose sessions last into a day that the events are in or come close to."""
@@ -48,9 +52,15 @@ class SessionTable:
             return []
         time, gap = F.col("event_time"), seconds(self.gap)
         reaches = events.select(_day_number(time - gap), _day_number(time + gap)).distinct().collect()
-        weeks = self.table.read().groupBy("session_week").agg(_day_number(F.max("session_end")).alias("last"))
-        extents = weeks.select(F.col("session_week").cast("string"), F.unix_date("session_week"), "last").collect()
-        return [week for week, first, last in extents if any(low <= last and first <= high for low, high in reaches)]
+        extents = self.table.facts().items()
+        return [week for week, (first, last) in extents if any(low <= last and first <= high for low, high in reaches)]
+
+
+def _extents(sessions: DataFrame) -> dict[str, list[int]]:
+    """For each week, the numbers of its first day and of the last day that its sessions reach."""
+    weeks = sessions.groupBy("session_week").agg(_day_number(F.max("session_end")).alias("last"))
+    extents = weeks.select(F.col("session_week").cast("string"), F.unix_date("session_week"), "last")
+    return {week: days for week, *days in extents.collect()}
 
 
 def _day_number(time: Column) -> Column:
@@ -60,7 +70,7 @@ def _day_number(time: Column) -> Column:
 def build_session_table(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS) -> DataFrame:
     """Feed the table at ``output`` one load per week of arrival, skipping finished weeks, and return it.
 
-    A week is taken once, so ``deliveries`` should hold only weeks that are over.
+    A week is taken once, and offering it again with other events is an error; so give only weeks that are over.
     """
     sessions = SessionTable(deliveries.sparkSession, output, gap)
     for monday, events in dated_loads(deliveries.drop("product", "event_type"), week_of("received_at")):

@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,12 +60,38 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_second: int) -> None:
-    """Set a file's modification time, failing on stores that silently ignore the request."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
     system, location = _locate(spark, path)
-    system.setTimes(location, epoch_second * 1000, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_second * 1000:
-        raise OSError(f"the file system of {path} does not let modification times be set")
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} cannot be renamed to {new_path}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def await_clock_tick(spark: SparkSession, folder: str) -> None:
+    """Return once a file written to ``folder`` would be dated later than all that are in it."""
+
+    def now() -> int:
+        publish_text(spark, probe := f"{folder}/_clock-{uuid.uuid4().hex}", "")
+        system, location = _locate(spark, probe)
+        modified = system.getFileStatus(location).getModificationTime()
+        remove(spark, probe)
+        return modified
+
+    start = now()
+    while now() <= start:
+        time.sleep(0.1)
 
 
 class TemporaryFolder:

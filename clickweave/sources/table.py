@@ -2,117 +2,139 @@
 
 Spark's ``overwrite`` deletes the old files before the new ones exist, and ``append`` doubles the rows
 of a repeated load. Here every write goes to a new folder under ``data/`` and counts only once a small
-note in ``commits/`` names it, together with the folders it supersedes and the load it came from.
-Nothing is ever deleted. A table has one writer at a time.
+note in ``commits/`` names it. The latest note says all there is to know: the current folders and the
+loads taken. A table has one writer at a time, which removes only what it wrote itself.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickweave.sources import files
 
+# A reader keeps its version through this many further commits.
+KEPT_VERSIONS = 5
+
+# Loads with names like this are a stream's batches. Only the last one can be replayed, so only it is remembered.
+BATCH_PREFIX = "batch-"
+
+
+class LoadConflict(ValueError):
+    """Other content has been taken under the same name before."""
+
 
 class Table:
-    """A folder of files with atomic commits, optionally divided by the values of one column.
+    """A folder of Parquet files with atomic commits, optionally divided by the values of one column.
 
     A table takes its schema from what is written. With a declared ``schema`` it can be read before that.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: dict[str, str] | None = None,
-        schema: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.schema = schema
-        self._layout = {"format": file_format, "options": options or {}}
-        self._known_commits: list[dict] = []
+        self._version, self._note = -1, {"folders": [], "loads": {}, "facts": {}}
+        self._written: set[str] = set()
+        self._retiring: deque[list[str]] = deque()
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return "schema" in self._latest()
 
     def loads(self) -> list[str]:
         """The names of the committed loads, oldest first."""
-        return [commit["load"] for commit in self._commits() if commit["load"] is not None]
+        return list(self._latest()["loads"])
+
+    def has_taken(self, load: str | None, checksum: str | None = None) -> bool:
+        """Whether this load has been committed. If it had another ``checksum`` then, that is an error."""
+        taken = self._latest()["loads"]
+        if taken.get(load, checksum) != checksum:
+            raise LoadConflict(f"{self.path} has taken other rows as load {load}; give new rows a new load")
+        return load in taken
+
+    def facts(self) -> dict:
+        """What writers have recorded about the rows, so as not to read them again."""
+        return self._latest()["facts"]
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
-        """The folders under ``data/`` with current rows, all or those of the given dates, numbers or words."""
-        current: set[str] = set()
-        for commit in self._commits():
-            current.difference_update(commit["superseded"])
-            current.update(commit["added"])
-        if partitions is None:
-            return sorted(current)
-        wanted = {str(value) for value in partitions}
-        return sorted(folder for folder in current if folder.rpartition("=")[2] in wanted)
+        """The current folders under ``data/``, oldest first: all, or those of the given dates, numbers or words."""
+        wanted = None if partitions is None else {str(value) for value in partitions}
+        return [name for name in self._latest()["folders"] if wanted is None or name.rpartition("=")[2] in wanted]
 
     def partitions(self) -> list[str]:
         """The values of the dividing column that have rows, as sorted text."""
         return sorted({folder.rpartition("=")[2] for folder in self.folders()})
 
     def superseded_folders(self) -> list[str]:
-        """The folders under ``data/`` that a retention policy may remove once no reader is using them."""
-        return sorted(folder for commit in self._commits() for folder in commit["superseded"])
+        """The folders under ``data/`` that a retention policy may remove while nobody reads or writes them."""
+        present = files.list_names(self.spark, f"{self.path}/data")
+        if self.partition_by:
+            listed = ((write, files.list_names(self.spark, f"{self.path}/data/{write}")) for write in present)
+            present = [f"{write}/{name}" for write, names in listed for name in names]
+        return sorted(set(present) - set(self.folders()))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The committed rows. Later commits do not change the returned DataFrame."""
-        if not self.exists():
-            if self.schema is None:
-                raise FileNotFoundError(f"nothing has been committed to {self.path}")
-            return self.spark.createDataFrame([], self.schema)
-        latest = self._known_commits[-1]
-        schema = StructType.fromJson(latest["schema"])
-        reader = self.spark.read.format(latest["format"]).schema(schema).options(**latest["options"])
-        paths = [f"{self.path}/data/{folder}" for folder in self.folders(partitions)]
-        return reader.option("basePath", f"{self.path}/data").load(paths).select(*schema.names)
+        """The committed rows. The next ``KEPT_VERSIONS`` commits do not disturb the returned DataFrame."""
+        if self.exists():
+            return self._read(self.folders(partitions))
+        if self.schema is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return self.spark.createDataFrame([], self.schema)
 
     def along_with(self, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
         """``rows`` plus the same columns of the stored rows, if there are any yet."""
         return self.read(partitions).select(*rows.columns).union(rows) if self.exists() else rows
 
-    def append(self, rows: DataFrame, load: str) -> None:
+    def append(self, rows: DataFrame, load: str, checksum: str | None = None) -> None:
         """Add rows, unless this load has been committed before."""
-        self.replace(rows, load, partitions=())
+        self.replace(rows, load, (), checksum)
 
-    def replace(self, rows: DataFrame, load: str | None = None, partitions: Iterable | None = None) -> None:
-        """Add rows and drop the given partitions, by default all, unless this load has been committed."""
-        if load in self.loads():
+    def replace(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        partitions: Iterable | None = None,
+        checksum: str | None = None,
+        facts: Mapping | None = None,
+    ) -> None:
+        """Add rows and ``facts`` and drop the given partitions, by default all, unless this load has been committed."""
+        if self.has_taken(load, checksum):
             return
-        path = self._next_commit_path()
-        note = {"load": load, "superseded": self.folders(partitions), "added": self._write(rows)}
-        note.update(self._layout, schema=rows.schema.jsonValue())
-        files.publish_text(self.spark, path, json.dumps(note))
+        loads = self._note["loads"]
+        if load is not None:
+            loads = {name: own for name, own in loads.items() if not name.startswith(BATCH_PREFIX)} | {load: checksum}
+        news = {"loads": loads, "facts": {**self.facts(), **(facts or {})}, "schema": rows.schema.jsonValue()}
+        self._commit(self.folders(partitions), self._write(rows), **news)
+
+    def drop(self, partitions: Iterable) -> None:
+        """Take partitions out of the table."""
+        if superseded := self.folders(partitions):
+            self._commit(superseded, [])
 
     def merge(self, rows: DataFrame, load: str | None, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite just the partitions that ``rows`` fall in, as ``combine(their stored rows, rows)``."""
-        if load in self.loads():
-            return
-        if not self.exists():
-            self.replace(combine(rows.limit(0), rows), load)
-        elif self.partition_by:
+        if not self.has_taken(load):
             touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-            self.replace(combine(self.read(touched), rows), load, touched)
-        else:
-            self.replace(combine(self.read(), rows), load)
+            self.replace(combine(self.read(touched) if self.exists() else rows.limit(0), rows), load, touched)
+
+    def _latest(self) -> dict:
+        version = max((int(name[:10]) for name in files.list_names(self.spark, f"{self.path}/commits")), default=-1)
+        if version != self._version:
+            self._version, self._note = version, json.loads(files.read_text(self.spark, self._note_path(version)))
+        return self._note
 
-    def _next_commit_path(self) -> str:
-        return f"{self.path}/commits/{len(self._known_commits):010d}.json"
+    def _note_path(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
 
-    def _commits(self) -> list[dict]:
-        while files.exists(self.spark, path := self._next_commit_path()):
-            self._known_commits.append(json.loads(files.read_text(self.spark, path)))
-        return self._known_commits
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._note["schema"])
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", f"{self.path}/data")
+        return reader.load([f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write_id=w{uuid.uuid4().hex}"
@@ -120,5 +142,52 @@ class Table:
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.save(target, self._layout["format"], partitionBy=self.partition_by, **self._layout["options"])
+        rows.write.parquet(target, partitionBy=self.partition_by)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, target)] if self.partition_by else [folder]
+
+    def _commit(self, superseded: list[str], added: list[str], **news) -> None:
+        gone, path = set(superseded), self._note_path(self._version + 1)
+        note = {**self._note, **news, "folders": [name for name in self._note["folders"] if name not in gone] + added}
+        files.publish_text(self.spark, path, json.dumps(note))
+        self._written.update([path, *(f"{self.path}/data/{folder}" for folder in added)])
+        self._retiring.append([self._note_path(self._version), *(f"{self.path}/data/{folder}" for folder in gone)])
+        self._version, self._note = self._version + 1, note
+        if len(self._retiring) > KEPT_VERSIONS:
+            self._remove_own(self._retiring.popleft())
+
+    def _remove_own(self, paths: list[str]) -> None:
+        for path in self._written.intersection(paths):
+            self._written.remove(path)
+            files.remove(self.spark, path)
+            parent = path.rpartition("/")[0]
+            if parent.startswith(f"{self.path}/data/write_id=") and not files.list_names(self.spark, parent):
+                files.remove(self.spark, parent)
+
+
+class MergedTable(Table):
+    """A table with one row per key, to which a load costs only its own rows.
+
+    Loads are appended, and ``resolve`` reduces the rows of each key to one when they are read; it must give
+    the same in any order and grouping. Beyond ``MAX_FOLDERS``, the recent folders are resolved into one, along
+    with any older ones that are no larger.
+    """
+
+    MAX_FOLDERS = 12
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema=schema)
+        self._resolve = resolve
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The one row of each key."""
+        return self._resolve(super().read(partitions))
+
+    def upsert(self, rows: DataFrame, load: str, checksum: str | None = None) -> None:
+        """Merge rows in, unless this load has been committed before."""
+        self.append(self._resolve(rows), load, checksum)
+        if len(folders := self.folders()) > self.MAX_FOLDERS:
+            sizes = [files.size(self.spark, f"{self.path}/data/{folder}") for folder in folders]
+            first = len(folders) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            self._commit(folders[first:], self._write(self._resolve(self._read(folders[first:]))))

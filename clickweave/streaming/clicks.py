@@ -59,7 +59,9 @@ def rejects(deliveries: DataFrame, output: str) -> DataStreamWriter:
     return to_files(deliveries.where(~_is_punctual()), f"{output}/rejected")
 
 
-def deduplicate(deliveries: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def deduplicate(
+    deliveries: DataFrame, output: str, every: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Append each accepted event to the table ``events`` when it first arrives, and return the table.
 
     The state is an aggregate, which the watermark empties, and not ``dropDuplicates``, which would
@@ -70,7 +72,8 @@ def deduplicate(deliveries: DataFrame, output: str, every: str | None = None) ->
     stamped = watermarked(deliveries.where(~is_end_marker())).withColumn("batch_time", F.current_timestamp())
     sightings = stamped.groupBy("clock", *EVENT_COLUMNS).agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
     fresh = stateful_to_loads(sightings.where("new").select(*EVENT_COLUMNS), events, events.append)
-    run_streams(spark, output, {"events": fresh.outputMode("update"), "rejected": rejects(deliveries, output)}, every)
+    writers = {"events": fresh.outputMode("update"), "rejected": rejects(deliveries, output)}
+    run_streams(spark, output, writers, every, state_partitions)
     return events.read()
 
 

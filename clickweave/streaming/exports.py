@@ -2,7 +2,8 @@
 
 A snapshot is many files and must never be compared half delivered. So the sender first writes it to
 ``exports/export_date=<date>`` in the inbox and then announces it with a file in ``ready`` that holds the
-date. The stream follows the announcements, which come oldest first.
+date. The stream follows the announcements, which must come oldest first: one that comes after a newer
+snapshot has been published stops the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from clickweave.operators.history import changelog
 from clickweave.schema import DELETED, INSERTED, SCORE_KEY, UNCHANGED, UPDATED
 from clickweave.sources import files
-from clickweave.sources.table import Table
+from clickweave.sources.table import LoadConflict, Table
 from clickweave.sources.warehouse import TABLES
 from clickweave.streaming.runner import run_streams, to_loads
 
@@ -50,6 +51,9 @@ def publish_deltas(
 
     def publish(announcements: DataFrame, _: str) -> None:
         newest, published = announcements.agg(F.max("value")).first()[0], max(latest.loads(), default="")
+        passed = announcements.where(F.col("value") < published)
+        if missed := passed.join(counts.read(), F.col("value") == export_date.cast("string"), "anti").first():
+            raise LoadConflict(f"the snapshot of {missed.value} was announced after that of {published}")
         days = [day for day in files.list_names(spark, f"{inbox}/ready") if published < day <= newest]
         if not days:
             return

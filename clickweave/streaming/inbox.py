@@ -1,14 +1,12 @@
 """An inbox: a folder that receives Parquet files in the order of their rows' ``received_at``."""
 
-import math
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from clickweave.functions.times import wall_clock
 from clickweave.sources import files
+from clickweave.sources.scratch import materialize
 
 # The times of the marker row that ends a stream. It moves every watermark past all real events.
 END_OF_STREAM = "9999-12-31 00:00:00"
@@ -26,30 +24,38 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType | str, files
 
 def close_inbox(spark: SparkSession, folder: str) -> None:
     """Announce that nothing more will arrive, so that the jobs release the sessions that are still open."""
+    _end_marker(spark.read.parquet(folder)).write.mode("append").parquet(folder)
+
+
+def _end_marker(rows: DataFrame) -> DataFrame:
     marker = [
         (wall_clock(END_OF_STREAM) if field.dataType == TimestampNTZType() else F.lit(None))
         .cast(field.dataType)
         .alias(field.name)
-        for field in spark.read.parquet(folder).schema
+        for field in rows.schema
     ]
-    spark.range(1, numPartitions=1).select(*marker).write.mode("append").parquet(folder)
+    return rows.sparkSession.range(1, numPartitions=1).select(*marker)
 
 
 def replay(history: DataFrame, folder: str, batches: int = 3, close: bool = False) -> DataFrame:
-    """Turn a stored table back into a stream of about ``batches`` batches, through a new inbox ``folder``.
+    """Turn a stored table back into a stream of at most ``batches`` batches, through a new inbox ``folder``.
 
-    This is how a streaming job is backfilled. Every file holds one stretch of arrival time and the files
-    are dated in that order, so a batch may end after any of them.
+    This is how a streaming job is backfilled. Each batch is one stretch of arrival time. The batches are
+    written one after the other, with equally many files, so the stream takes them whole and in order.
     """
     spark = history.sparkSession
-    file_count = batches * max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions() // batches)
-    stretches = history.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        file_count, "received_at", "_origin"
-    )
-    stretches.drop("_origin").write.parquet(folder)
-    names = sorted(files.list_names(spark, folder), key=lambda name: int(name.split("-")[1]))
-    for second, name in enumerate(names, start=int(time.time()) - len(names) - 60):
-        files.set_modified(spark, f"{folder}/{name}", second)
-    if close:
-        close_inbox(spark, folder)
-    return read_inbox(spark, folder, history.schema, math.ceil((len(names) + close) / batches))
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    width = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions() // batches)
+    rows = (history.union(_end_marker(history)) if close else history).withColumn("_origin", F.spark_partition_id())
+    stretches = rows.repartitionByRange(batches * width, "received_at", "_origin").drop("_origin")
+    stored = materialize(stretches.withColumn("_stretch", F.spark_partition_id()))
+    for batch in range(batches):
+        own = stored.where(F.col("_stretch").between(batch * width, (batch + 1) * width - 1))
+        own.repartitionById(width, "_stretch").drop("_stretch").write.mode("append").parquet(folder)
+        if stored.where(F.col("_stretch") >= (batch + 1) * width).isEmpty():
+            break
+        for _ in range(len(files.list_names(spark, folder)), (batch + 1) * width):
+            history.limit(0).write.mode("append").parquet(folder)
+        files.await_clock_tick(spark, folder)
+    return read_inbox(spark, folder, history.schema, width)

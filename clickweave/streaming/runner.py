@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickweave.sources.scratch import scratch_scope
-from clickweave.sources.table import Table
+from clickweave.sources.table import BATCH_PREFIX, Table
 
 Store = Callable[[DataFrame, str], None]
 
@@ -16,33 +16,41 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts. The caller's own values win and the session is restored."""
-    defaults = {
-        # State partitions are fixed at the first start, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # A busy key's events then reach its task as a few sessions from each input partition.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Settings that a query copies when it starts. The session is restored afterwards."""
+    # A busy key's events then reach its task as a few sessions from each input partition.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def run_streams(spark: SparkSession, output: str, writers: Mapping[str, DataStreamWriter], every: str | None) -> None:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def run_streams(
+    spark: SparkSession,
+    output: str,
+    writers: Mapping[str, DataStreamWriter],
+    every: str | None,
+    state_partitions: int | None = None,
+) -> None:
     """Run named queries side by side until the input is used up, or for good at an interval like ``1 minute``.
 
-    If one fails, the others are stopped and its error is raised.
+    If one fails, the others are stopped and its error is raised. A query's first start fixes its
+    ``state_partitions`` for good; by default they are the session's shuffle partitions.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        with _starting, _stream_settings(spark):
+        with _starting, _stream_settings(spark, state_partitions):
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoints/{name}"))
         while running:
@@ -62,7 +70,7 @@ def to_loads(stream: DataFrame, store: Store) -> DataStreamWriter:
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope(stream.sparkSession):
-            store(batch, f"batch-{number}")
+            store(batch, f"{BATCH_PREFIX}{number}")
 
     return stream.writeStream.foreachBatch(handle)
 
@@ -71,7 +79,7 @@ def stateful_to_loads(stream: DataFrame, table: Table, store: Store) -> DataStre
     """:func:`to_loads` for a stream with state, which Spark saves only if every batch is really computed."""
 
     def store_or_discard(batch: DataFrame, load: str) -> None:
-        if load in table.loads():
+        if table.has_taken(load):
             batch.write.format("noop").mode("append").save()
         else:
             store(batch, load)

@@ -7,10 +7,10 @@ from clickweave.jobs.score_tables import ChangeStore
 from clickweave.operators.history import record_states
 from clickweave.operators.snapshots import latest_records
 from clickweave.schema import SCORE_FIELDS, ddl
-from clickweave.sources.table import Table
+from clickweave.sources.table import MergedTable
 from clickweave.streaming.runner import run_streams, to_loads
 
-_LATEST = f"{ddl(SCORE_FIELDS)}, change_no bigint, shard bigint"
+_LATEST = f"{ddl(SCORE_FIELDS)}, change_no bigint"
 
 
 def compact_changes(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -20,21 +20,16 @@ def compact_changes(changes: DataFrame, output: str, every: str | None = None) -
     return store.read()
 
 
-def track_latest_scores(changes: DataFrame, output: str, shards: int = 16, every: str | None = None) -> DataFrame:
-    """Keep the table ``latest``, each user's most recent reported score, and return it. Deletes are ignored.
-
-    Users are hashed into ``shards``, and a batch rewrites those that it touches. Keep the number the same
-    for the life of the table.
-    """
-    latest = Table(changes.sparkSession, f"{output}/latest", "shard", schema=_LATEST)
-
-    def most_recent(stored: DataFrame, reported: DataFrame) -> DataFrame:
-        return latest_records(stored.unionByName(reported), ["user_id"], ["score_date", "change_no"])
+def track_latest_scores(changes: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Keep the table ``latest``, each user's most recent reported score, and return it. Deletes are ignored."""
+    latest = MergedTable(changes.sparkSession, f"{output}/latest", _LATEST, _most_recent)
 
     def upsert(batch: DataFrame, load: str) -> None:
-        shard = F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard")
-        reported = record_states(batch).where(~F.col("deleted")).select(*SCORE_FIELDS, "change_no", shard)
-        latest.merge(reported, load, most_recent)
+        latest.upsert(record_states(batch).where(~F.col("deleted")).select(*SCORE_FIELDS, "change_no"), load)
 
     run_streams(changes.sparkSession, output, {"latest": to_loads(changes, upsert)}, every)
-    return latest.read().drop("shard")
+    return latest.read()
+
+
+def _most_recent(reported: DataFrame) -> DataFrame:
+    return latest_records(reported, ["user_id"], ["score_date", "change_no"])

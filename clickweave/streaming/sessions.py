@@ -12,15 +12,16 @@ from clickweave.functions.times import day_of, seconds
 from clickweave.operators.breaks import change_sessions
 from clickweave.operators.events import cut_to_seconds, timed
 from clickweave.operators.products import ITEM, time_spent, top_products
-from clickweave.operators.sessions import attach_sessions, session_events
+from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans
 from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, ddl
 from clickweave.sources.scratch import materialize
-from clickweave.sources.table import Table
+from clickweave.sources.table import MergedTable, Table
 from clickweave.streaming.clicks import accepted, frontier, rejects, watermarked
 from clickweave.streaming.runner import run_streams, stateful_to_loads, to_files, to_loads
 
 _BANDS = "day date, category string, band string, sessions bigint"
-_ENRICHED = f"{ddl(EVENT_FIELDS)}, session_start timestamp_ntz, session_end timestamp_ntz, state string"
+_ENRICHED = f"{ddl(EVENT_FIELDS)}, session_start timestamp_ntz, session_end timestamp_ntz"
+_TOTALS = "category string, product string, seconds bigint"
 _RANKING = "category string, rank int, product string, seconds bigint"
 
 
@@ -34,30 +35,43 @@ def closed_sessions(deliveries: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     return cut_to_seconds(cut_to_seconds(closed, "session_start"), "session_end")
 
 
-def emit_sessions(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
+def emit_sessions(
+    deliveries: DataFrame,
+    output: str,
+    gap: int = GAP_SECONDS,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Append each final session to the folder ``sessions``, and return what it holds."""
     spark, sessions = deliveries.sparkSession, closed_sessions(deliveries, gap)
     writers = {"sessions": to_files(sessions, f"{output}/sessions"), "rejected": rejects(deliveries, output)}
-    run_streams(spark, output, writers, every)
+    run_streams(spark, output, writers, every, state_partitions)
     return spark.read.schema(sessions.schema).parquet(f"{output}/sessions")
 
 
-def _add_up(table: Table, rows: DataFrame, load: str, measure: str) -> None:
-    """Add ``measure`` to the stored totals, matching rows by all their other columns."""
-    keys, total = rows.drop(measure).columns, F.sum(measure).alias(measure)
-    table.merge(rows, load, lambda stored, new: stored.unionByName(new).groupBy(*keys).agg(total))
+def _added_up(rows: DataFrame) -> DataFrame:
+    """The totals of the last column, by all the others."""
+    *keys, measure = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(measure).alias(measure))
 
 
-def count_bands(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
+def count_bands(
+    deliveries: DataFrame,
+    output: str,
+    gap: int = GAP_SECONDS,
+    every: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Keep the table ``bands``, the known users' final sessions per day, category and band, and return it."""
     spark = deliveries.sparkSession
-    bands = Table(spark, f"{output}/bands", schema=_BANDS)
+    bands = MergedTable(spark, f"{output}/bands", _BANDS, _added_up)
 
     def update(sessions: DataFrame, load: str) -> None:
         groups = sessions.groupBy(day_of("session_start").alias("day"), "category", duration_band().alias("band"))
-        _add_up(bands, groups.agg(F.count("user_id").alias("sessions")), load, "sessions")
+        bands.upsert(groups.agg(F.count("user_id").alias("sessions")), load)
 
-    run_streams(spark, output, {"bands": stateful_to_loads(closed_sessions(deliveries, gap), bands, update)}, every)
+    writers = {"bands": stateful_to_loads(closed_sessions(deliveries, gap), bands, update)}
+    run_streams(spark, output, writers, every, state_partitions)
     return bands.read()
 
 
@@ -68,18 +82,29 @@ def _session_state(batch: DataFrame, gap: int) -> Column:
 def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
     """Release each accepted event with the bounds of its complete session, and return the released events.
 
-    They are the ``final`` partition of the table ``events``. The others wait in its ``open`` partition,
-    which each batch replaces in the same commit.
+    They are the table ``events``. An event is written once to ``pending``, where it waits; only the bounds of
+    the ``open`` sessions are revised by each batch. A pending day goes when no open session began by then.
     """
     spark = deliveries.sparkSession
-    events = Table(spark, f"{output}/events", "state", schema=_ENRICHED)
+    events = Table(spark, f"{output}/events", schema=_ENRICHED)
+    pending, still_open = Table(spark, f"{output}/pending", "day"), Table(spark, f"{output}/open")
 
     def update(batch: DataFrame, load: str) -> None:
-        enriched = session_events(events.along_with(timed(accepted(batch)), ["open"]), gap=gap)
-        events.replace(enriched.withColumn("state", _session_state(batch, gap)), load, ["open"])
+        arrived = timed(accepted(batch))
+        pending.append(arrived.withColumn("day", day_of("event_time")), load)
+        spans = still_open.along_with(activity_slots(arrived, width=gap).drop("slot"))
+        formed = materialize(merge_spans(spans, gap=gap).withColumn("state", _session_state(batch, gap)))
+        final = formed.where("state = 'final'").select(*SESSION_KEY, *SESSION_BOUNDS)
+        days = final.select(F.explode(F.sequence(*map(day_of, SESSION_BOUNDS)))).distinct()
+        waiting = pending.read(day for (day,) in days.collect()).drop("day")
+        events.append(attach_sessions(waiting, final, how="inner"), load)
+        # The bounds go after the events: a replayed batch then closes the same sessions again.
+        still_open.replace(formed.where("state = 'open'"), load)
+        oldest = still_open.read().agg(F.min(day_of("session_start"))).first()[0]
+        pending.drop(day for day in pending.partitions() if oldest is None or day < str(oldest))
 
     run_streams(spark, output, {"events": to_loads(deliveries, update)}, every)
-    return events.read(["final"]).drop("state")
+    return events.read()
 
 
 def rank_products(
@@ -92,7 +117,7 @@ def rank_products(
     """
     spark = deliveries.sparkSession
     sessions = Table(spark, f"{output}/sessions", "state")
-    totals, pending = Table(spark, f"{output}/totals"), Table(spark, f"{output}/pending")
+    totals, pending = MergedTable(spark, f"{output}/totals", _TOTALS, _added_up), Table(spark, f"{output}/pending")
     ranking = Table(spark, f"{output}/ranking", schema=_RANKING)
 
     def update(batch: DataFrame, load: str) -> None:
@@ -100,7 +125,7 @@ def rank_products(
         formed = materialize(change_sessions(touches, gap=gap).withColumn("state", _session_state(batch, gap)))
         final = F.col("state") == "final"
         sessions.replace(formed, load, ["open"])
-        _add_up(totals, time_spent(formed.where(final)).select(*ITEM, "seconds"), load, "seconds")
+        totals.upsert(time_spent(formed.where(final)).select(*ITEM, "seconds"), load)
         ranking.replace(top_products(totals.read(), count), load)
         # The pending events go last: a replayed batch then forms the same sessions again.
         still_open = formed.where(~final).select(*SESSION_KEY, *SESSION_BOUNDS)

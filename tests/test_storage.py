@@ -3,10 +3,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.sources import files
 from clickweave.sources.scratch import materialize, scratch_scope, shared_folder
-from clickweave.sources.table import Table
+from clickweave.sources.table import KEPT_VERSIONS, MergedTable, Table
 from tests.support import frame, rows
 
 
@@ -53,6 +54,26 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, pairs)
     assert len(table.folders()) == 3
 
 
+def test_small_loads_leave_a_large_table_alone_and_pile_nothing_up(spark, tmp_path, pairs):
+    def greatest(records):
+        return records.groupBy("part").agg(F.max("value").alias("value"))
+
+    earlier_run = Table(spark, str(tmp_path))
+    earlier_run.replace(pairs((1, "superseded")))
+    earlier_run.replace(spark.range(50_000).selectExpr("int(id) AS part", "'a' AS value"))
+    not_its_own = [folder.name for folder in (tmp_path / "data").iterdir()]
+    table = MergedTable(spark, str(tmp_path), "part int, value string", greatest)
+    [large] = table.folders()
+    for number in range(24):
+        table.upsert(pairs((number % 2, f"b{number:02d}")), f"batch-{number}")
+        assert table.folders()[0] == large and len(table.folders()) <= table.MAX_FOLDERS
+    assert sorted(rows(table.read().where("part < 3"))) == [(0, "b22"), (1, "b23"), (2, "a")]
+    assert table.loads() == ["batch-23"]
+    assert len(files.list_names(spark, f"{tmp_path}/commits")) <= 3 + KEPT_VERSIONS
+    assert len(table.superseded_folders()) <= table.MAX_FOLDERS + 1
+    assert all((tmp_path / "data" / folder).exists() for folder in not_its_own)
+
+
 def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
