@@ -18,9 +18,10 @@ def number_events(spark: SparkSession, source: str, view: str = "raw_clicks") ->
 
     The records can also be queried as ``view``, under the column names of their header.
     """
-    records = split_lines(read_lines(spark, source).where(holds_record()), EVENT_COLUMNS)
+    lines = read_lines(spark, source)
+    records = split_lines(lines.where(holds_record()), EVENT_COLUMNS)
     records = materialize(records.select(*EVENT_COLUMNS, "file_id", "line_no"))
-    records.select(*EVENT_COLUMNS).toDF(*header_names(spark, source, EVENT_COLUMNS)).createOrReplaceTempView(view)
+    records.select(*EVENT_COLUMNS).toDF(*header_names(lines, EVENT_COLUMNS)).createOrReplaceTempView(view)
     numbered = in_sequence(records, SESSION_KEY, ["event_time", "file_id", "line_no"])
     return numbered.select(*EVENT_COLUMNS, F.col("row_position").alias("rnm"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.durations import BAND_LABELS
 from clickweave.functions.times import to_utc
-from clickweave.operators.breaks import sessionize_on_change
+from clickweave.operators.breaks import attach_change_sessions, change_sessions
 from clickweave.operators.events import timed
 from clickweave.operators.metrics import average_duration, duration_bands, median_duration
 from clickweave.operators.nulls import null_safe_join
@@ -16,7 +16,7 @@ from clickweave.operators.ordering import with_time_rank
 from clickweave.operators.products import time_spent, top_products
 from clickweave.operators.sessions import attach_sessions, gap_sessions
 from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, SHOP_TIME_ZONE
-from clickweave.sources.csv_files import read_untyped, with_types
+from clickweave.sources.csv_files import read_fields, with_types
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
 
@@ -31,10 +31,11 @@ def analyse_sessions(
 
     Times are read as wall clocks in ``zone`` and stored in UTC. Each table under ``output`` can also be
     queried in SQL by its name: ``gap_session_events``, ``product_session_events``, ``mean_durations``,
-    ``median_durations``, ``duration_bands`` and ``top_products``.
+    ``median_durations``, ``duration_bands`` and ``top_products``. So can the text records, as ``click_records``.
     """
-    records = with_types(read_untyped(spark, source, EVENT_COLUMNS).toDF(*EVENT_COLUMNS), EVENT_FIELDS)
-    events = materialize(timed(records).withColumn("event_time", to_utc("event_time", zone)))
+    records = read_fields(spark, source, EVENT_COLUMNS)
+    records.createOrReplaceTempView("click_records")
+    events = materialize(timed(with_types(records, EVENT_FIELDS)).withColumn("event_time", to_utc("event_time", zone)))
     # The two kinds of session do not depend on each other, so one's small stages overlap the other's.
     with ThreadPoolExecutor(1) as pool:
         ranking = pool.submit(inheritable_thread_target(spark)(_analyse_products), events, output, gap)
@@ -57,8 +58,9 @@ def _analyse_durations(events: DataFrame, output: str, gap: int) -> list[DataFra
 
 
 def _analyse_products(events: DataFrame, output: str, gap: int) -> DataFrame:
-    enriched = _deliver(sessionize_on_change(events, gap=gap), output, "product_session_events")
-    sessions = enriched.select(*SESSION_KEY, *SESSION_BOUNDS, "product").distinct()
+    sessions = materialize(change_sessions(events, gap=gap))
+    bounds = sessions.select(*SESSION_KEY, *SESSION_BOUNDS).distinct()
+    _deliver(attach_change_sessions(events, bounds), output, "product_session_events")
     return _deliver(top_products(time_spent(sessions)), output, "top_products")
 
 

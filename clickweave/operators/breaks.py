@@ -46,8 +46,15 @@ def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: S
 
 
 def _enrich(events: DataFrame, marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    sessions = with_end_rank(_between_breaks(marked, keys, time))
-    return attach_sessions(cut_to_seconds(events, time), sessions, keys, time, slot_seconds=_ATTACH_SECONDS)
+    return attach_change_sessions(events, _between_breaks(marked, keys, time), keys, time)
+
+
+def attach_change_sessions(
+    events: DataFrame, sessions: DataFrame, keys: Sequence[str] = SESSION_KEY, time: str = "event_time"
+) -> DataFrame:
+    """Every event with the start, end and end rank of its session, from a table with one row per session."""
+    ranked = with_end_rank(sessions)
+    return attach_sessions(cut_to_seconds(events, time), ranked, keys, time, slot_seconds=_ATTACH_SECONDS)
 
 
 def _mark_changes(events: DataFrame, item: str, keys: Sequence[str], gap: int, time: str) -> DataFrame:

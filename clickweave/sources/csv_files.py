@@ -4,11 +4,13 @@ A *location* is a CSV file, a folder or a glob of them, or a ``.parquet`` archiv
 the columns ``file_id``, ``line_no`` and ``line_text``. Folders named like ``side=old``, and further
 columns of an archive, label the lines; ``only={"side": "old"}`` picks by such a label where it exists.
 
-Each file starts with a header and has one record per line. Fields bind by position and are not
-trimmed; an empty field is null; inside double quotes, a backslash escapes a quote.
+Each file starts with a header and has one record per line. Fields bind by position, unless they
+are read by header, and are not trimmed; an empty field is null; inside double quotes, a backslash
+escapes a quote.
 """
 
 from collections.abc import Mapping, Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +21,6 @@ from clickweave.sources.scratch import materialize
 
 Labels = Mapping[str, str] | None
 
-# A backslash escapes nothing but a quote, so two backslashes stay two.
-_DIALECT = {"charToEscapeQuoteEscaping": "\0"}
-
 
 def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -81,28 +80,55 @@ def with_types(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def read_fields(spark: SparkSession, location: str, names: Sequence[str], only: Labels = None) -> DataFrame:
     """The records at a location as text columns. Missing fields are null and extra ones are dropped."""
-    if _is_archive(location):
-        records = split_lines(read_lines(spark, location, only).where(holds_record()), names)
-    else:
-        as_text = ddl(dict.fromkeys(names, "string"))
-        records = _pick(spark.read.options(**_DIALECT).csv(location, schema=as_text, header=True), only)
-    return records.select(*names)
+    return split_lines(read_lines(spark, location, only).where(holds_record()), names).select(*names)
 
 
-def header_names(spark: SparkSession, location: str, expected: Sequence[str]) -> list[str]:
-    """What the header calls the ``expected`` columns, or ``expected`` itself if it has no usable names."""
-    if _is_archive(location):
-        first_lines = read_lines(spark, location).where(F.col("line_no") == 1).orderBy("file_id")
-    else:
-        first_lines = with_file_splits(spark.read.text(location)).where(F.col("split") == 0)
-    names = list(split_lines(first_lines.limit(1), expected).select(*expected).first() or ())
-    usable = {name.lower() for name in names if name and name.isidentifier()}
-    return names if len(usable) == len(expected) else list(expected)
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per ``file_id``, the ``names`` in its header and their ``fault``, or null. Case does not tell names apart."""
+    headers = lines.groupBy("file_id").agg(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))).alias("header"))
+    named = headers.withColumn("names", F.transform(raw_fields(F.col("header")), unquote))
+    fault = (
+        F.when(F.col("header").isNull(), "missing")
+        .when(F.trim("header") == "", "blank")
+        .when(F.exists("names", lambda name: name.isNull()), "empty_name")
+        .when(F.size(F.array_distinct(_lower_names())) < F.size("names"), "repeated_name")
+    )
+    return materialize(named.select("file_id", "names", fault.alias("fault")))
+
+
+def _lower_names() -> Column:
+    return F.transform("names", lambda name: F.lower(name))
+
+
+def named_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The records of the files with a sound header, as ``fields``: a map from its lower-case names to texts."""
+    records = lines.where(holds_record()).join(headers.where(F.col("fault").isNull()), "file_id")
+    raw = F.slice(raw_fields(F.col("line_text")), 1, F.size("names"))
+    entries = F.zip_with(_lower_names(), raw, lambda name, field: F.struct(name, unquote(field)))
+    return records.select(F.explode(F.array(F.map_from_entries(entries))).alias("fields"))
+
+
+def by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """:func:`named_fields` with a text column for every name; it is null for the files that lack the name."""
+    names = headers.where(F.col("fault").isNull()).select(F.posexplode("names").alias("place", "name"))
+    columns = sorted(names.groupBy(F.lower("name")).agg(F.min("place"), F.min("name")).collect(), key=itemgetter(1, 0))
+    return named_fields(lines, headers).select(*(F.col("fields")[key].alias(name) for key, _, name in columns))
+
+
+def header_names(lines: DataFrame, expected: Sequence[str]) -> list[str]:
+    """What the first header calls the ``expected`` columns, or ``expected`` itself unless it names each of them."""
+    header = lines.where(F.col("line_no") == 1).orderBy("file_id").limit(1)
+    names = list(split_lines(header, expected).select(*expected).first() or ())
+    return names if len({name.lower() for name in names if name}) == len(expected) else list(expected)
 
 
-def read_untyped(spark: SparkSession, location: str, expected: Sequence[str]) -> DataFrame:
-    """The records at a location as text columns named by their header."""
-    return read_fields(spark, location, expected).toDF(*header_names(spark, location, expected))
+def read_untyped(spark: SparkSession, location: str) -> DataFrame:
+    """The records at a location as text columns, named by each file's own header. A faulty header is an error."""
+    lines = read_lines(spark, location)
+    headers = file_headers(lines)
+    if faulty := headers.where(F.col("fault").isNotNull()).first():
+        raise ValueError(f"the header of file {faulty.file_id} cannot name its columns: {faulty.fault}")
+    return by_header(lines, headers)
 
 
 def read_events(spark: SparkSession, location: str) -> DataFrame:

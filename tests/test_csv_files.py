@@ -6,9 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickweave.schema import EVENT_COLUMNS
 from clickweave.sources import csv_files
-from tests.odd_tables import CLICK_HEADER
 from tests.support import assert_same_rows, frame, rows, spark_settings
 
 
@@ -70,14 +68,30 @@ def test_line_numbers_hold_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_schema_binds_by_position_whatever_the_header_says(spark, tmp_path):
     (tmp_path / "scores.csv").write_text("score,date,user_id\r\n1,2018-05-14,10\r\n\r\n2,soon\r\n3,2018-05-15,30,extra")
     expected = [(1, date(2018, 5, 14), 10), (2, None, None), (3, date(2018, 5, 15), 30)]
-    assert rows(csv_files.read_scores(spark, str(tmp_path))) == expected
+    assert_same_rows(rows(csv_files.read_scores(spark, str(tmp_path))), expected)
 
 
-@pytest.mark.parametrize(
-    ("header", "names"), [(CLICK_HEADER, CLICK_HEADER.split(",")), ("upstream timed out", list(EVENT_COLUMNS))]
-)
-def test_untyped_columns_take_their_names_from_a_usable_header(spark, tmp_path, header, names):
-    (tmp_path / "clicks.csv").write_text(f'{header}\nbooks,"Tales, complete",7,soon,\n')
-    records = csv_files.read_untyped(spark, str(tmp_path), EVENT_COLUMNS)
-    assert records.columns == names
-    assert rows(records) == [("books", "Tales, complete", "7", "soon", None)]
+def test_untyped_columns_are_those_of_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('dept,item,user id,event-time,kind,v1.2\nbooks,"Tales, complete",7,soon,,x,y\n')
+    (tmp_path / "b.csv").write_text("dept,item,user id,event-time,note,kind\ntoys,,8,,new,view\ntoys\n")
+    records = csv_files.read_untyped(spark, str(tmp_path))
+    assert records.columns == ["dept", "item", "user id", "event-time", "kind", "note", "v1.2"]
+    books, toys = ("books", "Tales, complete", "7", "soon", None, None, "x"), ("toys", None, "8", None, "view", "new")
+    assert_same_rows(rows(records), [books, (*toys, None), ("toys", *[None] * 6)])
+
+
+@pytest.mark.parametrize("header", ["  ", "a,,c", "a,b,A"])
+def test_a_header_that_cannot_name_the_columns_is_an_error(spark, tmp_path, header):
+    (tmp_path / "clicks.csv").write_text(f"{header}\n1,2,3\n")
+    with pytest.raises(ValueError, match="clicks.csv"):
+        csv_files.read_untyped(spark, str(tmp_path))
+
+
+def test_a_file_and_an_archive_of_its_lines_give_the_same_records(spark, tmp_path):
+    lines, archive = ["", "first,record", "\t", "  ", 'x,"', 'y,"a\\'], f"{tmp_path}/lines.parquet"
+    (tmp_path / "lines.csv").write_text("\n".join(lines))
+    numbered = [(1, *line) for line in enumerate(lines, 1)]
+    frame(spark, numbered, "file_id long, line_no long, line_text string").write.parquet(archive)
+    for location in (f"{tmp_path}/lines.csv", archive):
+        records = rows(csv_files.read_fields(spark, location, ["a", "b"]))
+        assert_same_rows(records, [("first", "record"), ("\t", None), ("x", None), ("y", "a\\")])
