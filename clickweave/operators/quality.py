@@ -64,19 +64,20 @@ def tolerance_report(
 def change_feed_report(changes: DataFrame) -> DataFrame:
     """Per day of arrival, a change feed's deliveries and how many are ``invalid``, ``repeats`` or ``stale``.
 
-    A valid change is stale if a newer change of its record arrived on an earlier day. A daily load that
-    simply overwrote would let it undo that change.
+    A valid change is stale if a newer change of its record arrived before it, which simply overwriting
+    would let it undo. Each day of a record is ordered on its own, and told the newest change of earlier days.
     """
     arrived = changes.withColumn("day", day_of("received_at"))
     days = arrived.groupBy("day").agg(F.count("*").alias("deliveries"), F.count(change_fault()).alias("invalid"))
-    valid = arrived.where(change_fault().isNull())
+    first_arrival = F.min("received_at").alias("received_at"), F.min("day").alias("day")
+    valid = arrived.where(change_fault().isNull()).groupBy("change_no", *SCORE_KEY).agg(*first_arrival)
+    so_far = F.max("change_no").over(Window.partitionBy(*SCORE_KEY, "day").orderBy("received_at", "change_no"))
     earlier_days = Window.partitionBy(*SCORE_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     newest = valid.groupBy(*SCORE_KEY, "day").agg(F.max("change_no").alias("newest"))
     known = newest.select(*SCORE_KEY, "day", F.max("newest").over(earlier_days).alias("known"))
     originals = (
-        valid.groupBy("change_no", *SCORE_KEY)
-        .agg(F.min("day").alias("day"))
-        .join(known, [*SCORE_KEY, "day"])
+        valid.join(known, [*SCORE_KEY, "day"])
+        .withColumn("known", F.greatest("known", so_far))
         .groupBy("day")
         .agg(F.count("*").alias("originals"), F.count_if(F.col("change_no") < F.col("known")).alias("stale"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.durations import duration, duration_band
 from clickweave.functions.hashing import fingerprint
 from clickweave.functions.times import day_of
-from clickweave.operators.nulls import with_values
+from clickweave.operators.nulls import null_safe_join, with_values
 
 # Sketch sizes as powers of two, for standard errors of about 0.8% and 0.3%.
 _HLL_SIZE = 14
@@ -73,32 +73,13 @@ def snapshot_drift(old_sketch: DataFrame, new_sketch: DataFrame) -> DataFrame:
 
 
 def dominant_products(product_sessions: DataFrame, share: float = 0.02) -> DataFrame:
-    """Every product with ``share`` of its category's time or more, and none with less than half of that.
+    """Every product with ``share`` of its category's time or more, and its ``seconds``.
 
-    Each task keeps a weighted Misra-Gries summary per category (Agarwal et al., "Mergeable Summaries",
-    2012), so what is shuffled does not grow with the catalogue. ``seconds`` falls short of the truth by
-    less than a quarter of ``share`` of the category's time.
+    Each task adds up its own sessions before the shuffle, which costs no more than a sketch would and is exact.
+    Products just short of ``share`` are listed too, so that rounding cannot leave one out.
     """
-    counters = round(4 / share)
-
-    def summarize(batches):
-        import pandas as pd
-
-        kept, totals = None, None
-        for batch in batches:
-            totals = pd.concat([totals, batch]).groupby("category", dropna=False, as_index=False)["seconds"].sum()
-            by_product = pd.concat([kept, batch]).groupby(["category", "product"], dropna=False, as_index=False)
-            kept = by_product["seconds"].sum()
-            place = kept.groupby("category", dropna=False)["seconds"].rank(method="first", ascending=False)
-            overflow = kept["seconds"].where(place > counters, 0)
-            kept["seconds"] -= overflow.groupby(kept["category"], dropna=False).transform("max")
-            kept = kept[kept["seconds"] > 0]
-        if kept is not None:
-            yield kept.assign(total=0)
-            yield totals.assign(product=None, total=totals["seconds"], seconds=0)
-
     credits = product_sessions.select("category", "product", duration().alias("seconds")).where("seconds > 0")
-    summaries = credits.mapInPandas(summarize, "category string, product string, seconds bigint, total bigint")
-    merged = summaries.groupBy("category", "product").agg(*(F.sum(name).alias(name) for name in ("seconds", "total")))
-    shares = merged.withColumn("total", F.sum("total").over(Window.partitionBy("category")))
-    return shares.where(F.col("seconds") >= F.col("total") * share * 0.75).drop("total")
+    products = credits.groupBy("category", "product").agg(F.sum("seconds").alias("seconds"))
+    totals = products.groupBy("category").agg(F.sum("seconds").alias("total"))
+    shares = null_safe_join(products, totals, ["category"])
+    return shares.where(F.col("seconds") >= F.col("total") * share * 0.999).drop("total")

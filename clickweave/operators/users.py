@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration
 from clickweave.functions.times import day_of, epoch_seconds, week_of
+from clickweave.operators.events import timed
 from clickweave.operators.nulls import with_values
-from clickweave.operators.sessions import chain_spans, merge_spans
+from clickweave.operators.ordering import with_neighbour
+from clickweave.operators.sessions import merge_spans
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
 
 _LOTS = 1_000_000
@@ -20,18 +22,16 @@ def visits(sessions: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     return fused.drop("session_seq").withColumnsRenamed({"session_start": "visit_start", "session_end": "visit_end"})
 
 
-def category_moves(sessions: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """How often, and by how many users, a visit's next session starts in another category than its last.
+def category_moves(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """How often, and by how many known users, a visit's next event is in another category than its last.
 
-    Sessions follow each other by start and then category. The events of a category that a user comes
-    back to without a pause are part of its first session, so that return is no move.
+    Events follow each other by their second and then their category; repeats count once.
     """
-    in_visits = chain_spans(with_values(sessions, "user_id"), ["user_id"], gap)
-    visit = Window.partitionBy("user_id", "session_seq").orderBy("session_start", "category")
-    steps = in_visits.withColumn("before", F.lag(F.struct("category")).over(visit))
+    touches = timed(with_values(events, "user_id")).select("user_id", "event_time", "category").distinct()
+    steps = with_values(with_neighbour(touches, ["user_id"], ["event_time", "category"], gap), "neighbour")
     return (
-        steps.where(F.col("before") != F.struct("category"))
-        .groupBy(F.col("before.category").alias("from_category"), F.col("category").alias("to_category"))
+        steps.where(~F.col("neighbour.category").eqNullSafe(F.col("category")))
+        .groupBy(F.col("neighbour.category").alias("from_category"), F.col("category").alias("to_category"))
         .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("users"))
     )
 

@@ -121,7 +121,7 @@ CHANGE_FEED_QUALITY_REPORT_SQL = """
         FROM score_changes),
     judged AS (
         SELECT *, max(change_no) FILTER (valid) OVER w AS known FROM feed
-        WINDOW w AS (PARTITION BY user_id, score_date ORDER BY day RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
+        WINDOW w AS (PARTITION BY user_id, score_date ORDER BY received_at RANGE UNBOUNDED PRECEDING EXCLUDE GROUP))
     SELECT day, count(*) AS deliveries, count(*) FILTER (NOT valid) AS invalid,
            count(*) FILTER (valid AND nth > 1) AS repeats,
            count(*) FILTER (valid AND nth = 1 AND change_no < known) AS stale

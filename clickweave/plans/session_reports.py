@@ -170,16 +170,17 @@ USER_VISITS_SQL = f"""
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move on from one category to another within a visit."""
-    return users.category_moves(inputs.sessions(spark, data_dir))
+    return users.category_moves(inputs.events(spark, data_dir))
 
 
-CATEGORY_TRANSITIONS_SQL = f"""
-    WITH {_VISITS},
+CATEGORY_TRANSITIONS_SQL = """
+    WITH touches AS (
+        SELECT DISTINCT user_id, date_trunc('second', event_time) AS at_time, category FROM click_events
+        WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
     moves AS (
-        SELECT user_id, lag(category) OVER w AS from_category, category AS to_category
-        FROM (SELECT DISTINCT user_id, visit, session_start, category FROM visits)
-        WINDOW w AS (PARTITION BY user_id, visit ORDER BY session_start, category NULLS FIRST)
-        QUALIFY row_number() OVER w > 1 AND from_category IS DISTINCT FROM to_category)
+        SELECT user_id, lag(category) OVER w AS from_category, category AS to_category FROM touches
+        WINDOW w AS (PARTITION BY user_id ORDER BY at_time, category NULLS FIRST)
+        QUALIFY at_time < lag(at_time) OVER w + INTERVAL 300 SECOND AND from_category IS DISTINCT FROM to_category)
     SELECT from_category, to_category, count(*) AS moves, count(DISTINCT user_id) AS users FROM moves GROUP BY ALL"""
 
 

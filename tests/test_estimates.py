@@ -114,3 +114,9 @@ def test_other_users_do_not_change_who_is_sampled(spark):
         return {int(user) for (user,) in rows(sample_users(spark.range(count).selectExpr("string(id) AS user_id")))}
 
     assert sampled(500) == {user for user in sampled(5000) if user < 500}
+
+
+def test_products_whose_names_differ_after_a_nul_stay_apart(spark):
+    schema = "category string, product string, session_start timestamp_ntz, session_end timestamp_ntz"
+    sessions = frame(spark, [("c", name, at(0), at(10)) for name in ("a\0b", "a\0c")], schema)
+    assert sorted(rows(sketches.dominant_products(sessions))) == [("c", "a\0b", 10), ("c", "a\0c", 10)]

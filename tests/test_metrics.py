@@ -74,9 +74,11 @@ def test_a_visit_bridges_the_pauses_of_each_category(spark):
     assert_same_rows(rows(users.visits(sessions(spark, table))), expected)
 
 
-def test_a_move_between_categories_stays_within_a_visit(spark):
-    table = [session(10), session(500, 100, category=None), session(0, 700), session(0, 1000, category="d")]
-    assert_same_rows(rows(users.category_moves(sessions(spark, table))), [("c", None, 1, 1), (None, "c", 1, 1)])
+def test_moves_between_categories_follow_the_events_of_a_visit(spark):
+    trail = [(0, "A"), (10, "B"), (10, "B"), (20, "A"), (30, "C"), (329, None), (629, "A")]
+    events = clicks(spark, [click(second, category=category) for second, category in trail])
+    expected = [("A", "B", 1, 1), ("B", "A", 1, 1), ("A", "C", 1, 1), ("C", None, 1, 1)]
+    assert_same_rows(rows(users.category_moves(events)), expected)
 
 
 def test_the_most_recent_session_ends_last_then_starts_last(spark):

@@ -16,12 +16,12 @@ def test_a_tolerance_is_inclusive_and_holds_both_ways(spark):
     assert sorted(rows(tolerance_report(deliveries, [60, 600]))) == [("c", 60, 3, 2, 2, 1), ("c", 600, 3, 0, 2, 0)]
 
 
-def test_a_change_is_stale_only_if_a_newer_one_came_on_an_earlier_day(spark):
+def test_a_change_is_stale_if_a_newer_one_came_before_it(spark):
     arrivals = [(5, "updated", 0), (4, "updated", 10), (9, "pending", 20), (3, "deleted", 90_000)]
     arrivals += [(3, "deleted", 90_001), (5, "updated", 90_002), (7, "updated", 90_003)]
     feed = [(number, 1, day(1), 0, status, at(second)) for number, status, second in arrivals]
     report = change_feed_report(frame(spark, feed, TABLES["score_changes"]))
-    assert sorted(rows(report)) == [(day(1), 3, 1, 0, 0), (day(2), 4, 0, 2, 1)]
+    assert sorted(rows(report)) == [(day(1), 3, 1, 0, 1), (day(2), 4, 0, 2, 1)]
 
 
 def test_reconciling_ignores_order_but_not_repeats_or_swapped_values(spark):
