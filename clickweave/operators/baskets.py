@@ -9,6 +9,7 @@ through the whole catalogue yields no candidates; it is only probed for the pair
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.hashing import checksum
 from clickweave.operators.products import ITEM, identified, product_stays
 from clickweave.schema import GAP_SECONDS
 from clickweave.sources.scratch import materialize
@@ -44,12 +45,16 @@ def viewed_together(events: DataFrame, gap: int = GAP_SECONDS, tile_products: in
 
 
 def _count_pairs(members: DataFrame, tile_products: int) -> DataFrame:
+    """Sessions with the same products are paired once, and count for all of them."""
+    contents = members.groupBy(*_BASKET).agg(checksum("product").alias("content"))
+    kinds = contents.groupBy("category", "content").agg(F.min("session").alias("session"), F.count("*").alias("copies"))
+    members = materialize(members.join(kinds.drop("content"), _BASKET))
     tiles = F.ceil(F.col("width") / tile_products)
     every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.xxhash64("product"), tiles)
-    left = members.select(*_BASKET, F.col("product").alias("product_a"), every_tile.alias("tile"))
+    left = members.select(*_BASKET, F.col("product").alias("product_a"), "copies", every_tile.alias("tile"))
     right = members.select(*_BASKET, F.col("product").alias("product_b"), own_tile.alias("tile"))
     pairs = left.hint("merge").join(right, [*_BASKET, "tile"]).where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("together"))
+    return pairs.groupBy(*_PAIR).agg(F.sum("copies").alias("together"))
 
 
 def _add_widest_session(pairs: DataFrame, members: DataFrame) -> DataFrame:

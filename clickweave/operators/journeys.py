@@ -3,12 +3,13 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import seconds_between
+from clickweave.functions.times import floor_time, seconds_between
+from clickweave.operators.nulls import with_values
 from clickweave.operators.ordering import top_per_group
 from clickweave.operators.sessions import activity_slots, attach_sessions, chain_spans, gap_sessions
 from clickweave.schema import GAP_SECONDS, SESSION, SESSION_KEY
@@ -17,9 +18,6 @@ from clickweave.sources.scratch import materialize
 # The steps of the purchase funnel in order: the name of each one's count, and its event type.
 PURCHASE_STEPS = (("viewed", "view"), ("checked", "stock_check"), ("carted", "cart_add"))
 
-# PrefixSpan keeps growing a prefix across the cluster until what follows it is at most this many items.
-_LOCAL_ITEMS = 2_000_000
-
 
 def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS, gap: int = GAP_SECONDS) -> DataFrame:
     """Per category, the sessions that reach each step and the mean seconds from the first step to the last.
@@ -91,24 +89,23 @@ def frequent_sequences(
 ) -> DataFrame:
     """Every ``pattern`` of event types, at strictly increasing times, that enough ``sessions`` contain.
 
-    The types of one second form one itemset for PrefixSpan; patterns that use two of them are dropped.
+    Patterns grow by one type per pass. All that a session has to remember of a pattern is the earliest time at
+    which it is complete, and only frequent patterns are extended.
     """
-    actions, breaks = F.col("actions"), F.col("breaks")
-    indexes = F.transform(actions, lambda _, index: index)
-    new_second = F.filter(indexes, lambda i: ~actions[i]["event_time"].eqNullSafe(F.get(actions, i - 1)["event_time"]))
-
-    def itemset(start: Column, nth: Column) -> Column:
-        end = F.coalesce(F.get(breaks, nth + 1), F.size(actions))
-        return F.slice(actions, start + 1, end - start)["event_type"]
-
-    slots = _slot_actions(events, gap).withColumn("breaks", new_second).withColumn("part", F.transform(breaks, itemset))
-    sequences = materialize(_session_parts(slots, events, gap).select(F.flatten("parts").alias("sequence")))
-    total, longest = sequences.agg(F.count("*"), F.max(F.size("sequence"))).first()
-    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * total), 1)
-    if total < needed or not longest:
-        return events.sparkSession.createDataFrame([], "pattern array<string>, sessions bigint")
-
-    # PrefixSpan rounds its support up to a count; half a session less is safe from floating-point error.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=longest, maxLocalProjDBSize=_LOCAL_ITEMS)
-    found = miner.findFrequentSequentialPatterns(sequences).withColumn("pattern", F.flatten("sequence"))
-    return found.where(F.size("pattern") == F.size("sequence")).select("pattern", F.col("freq").alias("sessions"))
+    sessions = materialize(gap_sessions(events, gap=gap).withColumn("session", F.monotonically_increasing_id()))
+    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions.count()), 1)
+    placed = attach_sessions(with_values(events, "event_type"), sessions, how="inner")
+    hours = placed.groupBy("session", "event_type", floor_time("event_time", 3600).alias("hour"))
+    actions = materialize(hours.agg(F.collect_set("event_time").alias("times")).drop("hour"))
+
+    steps = actions.select("session", F.array("event_type").alias("pattern"), F.array_min("times").alias("end"))
+    levels = []
+    while True:
+        ends = materialize(steps.groupBy("session", "pattern").agg(F.min("end").alias("end")).where("end IS NOT NULL"))
+        counts = ends.groupBy("pattern").agg(F.count("*").alias("sessions"))
+        levels.append(materialize(counts.where(F.col("sessions") >= needed)))
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.union, levels)
+        following = F.array_min(F.filter("times", lambda time: time > F.col("end")))
+        extended = ends.join(levels[-1], "pattern", "semi").join(actions, "session")
+        steps = extended.withColumns({"pattern": F.array_append("pattern", F.col("event_type")), "end": following})
