@@ -3,17 +3,20 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.jobs import click_sessions, score_files, score_tables
+from clickweave.jobs.click_cleanup import clean_clicks
 from clickweave.jobs.click_ingest import ingest_clicks
+from clickweave.jobs.csv_profile import profile_csv
 from clickweave.jobs.session_analysis import analyse_sessions
 from clickweave.jobs.session_export import export_sessions
 from clickweave.jobs.session_table import build_session_table
 from clickweave.plans.catalog import QUERIES
 from clickweave.sources.warehouse import TABLES
-from clickweave.streaming import clicks, exports, inbox, scores, sessions
+from clickweave.streaming import clicks, conversions, exports, inbox, scores, sessions
 from clickweave.streaming.click_files import watch_click_files
 
 
@@ -28,7 +31,9 @@ BATCH_JOBS = (
     click_sessions.number_events,
     click_sessions.sessionize_records,
     click_sessions.sessionize_distinct,
+    profile_csv,
     ingest_clicks,
+    clean_clicks,
     export_sessions,
     build_session_table,
     score_files.mark_most_recent,
@@ -43,6 +48,7 @@ STREAMING_JOBS = (
     watch_click_files,
     clicks.deduplicate,
     clicks.active_users,
+    conversions.follow_views,
     sessions.emit_sessions,
     sessions.enrich_events,
     sessions.count_bands,
@@ -73,7 +79,7 @@ def _add_command(commands, job: Callable) -> None:
         elif isinstance(default, tuple):
             command.add_argument(flag, nargs="+", default=default, help=f"default: {' '.join(default)}")
         else:
-            kind = str if default is None else type(default)
+            kind = get_args(parameter.annotation)[0] if default is None else type(default)
             command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=30, help="without --save, print so many rows")

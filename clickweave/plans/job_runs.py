@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.jobs import click_sessions, score_files, score_tables
+from clickweave.jobs.click_cleanup import TEXT_COLUMNS, clean_clicks
 from clickweave.jobs.click_ingest import ingest_clicks
+from clickweave.jobs.csv_profile import profile_sources
 from clickweave.jobs.session_analysis import analyse_sessions
 from clickweave.jobs.session_export import export_sessions
 from clickweave.jobs.session_table import build_session_table
@@ -184,3 +186,30 @@ SCORE_MERGE_JOB_SQL = f"""
     FROM ({UNIQUE_RECORDS_OF.format(snapshot="scores_new")}) s
     FULL JOIN ({DECIDING_CHANGES}) c USING (user_id, score_date)
     WHERE status IS DISTINCT FROM 'deleted'"""
+
+
+def csv_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the click and score files holds, read by their own headers."""
+    sources = {"clicks": table_path(data_dir, "click_lines"), "scores": table_path(data_dir, "score_lines")}
+    return profile_sources(spark, sources, scratch_path(spark, "csv-profile"))
+
+
+def click_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log with case, padding and Unicode variants in one standard spelling."""
+    return clean_clicks(inputs.deliveries(spark, data_dir), scratch_path(spark, "click-cleanup"))
+
+
+_TIDY = ", ".join(f"nullif(trim(nfc_normalize({name}), ' '), '') AS tidy_{name}" for name in TEXT_COLUMNS)
+_USES = ", ".join(f"count(*) OVER (PARTITION BY tidy_{name}) AS uses_{name}" for name in TEXT_COLUMNS)
+_STANDARD = ", ".join(
+    f"first(tidy_{name}) OVER (PARTITION BY lower(tidy_{name}) ORDER BY uses_{name} DESC, tidy_{name}) AS {name}"
+    for name in TEXT_COLUMNS
+)
+
+CLICK_CLEANUP_JOB_SQL = f"""
+    WITH tidied AS (SELECT *, [category, product, user_id, event_type] AS given, {_TIDY} FROM click_events),
+    counted AS (SELECT *, {_USES} FROM tidied),
+    cleaned AS (SELECT event_time, received_at, given, {_STANDARD} FROM counted)
+    SELECT category, product, user_id, event_time, event_type, received_at,
+           given IS DISTINCT FROM [category, product, user_id, event_type] AS changed
+    FROM cleaned"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import baskets, journeys, product_graph, products
+from clickweave.operators import attribution, baskets, journeys, product_graph, products
 from clickweave.operators.events import timed
 from clickweave.plans import inputs
 from clickweave.plans.shared_sql import (
@@ -203,3 +203,23 @@ SESSION_PATHS_SQL = f"""
 def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders of actions, of any length, that recur in at least 5% of the sessions."""
     return journeys.frequent_sequences(timed(inputs.events(spark, data_dir)))
+
+
+def cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's credit for cart additions, as the first view before them, the last, and one of all."""
+    return attribution.attribute_carts(timed(inputs.events(spark, data_dir)))
+
+
+CART_ATTRIBUTION_SQL = f"""
+    WITH {GAP_SESSIONS},
+    named AS (SELECT *, (category, user_id, session_start) AS session FROM enriched WHERE product IS NOT NULL),
+    carts AS MATERIALIZED (SELECT *, row_number() OVER () AS cart FROM named WHERE event_type = 'cart_add'),
+    touches AS (
+        SELECT c.category, coalesce(v.product, c.product) AS product, count(*) OVER w AS total,
+               row_number() OVER (w ORDER BY v.event_time, v.product) AS nth
+        FROM carts c LEFT JOIN named v
+            ON v.event_type = 'view' AND v.session IS NOT DISTINCT FROM c.session AND v.event_time <= c.event_time
+        WINDOW w AS (PARTITION BY cart))
+    SELECT category, product, count(cart) AS carts, count(*) FILTER (nth = 1) AS first_credit,
+           count(*) FILTER (nth = total) AS last_credit, coalesce(sum(1 / total), 0) AS even_credit
+    FROM (FROM touches UNION ALL BY NAME SELECT category, product, cart FROM carts) GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """The streaming jobs as queries: each replays a stored table in order of arrival and returns the final result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.plans.shared_sql import (
@@ -14,7 +16,7 @@ from clickweave.plans.shared_sql import (
 )
 from clickweave.sources.scratch import scratch_path
 from clickweave.sources.warehouse import read_table
-from clickweave.streaming import clicks, exports, scores, sessions
+from clickweave.streaming import clicks, conversions, exports, scores, sessions
 from clickweave.streaming.inbox import replay
 
 _IS_ACCEPTED = "click_events.event_time BETWEEN received_at - INTERVAL 1 HOUR AND received_at + INTERVAL 1 HOUR"
@@ -26,13 +28,20 @@ def _click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "click_events"), scratch_path(spark, "click-inbox"), close=True)
 
 
+def _run_with_state(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """This state ends with the replay, so it is sized by the table's splits and the cores at hand."""
+    splits = read_table(spark, data_dir, "click_events").rdd.getNumPartitions()
+    partitions = max(splits, spark.sparkContext.defaultParallelism)
+    return job(_click_stream(spark, data_dir), scratch_path(spark, job.__name__), state_partitions=partitions)
+
+
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(read_table(spark, data_dir, "score_changes"), scratch_path(spark, "change-inbox"))
 
 
 def stream_click_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click stream with repeated deliveries removed, each event passed on once."""
-    return clicks.deduplicate(_click_stream(spark, data_dir), scratch_path(spark, "click-dedup"))
+    return _run_with_state(clicks.deduplicate, spark, data_dir)
 
 
 STREAM_CLICK_DEDUP_SQL = f"SELECT DISTINCT * EXCLUDE (received_at) FROM click_events WHERE {_IS_ACCEPTED}"
@@ -52,7 +61,7 @@ STREAM_ACTIVE_USERS_SQL = f"""
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inactivity sessions of the click stream, emitted as they become final."""
-    return sessions.emit_sessions(_click_stream(spark, data_dir), scratch_path(spark, "gap-sessions"))
+    return _run_with_state(sessions.emit_sessions, spark, data_dir)
 
 
 STREAM_GAP_SESSIONS_SQL = f"""
@@ -71,7 +80,7 @@ STREAM_SESSION_ENRICH_SQL = f"""
 
 def stream_duration_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of session counts per day, category and band of duration."""
-    return sessions.count_bands(_click_stream(spark, data_dir), scratch_path(spark, "duration-bands"))
+    return _run_with_state(sessions.count_bands, spark, data_dir)
 
 
 STREAM_DURATION_BUCKETS_SQL = f"""
@@ -123,3 +132,18 @@ STREAM_SNAPSHOT_DELTA_SQL = f"""
            count(*) FILTER (status = 'updated') AS updated, count(*) FILTER (status = 'deleted') AS deleted,
            count(*) FILTER (status = 'unchanged') AS unchanged
     FROM (SELECT DISTINCT export_date FROM score_exports) LEFT JOIN grid USING (export_date) GROUP BY ALL"""
+
+
+def stream_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each streamed view, when the user put the product in the cart within five minutes, if at all."""
+    return conversions.follow_views(_click_stream(spark, data_dir), scratch_path(spark, "view-conversion"))
+
+
+STREAM_VIEW_CONVERSION_SQL = f"""
+    WITH known AS (
+        FROM ({_ACCEPTED_EVENTS}) WHERE category IS NOT NULL AND user_id IS NOT NULL AND product IS NOT NULL)
+    SELECT v.category, v.user_id, v.product, v.event_time AS view_time, min(c.event_time) AS cart_time
+    FROM known v LEFT JOIN known c
+        ON c.event_type = 'cart_add' AND c.category = v.category AND c.user_id = v.user_id AND c.product = v.product
+        AND c.event_time >= v.event_time AND c.event_time < v.event_time + INTERVAL 300 SECOND
+    WHERE v.event_type = 'view' GROUP BY ALL"""

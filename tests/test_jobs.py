@@ -6,12 +6,14 @@ from datetime import datetime
 import pytest
 
 from clickweave.jobs import click_sessions, score_files, score_tables
+from clickweave.jobs.click_cleanup import clean_clicks
 from clickweave.jobs.click_ingest import ingest_clicks
+from clickweave.jobs.csv_profile import profile_csv
 from clickweave.jobs.session_analysis import analyse_sessions
 from clickweave.jobs.session_export import export_sessions
 from clickweave.jobs.session_table import SessionTable, build_session_table
 from clickweave.plans import job_runs
-from clickweave.sources.table import Table
+from clickweave.sources.table import LoadConflict, Table
 from clickweave.sources.warehouse import TABLES, read_table
 from tests.support import (
     assert_matches_sql,
@@ -111,8 +113,8 @@ def test_an_export_keeps_sessions_whole_and_replaces_the_last(spark, tmp_path):
     export_sessions(clicks(spark, [click(WEEK)]), str(tmp_path))
     exported = export_sessions(clicks(spark, [click(86_399), click(86_401)]), str(tmp_path))
     assert rows(exported, "session_day") == [(day(1),)] * 2
-    [folder] = Table(spark, str(tmp_path)).folders()
-    [file] = (tmp_path / "data" / folder).glob("*.csv")
+    assert rows(spark.read.csv(f"{tmp_path}/sessions", header=True), "session_day") == [(day(1),)] * 2
+    [file] = tmp_path.glob("sessions/session_day=*/*.csv")
     assert file.read_text().startswith("category,product,user_id,event_time,event_type,session_start,session_end\n")
 
 
@@ -166,8 +168,8 @@ def test_a_stopped_sync_leaves_the_old_snapshot_and_a_delta_merges_twice(spark,
 
 def test_a_later_sync_brings_back_a_deleted_record(spark, tmp_path):
     first, second = scores(spark, [(1, 1, 5)]), scores(spark, [(2, 1, 6)])
-    score_tables.sync_snapshot(first, second, str(tmp_path), load="second")
-    third = score_tables.sync_snapshot(second, first, str(tmp_path), load="third")
+    score_tables.sync_snapshot(first, second, str(tmp_path))
+    third = score_tables.sync_snapshot(second, first, str(tmp_path))
     assert sorted(rows(third.drop("score_date"))) == [(1, 5, "inserted"), (2, 6, "deleted")]
 
 
@@ -187,3 +189,49 @@ def test_a_late_older_change_does_not_revive_a_deleted_record(spark, tmp_path):
     snapshot = scores(spark, [(1, 1, 5), (2, 1, 6)])
     merged = score_tables.merge_changes(snapshot, frame(spark, feed, TABLES["score_changes"]), str(tmp_path))
     assert rows(merged) == [(2, day(1), 6, None)]
+
+
+def test_each_different_snapshot_is_synced_and_a_repeated_one_changes_nothing(spark, tmp_path):
+    for score in (2, 3, 2, 2):
+        synced = score_tables.sync_snapshot(scores(spark, [(1, 1, 1)]), scores(spark, [(1, 1, score)]), str(tmp_path))
+        assert rows(synced, "score") == [(score,)]
+    assert rows(Table(spark, f"{tmp_path}/delta").read(), "old_score", "new_score") == [(3, 2)]
+
+
+def test_a_new_file_is_ingested_and_a_changed_one_refused(spark, tmp_path):
+    def ingest(name, product):
+        (tmp_path / name).write_text(f"header\nc,{product},u,2023-10-09 00:00:00,view\n")
+        return sorted(rows(ingest_clicks(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out"), "product"))
+
+    assert ingest("first.csv", "A") == [("A",)]
+    assert ingest("second.csv", "B") == [("A",), ("B",)]
+    with pytest.raises(LoadConflict, match="first.csv"):
+        ingest("first.csv", "C")
+
+
+def test_further_rows_for_a_finished_week_or_day_are_refused(spark, tmp_path):
+    build_session_table(clicks(spark, [click(0)]), f"{tmp_path}/sessions")
+    with pytest.raises(LoadConflict):
+        build_session_table(clicks(spark, [click(0), click(5)]), f"{tmp_path}/sessions")
+    feed = frame(spark, [(number, 1, day(1), number, "updated", at(0)) for number in (1, 2)], TABLES["score_changes"])
+    score_tables.merge_changes(scores(spark, []), feed.where("change_no = 1"), f"{tmp_path}/scores")
+    with pytest.raises(LoadConflict):
+        score_tables.merge_changes(scores(spark, []), feed, f"{tmp_path}/scores")
+
+
+def test_a_profile_follows_the_headers_and_reports_unusable_ones(spark, tmp_path):
+    contents = {"a": "ID,When\n1,2024-02-29\n1,\n\n", "b": "when,id\n2024-01-01 10:00:00,x,y", "c": "note", "d": "k,K\n1"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    profile = profile_csv(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", "feed").drop("source")
+    assert sorted(rows(profile)) == [("id", 2, 3, 0, 2, 2, 0, 0), ("note", 1, *[0] * 6), ("when", 2, 3, 1, 2, 0, 1, 1)]
+    assert sorted(rows(spark.sql("SELECT id FROM feed_records"))) == [("1",), ("1",), ("x",)]
+    assert rows(Table(spark, f"{tmp_path}/out/unusable_files").read(), "fault") == [("repeated_name",)]
+
+
+def test_cleaning_picks_the_commonest_spelling_and_is_done_in_one_go(spark, tmp_path):
+    events = clicks(spark, [click(0, name) for name in ("cafe\u0301 ", "caf\xe9", "CAF\xc9", " ", "b", "B")])
+    cleaned = clean_clicks(events, str(tmp_path))
+    assert_same_rows(rows(cleaned, "product"), [("caf\xe9",)] * 3 + [(None,), ("B",), ("B",)])
+    assert cleaned.where("changed").count() == Table(spark, f"{tmp_path}/replacements").read().count() == 4
+    assert rows(clean_clicks(cleaned, str(tmp_path)), "changed") == [(False,)] * 6

@@ -10,9 +10,9 @@ from clickweave.jobs.click_ingest import ClickStore
 from clickweave.plans import stream_runs
 from clickweave.plans.job_runs import CLICK_INGEST_JOB_SQL
 from clickweave.plans.score_reports import EXPORT_CHANGELOG_SQL
-from clickweave.sources.table import Table
+from clickweave.sources.table import LoadConflict, Table
 from clickweave.sources.warehouse import TABLES, read_table
-from clickweave.streaming import exports, scores, sessions
+from clickweave.streaming import conversions, exports, scores, sessions
 from clickweave.streaming.click_files import watch_click_files
 from clickweave.streaming.clicks import active_users, deduplicate
 from clickweave.streaming.inbox import close_inbox, read_inbox, replay
@@ -91,8 +91,9 @@ def test_a_late_event_splits_a_product_session_that_is_still_open(feed):
         (sessions.rank_products, "click_events", "pending", stream_runs.STREAM_TOP_PRODUCTS_SQL),
         (scores.track_latest_scores, "score_changes", "latest", stream_runs.STREAM_LATEST_SCORE_SQL),
         (scores.compact_changes, "score_changes", "scores", stream_runs.STREAM_SCORE_UPSERT_SQL),
+        (conversions.follow_views, "click_events", "pending", stream_runs.STREAM_VIEW_CONVERSION_SQL),
     ],
-    ids=["dedup", "gauge", "enrich", "bands", "ranking", "latest", "upsert"],
+    ids=["dedup", "gauge", "enrich", "bands", "ranking", "latest", "upsert", "views"],
 )
 def test_a_job_stopped_within_a_batch_resumes(spark, odd_dir, tmp_path, fail_commit, job, source, last_table, sql):
     stream = replay(read_table(spark, odd_dir, source), f"{tmp_path}/inbox", batches=5, close=source == "click_events")
@@ -160,3 +161,21 @@ def test_the_callers_settings_are_left_as_they_were(spark, feed):
     before = spark.conf.getAll
     feed(sessions.emit_sessions, click(0))
     assert spark.conf.getAll == before
+
+
+def test_a_snapshot_announced_after_a_newer_one_stops_the_job(spark, odd_dir, tmp_path):
+    inbox, series = f"{tmp_path}/inbox", read_table(spark, odd_dir, "score_exports")
+    exports.deliver_exports(series.where("export_date = '2023-11-02'"), inbox)
+    exports.publish_deltas(spark, inbox, f"{tmp_path}/out")
+    exports.deliver_exports(series.where("export_date < '2023-11-02'"), inbox)
+    with pytest.raises(StreamingQueryException, match="announced after"):
+        exports.publish_deltas(spark, inbox, f"{tmp_path}/out")
+
+
+def test_the_events_of_an_open_session_are_written_once_and_go_when_it_ends(spark, feed, tmp_path):
+    pending = Table(spark, f"{tmp_path}/out/pending")
+    feed(sessions.enrich_events, click(0))
+    [first] = pending.folders()
+    feed(sessions.enrich_events, click(200))
+    assert pending.folders()[0] == first and pending.read().count() == 2
+    assert bounds(feed(sessions.enrich_events)) == [(0, 200)] and pending.folders() == []
