@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.parsing import parse_strictly, raw_fields, unquote
-from clickweave.schema import EVENT_FIELDS, SCORE_FIELDS, ddl
+from clickweave.schema import EVENT_FIELDS, SCORE_FIELDS
 from clickweave.sources.scratch import materialize
 
 Labels = Mapping[str, str] | None

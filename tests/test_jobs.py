@@ -220,7 +220,8 @@ def test_further_rows_for_a_finished_week_or_day_are_refused(spark, tmp_path):
 
 
 def test_a_profile_follows_the_headers_and_reports_unusable_ones(spark, tmp_path):
-    contents = {"a": "ID,When\n1,2024-02-29\n1,\n\n", "b": "when,id\n2024-01-01 10:00:00,x,y", "c": "note", "d": "k,K\n1"}
+    contents = {"a": "ID,When\n1,2024-02-29\n1,\n\n", "b": "when,id\n2024-01-01 10:00:00,x,y"}
+    contents |= {"c": "note", "d": "k,K\n1"}
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_text(content)
     profile = profile_csv(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out", "feed").drop("source")
