@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import floor_time, seconds_between
-from clickweave.operators.nulls import with_values
+from clickweave.operators.nulls import null_safe_join, with_values
 from clickweave.operators.ordering import top_per_group
 from clickweave.operators.sessions import activity_slots, attach_sessions, chain_spans, gap_sessions
-from clickweave.schema import GAP_SECONDS, SESSION, SESSION_KEY
+from clickweave.schema import GAP_SECONDS, SESSION_KEY
 from clickweave.sources.scratch import materialize
 
 # The steps of the purchase funnel in order: the name of each one's count, and its event type.
 PURCHASE_STEPS = (("viewed", "view"), ("checked", "stock_check"), ("carted", "cart_add"))
 
+_NUMBERED_SESSION = (*SESSION_KEY, "session_seq")
+_SEPARATOR = ">"
+
 
 def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS, gap: int = GAP_SECONDS) -> DataFrame:
     """Per category, the sessions that reach each step and the mean seconds from the first step to the last.
@@ -28,10 +31,9 @@ def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS,
     names, time = [name for name, _ in steps], F.col("event_time")
     times = [F.collect_set(F.when(F.col("event_type") == kind, time)).alias(name) for name, kind in steps]
     slots = chain_spans(activity_slots(events, width=gap, measures=times), gap=gap)
-    session = [*SESSION_KEY, "session_seq"]
     for before, name in zip(["session_start", *names], names):
-        slots = slots.withColumn(name, F.min(_first_from(name, before)).over(Window.partitionBy(*session)))
-    reached = slots.select(*session, *names).distinct()
+        slots = slots.withColumn(name, F.min(_first_from(name, before)).over(Window.partitionBy(*_NUMBERED_SESSION)))
+    reached = slots.select(*_NUMBERED_SESSION, *names).distinct()
     return reached.groupBy("category").agg(
         F.count("*").alias("sessions"),
         *(F.count(name).alias(name) for name in names),
@@ -49,37 +51,62 @@ def _slot_actions(events: DataFrame, gap: int) -> DataFrame:
     return activity_slots(events, width=gap, measures=[F.sort_array(F.collect_set(action)).alias("actions")])
 
 
-def _session_parts(slots: DataFrame, events: DataFrame, gap: int) -> DataFrame:
-    """One row per session with ``parts``: the ``part`` of each of its slots, in order.
+def _path_pieces(events: DataFrame, gap: int) -> DataFrame:
+    """The ``steps`` that each slot of time adds to its session's path, and how many come ``before`` them."""
+    slots = chain_spans(_slot_actions(events.fillna({"event_type": "unknown"}), gap), gap=gap)
+    in_order = Window.partitionBy(*_NUMBERED_SESSION).orderBy("slot")
+    kinds = F.col("actions")["event_type"]
+    continued = slots.withColumns({"kinds": kinds, "last_kind": F.lag(F.element_at(kinds, -1)).over(in_order)})
 
-    Sorting and deduplicating are done slot by slot, so one task only strings a session's results together.
-    """
-    parts = slots.select(*SESSION_KEY, F.col("session_start").alias("first"), "part")
-    sessions = gap_sessions(events, gap=gap).select(*SESSION, "session_end")
-    in_order = F.sort_array(F.collect_list(F.struct("first", "part")))["part"]
-    return attach_sessions(parts, sessions, time="first", how="inner").groupBy(*SESSION).agg(in_order.alias("parts"))
+    def is_turn(kind: Column, nth: Column) -> Column:
+        return ~kind.eqNullSafe(F.coalesce(F.get("kinds", nth - 1), "last_kind"))
 
+    turning = continued.withColumn("turns", F.filter("kinds", is_turn)).where(F.size("turns") > 0)
+    # Paths are equal if their texts are, so a type with the separator in its name counts as several steps.
+    pieces = turning.withColumn("steps", F.split(F.array_join("turns", _SEPARATOR), _SEPARATOR))
+    before = F.sum(F.size("steps")).over(in_order) - F.size("steps")
+    return pieces.select(*_NUMBERED_SESSION, "steps", before.alias("before"))
 
-def common_paths(events: DataFrame, count: int = 20, gap: int = GAP_SECONDS) -> DataFrame:
-    """Each category's ``count`` most common paths, such as ``view>zoom>view``, with runs of a type collapsed."""
-    actions = F.col("actions")
 
-    def turn(action: Column, nth: Column) -> Column:
-        kind = action["event_type"]
-        return F.when(kind != F.get(actions, nth - 1)["event_type"], F.concat(F.lit(">"), kind))
+def _path_text(steps: Column) -> Column:
+    """An aggregate that strings together the ``steps`` of a session's pieces, where they are not null."""
+    pieces = F.collect_list(F.when(steps.isNotNull(), F.struct("before", steps.alias("steps"))))
+    return F.array_join(F.flatten(F.sort_array(pieces)["steps"]), _SEPARATOR)
 
-    def continuation(part: Column, nth: Column) -> Column:
-        joint = F.when(part["head"] != F.get("parts", nth - 1)["tail"], F.concat(F.lit(">"), part["head"]))
-        return F.concat_ws("", F.when(nth == 0, part["head"]), joint, part["turns"])
 
-    stretch = F.struct(
-        actions[0]["event_type"].alias("head"),
-        F.array_join(F.transform(actions, turn), "").alias("turns"),
-        F.element_at(actions, -1)["event_type"].alias("tail"),
+def _count_paths(pieces: DataFrame, opening_steps: int) -> DataFrame:
+    """Per category and path: its ``opening``, ``length`` and ``fingerprint``, its ``sessions`` and an ``example``."""
+    hashes = F.transform("steps", lambda step, nth: F.xxhash64(F.col("before") + nth, step))
+    room = opening_steps - F.col("before")
+    sessions = pieces.groupBy(*_NUMBERED_SESSION).agg(
+        _path_text(F.when(room > 0, F.slice("steps", 1, room.cast("int")))).alias("opening"),
+        F.sum(F.size("steps")).alias("length"),
+        F.bit_xor(F.aggregate(hashes, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))).alias("fingerprint"),
     )
-    slots = _slot_actions(events.fillna({"event_type": "unknown"}), gap).withColumn("part", stretch)
-    path = F.array_join(F.transform("parts", continuation), "").alias("path")
-    paths = _session_parts(slots, events, gap).groupBy("category", path).agg(F.count("*").alias("sessions"))
+    # With the separator that follows them, different openings sort as their whole paths do.
+    opening = F.concat_ws("", "opening", F.when(F.col("length") > opening_steps, _SEPARATOR)).alias("opening")
+    return sessions.groupBy("category", opening, "length", "fingerprint").agg(
+        F.count("*").alias("sessions"), F.min(F.struct(*_NUMBERED_SESSION)).alias("example")
+    )
+
+
+def common_paths(events: DataFrame, count: int = 20, gap: int = GAP_SECONDS, opening_steps: int = 200) -> DataFrame:
+    """Each category's ``count`` most common paths, such as ``view>zoom>view``, with runs of a type collapsed.
+
+    Paths are counted by their first ``opening_steps``, their length and a 64-bit hash of all steps, so a session
+    that never pauses stays a small row. A longer path is spelled out, from one of its sessions, only if its count
+    and opening leave it a chance to rank. Ties go by the whole text, whatever ``opening_steps`` is.
+    """
+    pieces = _path_pieces(events, gap)
+    best_rank = F.rank().over(Window.partitionBy("category").orderBy(F.desc("sessions"), "opening"))
+    counted = _count_paths(pieces, opening_steps).withColumn("best_rank", best_rank)
+    contenders = materialize(counted.where(F.col("best_rank") <= count))
+    is_whole = F.col("length") <= opening_steps
+    paths = contenders.where(is_whole).select("category", F.col("opening").alias("path"), "sessions")
+    examples = contenders.where(~is_whole).select("example.*", "sessions")
+    if not examples.isEmpty():
+        by_example = null_safe_join(pieces, examples, _NUMBERED_SESSION).groupBy(*examples.columns)
+        paths = paths.union(by_example.agg(_path_text(F.col("steps")).alias("path")).select(*paths.columns))
     ranked = top_per_group(paths, ["category"], [F.desc("sessions"), "path"], count)
     return ranked.select("category", "rank", "path", "sessions")
 

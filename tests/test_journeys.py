@@ -1,6 +1,9 @@
 """Funnels, paths and frequent sequences."""
 
 import math
+import random
+from collections import Counter
+from itertools import accumulate, groupby
 
 import pytest
 
@@ -26,6 +29,26 @@ def test_a_path_collapses_runs_and_names_missing_types(spark):
     assert rows(journeys.common_paths(clicks(spark, events))) == [("c", 1, "view>zoom>unknown>view", 1)]
 
 
+@pytest.mark.parametrize(("opening_steps", "count"), [(1, 12), (2, 60), (200, 60)])
+def test_paths_rank_by_their_whole_text_however_short_the_opening(spark, opening_steps, count):
+    chance, events, paths = random.Random(3), [], Counter()
+    for user in [None, *map(str, range(400))]:
+        kinds = chance.choices(["a", "a 2", "b", "a>b", ""], k=chance.randint(1, 7))
+        events += acts(zip(accumulate(chance.randint(1, 299) for _ in kinds), kinds), user)
+        paths[">".join(kind for kind, _ in groupby(kinds))] += 1
+    best = sorted(paths.items(), key=lambda counted: (-counted[1], counted[0]))[:count]
+    found = journeys.common_paths(clicks(spark, events), count, opening_steps=opening_steps)
+    assert_same_rows(rows(found), [("c", rank, *counted) for rank, counted in enumerate(best, 1)])
+
+
+def test_a_long_path_is_spelled_out_only_if_it_can_rank(spark, capsys):
+    endless = acts([(100 * step, "ab"[step % 2]) for step in range(1000)], "robot")
+    events = clicks(spark, endless + acts([(0, "view")], "one") + acts([(0, "view")], "two"))
+    journeys.common_paths(events, 1).explain()
+    assert "collect_list" not in capsys.readouterr().out
+    assert sorted(rows(journeys.common_paths(events, 2))) == [("c", 1, "view", 2), ("c", 2, ">".join("ab" * 500), 1)]
+
+
 def test_events_of_one_second_are_in_no_order(spark):
     events = clicks(spark, acts([(0, "a"), (0, "b"), (1, "a"), (1, "a"), (2, None)]))
     expected = [(["a"], 1), (["b"], 1), (["a", "a"], 1), (["b", "a"], 1)]
