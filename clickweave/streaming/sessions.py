@@ -4,7 +4,7 @@ Jobs that need only a session's bounds keep them in Spark's session windows. Job
 hold those back in a table, because one robot's session can be too large for a row of state.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration_band
@@ -13,7 +13,7 @@ from clickweave.operators.breaks import change_sessions
 from clickweave.operators.events import cut_to_seconds, timed
 from clickweave.operators.products import ITEM, time_spent, top_products
 from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans
-from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, ddl
+from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION, SESSION_BOUNDS, SESSION_KEY, ddl
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import MergedTable, Table
 from clickweave.streaming.clicks import accepted, frontier, rejects, watermarked
@@ -75,8 +75,13 @@ def count_bands(
     return bands.read()
 
 
-def _session_state(batch: DataFrame, gap: int) -> Column:
-    return F.when(F.col("session_end") <= frontier(batch) - seconds(gap), "final").otherwise("open")
+def _horizon(batch: DataFrame, gap: int) -> Column:
+    """The last second that is a whole ``gap`` before every event still to come."""
+    return frontier(batch) - seconds(gap)
+
+
+def _session_state(horizon: Column) -> Column:
+    return F.when(F.col("session_end") <= horizon, "final").otherwise("open")
 
 
 def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
@@ -93,7 +98,7 @@ def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
         arrived = timed(accepted(batch))
         pending.append(arrived.withColumn("day", day_of("event_time")), load)
         spans = still_open.along_with(activity_slots(arrived, width=gap).drop("slot"))
-        formed = materialize(merge_spans(spans, gap=gap).withColumn("state", _session_state(batch, gap)))
+        formed = materialize(merge_spans(spans, gap=gap).withColumn("state", _session_state(_horizon(batch, gap))))
         final = formed.where("state = 'final'").select(*SESSION_KEY, *SESSION_BOUNDS)
         days = final.select(F.explode(F.sequence(*map(day_of, SESSION_BOUNDS)))).distinct()
         waiting = pending.read(day for (day,) in days.collect()).drop("day")
@@ -107,13 +112,38 @@ def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
     return events.read()
 
 
+def _fold_settled(touches: DataFrame, open_sessions: DataFrame, horizon: Column) -> DataFrame:
+    """What open sessions must remember: their events after ``horizon``, and one row per product before it.
+
+    Such a folded row tells when its session ``began``, and takes the time of the session's first remaining event.
+    That is less than a gap after the horizon, so no event can still arrive before it.
+    """
+    held = attach_sessions(touches, open_sessions.select(*SESSION_KEY, *SESSION_BOUNDS).distinct(), how="inner")
+    time = F.col("event_time")
+    recent = F.when(F.col("began").isNull() & (time > horizon), time).alias("event_time")
+    first_remaining = F.min(time).over(Window.partitionBy(*SESSION))
+    folded = {"event_time": F.coalesce(time, first_remaining), "began": F.when(time.isNull(), F.col("session_start"))}
+    return held.select(*SESSION, "product", recent).distinct().withColumns(folded).drop("session_start")
+
+
+def _resume_sessions(touches: DataFrame, gap: int) -> DataFrame:
+    """The product sessions of new events and of the rows that :func:`_fold_settled` has left."""
+    formed = change_sessions(touches.where("began IS NULL"), gap=gap)
+    bounds = (F.col("event_time").alias(bound) for bound in SESSION_BOUNDS)
+    folded = touches.where("began IS NOT NULL").select(*SESSION_KEY, *bounds, "product", "began")
+    session = Window.partitionBy(*SESSION)
+    start = F.coalesce(F.min("began").over(session), "session_start").alias("session_start")
+    end = F.max("session_end").over(session).alias("session_end")
+    return formed.unionByName(folded, allowMissingColumns=True).select(*SESSION_KEY, start, end, "product").distinct()
+
+
 def rank_products(
     deliveries: DataFrame, output: str, count: int = 10, gap: int = GAP_SECONDS, every: str | None = None
 ) -> DataFrame:
     """Keep the table ``ranking``, each category's top products by time spent, and return it.
 
     Behind it are the product ``sessions``, the ``totals`` of the final ones, and the ``pending`` events
-    of the open ones.
+    of the open ones. Only the events that a late one could still part are kept, however long a session lasts.
     """
     spark = deliveries.sparkSession
     sessions = Table(spark, f"{output}/sessions", "state")
@@ -121,15 +151,15 @@ def rank_products(
     ranking = Table(spark, f"{output}/ranking", schema=_RANKING)
 
     def update(batch: DataFrame, load: str) -> None:
-        touches = pending.along_with(timed(accepted(batch)).drop("event_type"))
-        formed = materialize(change_sessions(touches, gap=gap).withColumn("state", _session_state(batch, gap)))
+        arrived = timed(accepted(batch)).drop("event_type").withColumn("began", F.lit(None).cast("timestamp_ntz"))
+        touches, horizon = pending.along_with(arrived), _horizon(batch, gap)
+        formed = materialize(_resume_sessions(touches, gap).withColumn("state", _session_state(horizon)))
         final = F.col("state") == "final"
         sessions.replace(formed, load, ["open"])
         totals.upsert(time_spent(formed.where(final)).select(*ITEM, "seconds"), load)
         ranking.replace(top_products(totals.read(), count), load)
         # The pending events go last: a replayed batch then forms the same sessions again.
-        still_open = formed.where(~final).select(*SESSION_KEY, *SESSION_BOUNDS)
-        pending.replace(attach_sessions(touches, still_open, how="semi").distinct(), load)
+        pending.replace(_fold_settled(touches, formed.where(~final), horizon), load)
 
     run_streams(spark, output, {"ranking": to_loads(deliveries, update)}, every)
     return ranking.read()

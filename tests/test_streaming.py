@@ -81,6 +81,19 @@ def test_a_late_event_splits_a_product_session_that_is_still_open(feed):
     assert sorted(rows(ranking)) == [("c", 1, "A", 100), ("c", 2, "B", 0)]
 
 
+def test_a_product_session_that_never_pauses_keeps_only_its_last_hour(spark, feed, tmp_path):
+    pending, held = Table(spark, f"{tmp_path}/out/pending"), []
+    products = {0: "first", 100: None}
+    for start in (0, 10_000, 20_000):
+        times = range(start, start + 10_000, 100)
+        assert rows(feed(sessions.rank_products, *(click(time, products.get(time, "A")) for time in times))) == []
+        held.append(pending.read().count())
+    assert held == [39 + 3] * 3
+    ranking = feed(sessions.rank_products, click(26_350, "B", received=29_900), click(90_000, "C"))
+    expected = [("A", 26_300 + 3500), (None, 26_300), ("first", 26_300), ("B", 0)]
+    assert sorted(rows(ranking)) == [("c", rank, *total) for rank, total in enumerate(expected, 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "source", "last_table", "sql"),
     [
