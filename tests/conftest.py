@@ -13,9 +13,12 @@ from tests.support import LARGE_INPUT_PLANS, spark_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the session's zone shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[8]")
+        SparkSession.builder.master("local[8,2]")
         .config("spark.default.parallelism", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
