@@ -40,6 +40,9 @@ ADDRESSING_WORDS = (
     *("eres", "tú", "usted"),
 )
 
+# An inflected form is a stem of at least so many letters, and an ending of at most so many.
+MIN_STEM, MAX_ENDING = 4, 4
+
 # How much more a hit weighs if it is aimed at the reader, and if another hit is near.
 _AIMED_BOOST, _CLUSTER_BOOST = 1.0, 0.25
 _REPORTING_REACH = 3
@@ -62,12 +65,14 @@ class ToxicityModel:
     """A lexicon, the ``ordinary`` words that only resemble its terms, and an intercept and weights for the features.
 
     The default coefficients suit a hand-written lexicon. A context window reaches ``window`` words to each side.
+    ``stems`` count with any short ending, for languages that inflect their insults.
     """
 
     terms: tuple[Term, ...]
     ordinary: frozenset[str] = frozenset()
     coefficients: tuple[float, ...] = (-4.0, 2.5, 1.5, 1.0)
     window: int = 8
+    stems: tuple[Term, ...] = ()
 
 
 class Tokens(NamedTuple):
@@ -124,6 +129,16 @@ def match_terms(words: pa.Array, terms: tuple[Term, ...]) -> tuple[np.ndarray, n
     return np.where(pc.utf8_is_digit(words).to_numpy(zero_copy_only=False), NO_TERM, found), edits
 
 
+def stem_weights(words: pa.Array, stems: tuple[Term, ...]) -> np.ndarray:
+    """For each word, the weight of the heaviest stem that it is an inflected form of, or 0."""
+    weights = np.zeros(len(words))
+    spellings, known = pa.array([stem.word for stem in stems], pa.string()), [*(stem.weight for stem in stems), 0.0]
+    for ending in range(1, MAX_ENDING + 1):
+        found = pc.index_in(pc.utf8_slice_codeunits(words, 0, -ending), spellings).fill_null(len(stems))
+        np.maximum(weights, np.take(known, found.to_numpy()), out=weights)
+    return weights
+
+
 @functools.lru_cache(maxsize=1)
 def _automaton(words: tuple[str, ...]) -> LexiconAutomaton:
     return LexiconAutomaton(words, LOOKALIKES)
@@ -132,13 +147,15 @@ def _automaton(words: tuple[str, ...]) -> LexiconAutomaton:
 def _weigh_hits(block: pa.RecordBatch, model: ToxicityModel) -> dict:
     tokens = tokenize(block["text"])
     found, edits = match_terms(tokens.words, model.terms)
-    weights = np.zeros(len(tokens.words))
-    near = np.flatnonzero(found != NO_TERM)
+    weights = stem_weights(tokens.words, model.stems)
+    near = np.flatnonzero((found != NO_TERM) | (weights > 0))
     for number, word in zip(near, tokens.words.take(near).to_pylist()):
-        if word not in model.ordinary:
+        if word in model.ordinary:
+            weights[number] = 0
+        elif found[number] != NO_TERM:
             term = model.terms[found[number]]
             doubt = term.misspelling_trust * _MISSPELLING_DISCOUNT ** edits[number] if edits[number] else 1
-            weights[number] = term.weight * doubt
+            weights[number] = max(weights[number], term.weight * doubt)
 
     hits = np.flatnonzero((weights > 0)[tokens.numbers])
     rows = tokens.offsets.searchsorted(hits, "right") - 1

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from clickweave.llm.batches import Batches, map_batches, map_blocks, run_bounds
 from clickweave.llm.corpus import one_per_id, store, store_small, texts
 from clickweave.llm.levenshtein import NO_TERM
-from clickweave.llm.toxicity import Term, ToxicityModel, features, lexicon_evidence, match_terms, tokenize
+from clickweave.llm.toxicity import (
+    MAX_ENDING,
+    MIN_STEM,
+    Term,
+    ToxicityModel,
+    features,
+    lexicon_evidence,
+    match_terms,
+    stem_weights,
+    tokenize,
+)
 from clickweave.llm.words import hash_each, scramble
 
 # A term's documents are toxic in this share or more. The log-likelihood ratio against chance admits it from the
@@ -19,6 +29,9 @@ from clickweave.llm.words import hash_each, scramble
 _MIN_PRECISION = 0.8
 _MIN_SURPRISE, _FULL_SURPRISE = 8.0, 25.0
 
+# A stem ends where its forms branch: in toxic documents, at least so many different letters follow it.
+_MIN_BRANCHES = 3
+
 _NEWTON_STEPS = 50
 
 
@@ -33,8 +46,8 @@ def train_toxicity(
     """Fit a model on the documents whose ``toxic`` in ``labels`` is 0 or 1; of conflicting labels, 1 counts.
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``; that bounds what is broadcast and what
-    is collected for the fit. The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones. Without examples
-    of both kinds, the model has the known terms and the default coefficients.
+    is collected for the fit. The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones, and as many
+    stems. Without examples of both kinds, the model has the known terms and the default coefficients.
     """
     known = tuple(Term(word.lower()) for word in known_terms)
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -42,20 +55,33 @@ def train_toxicity(
     examples = store(texts(docs).join(F.broadcast(sample), "doc_id"))
 
     per_block = map_blocks(examples, _count_words, "word string, toxic long, clean long, contexts long")
-    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")
-    words = store_small(per_block.where("word != ''").groupBy("word").agg(*sums))
-    toxic, clean = words.agg(*sums[:2]).first()
+    words = store_small(per_block.where("word != ''").groupBy("word").agg(*_pooled()))
+    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return ToxicityModel(known)
 
-    terms = known + _telling_terms(words, toxic / (toxic + clean), max_terms)
-    model = _with_near_spellings(terms, words, max_ordinary_words)
+    terms, stems = (_telling_terms(counts, toxic / (toxic + clean), max_terms) for counts in (words, _stems(words)))
+    model = _with_near_spellings(known + terms, stems, words, max_ordinary_words)
     table = lexicon_evidence(examples, model).join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", *features())
     _, outcomes, *inputs = (column.to_numpy() for column in table.toArrow().sort_by("doc_id").columns)
     design = np.column_stack([np.ones(len(outcomes)), *inputs])
     return replace(model, coefficients=_fit_logistic(design, outcomes, np.array(model.coefficients)))
 
 
+def _pooled() -> list[Column]:
+    return [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")]
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """The counts of each stem's forms, pooled. Forms that are too rare to tell anything alone may do so together."""
+    length = F.length("word") - F.col("ending")
+    cuts = words.withColumn("ending", F.explode(F.sequence(F.lit(1), F.lit(MAX_ENDING)))).where(length >= MIN_STEM)
+    branch = F.when(F.col("toxic") > F.col("clean"), F.substring("word", length + 1, 1))
+    forms = cuts.withColumns({"word": F.left("word", length), "branch": branch})
+    stems = forms.groupBy("word").agg(F.count_distinct("branch").alias("branches"), *_pooled())
+    return stems.where(F.col("branches") >= _MIN_BRANCHES)
+
+
 def _telling_terms(words: DataFrame, base_rate: float, max_terms: int) -> tuple[Term, ...]:
     """The words that mark toxic documents, and do so in many contexts, unlike the words of one much-copied text."""
     # Linear counting: the number of contexts that would set so many bits of 64.
@@ -72,16 +98,18 @@ def _telling_terms(words: DataFrame, base_rate: float, max_terms: int) -> tuple[
     return tuple(Term(word, min(surprise / _FULL_SURPRISE, 1.0) ** 2) for word, surprise in best.collect())
 
 
-def _with_near_spellings(terms: tuple[Term, ...], words: DataFrame, max_ordinary_words: int) -> ToxicityModel:
+def _with_near_spellings(
+    terms: tuple[Term, ...], stems: tuple[Term, ...], words: DataFrame, max_ordinary_words: int
+) -> ToxicityModel:
     """Near spellings that clean documents use repeatedly are ordinary words. The others show what a new one means."""
     schema = "word string, toxic long, clean long, term int"
-    near = store(map_batches(words.drop("contexts"), _near_terms, schema, terms=terms))
+    near = store(map_batches(words.drop("contexts"), _near_terms, schema, terms=terms, stems=stems))
     is_ordinary = (F.col("clean") > 1) & (F.col("clean") > F.col("toxic"))
     ordinary = near.where(is_ordinary).orderBy(F.desc("clean"), "word").limit(max_ordinary_words).select("word")
     trust = (F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 1)
     trusts = dict(near.where(~is_ordinary).groupBy("term").agg(trust).collect())
     judged = tuple(term._replace(misspelling_trust=trusts.get(number, 1.0)) for number, term in enumerate(terms))
-    return ToxicityModel(judged, frozenset(row.word for row in ordinary.collect()))
+    return ToxicityModel(judged, frozenset(row.word for row in ordinary.collect()), stems=stems)
 
 
 def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
@@ -127,7 +155,8 @@ def _count_words(block: pa.RecordBatch) -> dict:
     }
 
 
-def _near_terms(batches: Batches, terms: tuple[Term, ...]) -> Batches:
+def _near_terms(batches: Batches, terms: tuple[Term, ...], stems: tuple[Term, ...]) -> Batches:
     for batch in batches:
         found, edits = match_terms(batch["word"], terms)
-        yield batch.append_column("term", pa.array(found, pa.int32())).filter((found != NO_TERM) & (edits > 0))
+        is_near = np.where(found == NO_TERM, stem_weights(batch["word"], stems) > 0, edits > 0)
+        yield batch.append_column("term", pa.array(found, pa.int32())).filter(is_near)

@@ -79,6 +79,21 @@ def test_terms_are_learned_from_many_contexts_and_not_from_one_copied_text(spark
     assert dict(rows(score_toxicity(unseen, model), "doc_id", "predicted")) == {1: 1, 2: 0}
 
 
+def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
+    endings = [first + second for first in "aeiou" for second in "klmnprst"]
+    marked = [(f"zörkel{ending}", 1) for ending in endings] + [("zörkelish", 0)] * 3 + [("", 0)] * 200
+    records = [(n, " ".join([*prose(n, 20), word, *prose(n + 500, 20)]), None) for n, (word, _) in enumerate(marked)]
+    labels = frame(spark, [(number, toxic) for number, (_, toxic) in enumerate(marked)], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, records), labels)
+    assert model.terms == ()
+    # "zörkeli" is no stem, as 3 of its 11 uses are clean.
+    assert {stem.word for stem in model.stems} == {f"zörkel{vowel}" for vowel in ("", *"aeou")}
+
+    predictions = {"ba zörkelwyz de": 1, "ba zörkelish de": 0, "ba zörkelwyzzing de": 0, "ba zörken de": 0}
+    unseen = documents(spark, [(number, text, None) for number, text in enumerate(predictions)])
+    assert sorted(rows(score_toxicity(unseen, model), "doc_id", "predicted")) == list(enumerate(predictions.values()))
+
+
 def test_without_labels_the_known_terms_are_the_lexicon(spark, odd_docs):
     model = train_toxicity(odd_docs, frame(spark, [], "doc_id long, toxic int"), known_terms=["Nitwit"])
     assert model == ToxicityModel((Term("nitwit"),))
