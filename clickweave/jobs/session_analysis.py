@@ -1,6 +1,7 @@
 """The main job: from CSV click files, through both kinds of session, to the reports on each category."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,13 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.durations import BAND_LABELS
 from clickweave.functions.times import to_utc
-from clickweave.operators.breaks import attach_change_sessions, change_sessions
+from clickweave.operators.breaks import events_and_change_sessions
 from clickweave.operators.events import timed
 from clickweave.operators.metrics import average_duration, duration_bands, median_duration
-from clickweave.operators.nulls import null_safe_join
 from clickweave.operators.ordering import with_time_rank
 from clickweave.operators.products import time_spent, top_products
 from clickweave.operators.sessions import attach_sessions, gap_sessions
-from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY, SHOP_TIME_ZONE
+from clickweave.schema import EVENT_COLUMNS, EVENT_FIELDS, GAP_SECONDS, SHOP_TIME_ZONE
 from clickweave.sources.csv_files import read_fields, with_types
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import Table
@@ -58,20 +58,17 @@ def _analyse_durations(events: DataFrame, output: str, gap: int) -> list[DataFra
 
 
 def _analyse_products(events: DataFrame, output: str, gap: int) -> DataFrame:
-    sessions = materialize(change_sessions(events, gap=gap))
-    bounds = sessions.select(*SESSION_KEY, *SESSION_BOUNDS).distinct()
-    _deliver(attach_change_sessions(events, bounds), output, "product_session_events")
+    enriched, sessions = events_and_change_sessions(events, gap=gap)
+    _deliver(enriched, output, "product_session_events")
     return _deliver(top_products(time_spent(sessions)), output, "top_products")
 
 
 def _overview(means: DataFrame, medians: DataFrame, bands: DataFrame, ranking: DataFrame) -> DataFrame:
     in_band = [F.sum(F.when(F.col("band") == label, F.col("sessions")).otherwise(0)) for label in BAND_LABELS]
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "product")))["product"]
-    overview = means.select("category", "average_time")
-    for report in (
-        medians.select("category", "median"),
-        bands.groupBy("category").agg(*in_band).toDF("category", *_BAND_COLUMNS),
-        ranking.groupBy("category").agg(in_order.alias("top_products")),
-    ):
-        overview = null_safe_join(overview, report, ["category"])
-    return overview
+    in_order = F.sort_array(F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", "product"))))["product"]
+    reports = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (means, medians, bands, ranking))
+    return reports.groupBy("category").agg(
+        *(F.max(name).alias(name) for name in ("average_time", "median")),
+        *(sessions.alias(name) for name, sessions in zip(_BAND_COLUMNS, in_band, strict=True)),
+        in_order.alias("top_products"),
+    )

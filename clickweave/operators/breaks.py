@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from clickweave.functions.durations import duration
 from clickweave.functions.times import epoch_seconds, floor_time, from_epoch_seconds, second_bit, seconds
 from clickweave.operators.events import cut_to_seconds, event_sequence, timed
-from clickweave.operators.ordering import in_sequence, with_neighbour
+from clickweave.operators.nulls import null_safe_join
+from clickweave.operators.ordering import BLOCK_TO_OVERLAP, in_sequence, with_neighbour, with_time_rank
 from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans, with_end_rank
+from clickweave.operators.skew import COPIES_AT_ONCE, expand_copies, spread_copies
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
 from clickweave.sources.scratch import materialize
 
@@ -23,16 +25,21 @@ _BLOCK_SECONDS = 3600
 _ATTACH_SECONDS = 30
 
 
+def _with_breaks(marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add the latest break of a row's ``block`` up to its time as ``_opened``, and the block's ``_final`` break."""
+    block = Window.partitionBy("block", *keys).orderBy(time)
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest_break = F.max(F.when(F.col("opens"), F.col(time)))
+    return marked.withColumns({"_opened": latest_break.over(block), "_final": latest_break.over(whole_block)})
+
+
 def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: Sequence[str] = ()) -> DataFrame:
     """One row per session and value of ``detail``, from rows that say in ``opens`` where sessions start.
 
     Each ``block`` of a key's time is cut into pieces on its own. A piece between two breaks is a whole
     session. Only the pieces at the two edges of each block meet the rest of their key to be joined up.
     """
-    block = Window.partitionBy("block", *keys).orderBy(time)
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    latest_break = F.max(F.when(F.col("opens"), F.col(time)))
-    cut = marked.withColumns({"_opened": latest_break.over(block), "_final": latest_break.over(whole_block)})
+    cut = _with_breaks(marked, keys, time)
     lane = F.when(F.col("_opened") < F.col("_final"), F.col("block")).alias("_lane")
     pieces = cut.groupBy("block", *keys, "_opened", lane, *detail).agg(F.max(time).alias("_last"))
 
@@ -46,19 +53,11 @@ def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: S
 
 
 def _enrich(events: DataFrame, marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    return attach_change_sessions(events, _between_breaks(marked, keys, time), keys, time)
-
-
-def attach_change_sessions(
-    events: DataFrame, sessions: DataFrame, keys: Sequence[str] = SESSION_KEY, time: str = "event_time"
-) -> DataFrame:
-    """Every event with the start, end and end rank of its session, from a table with one row per session."""
-    ranked = with_end_rank(sessions)
+    ranked = with_end_rank(_between_breaks(marked, keys, time))
     return attach_sessions(cut_to_seconds(events, time), ranked, keys, time, slot_seconds=_ATTACH_SECONDS)
 
 
-def _mark_changes(events: DataFrame, item: str, keys: Sequence[str], gap: int, time: str) -> DataFrame:
-    touches = timed(events, time).select(*keys, time, item).distinct()
+def _mark_changes(touches: DataFrame, item: str, keys: Sequence[str], gap: int, time: str) -> DataFrame:
     opens = F.col("neighbour").isNull() | (F.col("neighbour")[item] != F.col(item))
     return with_neighbour(touches, keys, [time, item], gap).withColumn("opens", opens)
 
@@ -75,7 +74,8 @@ def change_sessions(
     Events are ordered by time and item, and null neither differs from nor equals an item. A session has
     several items only where they share a second or a null stands between them.
     """
-    return _between_breaks(_mark_changes(events, item, keys, gap, time), keys, time, [item])
+    touches = timed(events, time).select(*keys, time, item).distinct()
+    return _between_breaks(_mark_changes(touches, item, keys, gap, time), keys, time, [item])
 
 
 def sessionize_on_change(
@@ -86,7 +86,67 @@ def sessionize_on_change(
     time: str = "event_time",
 ) -> DataFrame:
     """Every event with the start, end and end rank of its session, as :func:`change_sessions` forms them."""
-    return _enrich(events, _mark_changes(events, item, keys, gap, time), keys, time)
+    return events_and_change_sessions(events, item, keys, gap, time)[0]
+
+
+def events_and_change_sessions(
+    events: DataFrame,
+    item: str = "product",
+    keys: Sequence[str] = SESSION_KEY,
+    gap: int = GAP_SECONDS,
+    time: str = "event_time",
+) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`sessionize_on_change` and of :func:`change_sessions`, from one pass over the events.
+
+    Events are shuffled twice: to collapse their copies, and into blocks of time, where most learn their session.
+    Only those in a piece of a session at the edge of a block go through a join.
+    """
+    # The other columns travel under names that cannot clash with working ones.
+    aliases = {name: f"_carried_{name}" for name in events.columns if name not in (*keys, time, item)}
+    renamed = timed(events, time).withColumnsRenamed(aliases)
+    distinct = renamed.groupBy(*renamed.columns).agg(F.count("*").alias("_copies"))
+    pieces = materialize(_in_pieces(distinct, item, keys, gap, time))
+    whole, rejoined = pieces.where("_whole"), _join_up(pieces.where("NOT _whole"), keys)
+
+    added = [*SESSION_BOUNDS, "session_id"]
+    ranked = with_time_rank(whole.unionByName(rejoined), "session_end", "session_id").select(*distinct.columns, *added)
+    if not pieces.where(F.col("_copies") > COPIES_AT_ONCE).isEmpty():
+        ranked = spread_copies(ranked, "_copies")
+    enriched = expand_copies(ranked, "_copies").toDF(*events.columns, *added)
+    untimed = events.where(F.col(time).isNull())
+
+    inner, outer = (part.where("_new_item").select(*keys, *SESSION_BOUNDS, item) for part in (whole, rejoined))
+    return enriched.unionByName(untimed, allowMissingColumns=True), inner.union(outer.distinct())
+
+
+def _in_pieces(rows: DataFrame, item: str, keys: Sequence[str], gap: int, time: str) -> DataFrame:
+    """Add the bounds of the piece of its session that a row's block holds, and whether that is the ``_whole`` of it.
+
+    A piece that continues a session has no start. One row of a piece is its ``_first``, and one per item ``_new_item``.
+    """
+    piece = Window.partitionBy("block", *keys, "_opened").orderBy(item)
+    first = F.row_number().over(piece) == 1
+    cut = _with_breaks(_mark_changes(rows, item, keys, gap, time), keys, time).withColumns(
+        {
+            "session_start": F.col("_opened"),
+            "session_end": F.max(time).over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_first": first,
+            "_new_item": first | ~F.lag(item).over(piece).eqNullSafe(F.col(item)),
+        }
+    )
+    out_of_next_blocks_reach = F.col("session_end") <= F.col("block") + seconds(gap * BLOCK_TO_OVERLAP)
+    whole = F.col("_opened").isNotNull() & ((F.col("_opened") < F.col("_final")) | out_of_next_blocks_reach)
+    return cut.select(*rows.columns, *SESSION_BOUNDS, "_first", "_new_item", whole.alias("_whole"))
+
+
+def _join_up(at_edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Widen the bounds of pieces to those of their sessions. A key has at most two such pieces in a block."""
+    pieces = at_edges.where("_first").select(*keys, *SESSION_BOUNDS)
+    started = pieces.withColumn("_start", F.max("session_start").over(Window.partitionBy(*keys).orderBy("session_end")))
+    end = F.max("session_end").over(Window.partitionBy(*keys, "_start"))
+    sessions = materialize(started.select(*keys, "session_end", "_start", end.alias("_end")))
+    joined = null_safe_join(at_edges, sessions, [*keys, "session_end"]).drop(*SESSION_BOUNDS)
+    return joined.withColumnsRenamed({"_start": "session_start", "_end": "session_end"})
 
 
 def sessionize_on_global_change(

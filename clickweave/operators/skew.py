@@ -1,17 +1,36 @@
-"""Joins in which a few keys hold most of the rows."""
+"""Joins and expansions in which a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A row that stands for more copies than this is expanded by several tasks.
+COPIES_AT_ONCE = 4096
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join that deals each key's ``rows`` over all tasks by a hash of ``spread_by``.
 
     A row of ``lookup`` is copied only to the hashes that occur with its key. Reads ``rows`` twice.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(tasks)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_partitions(rows))))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"]).drop("_salt")
+
+
+def spread_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Cut each ``count`` above ``COPIES_AT_ONCE`` into parts, and deal those over all tasks. Other rows stay put."""
+    many = F.col(count) > COPIES_AT_ONCE
+    remaining = rows.where(many).withColumn(count, F.explode(F.sequence(count, F.lit(1), F.lit(-COPIES_AT_ONCE))))
+    parts = remaining.withColumn(count, F.least(count, F.lit(COPIES_AT_ONCE)))
+    return rows.where(~many).union(parts.repartition(_shuffle_partitions(rows)))
+
+
+def expand_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive ``count`` says, without that column."""
+    return rows.withColumn(count, F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))).drop(count)

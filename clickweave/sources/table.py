@@ -8,7 +8,7 @@ loads taken. A table has one writer at a time, which removes only what it wrote
 
 import json
 import uuid
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,12 @@ class LoadConflict(ValueError):
 class Table:
     """A folder of Parquet files with atomic commits, optionally divided by the values of one column.
 
-    A table takes its schema from what is written. With a declared ``schema`` it can be read before that.
+    A table takes its schema from what is written. With a declared ``schema`` it can be read before that. Once a
+    partition has over ``MAX_FOLDERS``, its recent folders are compacted, along with any older ones that are no larger.
     """
 
+    MAX_FOLDERS = 12
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: str | None = None):
         self.spark = spark
         self.path = path
@@ -110,6 +113,7 @@ class Table:
             loads = {name: own for name, own in loads.items() if not name.startswith(BATCH_PREFIX)} | {load: checksum}
         news = {"loads": loads, "facts": {**self.facts(), **(facts or {})}, "schema": rows.schema.jsonValue()}
         self._commit(self.folders(partitions), self._write(rows), **news)
+        self._compact()
 
     def drop(self, partitions: Iterable) -> None:
         """Take partitions out of the table."""
@@ -122,6 +126,24 @@ class Table:
             touched = [row[0] for row in rows.select(self.partition_by).distinct().collect()]
             self.replace(combine(self.read(touched) if self.exists() else rows.limit(0), rows), load, touched)
 
+    def _compact(self) -> None:
+        by_partition = defaultdict(list)
+        for folder in self._note["folders"]:
+            by_partition[folder.partition("/")[2]].append(folder)
+        crowded = (folders for folders in by_partition.values() if len(folders) > self.MAX_FOLDERS)
+        if small := [folder for folders in crowded for folder in self._recent_and_small(folders)]:
+            self._commit(small, self._write(self._compacted(self._read(small))))
+
+    def _recent_and_small(self, folders: list[str]) -> list[str]:
+        sizes = [files.size(self.spark, f"{self.path}/data/{folder}") for folder in folders]
+        first = len(folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return folders[first:]
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.partition_by else rows.hint("rebalance")
+
     def _latest(self) -> dict:
         version = max((int(name[:10]) for name in files.list_names(self.spark, f"{self.path}/commits")), default=-1)
         if version != self._version:
@@ -168,12 +190,9 @@ class MergedTable(Table):
     """A table with one row per key, to which a load costs only its own rows.
 
     Loads are appended, and ``resolve`` reduces the rows of each key to one when they are read; it must give
-    the same in any order and grouping. Beyond ``MAX_FOLDERS``, the recent folders are resolved into one, along
-    with any older ones that are no larger.
+    the same in any order and grouping, as it is also applied to the folders that are compacted.
     """
 
-    MAX_FOLDERS = 12
-
     def __init__(self, spark: SparkSession, path: str, schema: str, resolve: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path, schema=schema)
         self._resolve = resolve
@@ -185,9 +204,6 @@ class MergedTable(Table):
     def upsert(self, rows: DataFrame, load: str, checksum: str | None = None) -> None:
         """Merge rows in, unless this load has been committed before."""
         self.append(self._resolve(rows), load, checksum)
-        if len(folders := self.folders()) > self.MAX_FOLDERS:
-            sizes = [files.size(self.spark, f"{self.path}/data/{folder}") for folder in folders]
-            first = len(folders) - 2
-            while first and sizes[first - 1] <= sum(sizes[first:]):
-                first -= 1
-            self._commit(folders[first:], self._write(self._resolve(self._read(folders[first:]))))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows)

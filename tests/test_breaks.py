@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.operators.breaks import (
     bounded_sessions,
     change_sessions,
+    events_and_change_sessions,
     sessionize_on_change,
     sessionize_on_global_change,
     sessionize_on_rule,
@@ -35,6 +36,26 @@ def test_a_session_may_span_many_blocks(spark):
     assert bounds(sessionize_on_change(events)) == [(0, 14_750), (15_000, 29_750)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("gap", [2, 300])
+def test_events_get_the_sessions_that_are_formed_without_them(spark, gap):
+    rng, second, records = random.Random(gap), 0, [click(None)] * 2
+    for _ in range(1500):
+        second += rng.choices([0, 1, gap - 1, gap], [3, 3, 30, 1])[0]
+        records += [click(second, rng.choices(["A", "B", None], [40, 1, 2])[0], user=None)] * rng.choice([1, 1, 3])
+    events = clicks(spark, records).withColumns({"block": F.lit("mine"), "opens": F.lit(7)})
+    enriched, sessions = events_and_change_sessions(events, gap=gap)
+    expected = rows(change_sessions(events, gap=gap))
+    assert_same_rows(rows(sessions), expected)
+
+    spans = [(*span, rank) for rank, span in enumerate(sorted({row[2:4] for row in expected}), 1)]
+
+    def session_at(time):
+        return next(span for span in spans if span[0] <= time <= span[1]) if time else (None, None, None)
+
+    assert_same_rows(rows(enriched), [(*record, "mine", 7, *session_at(record[3])) for record in records])
+
+
 def test_globally_another_users_click_ends_a_session(spark):
     events = clicks(spark, [click(0, "A", "one"), click(20, "A", "one"), click(10, "B", "two")])
     assert bounds(sessionize_on_change(events)) == [(0, 20), (10, 10)]

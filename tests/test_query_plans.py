@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from clickweave.operators.breaks import change_sessions
+from clickweave.operators.breaks import change_sessions, sessionize_on_change
 from clickweave.operators.sessions import sessionize
 from clickweave.operators.snapshots import mark_latest
 from clickweave.plans.catalog import QUERIES
@@ -58,6 +59,22 @@ def test_range_and_pair_conditions_become_equi_joins(plan, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan(name))
 
 
+@pytest.mark.parametrize(("name", "shuffles"), [("sessionize_product_change", 5), ("session_analysis_job", 20)])
+def test_the_shuffles_of_all_steps_together(spark, small_dir, monkeypatch, capsys, name, shuffles):
+    steps, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        steps.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        steps.append(QUERIES[name](spark, small_dir))
+        for step in steps:
+            step.explain("formatted")
+    assert operators(capsys.readouterr().out, "Exchange") == shuffles
+
+
 def test_a_top_list_is_cut_before_its_shuffle(plan):
     assert operators(plan("top_products_by_time"), "WindowGroupLimit") == 2
 
@@ -85,6 +102,13 @@ def test_a_robots_product_sessions_are_formed_by_many_tasks(spark):
         assert busiest_share(change_sessions(skewed_log(spark, "id * 10"))) < 0.2
 
 
+def test_a_storm_of_copies_is_expanded_by_many_tasks(spark):
+    log = skewed_log(spark, "0").withColumn("product", F.lit("A"))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.files.maxPartitionBytes": "1m"}):
+        enriched = sessionize_on_change(log)
+        assert busiest_share(enriched) < 0.2 and enriched.count() == log.count()
+
+
 @pytest.mark.parametrize("operator", [sessionize, lambda log: mark_latest(log, date="event_time")])
 def test_half_of_all_rows_in_one_instant_are_joined_by_many_tasks(spark, operator):
     scaled_down = {

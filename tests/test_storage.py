@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.sources import files
 from clickweave.sources.scratch import materialize, scratch_scope, shared_folder
 from clickweave.sources.table import KEPT_VERSIONS, MergedTable, Table
-from tests.support import frame, rows
+from tests.support import assert_same_rows, frame, rows
 
 
 @pytest.fixture
@@ -74,6 +74,28 @@ def test_small_loads_leave_a_large_table_alone_and_pile_nothing_up(spark, tmp_pa
     assert all((tmp_path / "data" / folder).exists() for folder in not_its_own)
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_endless_appends_keep_few_folders_and_every_row(spark, tmp_path, pairs, monkeypatch, partition_by):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 3)
+    table, parts = Table(spark, str(tmp_path), partition_by), (1, 1, None)
+    for number in range(8):
+        table.append(pairs(*((part, str(number)) for part in parts)), f"batch-{number}")
+        assert len(table.folders([1] if partition_by else None)) <= 3 and len(table.folders()) <= 6
+    assert_same_rows(rows(table.read()), [(part, str(number)) for number in range(8) for part in parts])
+
+
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, pairs, monkeypatch, fail_commit):
+    monkeypatch.setattr(Table, "MAX_FOLDERS", 1)
+    Table(spark, str(tmp_path)).append(pairs((1, "a")), "a")
+    fail_commit("commits/0000000002")
+    with pytest.raises(OSError, match="stopped"):
+        Table(spark, str(tmp_path)).append(pairs((1, "b")), "b")
+    resumed = Table(spark, str(tmp_path))
+    for load in "bc":
+        resumed.append(pairs((1, load)), load)
+    assert (sorted(rows(resumed.read())), len(resumed.folders())) == ([(1, "a"), (1, "b"), (1, "c")], 1)
+
+
 def test_a_table_without_commits_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()
