@@ -48,7 +48,7 @@ def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: Struc
     return rows.mapInArrow(on_partition, schema)
 
 
-def map_blocks(rows: DataFrame, function: Callable[..., dict], schema: str, **arguments) -> DataFrame:
+def map_blocks(rows: DataFrame, function: Callable[..., dict], schema: StructType | str, **arguments) -> DataFrame:
     """``function(block, **arguments)``, which returns columns by name, on blocks of about equal ``text`` size."""
 
     def each_block(batches: Batches) -> Batches:

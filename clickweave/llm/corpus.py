@@ -44,11 +44,16 @@ def one_per_id(rows: DataFrame, key: str, *preference: Column | str) -> DataFram
     return rows.select(F.struct("*").alias("row"), rank.alias("rank")).where("rank = 1").select("row.*")
 
 
-def texts(docs: DataFrame, **extra: Column) -> DataFrame:
-    """``doc_id``, a non-null ``text`` and the ``extra`` columns, once per document. Broken UTF-8 becomes U+FFFD."""
+def tidy(docs: DataFrame, **extra: Column) -> DataFrame:
+    """Each row's ``doc_id`` as a long, a non-null ``text`` and the ``extra`` columns. Broken UTF-8 becomes U+FFFD."""
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     columns = {"doc_id": F.col("doc_id").cast("long"), "text": text, **extra}
-    return one_per_id(docs.select(*(column.alias(name) for name, column in columns.items())), "doc_id", "text", *extra)
+    return docs.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def texts(docs: DataFrame, **extra: Column) -> DataFrame:
+    """One :func:`tidy` row per document."""
+    return one_per_id(tidy(docs, **extra), "doc_id", "text", *extra)
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:

@@ -92,14 +92,16 @@ def with_repeats(corpus: DataFrame, windows: Windows, match: Callable[[pa.Record
 
     ``match`` gets all contested segments of some anchors in corpus order, with ``anchor``, ``content`` and the
     ``lead`` of units before the anchor. It returns the row, offset and length of what repeats an earlier row.
+    Columns other than ``doc_id`` and ``text`` take part only in the last join.
     """
-    segments = store(_shared_segments(corpus, windows))
+    bare = corpus.select("doc_id", "text")
+    segments = store(_shared_segments(bare, windows))
     contested = segments.where(F.col("anchor").isNotNull())
     spans = segments.where(F.col("anchor").isNull()).select("doc_id", "start", "length")
 
     sizes = contested.groupBy("anchor").agg(F.count("*").alias("n_rows"))
     crowded = store_small(sizes.where(F.col("n_rows") > CROWDED_SEGMENTS))
-    fetched = _with_content(contested, corpus, windows)
+    fetched = _with_content(contested, bare, windows)
     if not crowded.isEmpty():
         fetched = store(join_groups(fetched, crowded, "anchor", "doc_id", "left"))
         spans = spans.union(_match_single_windows(fetched.where("n_rows IS NOT NULL"), windows))

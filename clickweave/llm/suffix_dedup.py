@@ -10,9 +10,10 @@ import functools
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickweave.llm.batches import binaries, byte_view, map_blocks, offsets_of, ranges, run_bounds
-from clickweave.llm.corpus import texts
+from clickweave.llm.corpus import texts, tidy, whole_rows
 from clickweave.llm.induced_sort import in_large_blocks, sorted_suffixes
 from clickweave.llm.repeats import SPANS, Spans, Windows, removal, with_repeats
 from clickweave.llm.spill_queue import Spill
@@ -35,13 +36,30 @@ def remove_repeated_bytes(
 
     ``anchor_bytes`` and ``queue_records``, the suffixes that a queue keeps in memory, change only the cost.
     """
-    spill = Spill(scratch_path(docs.sparkSession, "queues"), queue_records)
-    match = functools.partial(_repeated_strings, width=min_bytes, spill=spill)
-    marked = with_repeats(texts(docs), Windows(byte_view, 1, min_bytes, min(anchor_bytes, min_bytes)), match)
+    marked = _with_repeated_strings(texts(docs), min_bytes, anchor_bytes, queue_records)
     schema = f"doc_id long, n_bytes long, removed {SPANS}, kept binary"
     return map_blocks(marked, _cut_out, schema, whole_characters=whole_characters)
 
 
+def without_repeated_text(
+    docs: DataFrame, min_bytes: int = 100, anchor_bytes: int = 32, queue_records: int = Spill.records
+) -> DataFrame:
+    """The documents with all their columns; ``text`` is the whole characters that :func:`remove_repeated_bytes` keeps.
+
+    The columns travel with the text, which saves joining the result back. A null text stays null.
+    """
+    blanked = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
+    marked = _with_repeated_strings(tidy(whole_rows(docs), row=blanked), min_bytes, anchor_bytes, queue_records)
+    cut = map_blocks(marked, _cut_text, marked.select("row", "text").schema)
+    return cut.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")
+
+
+def _with_repeated_strings(corpus: DataFrame, min_bytes: int, anchor_bytes: int, queue_records: int) -> DataFrame:
+    spill = Spill(scratch_path(corpus.sparkSession, "queues"), queue_records)
+    match = functools.partial(_repeated_strings, width=min_bytes, spill=spill)
+    return with_repeats(corpus, Windows(byte_view, 1, min_bytes, min(anchor_bytes, min_bytes)), match)
+
+
 def _repeated_strings(shard: pa.RecordBatch, width: int, spill: Spill) -> Spans:
     """Segments lie end to end in corpus order, so of equal strings the one at the least position stays."""
     text, offsets = byte_view(shard["content"])
@@ -64,6 +82,10 @@ def _repeated_strings(shard: pa.RecordBatch, width: int, spill: Spill) -> Spans:
     return rows, starts - offsets[rows], counts + width - 1
 
 
+def _cut_text(block: pa.RecordBatch) -> dict:
+    return {"row": block["row"], "text": _cut_out(block, whole_characters=True)["kept"].cast(pa.string())}
+
+
 def _cut_out(block: pa.RecordBatch, whole_characters: bool) -> dict:
     data, offsets = byte_view(block["text"])
     removed, stays = removal(block["repeats"], offsets)

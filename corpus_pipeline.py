@@ -8,12 +8,12 @@ id is dropped, rows that share an id become one, a null text is an empty one, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.corpus import store, whole_rows, without
+from clickweave.llm.corpus import store, without
 from clickweave.llm.minhash import near_duplicates
 from clickweave.llm.packing import place_pieces
 from clickweave.llm.quality import judge_quality
 from clickweave.llm.queries import SEQUENCE_TOKENS, read_documents, toxicity_model, training_pieces
-from clickweave.llm.suffix_dedup import remove_repeated_bytes
+from clickweave.llm.suffix_dedup import without_repeated_text
 from clickweave.llm.toxicity import score_toxicity
 
 
@@ -34,13 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that occur earlier out of ``text``, and renew ``n_chars``. Every document stays."""
-    cut = remove_repeated_bytes(docs, whole_characters=True).where(F.size("removed") > 0).select("doc_id", "kept")
-    rows = whole_rows(docs).select("doc_id", F.struct("*").alias("row"))
-    text = F.col("kept").cast("string")
-    revised = F.col("row").withField("text", F.coalesce(text, "row.text"))
-    if "n_chars" in docs.columns:
-        revised = revised.withField("n_chars", F.coalesce(F.length(text), "row.n_chars"))
-    return rows.join(store(cut), "doc_id", "left").select(revised.alias("row")).select("row.*")
+    cut = without_repeated_text(docs)
+    if "n_chars" not in cut.columns:
+        return cut
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(cut.schema["n_chars"].dataType), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 from clickweave.llm import induced_sort, repeats
 from clickweave.llm.spill_queue import Spill, SpillQueue
 from clickweave.llm.substring_dedup import remove_repeated_passages
-from clickweave.llm.suffix_dedup import remove_repeated_bytes
+from clickweave.llm.suffix_dedup import remove_repeated_bytes, without_repeated_text
 from tests.llm import brute_force
+from tests.llm.corpora import documents
 from tests.support import assert_same_rows, rows
 
 
@@ -75,3 +76,13 @@ def test_repeated_passages_go_and_the_first_copy_stays(odd_docs, odd_corpus, sha
     cut = brute_force.without_repeats(split, 20)
     expected = [(doc_id, len(split[doc_id]), spans, " ".join(kept)) for doc_id, (spans, kept) in cut.items()]
     assert_same_rows(rows(remove_repeated_passages(odd_docs)), expected)
+
+
+def test_cut_documents_keep_their_other_columns_and_null_texts(spark):
+    records = [(1, "abcdé!", "a"), (2, "<abcdè>", None), (3, None, "b"), (4, "", "b"), (5, "abcdé!", "c")]
+    extras = "map('k', array(doc_id)) AS repeats", "timestamp '2024-03-10 01:30:00' AS `seen.at`"
+    docs = documents(spark, [*records, records[0], (None, "abcdé", "a")]).selectExpr("*", *extras)
+    cut, kept = without_repeated_text(docs, min_bytes=5), {1: "abcdé!", 2: "<>", 3: None, 4: "", 5: ""}
+    expected = {doc_id: (doc_id, kept[doc_id], *others) for doc_id, _, *others in rows(docs) if doc_id}
+    assert cut.dtypes == docs.dtypes
+    assert_same_rows(rows(cut), list(expected.values()))
