@@ -1,7 +1,9 @@
 """Running numpy code on the Arrow batches of a task, a bounded piece at a time."""
 
+import ctypes
 import functools
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -37,12 +39,20 @@ def _ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _release_freed_memory() -> None:
+    """Hand back what the allocators hold in reserve. A worker outlives its task, and would idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, **arguments) -> DataFrame:
     """``function(batches, **arguments)`` on each partition."""
     _ship_package(rows.sparkSession)
 
     def on_partition(batches):
-        return function(batches, **arguments)
+        yield from function(batches, **arguments)
+        _release_freed_memory()
 
     on_partition.__name__ = function.__name__
     return rows.mapInArrow(on_partition, schema)

@@ -1,8 +1,10 @@
 """The DataFrame steps that all corpus operators share: tidy input, stored steps and joins on hot keys."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.sources.scratch import materialize
@@ -14,19 +16,31 @@ ROWS_PER_SALT = 500
 _SALTED_GROUPS = 10_000
 
 _PARTITIONS_PER_SMALL_FILE = 16
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Nothing reads a stored step's shuffle files again. An Arrow batch exists several times over outside the JVM's heap.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and free the shuffle files that it took, which nothing reads again."""
-    settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP) == "true":
-        return materialize(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Jobs in the block free their shuffle files and send Python small batches, unless the session says otherwise."""
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, "false")
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder, under :func:`step_settings`."""
+    with step_settings(rows.sparkSession):
+        return materialize(rows)
 
 
 def store_small(rows: DataFrame) -> DataFrame:
