@@ -8,13 +8,14 @@ id is dropped, rows that share an id become one, a null text is an empty one, an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.corpus import store, without
+from clickweave.llm.corpus import step_settings, without
 from clickweave.llm.minhash import near_duplicates
 from clickweave.llm.packing import place_pieces
 from clickweave.llm.quality import judge_quality
 from clickweave.llm.queries import SEQUENCE_TOKENS, read_documents, toxicity_model, training_pieces
 from clickweave.llm.suffix_dedup import without_repeated_text
 from clickweave.llm.toxicity import score_toxicity
+from clickweave.sources.scratch import scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next.
+
+    A stage's own working tables are freed as soon as its result is written.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark), step_settings(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
