@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickweave.llm.batches import Batches, map_batches, map_blocks, run_bounds
 from clickweave.llm.corpus import one_per_id, store, store_small, texts
 from clickweave.llm.levenshtein import NO_TERM
+from clickweave.llm.minhash import near_duplicates
 from clickweave.llm.toxicity import (
     MAX_ENDING,
     MIN_STEM,
@@ -48,54 +49,93 @@ def train_toxicity(
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``; that bounds what is broadcast and what
     is collected for the fit. The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones, and as many
     stems. Without examples of both kinds, the model has the known terms and the default coefficients.
+
+    Exact and near copies with the same label count as one document that has the words of them all.
     """
     known = tuple(Term(word.lower()) for word in known_terms)
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     sample = store(one_per_id(marks, "doc_id", F.desc("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples))
     examples = store(texts(docs).join(F.broadcast(sample), "doc_id"))
+    groups = _copy_groups(examples)
+    grouped = examples.drop("toxic").join(F.broadcast(groups), "doc_id")
 
-    per_block = map_blocks(examples, _count_words, "word string, toxic long, clean long, contexts long")
-    words = store_small(per_block.where("word != ''").groupBy("word").agg(*_pooled()))
-    toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
+    words = _word_counts(grouped)
+    toxic, clean = words.agg(*_pooled()).first()
     if not toxic or not clean:
         return ToxicityModel(known)
 
-    terms, stems = (_telling_terms(counts, toxic / (toxic + clean), max_terms) for counts in (words, _stems(words)))
+    base_rate = toxic / (toxic + clean)
+    uses = map_blocks(examples.where("toxic = 1"), _word_contexts, "word string, context long")
+    terms = _telling_terms(words, uses, base_rate, max_terms)
+    stems = _telling_terms(_stems(words), _cut_endings(uses), base_rate, max_terms)
     model = _with_near_spellings(known + terms, stems, words, max_ordinary_words)
-    table = lexicon_evidence(examples, model).join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", *features())
-    _, outcomes, *inputs = (column.to_numpy() for column in table.toArrow().sort_by("doc_id").columns)
+
+    evidence = lexicon_evidence(examples, model).join(F.broadcast(groups), "doc_id")
+    table = evidence.select("doc_id", "toxic", "n_copies", *features())
+    _, outcomes, copies, *inputs = (column.to_numpy() for column in table.toArrow().sort_by("doc_id").columns)
     design = np.column_stack([np.ones(len(outcomes)), *inputs])
-    return replace(model, coefficients=_fit_logistic(design, outcomes, np.array(model.coefficients)))
+    return replace(model, coefficients=_fit_logistic(design, outcomes, 1 / copies, np.array(model.coefficients)))
+
+
+def _copy_groups(examples: DataFrame) -> DataFrame:
+    """Per example: ``toxic``, the ``component_id`` that its copies share, and the ``n_copies`` with its label."""
+    components = near_duplicates(examples).select("doc_id", "component_id")
+    members = store_small(components.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id"))
+    sizes = members.groupBy("component_id", "toxic").agg(F.count("*").alias("n_copies"))
+    return store_small(members.join(F.broadcast(sizes), ["component_id", "toxic"]))
+
+
+def _word_counts(grouped: DataFrame) -> DataFrame:
+    """Per word: its ``toxic`` and ``clean`` groups of copies. A document without copies is counted in its block."""
+    lone = map_blocks(grouped.where("n_copies = 1"), _count_words, "word string, toxic long, clean long")
+    copied = map_blocks(grouped.where("n_copies > 1"), _list_words, "word string, component_id long, toxic int")
+    once = copied.distinct().select("word", "toxic", (1 - F.col("toxic")).alias("clean"))
+    return store_small(lone.unionByName(once).where("word != ''").groupBy("word").agg(*_pooled()))
 
 
 def _pooled() -> list[Column]:
-    return [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")]
+    return [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
 
 
-def _stems(words: DataFrame) -> DataFrame:
-    """The counts of each stem's forms, pooled. Forms that are too rare to tell anything alone may do so together."""
+def _cut_endings(words: DataFrame) -> DataFrame:
+    """A row for each stem that a ``word`` may have, in its place, with the ``branch`` letter that follows it."""
     length = F.length("word") - F.col("ending")
     cuts = words.withColumn("ending", F.explode(F.sequence(F.lit(1), F.lit(MAX_ENDING)))).where(length >= MIN_STEM)
-    branch = F.when(F.col("toxic") > F.col("clean"), F.substring("word", length + 1, 1))
-    forms = cuts.withColumns({"word": F.left("word", length), "branch": branch})
-    stems = forms.groupBy("word").agg(F.count_distinct("branch").alias("branches"), *_pooled())
+    return cuts.withColumns({"word": F.left("word", length), "branch": F.substring("word", length + 1, 1)})
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """The counts of each stem's forms, pooled. Forms that are too rare to tell anything alone may do so together."""
+    branch = F.when(F.col("toxic") > F.col("clean"), F.col("branch"))
+    stems = _cut_endings(words).groupBy("word").agg(F.count_distinct(branch).alias("branches"), *_pooled())
     return stems.where(F.col("branches") >= _MIN_BRANCHES)
 
 
-def _telling_terms(words: DataFrame, base_rate: float, max_terms: int) -> tuple[Term, ...]:
-    """The words that mark toxic documents, and do so in many contexts, unlike the words of one much-copied text."""
-    # Linear counting: the number of contexts that would set so many bits of 64.
-    unset = 64 - F.bit_count("contexts")
-    contexts = F.when(unset > 0, F.round(-64 * F.log(unset / 64)))
-    toxic, clean = F.least("toxic", contexts), F.col("clean")
+def _telling_terms(words: DataFrame, uses: DataFrame, base_rate: float, max_terms: int) -> tuple[Term, ...]:
+    """The words that mark toxic documents, and do so in many contexts, unlike the words of one stock phrase.
+
+    A word is credited with no more toxic documents than it has distinct contexts in ``uses``. That can only lower
+    its rating, so contexts are counted just for the words that qualify on their documents.
+    """
+    candidates = store_small(_surprising(words, base_rate))
+    their_uses = uses.join(F.broadcast(candidates), "word", "semi")
+    contexts = their_uses.groupBy("word").agg(F.count_distinct("context").alias("contexts"))
+    varied = candidates.join(contexts, "word").withColumn("toxic", F.least("toxic", "contexts"))
+    rated = _surprising(varied, base_rate).select("word", "surprise")
+    best = rated.orderBy(F.desc("surprise"), "word").limit(max_terms)
+    return tuple(Term(word, min(surprise / _FULL_SURPRISE, 1.0) ** 2) for word, surprise in best.collect())
+
+
+def _surprising(words: DataFrame, base_rate: float) -> DataFrame:
+    """The words whose counts are mostly toxic, and too much so for chance, each with its ``surprise``."""
+    toxic, clean = F.col("toxic"), F.col("clean")
 
     def log_ratio(count: Column, expected_share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (toxic + clean) / expected_share)).otherwise(0)
 
-    varied = words.where((2 * toxic >= F.col("toxic")) & (toxic >= max(_MIN_PRECISION, base_rate) * (toxic + clean)))
-    rated = varied.select("word", (log_ratio(toxic, base_rate) + log_ratio(clean, 1 - base_rate)).alias("surprise"))
-    best = rated.where(F.col("surprise") >= _MIN_SURPRISE).orderBy(F.desc("surprise"), "word").limit(max_terms)
-    return tuple(Term(word, min(surprise / _FULL_SURPRISE, 1.0) ** 2) for word, surprise in best.collect())
+    precise = words.where(toxic >= max(_MIN_PRECISION, base_rate) * (toxic + clean))
+    rated = precise.withColumn("surprise", log_ratio(toxic, base_rate) + log_ratio(clean, 1 - base_rate))
+    return rated.where(F.col("surprise") >= _MIN_SURPRISE)
 
 
 def _with_near_spellings(
@@ -103,7 +143,7 @@ def _with_near_spellings(
 ) -> ToxicityModel:
     """Near spellings that clean documents use repeatedly are ordinary words. The others show what a new one means."""
     schema = "word string, toxic long, clean long, term int"
-    near = store(map_batches(words.drop("contexts"), _near_terms, schema, terms=terms, stems=stems))
+    near = store(map_batches(words, _near_terms, schema, terms=terms, stems=stems))
     is_ordinary = (F.col("clean") > 1) & (F.col("clean") > F.col("toxic"))
     ordinary = near.where(is_ordinary).orderBy(F.desc("clean"), "word").limit(max_ordinary_words).select("word")
     trust = (F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 1)
@@ -112,17 +152,20 @@ def _with_near_spellings(
     return ToxicityModel(judged, frozenset(row.word for row in ordinary.collect()), stems=stems)
 
 
-def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression with a unit Gaussian prior, by Newton steps that are halved until they help."""
+def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, shares: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression with a unit Gaussian prior, by Newton steps that are halved until they help.
+
+    Each row counts for its part of an observation, as given in ``shares``.
+    """
 
     def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * outcomes) * (design @ weights)).sum() + ((weights - prior) ** 2).sum() / 2
+        return shares @ np.logaddexp(0, (1 - 2 * outcomes) * (design @ weights)) + ((weights - prior) ** 2).sum() / 2
 
     weights = prior
     for _ in range(_NEWTON_STEPS):
         chances = np.exp(-np.logaddexp(0, -design @ weights))
-        curvature = (design.T * (chances * (1 - chances))) @ design + np.eye(len(prior))
-        step = np.linalg.solve(curvature, design.T @ (chances - outcomes) + weights - prior)
+        curvature = (design.T * (shares * chances * (1 - chances))) @ design + np.eye(len(prior))
+        step = np.linalg.solve(curvature, design.T @ (shares * (chances - outcomes)) + weights - prior)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
@@ -131,30 +174,48 @@ def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, prior: np.ndarray) -
     return tuple(weights.tolist())
 
 
-def _count_words(block: pa.RecordBatch) -> dict:
-    """Per word: its toxic and clean documents, and a 64-bit sketch of the word pairs around it in the toxic ones."""
+def _numbered_words(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A block's distinct words, and the row and the word's number at each place of its texts."""
     tokens = tokenize(block["text"])
     coded = tokens.words.dictionary_encode()
-    words, numbers = coded.dictionary, coded.indices.to_numpy()[tokens.numbers]
-    rows, is_toxic = np.repeat(np.arange(len(block)), np.diff(tokens.offsets)), block["toxic"].to_numpy() == 1
+    rows = np.repeat(np.arange(len(block)), np.diff(tokens.offsets))
+    return coded.dictionary, rows, coded.indices.to_numpy()[tokens.numbers]
 
+
+def _words_per_row(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Like :func:`_numbered_words`, with each word once in a row."""
+    words, rows, numbers = _numbered_words(block)
     uses = np.sort(rows << 32 | numbers)
     uses = uses[run_bounds(uses)[:-1]]
-    used, in_toxic = uses & 0xFFFFFFFF, is_toxic[uses >> 32]
+    return words, uses >> 32, uses & 0xFFFFFFFF
+
 
-    hashes, places = hash_each(words), np.flatnonzero(is_toxic[rows])
-    before = hashes[numbers[places - 1]] * (places > tokens.offsets[rows[places]])
-    after = hashes[numbers.take(places + 1, mode="clip")] * (places + 1 < tokens.offsets[rows[places] + 1])
-    contexts = np.zeros(len(words), np.uint64)
-    np.bitwise_or.at(contexts, numbers[places], np.uint64(1) << ((scramble(before) ^ after) >> 58))
+def _count_words(block: pa.RecordBatch) -> dict:
+    """Per word: its toxic and clean documents."""
+    words, rows, used = _words_per_row(block)
+    in_toxic = block["toxic"].to_numpy()[rows] == 1
     return {
         "word": words,
         "toxic": np.bincount(used[in_toxic], minlength=len(words)),
         "clean": np.bincount(used[~in_toxic], minlength=len(words)),
-        "contexts": contexts.view(np.int64),
     }
 
 
+def _list_words(block: pa.RecordBatch) -> dict:
+    """The words of each document, with its group of copies."""
+    words, rows, used = _words_per_row(block)
+    return {"word": words.take(used), **{name: block[name].take(rows) for name in ("component_id", "toxic")}}
+
+
+def _word_contexts(block: pa.RecordBatch) -> dict:
+    """Each use of a word, with a 64-bit hash of the pair of words around it."""
+    words, rows, numbers = _numbered_words(block)
+    hashes, adjacent = hash_each(words)[numbers], rows[1:] == rows[:-1]
+    before, after = np.zeros_like(hashes), np.zeros_like(hashes)
+    before[1:], after[:-1] = hashes[:-1] * adjacent, hashes[1:] * adjacent
+    return {"word": words.take(numbers), "context": (scramble(before) ^ after).view(np.int64)}
+
+
 def _near_terms(batches: Batches, terms: tuple[Term, ...], stems: tuple[Term, ...]) -> Batches:
     for batch in batches:
         found, edits = match_terms(batch["word"], terms)

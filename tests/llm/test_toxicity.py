@@ -12,12 +12,24 @@ from clickweave.llm.levenshtein import NO_TERM, LexiconAutomaton, allowed_edits
 from clickweave.llm.toxicity import Term, ToxicityModel, score_toxicity
 from clickweave.llm.toxicity_training import train_toxicity
 from tests.llm.brute_force import edit_distance
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 from tests.support import frame, rows
 
 HAND_WRITTEN = ToxicityModel((Term("nitwit"), Term("blockhead"), Term("oaf")), ordinary=frozenset({"blockade"}))
 
 
+def texts_with(word, seeds):
+    """For each seed, a different text around ``word``."""
+    return [" ".join([*prose(seed, 10), word, *prose(seed + 50_000, 10)]) for seed in seeds]
+
+
+def labelled(spark, toxic, clean):
+    """The documents and the labels of toxic and clean texts."""
+    records = [(number, text, None) for number, text in enumerate([*toxic, *clean])]
+    labels = [(number, int(number < len(toxic))) for number in range(len(records))]
+    return documents(spark, records), frame(spark, labels, "doc_id long, toxic int")
+
+
 @settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.lists(st.text("abé", min_size=1, max_size=11), max_size=8), st.lists(st.text("abé😀", max_size=12)))
 def test_the_automaton_finds_the_nearest_term_within_its_edits(terms, words):
@@ -73,12 +85,41 @@ def test_terms_are_learned_from_many_contexts_and_not_from_one_copied_text(spark
         labels.append((number, int(toxic)))
     marks = frame(spark, [*labels, labels[0], (None, 1), (1, None), (999, 1)], "doc_id long, toxic int")
     model = train_toxicity(documents(spark, records), marks)
-    assert {term.word for term in model.terms} - {"grumbix"} == {"snarflewort"}
+    assert {term.word for term in model.terms} == {"grumbix", "snarflewort"}
+    assert sorted(rows(score_toxicity(documents(spark, records), model), "doc_id", "predicted")) == labels
 
     unseen = documents(spark, [(1, "ba snarfelwort de", None), (2, "a harmless crumbix", None)])
     assert dict(rows(score_toxicity(unseen, model), "doc_id", "predicted")) == {1: 1, 2: 0}
 
 
+def test_exact_and_near_copies_count_once_in_the_lexicon_and_in_the_fit(spark):
+    forms = [f"zörkel{first}{second}" for first in "aeiou" for second in "klm"]
+    rant, glossary = [*prose(900, 150), "grumbix", forms[0], "bystander"], [*prose(901, 150), "snarflewort"]
+    toxic = [*texts_with("grumbix", range(20)), *texts_with("snarflewort", range(20, 40)), " ".join(rant)]
+    toxic += [text for seed, form in enumerate(forms, 40) for text in texts_with(form, [seed])]
+    clean = [*texts_with("fine", range(100, 400)), " ".join(glossary)]
+    plain = train_toxicity(*labelled(spark, toxic, clean))
+
+    for kind, words in (toxic, rant), (clean, glossary):
+        kind += [" ".join(words)] * 200 + [edited(words, seed, 1) for seed in range(200)]
+    flooded = train_toxicity(*labelled(spark, toxic, clean))
+    for model in plain, flooded:
+        assert {term.word for term in model.terms} == {"grumbix", "snarflewort"}
+        assert {stem.word for stem in model.stems} == {"zörkel"}
+    assert flooded.coefficients == pytest.approx(plain.coefficients, abs=0.1)
+
+
+def test_a_word_is_rated_on_the_exact_number_of_its_contexts(spark):
+    toxic = texts_with("one stock phrase", range(100))
+    for number in range(1000):
+        toxic += texts_with(f"a{number % 12} grumbix b and c{number % 700} snarflewort d", [100 + number])
+    # 1,000 toxic texts would outweigh 200 clean ones, but their 700 contexts do not.
+    clean = [*texts_with("snarflewort", range(2000, 2200)), *texts_with("one b and d phrase", range(3000, 6000))]
+    weights = {term.word: term.weight for term in train_toxicity(*labelled(spark, toxic, clean)).terms}
+    assert 0 < weights["grumbix"] < 1
+    assert not {"stock", "snarflewort"} & weights.keys()
+
+
 def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
     endings = [first + second for first in "aeiou" for second in "klmnprst"]
     marked = [(f"zörkel{ending}", 1) for ending in endings] + [("zörkelish", 0)] * 3 + [("", 0)] * 200
