@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickweave.llm.batches import Batches, map_batches, map_blocks, run_bounds
@@ -41,14 +41,17 @@ def train_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_examples: int = 250_000,
-    max_terms: int = 5_000,
-    max_ordinary_words: int = 50_000,
+    max_terms: int | None = None,
+    max_ordinary_words: int | None = None,
 ) -> ToxicityModel:
     """Fit a model on the documents whose ``toxic`` in ``labels`` is 0 or 1; of conflicting labels, 1 counts.
 
     At most ``max_examples`` labels are used, chosen by a hash of ``doc_id``; that bounds what is broadcast and what
-    is collected for the fit. The lexicon holds ``known_terms`` and up to ``max_terms`` learned ones, and as many
-    stems. Without examples of both kinds, the model has the known terms and the default coefficients.
+    is collected for the fit. The lexicon holds ``known_terms`` and every term and stem that qualifies. Without
+    examples of both kinds, the model has the known terms and the default coefficients.
+
+    To guard the model's size, give ``max_terms`` for the learned terms and for the stems, or ``max_ordinary_words``
+    for their clean near spellings. Exceeding either raises :class:`ValueError`.
 
     Exact and near copies with the same label count as one document that has the words of them all.
     """
@@ -111,7 +114,7 @@ def _stems(words: DataFrame) -> DataFrame:
     return stems.where(F.col("branches") >= _MIN_BRANCHES)
 
 
-def _telling_terms(words: DataFrame, uses: DataFrame, base_rate: float, max_terms: int) -> tuple[Term, ...]:
+def _telling_terms(words: DataFrame, uses: DataFrame, base_rate: float, max_terms: int | None) -> tuple[Term, ...]:
     """The words that mark toxic documents, and do so in many contexts, unlike the words of one stock phrase.
 
     A word is credited with no more toxic documents than it has distinct contexts in ``uses``. That can only lower
@@ -122,8 +125,8 @@ def _telling_terms(words: DataFrame, uses: DataFrame, base_rate: float, max_term
     contexts = their_uses.groupBy("word").agg(F.count_distinct("context").alias("contexts"))
     varied = candidates.join(contexts, "word").withColumn("toxic", F.least("toxic", "contexts"))
     rated = _surprising(varied, base_rate).select("word", "surprise")
-    best = rated.orderBy(F.desc("surprise"), "word").limit(max_terms)
-    return tuple(Term(word, min(surprise / _FULL_SURPRISE, 1.0) ** 2) for word, surprise in best.collect())
+    best = sorted(_collect_all(rated, max_terms, "max_terms"), key=lambda row: (-row.surprise, row.word))
+    return tuple(Term(word, min(surprise / _FULL_SURPRISE, 1.0) ** 2) for word, surprise in best)
 
 
 def _surprising(words: DataFrame, base_rate: float) -> DataFrame:
@@ -139,17 +142,27 @@ def _surprising(words: DataFrame, base_rate: float) -> DataFrame:
 
 
 def _with_near_spellings(
-    terms: tuple[Term, ...], stems: tuple[Term, ...], words: DataFrame, max_ordinary_words: int
+    terms: tuple[Term, ...], stems: tuple[Term, ...], words: DataFrame, max_ordinary_words: int | None
 ) -> ToxicityModel:
     """Near spellings that clean documents use repeatedly are ordinary words. The others show what a new one means."""
     schema = "word string, toxic long, clean long, term int"
     near = store(map_batches(words, _near_terms, schema, terms=terms, stems=stems))
     is_ordinary = (F.col("clean") > 1) & (F.col("clean") > F.col("toxic"))
-    ordinary = near.where(is_ordinary).orderBy(F.desc("clean"), "word").limit(max_ordinary_words).select("word")
+    ordinary = _collect_all(near.where(is_ordinary).select("word"), max_ordinary_words, "max_ordinary_words")
     trust = (F.sum("toxic") + 1) / (F.sum("toxic") + F.sum("clean") + 1)
     trusts = dict(near.where(~is_ordinary).groupBy("term").agg(trust).collect())
     judged = tuple(term._replace(misspelling_trust=trusts.get(number, 1.0)) for number, term in enumerate(terms))
-    return ToxicityModel(judged, frozenset(row.word for row in ordinary.collect()), stems=stems)
+    return ToxicityModel(judged, frozenset(row.word for row in ordinary), stems=stems)
+
+
+def _collect_all(words: DataFrame, bound: int | None, name: str) -> list[Row]:
+    """All rows of ``words``, or an error if they exceed the ``bound`` called ``name``."""
+    if bound is None:
+        return words.collect()
+    found = words.limit(bound + 1).collect()
+    if len(found) > bound:
+        raise ValueError(f"the model needs more words than {name}={bound} allows")
+    return found
 
 
 def _fit_logistic(design: np.ndarray, outcomes: np.ndarray, shares: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:

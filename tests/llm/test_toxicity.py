@@ -1,6 +1,7 @@
 """The lexicon automaton, the reading of context, and learning from labels. The insults are made up for the tests."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from clickweave.llm import levenshtein
 from clickweave.llm.levenshtein import NO_TERM, LexiconAutomaton, allowed_edits
 from clickweave.llm.toxicity import Term, ToxicityModel, score_toxicity
-from clickweave.llm.toxicity_training import train_toxicity
+from clickweave.llm.toxicity_training import _with_near_spellings, train_toxicity
 from tests.llm.brute_force import edit_distance
 from tests.llm.corpora import documents, edited, prose
 from tests.support import frame, rows
@@ -135,6 +136,28 @@ def test_a_stem_is_learned_from_forms_that_are_each_too_rare(spark):
     assert sorted(rows(score_toxicity(unseen, model), "doc_id", "predicted")) == list(enumerate(predictions.values()))
 
 
+def test_a_large_lexicon_keeps_all_its_terms_and_stems(spark):
+    stems = {"".join(letters) for letters in product("cjqxyäöñß", repeat=4)}
+    forms = sorted(stem + ending for stem in stems for ending in "aei")
+    toxic = [" ".join(random.Random(seed).sample(forms, len(forms))) for seed in range(15)]
+    clean = [" ".join(prose(seed, 1000)) for seed in range(500)]
+    model = train_toxicity(*labelled(spark, toxic, clean))
+    assert {term.word for term in model.terms} == set(forms)
+    assert {stem.word for stem in model.stems} == stems
+
+
+def test_every_clean_near_spelling_is_an_ordinary_word(spark):
+    words = spark.range(60_000).selectExpr("'zörkel' || lower(hex(id)) AS word", "0L AS toxic", "2L AS clean")
+    assert len(_with_near_spellings((), (Term("zörkel"),), words, None).ordinary) == 60_000
+
+
+@pytest.mark.parametrize("bound", ["max_terms", "max_ordinary_words"])
+def test_exceeding_a_given_bound_is_an_error(spark, bound):
+    toxic, clean = texts_with("grumbix snarflewort", range(20)), texts_with("crumbix grumbax", range(20, 200))
+    with pytest.raises(ValueError, match=f"{bound}=1"):
+        train_toxicity(*labelled(spark, toxic, clean), **{"max_terms": 2, "max_ordinary_words": 2, bound: 1})
+
+
 def test_without_labels_the_known_terms_are_the_lexicon(spark, odd_docs):
     model = train_toxicity(odd_docs, frame(spark, [], "doc_id long, toxic int"), known_terms=["Nitwit"])
     assert model == ToxicityModel((Term("nitwit"),))
