@@ -58,6 +58,24 @@ def map_batches(rows: DataFrame, function: Callable[..., Batches], schema: Struc
     return rows.mapInArrow(on_partition, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    function: Callable[..., pa.Table],
+    schema: StructType | str,
+    **arguments,
+) -> DataFrame:
+    """``function(left rows, right rows, **arguments)`` for each value of ``keys``, whose rows must fit in memory."""
+    _ship_package(left.sparkSession)
+
+    def on_group(left_rows, right_rows):
+        return function(left_rows, right_rows, **arguments)
+
+    on_group.__name__ = function.__name__
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(on_group, schema)
+
+
 def map_blocks(rows: DataFrame, function: Callable[..., dict], schema: StructType | str, **arguments) -> DataFrame:
     """``function(block, **arguments)``, which returns columns by name, on blocks of about equal ``text`` size."""
 

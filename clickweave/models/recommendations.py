@@ -1,16 +1,23 @@
 """What to show next: after a product, and to a user."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.llm.batches import map_cogroups
+from clickweave.models.tile_ranking import SHOP, best_in_tile
 from clickweave.operators.ordering import in_sequence, top_per_group
 from clickweave.operators.products import ITEM, identified, switches
-from clickweave.operators.skew import spread_join
 from clickweave.sources.scratch import materialize
 
 # Imagined users who went elsewhere. They keep a product with one or two switches from looking decisive.
 _DOUBTERS = 5
 
+# A tile pairs users with about this many touched products and target products with about this many ties.
+TILE_TOUCHES = 500_000
+TILE_TIES = 2_000_000
+
+_TILE = ["category", "block", "slice"]
+
 
 def product_ties(events: DataFrame, reverse_weight: float = 0.5) -> DataFrame:
     """How strongly each product leads to a ``next_product``, as a ``strength`` that sums to less than 1.
@@ -45,43 +52,66 @@ def recommend(events: DataFrame, count: int = 10, tie_weight: float = 3.0) -> Da
     Every product that the user has touched votes. It spreads one vote over its category by popularity,
     and ``tie_weight`` votes over all the products tied to it. Equal scores go by popularity.
 
-    The ranking is exact without scoring every product for every user. A product without a tie can only
-    win if it is among the most popular of its category, or of the shop when those categories run out.
+    The ranking is exact, and no vote is shuffled: a category's users and ties meet in tiles, which return
+    only each user's best. Products of other categories count only when a user's own run out.
     """
+    if tie_weight < 0:
+        raise ValueError(f"ties cannot have a negative weight, such as {tie_weight}")
     seen = materialize(identified(events).select("user_id", *ITEM).distinct())
-    fans = seen.groupBy(*ITEM).agg(F.count("*").alias("fans"))
-    items = materialize(fans.withColumn("obscurity", -F.col("fans")))
+    fans = materialize(seen.groupBy(*ITEM).agg(F.count("*").alias("fans")))
+    charts = in_sequence(fans.withColumn("obscurity", -F.col("fans")), [], ["obscurity", *ITEM])
+    items = materialize(charts.select(*ITEM, "fans", F.col("row_position").alias("item")))
     shelves = items.groupBy("category").agg(F.count("*").alias("stocked"), F.sum("fans").alias("all_fans"))
-    touched = seen.groupBy("user_id", "category").agg(F.count("*").alias("touched"))
-    interests = materialize(spread_join(touched, shelves, ["category"], "user_id"))
+    touched = seen.join(items, list(ITEM)).groupBy("user_id", "category").agg(F.collect_list("item").alias("items"))
+    interests = materialize(touched.join(shelves, "category"))
+
+    users, lists = _in_tiles(interests, _links(product_ties(events), items), shelves)
+    schema = users.select("user_id").schema.add("item", "long").add("score", "double")
+    scored = map_cogroups(users, lists, _TILE, best_in_tile, schema, count=count, tie_weight=tie_weight)
+    candidates = scored.union(_from_other_categories(interests, items, count))
+    ranked = top_per_group(candidates, ["user_id"], [F.desc("score"), "item"], count)
+    return ranked.join(items, "item").select("user_id", "rank", *ITEM)
+
+
+def _links(ties: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``weight`` from each numbered ``item`` to a ``target``: a tie's strength, or from the shop its fans."""
+    targets = items.select("category", F.col("product").alias("next_product"), F.col("item").alias("target"))
+    numbered = ties.join(items, list(ITEM)).join(targets, ["category", "next_product"])
+    tied = numbered.select("category", "item", "target", F.col("strength").alias("weight"))
+    return materialize(tied.union(items.select("category", F.lit(SHOP), "item", F.col("fans").cast("double"))))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    targets = items.select("category", F.col("product").alias("next_product"), "fans")
-    ties = materialize(product_ties(events).join(targets, ["category", "next_product"]))
-    tied = spread_join(seen, ties, ITEM, "user_id").select("user_id", "category", "next_product", "fans", "strength")
+
+def _in_tiles(interests: DataFrame, links: DataFrame, shelves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a category's users into blocks and its targets into slices, and bring every block to every slice."""
+    slices = links.groupBy("category").agg(F.ceil(F.count("*") / TILE_TIES).alias("slices"))
+    blocks = shelves.select("category", F.ceil(F.col("all_fans") / TILE_TOUCHES).alias("blocks"))
+    grid = materialize(slices.join(blocks, "category"))
+    extra_tiles = grid.agg(F.sum(F.col("blocks") * F.col("slices") - 1)).first()[0] or 0
+    tasks = extra_tiles + 2 * links.sparkSession.sparkContext.defaultParallelism
+
+    users = interests.join(grid, "category").withColumn("block", F.pmod(F.xxhash64("user_id"), "blocks"))
+    users = users.withColumn("slice", _each_of("slices")).select(*_TILE, "user_id", "items", "all_fans")
+    lists = (
+        links.join(grid, "category")
+        .groupBy("category", "blocks", F.pmod("target", "slices").alias("slice"), "item")
+        .agg(F.collect_list(F.struct("target", "weight")).alias("links"))
+        .withColumn("block", _each_of("blocks"))
+        .select(*_TILE, "item", "links")
+    )
+    return users.repartition(tasks, *_TILE), lists.repartition(tasks, *_TILE)
+
+
+def _from_other_categories(interests: DataFrame, items: DataFrame, count: int) -> DataFrame:
+    """For users whose own categories run out, so many of the shop's top items that their lists must fill up."""
     running_out = (
         interests.groupBy("user_id")
-        .agg(F.sum("touched").alias("touched"), F.sum("stocked").alias("stocked"))
+        .agg(F.sum(F.size("items")).alias("touched"), F.sum("stocked").alias("stocked"))
         .where(F.col("stocked") - F.col("touched") < count)
     )
-    candidates = (
-        _most_popular(interests, items, ["category"], count)
-        .union(_most_popular(running_out, items, [], count))
-        .union(tied)
-        .groupBy("user_id", *ITEM, "fans")
-        .agg(F.sum("strength").alias("strength"))
-        .join(seen, ["user_id", *ITEM], "anti")
-    )
-    by_category = F.coalesce(F.col("touched") * F.col("fans") / F.col("all_fans"), F.lit(0.0))
-    score = F.round(by_category + tie_weight * F.col("strength"), 9)
-    scored = candidates.join(interests, ["user_id", "category"], "left").withColumn("score", score)
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), F.desc("fans"), *ITEM], count)
-    return ranked.select("user_id", "rank", *ITEM)
-
-
-def _most_popular(users: DataFrame, items: DataFrame, within: list[str], count: int) -> DataFrame:
-    """For each row of ``users``, so many of the top items that ``count`` of them must be untouched."""
-    order = ["obscurity", *(name for name in ITEM if name not in within)]
-    positions = F.explode(F.sequence(F.lit(1), F.col("touched") + count)).alias("row_position")
-    charts = in_sequence(items, within, order)
-    listed = spread_join(users.select("user_id", *within, positions), charts, [*within, "row_position"], "user_id")
-    return listed.select("user_id", *ITEM, "fans", F.lit(0.0).alias("strength"))
+    positions = F.explode(F.sequence(F.lit(1), F.col("touched") + count)).alias("item")
+    listed = running_out.select("user_id", positions).join(items, "item")
+    return listed.join(interests, ["user_id", "category"], "anti").select("user_id", "item", F.lit(0.0).alias("score"))

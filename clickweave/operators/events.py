@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.times import epoch_seconds, floor_time, seconds, seconds_between, to_utc
 from clickweave.operators.ordering import in_sequence
-from clickweave.schema import SESSION_KEY, SHOP_TIME_ZONE
+from clickweave.schema import GAP_SECONDS, SESSION_KEY, SHOP_TIME_ZONE
 
 # An event that takes longer than this to reach the collector is late.
 LATE_SECONDS = 3600
@@ -23,6 +23,17 @@ def timed(events: DataFrame, time: str = "event_time") -> DataFrame:
     return cut_to_seconds(events.where(F.col(time).isNotNull()), time)
 
 
+def distinct_touches(
+    events: DataFrame, item: str = "product", keys: Sequence[str] = SESSION_KEY, time: str = "event_time"
+) -> DataFrame:
+    """The distinct keys, times and items of the events.
+
+    A key's touches of a few minutes travel as one row and stay side by side, so later shuffles compress them well.
+    """
+    slots = events.withColumn("_slot", floor_time(time, GAP_SECONDS)).groupBy(*keys, "_slot")
+    return slots.agg(F.collect_set(F.struct(time, item)).alias("_touches")).select(*keys, F.inline("_touches"))
+
+
 def with_utc_time(events: DataFrame, zone: str = SHOP_TIME_ZONE, time: str = "event_time") -> DataFrame:
     """Add ``utc_time`` and ``epoch_seconds``, both in whole seconds, for times read off clocks in ``zone``."""
     shifted = events.withColumn("utc_time", to_utc(time, zone))

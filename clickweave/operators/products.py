@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration
 from clickweave.functions.times import week_of
-from clickweave.operators.events import timed
+from clickweave.operators.events import distinct_touches, timed
 from clickweave.operators.nulls import null_safe_join, with_values
 from clickweave.operators.ordering import top_per_group, with_neighbour
 from clickweave.operators.sessions import activity_slots, attach_sessions, gap_sessions
@@ -95,7 +95,7 @@ def identified(events: DataFrame) -> DataFrame:
 
 def switches(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
     """One row per move of a user ``from_product`` ``to_product`` in under ``gap`` seconds, with its time."""
-    touches = identified(events).select(*SESSION_KEY, "event_time", "product").distinct()
+    touches = distinct_touches(identified(events))
     paired = with_neighbour(touches, SESSION_KEY, ["event_time", "product"], gap)
     ends = F.col("neighbour.product").alias("from_product"), F.col("product").alias("to_product")
     moves = paired.select(*SESSION_KEY, "event_time", *ends)

@@ -1,6 +1,4 @@
-"""Joins and expansions in which a few keys hold most of the rows."""
-
-from collections.abc import Sequence
+"""Expansions in which a few keys hold most of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +11,6 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join that deals each key's ``rows`` over all tasks by a hash of ``spread_by``.
-
-    A row of ``lookup`` is copied only to the hashes that occur with its key. Reads ``rows`` twice.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_partitions(rows))))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
-
-
 def spread_copies(rows: DataFrame, count: str) -> DataFrame:
     """Cut each ``count`` above ``COPIES_AT_ONCE`` into parts, and deal those over all tasks. Other rows stay put."""
     many = F.col(count) > COPIES_AT_ONCE

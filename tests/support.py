@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import json
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
@@ -34,6 +36,31 @@ def spark_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark, folder):
+    """What the block's tasks shuffled and wrote, known once it ends from an event log in the new ``folder``."""
+    folder.mkdir()
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), location, settings)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "work").read_bytes().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            work["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["written_rows"] += task["Output Metrics"]["Records Written"]
+            received = task["Shuffle Read Metrics"]["Total Records Read"]
+            work["most_rows_in_a_task"] = max(work["most_rows_in_a_task"], received)
+
+
 def at(second):
     """The time ``second`` seconds after a Monday's midnight."""
     return None if second is None else ORIGIN + timedelta(seconds=second)

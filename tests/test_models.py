@@ -1,6 +1,7 @@
 """The models on held-out data, against simple baselines, and on odd rows."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -16,7 +17,7 @@ from clickweave.operators.sessions import session_events
 from clickweave.plans import inputs, learning
 from clickweave.plans.learning import CUTOFF
 from clickweave.plans.shared_sql import GAP_SESSIONS, IDENTIFIED_EVENTS, UNIQUE_RECORDS_OF
-from tests.support import assert_same_rows, click, clicks, frame, rows, scores, sql_rows
+from tests.support import assert_same_rows, click, clicks, frame, rows, scores, sql_rows, work_done
 
 SESSION = ["category", "user_id", "session_start"]
 
@@ -211,6 +212,37 @@ def test_recommendations_match_scoring_every_product_for_every_user(spark, small
     assert_same_rows(rows(recommendations.recommend(events)), expected)
 
 
+def test_the_ties_of_a_bestseller_are_not_shuffled_for_each_of_its_fans(spark, tmp_path):
+    users = [f"u{number:04}" for number in range(1000)]
+    events = clicks(spark, [event for user in users for event in (click(0, "hit", user), click(1, user, user))])
+    with work_done(spark, tmp_path / "log") as work:
+        listed = rows(recommendations.recommend(events))
+    others = {user: [other for other in users[:11] if other != user][:10] for user in users}
+    assert sorted(listed) == [(user, rank, "c", name) for user in users for rank, name in enumerate(others[user], 1)]
+    assert work["shuffled_rows"] < 100 * len(users)
+
+
+def test_recommendations_are_exact_across_tiles_and_long_lists_of_ties(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TILE_TOUCHES", 1500)
+    monkeypatch.setattr(recommendations, "TILE_TIES", 3000)
+    rng, catalogue = random.Random(5), [f"p{number}" for number in range(400)]
+    appeal = [1 / place for place in range(1, 401)]
+    trails = {f"u{user}": rng.choices(catalogue, appeal, k=rng.choice([1, 2, 5, 30])) for user in range(600)}
+    trails["crawler"] = catalogue[:-3]
+    events = clicks(spark, [click(*step, user) for user, trail in trails.items() for step in enumerate(trail)])
+    fans, ties = Counter(name for trail in trails.values() for name in set(trail)), defaultdict(dict)
+    for source, target, strength in rows(recommendations.product_ties(events), "product", "next_product", "strength"):
+        ties[source][target] = 3 * strength
+    expected, all_fans = [], fans.total()
+    for user, seen in zip(trails, map(set, trails.values())):
+        score = Counter({name: len(seen) * fans[name] / all_fans for name in fans})
+        for source in seen:
+            score.update(ties[source])
+        ranking = sorted((-round(score[name], 9), -fans[name], name) for name in fans.keys() - seen)
+        expected += [(user, rank, "c", name) for rank, (*_, name) in enumerate(ranking[:10], 1)]
+    assert_same_rows(rows(recommendations.recommend(events)), expected)
+
+
 def test_recommendations_leave_a_category_that_has_run_out(spark):
     touches = [("narrow", "c", "A"), ("all", "c", "A"), ("all", "d", "B"), ("all", "d", "C"), ("other", "d", "C")]
     events = clicks(spark, [click(0, product, user, category) for user, category, product in touches])
