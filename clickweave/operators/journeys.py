@@ -1,6 +1,7 @@
 """The order of actions within sessions: funnels, paths and frequent sequences, from events in whole seconds."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
@@ -8,10 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.times import floor_time, seconds_between
-from clickweave.operators.nulls import null_safe_join, with_values
+from clickweave.functions.times import seconds_between
+from clickweave.llm.batches import map_batches
+from clickweave.operators.nulls import null_safe_join
 from clickweave.operators.ordering import top_per_group
-from clickweave.operators.sessions import activity_slots, attach_sessions, chain_spans, gap_sessions
+from clickweave.operators.sessions import activity_slots, chain_spans
+from clickweave.operators.subsequences import Pattern, count_supporters
 from clickweave.schema import GAP_SECONDS, SESSION_KEY
 from clickweave.sources.scratch import materialize
 
@@ -21,6 +24,9 @@ PURCHASE_STEPS = (("viewed", "view"), ("checked", "stock_check"), ("carted", "ca
 _NUMBERED_SESSION = (*SESSION_KEY, "session_seq")
 _SEPARATOR = ">"
 
+# A session is stored in rows of about this many actions, or more to finish a slot of time.
+ROW_ACTIONS = 1000
+
 
 def funnel(events: DataFrame, steps: Sequence[tuple[str, str]] = PURCHASE_STEPS, gap: int = GAP_SECONDS) -> DataFrame:
     """Per category, the sessions that reach each step and the mean seconds from the first step to the last.
@@ -116,23 +122,54 @@ def frequent_sequences(
 ) -> DataFrame:
     """Every ``pattern`` of event types, at strictly increasing times, that enough ``sessions`` contain.
 
-    Patterns grow by one type per pass. All that a session has to remember of a pattern is the earliest time at
-    which it is complete, and only frequent patterns are extended.
+    The sessions are stored once. Patterns then grow by one type per pass over them, and a pass shuffles only
+    its counts and the rows of sessions that need several. The patterns of one length must fit in memory.
     """
-    sessions = materialize(gap_sessions(events, gap=gap).withColumn("session", F.monotonically_increasing_id()))
-    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * sessions.count()), 1)
-    placed = attach_sessions(with_values(events, "event_type"), sessions, how="inner")
-    hours = placed.groupBy("session", "event_type", floor_time("event_time", 3600).alias("hour"))
-    actions = materialize(hours.agg(F.collect_set("event_time").alias("times")).drop("hour"))
+    stored = materialize(_action_rows(events, gap))
+    needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * stored.where("part = 0").count()), 1)
+    whole, parted = stored.where("whole"), stored.where("NOT whole")
+    kind = F.explode(F.array_distinct("kinds")).alias("kind")
+    present = whole.select("session", kind).union(parted.select("session", kind).distinct())
+    counts = present.select(F.array("kind").alias("pattern"), F.lit(1).cast("long").alias("sessions"))
+    in_order = parted.repartition("session").sortWithinPartitions("session", "part")
 
-    steps = actions.select("session", F.array("event_type").alias("pattern"), F.array_min("times").alias("end"))
     levels = []
     while True:
-        ends = materialize(steps.groupBy("session", "pattern").agg(F.min("end").alias("end")).where("end IS NOT NULL"))
-        counts = ends.groupBy("pattern").agg(F.count("*").alias("sessions"))
-        levels.append(materialize(counts.where(F.col("sessions") >= needed)))
-        if levels[-1].isEmpty():
+        totals = counts.groupBy("pattern").agg(F.sum("sessions").alias("sessions"))
+        levels.append(materialize(totals.where(F.col("sessions") >= needed)))
+        patterns = _extensions([tuple(pattern) for pattern, _ in levels[-1].collect()])
+        if not patterns:
             return reduce(DataFrame.union, levels)
-        following = F.array_min(F.filter("times", lambda time: time > F.col("end")))
-        extended = ends.join(levels[-1], "pattern", "semi").join(actions, "session")
-        steps = extended.withColumns({"pattern": F.array_append("pattern", F.col("event_type")), "end": following})
+        long_enough = whole.where(F.size("kinds") > len(levels))
+        sources = (rows.select("part", "kinds", "later") for rows in (long_enough, in_order))
+        counted = (map_batches(rows, count_supporters, levels[0].schema, patterns=patterns) for rows in sources)
+        counts = reduce(DataFrame.union, counted)
+
+
+def _action_rows(events: DataFrame, gap: int) -> DataFrame:
+    """Each ``part`` of a session: the ``kinds`` of its actions in order, and if each is ``later`` than the last.
+
+    Most sessions are ``whole`` in part 0. Only the others name their ``session``.
+    """
+    times = F.col("actions")["event_time"]
+    later = F.zip_with(times, F.array_prepend(times, None), lambda time, before: ~time.eqNullSafe(before))
+    packed = {"kinds": F.col("actions")["event_type"], "later": F.slice(later, 1, F.size("actions"))}
+    slots = chain_spans(_slot_actions(events, gap).withColumns(packed).drop("actions"), gap=gap)
+    so_far = F.sum(F.size("kinds")).over(Window.partitionBy(*_NUMBERED_SESSION).orderBy("session_start"))
+    pieces = F.sort_array(F.collect_list(F.struct("session_start", "kinds", "later")))
+    parts = (
+        slots.withColumn("part", F.floor((so_far - F.size("kinds")) / ROW_ACTIONS))
+        .withColumn("whole", F.max("part").over(Window.partitionBy(*_NUMBERED_SESSION)) == 0)
+        .groupBy(*_NUMBERED_SESSION, "part", "whole")
+        .agg(*(F.flatten(pieces[name]).alias(name) for name in packed))
+    )
+    session = F.when(~F.col("whole"), F.struct(*_NUMBERED_SESSION)).alias("session")
+    return parts.select(session, "part", "whole", *packed)
+
+
+def _extensions(frequent: list[Pattern]) -> list[Pattern]:
+    """In order, the patterns that are frequent both without their first type and without their last."""
+    endings = defaultdict(list)
+    for pattern in frequent:
+        endings[pattern[:-1]].append(pattern[-1])
+    return sorted((*pattern, kind) for pattern in frequent for kind in endings[pattern[1:]])

@@ -3,14 +3,14 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, product
 
 import pytest
 
 from clickweave.operators import journeys
 from clickweave.plans.product_reports import frequent_event_sequences
 from clickweave.plans.shared_sql import GAP_SESSIONS
-from tests.support import assert_same_rows, click, clicks, rows, sql_rows
+from tests.support import assert_same_rows, click, clicks, rows, spark_settings, sql_rows, work_done
 
 
 def acts(timed_kinds, user="u"):
@@ -84,3 +84,23 @@ def test_frequent_sequences_match_trying_every_extension(spark, request, folder)
                 growing.append(([*prefix, kind], supporters))
     assert len(expected) > 20
     assert_same_rows(rows(frequent_event_sequences(spark, data_dir)), expected)
+
+
+def test_sessions_are_not_stored_or_shuffled_for_each_of_their_patterns(spark, tmp_path):
+    events = [event for user in range(200) for event in acts(enumerate("abcdef"), f"u{user}")]
+    with work_done(spark, tmp_path / "log") as work:
+        found = rows(journeys.frequent_sequences(clicks(spark, events)), "sessions")
+    assert found == [(200,)] * 63
+    assert work["shuffled_rows"] + work["written_rows"] < 2 * len(events)
+
+
+def test_a_pattern_may_span_the_rows_and_batches_of_a_long_session(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "ROW_ACTIONS", 2)
+    chance, times = random.Random(7), [0, 0, 290, 580, 580, 870]
+    sessions = [[(time, chance.choice(["a", "b", "c", None])) for time in times[: 1 + nth % 6]] for nth in range(60)]
+    events = [event for user, actions in enumerate(sessions) for event in acts(actions, f"u{user}" if user else None)]
+    patterns = [list(pattern) for length in range(1, 5) for pattern in product("abc", repeat=length)]
+    counted = [(pattern, sum(_supports(actions, pattern) for actions in sessions)) for pattern in patterns]
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        found = rows(journeys.frequent_sequences(clicks(spark, events), min_sessions=1))
+    assert_same_rows(found, [row for row in counted if row[1] >= 3])
