@@ -13,7 +13,7 @@ from clickweave.functions.durations import duration
 from clickweave.functions.times import epoch_seconds, floor_time, from_epoch_seconds, second_bit, seconds
 from clickweave.operators.events import cut_to_seconds, event_sequence, timed
 from clickweave.operators.nulls import null_safe_join
-from clickweave.operators.ordering import BLOCK_TO_OVERLAP, in_sequence, with_neighbour, with_time_rank
+from clickweave.operators.ordering import BLOCK_TO_OVERLAP, in_sequence, task_count, with_neighbour, with_time_rank
 from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans, with_end_rank
 from clickweave.operators.skew import COPIES_AT_ONCE, expand_copies, spread_copies
 from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
@@ -33,7 +33,9 @@ def _with_breaks(marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return marked.withColumns({"_opened": latest_break.over(block), "_final": latest_break.over(whole_block)})
 
 
-def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: Sequence[str] = ()) -> DataFrame:
+def _between_breaks(
+    marked: DataFrame, keys: Sequence[str], time: str, detail: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """One row per session and value of ``detail``, from rows that say in ``opens`` where sessions start.
 
     Each ``block`` of a key's time is cut into pieces on its own. A piece between two breaks is a whole
@@ -42,6 +44,8 @@ def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: S
     cut = _with_breaks(marked, keys, time)
     lane = F.when(F.col("_opened") < F.col("_final"), F.col("block")).alias("_lane")
     pieces = cut.groupBy("block", *keys, "_opened", lane, *detail).agg(F.max(time).alias("_last"))
+    if tasks:
+        pieces = pieces.repartition(tasks, "_lane", *keys)
 
     start = F.max("_opened").over(Window.partitionBy("_lane", *keys).orderBy("_last"))
     parts = pieces.withColumn("session_start", start).groupBy("_lane", *keys, "session_start", *detail)
@@ -52,8 +56,8 @@ def _between_breaks(marked: DataFrame, keys: Sequence[str], time: str, detail: S
     return sessions.select(*keys, *SESSION_BOUNDS, *detail)
 
 
-def _enrich(events: DataFrame, marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    ranked = with_end_rank(_between_breaks(marked, keys, time))
+def _enrich(events: DataFrame, marked: DataFrame, keys: Sequence[str], time: str, tasks: int) -> DataFrame:
+    ranked = with_end_rank(_between_breaks(marked, keys, time, tasks=tasks))
     return attach_sessions(cut_to_seconds(events, time), ranked, keys, time, slot_seconds=_ATTACH_SECONDS)
 
 
@@ -160,11 +164,15 @@ def sessionize_on_global_change(
 
     The whole log is ordered by time, keys and item, so someone else's click can end a user's session.
     """
-    order = [time, *keys, item]
-    log = in_sequence(timed(events, time).select(*order), [], order)
-    instants = log.groupBy(*keys, time).agg(F.bool_or(F.col("previous_row")[item] != F.col(item)).alias("changed"))
+    order, tasks = [time, *keys, item], task_count(events)
+    log, previous = in_sequence(timed(events, time).select(*order), [], order), F.col("previous_row")
+    changed = previous[item] != F.col(item)
+    # A key's events of one second follow each other, so copies can be dropped where they are.
+    first_of_instant = ~previous.dropFields(item).eqNullSafe(F.struct(time, *keys))
+    instants = log.where(first_of_instant | changed).select(*keys, time, changed.alias("changed"))
     opens = F.col("neighbour").isNull() | F.col("changed")
-    return _enrich(events, with_neighbour(instants, keys, [time], gap).withColumn("opens", opens), keys, time)
+    marked = with_neighbour(instants, keys, [time], gap, tasks=tasks).withColumn("opens", opens)
+    return _enrich(events, marked, keys, time, tasks)
 
 
 def sessionize_on_rule(
@@ -182,7 +190,8 @@ def sessionize_on_rule(
     breaks = F.expr(rule) if isinstance(rule, str) else rule
     history = event_sequence(timed(events, time), keys, time, tiebreak)
     instants = history.groupBy(*keys, time).agg(F.bool_or((F.col("rnm") == 1) | breaks).alias("opens"))
-    return _enrich(events, instants.withColumn("block", floor_time(time, _BLOCK_SECONDS)), keys, time)
+    marked, tasks = instants.withColumn("block", floor_time(time, _BLOCK_SECONDS)), task_count(events)
+    return _enrich(events, marked.repartition(tasks, "block", *keys), keys, time, tasks)
 
 
 def bounded_sessions(

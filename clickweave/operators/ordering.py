@@ -21,6 +21,14 @@ _BROADCAST_BLOCKS = 100_000
 # A block of time is this many times as long as its overlap with the next one.
 BLOCK_TO_OVERLAP = 12
 
+# A step that holds its rows several times over, in sorts and aggregates, gives a task about this many.
+TASK_ROWS = 500_000
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks such a step needs. Adaptive execution goes by compressed bytes, and would take too few."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+
 
 def in_sequence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
@@ -78,16 +86,24 @@ def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
 
 def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: int, following: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    within: int,
+    following: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``neighbour``: the ``order`` columns of the key's previous row, or with ``following`` its next.
 
     ``order`` starts with a time, and a row ``within`` seconds away or more is no neighbour. That lets
     a key's history be cut into overlapping blocks of time that need nothing from each other. The rows
-    come back partitioned by their ``block`` and keys. Collapse copies first, as they share a block.
+    come back partitioned by their ``block`` and keys, over ``tasks`` if given. Collapse copies first, as they
+    share a block.
     """
     time, length = F.col(order[0]), within * BLOCK_TO_OVERLAP
     blocks = rows.withColumn("block", F.window(time, f"{length + within} seconds", f"{length} seconds")["start"])
+    if tasks:
+        blocks = blocks.repartition(tasks, "block", *keys)
     window = Window.partitionBy("block", *keys).orderBy(*order)
     other = F.col("neighbour")[order[0]]
     if following:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from clickweave.operators import ordering
 from clickweave.operators.breaks import (
     bounded_sessions,
     change_sessions,
@@ -13,7 +14,7 @@ from clickweave.operators.breaks import (
     sessionize_on_global_change,
     sessionize_on_rule,
 )
-from tests.support import assert_same_rows, at, bounds, click, clicks, rows
+from tests.support import assert_same_rows, at, bounds, click, clicks, rows, work_done
 
 
 @pytest.mark.parametrize(
@@ -62,6 +63,16 @@ def test_globally_another_users_click_ends_a_session(spark):
     assert bounds(sessionize_on_global_change(events)) == [(0, 0), (10, 10), (20, 20)]
 
 
+def test_a_larger_log_is_cut_into_sessions_by_more_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 1000)
+    events = clicks(spark, [click(second, "AB"[second % 2], f"u{second % 2000}") for second in range(16_000)])
+    with work_done(spark, tmp_path / "log") as work:
+        enriched = sessionize_on_global_change(events)
+    assert work["most_rows_in_a_task"] < 2000
+    assert bounds(enriched) == [(second, second) for second in range(16_000)]
+
+
 def test_a_rule_is_the_only_reason_for_a_break(spark):
     events = clicks(spark, [click(0), click(500_000, kind=None), click(500_010), click(500_010.5, kind="login")])
     assert bounds(sessionize_on_rule(events, F.col("event_type") == "login")) == [(0, 500_000), (500_010, 500_010)]
