@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration
 from clickweave.functions.times import epoch_seconds, floor_time, from_epoch_seconds, second_bit, seconds
-from clickweave.operators.events import cut_to_seconds, event_sequence, timed
+from clickweave.operators.events import cut_to_seconds, distinct_touches, event_sequence, timed
 from clickweave.operators.nulls import null_safe_join
 from clickweave.operators.ordering import BLOCK_TO_OVERLAP, in_sequence, task_count, with_neighbour, with_time_rank
 from clickweave.operators.sessions import activity_slots, attach_sessions, merge_spans, with_end_rank
@@ -78,7 +78,7 @@ def change_sessions(
     Events are ordered by time and item, and null neither differs from nor equals an item. A session has
     several items only where they share a second or a null stands between them.
     """
-    touches = timed(events, time).select(*keys, time, item).distinct()
+    touches = distinct_touches(timed(events, time), item, keys, time)
     return _between_breaks(_mark_changes(touches, item, keys, gap, time), keys, time, [item])
 
 

@@ -34,10 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -79,8 +84,14 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def await_clock_tick(spark: SparkSession, folder: str) -> None:
-    """Return once a file written to ``folder`` would be dated later than all that are in it."""
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Date a file. Object stores ignore this, but date a file anew when it is renamed."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
+def await_clock_tick(spark: SparkSession, folder: str) -> int:
+    """Wait until a file written to ``folder`` would be dated later than all that are in it, and return that date."""
 
     def now() -> int:
         publish_text(spark, probe := f"{folder}/_clock-{uuid.uuid4().hex}", "")
@@ -90,8 +101,9 @@ def await_clock_tick(spark: SparkSession, folder: str) -> None:
         return modified
 
     start = now()
-    while now() <= start:
+    while (later := now()) <= start:
         time.sleep(0.1)
+    return later
 
 
 class TemporaryFolder:

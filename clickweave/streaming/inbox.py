@@ -6,11 +6,16 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from clickweave.functions.times import wall_clock
 from clickweave.sources import files
-from clickweave.sources.scratch import materialize
+from clickweave.streaming.runner import session_settings
 
 # The times of the marker row that ends a stream. It moves every watermark past all real events.
 END_OF_STREAM = "9999-12-31 00:00:00"
 
+# A task writes to this many stretches of a replay at once. Small row groups bound its buffers, and let
+# several tasks share a file when they read it.
+_OPEN_FILES = 64
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def is_end_marker() -> Column:
     """Whether a row is the one written by :func:`close_inbox`."""
@@ -40,22 +45,45 @@ def _end_marker(rows: DataFrame) -> DataFrame:
 def replay(history: DataFrame, folder: str, batches: int = 3, close: bool = False) -> DataFrame:
     """Turn a stored table back into a stream of at most ``batches`` batches, through a new inbox ``folder``.
 
-    This is how a streaming job is backfilled. Each batch is one stretch of arrival time. The batches are
-    written one after the other, with equally many files, so the stream takes them whole and in order.
+    This is how a streaming job is backfilled. Each batch is one stretch of arrival time. The rows are written
+    once; the batches then enter the inbox one after the other, with equally many files, so the stream takes
+    them whole and in order.
     """
     spark = history.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    width = max(spark.sparkContext.defaultParallelism, history.rdd.getNumPartitions() // batches)
-    rows = (history.union(_end_marker(history)) if close else history).withColumn("_origin", F.spark_partition_id())
-    stretches = rows.repartitionByRange(batches * width, "received_at", "_origin").drop("_origin")
-    stored = materialize(stretches.withColumn("_stretch", F.spark_partition_id()))
-    for batch in range(batches):
-        own = stored.where(F.col("_stretch").between(batch * width, (batch + 1) * width - 1))
-        own.repartitionById(width, "_stretch").drop("_stretch").write.mode("append").parquet(folder)
-        if stored.where(F.col("_stretch") >= (batch + 1) * width).isEmpty():
-            break
-        for _ in range(len(files.list_names(spark, folder)), (batch + 1) * width):
-            history.limit(0).write.mode("append").parquet(folder)
-        files.await_clock_tick(spark, folder)
+    staging = files.TemporaryFolder(spark, f"{folder}/_staging")
+    rows = history.union(_end_marker(history)) if close else history
+    stretches = _write_stretches(rows, f"{staging.path}/rows", batches) or [[]]
+    history.limit(0).write.parquet(f"{staging.path}/filler")
+    filler = files.read_bytes(spark, _paths_in(spark, f"{staging.path}/filler")[0])
+    width = max(1, *map(len, stretches))
+    for batch, paths in enumerate(stretches):
+        now = files.await_clock_tick(spark, folder)
+        targets = [f"{folder}/replay-{batch:05d}-{nth:05d}.parquet" for nth in range(width)]
+        for path, target in zip(paths, targets):
+            files.rename(spark, path, target)
+            files.set_modified(spark, target, now)
+        for target in targets[len(paths) :]:
+            files.publish_bytes(spark, target, filler)
+    staging.remove()
     return read_inbox(spark, folder, history.schema, width)
+
+
+def _write_stretches(rows: DataFrame, folder: str, count: int) -> list[list[str]]:
+    """Write at most ``count`` stretches of arrival time with about equally many rows, and list each one's files."""
+    spark, stretch = rows.sparkSession, F.when(F.col("received_at").isNull(), 0)
+    quantiles = F.percentile_approx("received_at", [nth / count for nth in range(1, count + 1)])
+    ends = rows.agg(quantiles.cast("array<string>")).first()[0] or []
+    for nth, end in enumerate(ends[:-1]):
+        stretch = stretch.when(F.col("received_at") <= wall_clock(end), nth)
+    divided = rows.withColumn("stretch_no", stretch.otherwise(count - 1))
+    if count > _OPEN_FILES:
+        divided = divided.hint("rebalance", "stretch_no")
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES + 1)}):
+        divided.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy="stretch_no")
+    return [paths for nth in range(count) if (paths := _paths_in(spark, f"{folder}/stretch_no={nth}"))]
+
+
+def _paths_in(spark: SparkSession, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.list_names(spark, folder)]

@@ -16,12 +16,8 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
-    """Settings that a query copies when it starts. The session is restored afterwards."""
-    # A busy key's events then reach its task as a few sessions from each input partition.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings inside the block. The session is restored afterwards."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -35,6 +31,15 @@ def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Itera
                 spark.conf.set(key, value)
 
 
+def _stream_settings(state_partitions: int | None) -> dict[str, str]:
+    """Settings that a query copies when it starts."""
+    # A busy key's events then reach its task as a few sessions from each input partition.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return settings
+
+
 def run_streams(
     spark: SparkSession,
     output: str,
@@ -50,7 +55,7 @@ def run_streams(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     running = []
     try:
-        with _starting, _stream_settings(spark, state_partitions):
+        with _starting, session_settings(spark, _stream_settings(state_partitions)):
             for name, writer in writers.items():
                 running.append(writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoints/{name}"))
         while running:

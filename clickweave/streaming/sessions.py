@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration_band
-from clickweave.functions.times import day_of, seconds
+from clickweave.functions.times import day_of, seconds, wall_clock
 from clickweave.operators.breaks import change_sessions
 from clickweave.operators.events import cut_to_seconds, timed
 from clickweave.operators.products import ITEM, time_spent, top_products
@@ -84,6 +84,18 @@ def _session_state(horizon: Column) -> Column:
     return F.when(F.col("session_end") <= horizon, "final").otherwise("open")
 
 
+def _time_of(rows: DataFrame, aggregate: Column) -> Column:
+    """An aggregate of times as a literal, by which a scan can skip rows."""
+    return wall_clock(rows.agg(aggregate.cast("string")).first()[0])
+
+
+def _in_open_sessions(events: DataFrame, open_sessions: DataFrame) -> DataFrame:
+    """The events of the open sessions, with their bounds. Those before the oldest one do not enter the join."""
+    spans = materialize(open_sessions.select(*SESSION_KEY, *SESSION_BOUNDS).distinct())
+    recent = events.where(F.col("event_time") >= _time_of(spans, F.min("session_start")))
+    return attach_sessions(recent, spans, how="inner")
+
+
 def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
     """Release each accepted event with the bounds of its complete session, and return the released events.
 
@@ -118,7 +130,7 @@ def _fold_settled(touches: DataFrame, open_sessions: DataFrame, horizon: Column)
     Such a folded row tells when its session ``began``, and takes the time of the session's first remaining event.
     That is less than a gap after the horizon, so no event can still arrive before it.
     """
-    held = attach_sessions(touches, open_sessions.select(*SESSION_KEY, *SESSION_BOUNDS).distinct(), how="inner")
+    held = _in_open_sessions(touches, open_sessions)
     time = F.col("event_time")
     recent = F.when(F.col("began").isNull() & (time > horizon), time).alias("event_time")
     first_remaining = F.min(time).over(Window.partitionBy(*SESSION))
@@ -127,14 +139,20 @@ def _fold_settled(touches: DataFrame, open_sessions: DataFrame, horizon: Column)
 
 
 def _resume_sessions(touches: DataFrame, gap: int) -> DataFrame:
-    """The product sessions of new events and of the rows that :func:`_fold_settled` has left."""
-    formed = change_sessions(touches.where("began IS NULL"), gap=gap)
+    """The product sessions of new events and of the rows that :func:`_fold_settled` has left.
+
+    Only the few sessions that start no later than the last folded row are shuffled again to meet those rows.
+    """
+    formed = materialize(change_sessions(touches.where("began IS NULL"), gap=gap))
     bounds = (F.col("event_time").alias(bound) for bound in SESSION_BOUNDS)
     folded = touches.where("began IS NOT NULL").select(*SESSION_KEY, *bounds, "product", "began")
+    last_fold = _time_of(folded, F.max("session_start"))
+    is_new = last_fold.isNull() | (F.col("session_start") > last_fold)
     session = Window.partitionBy(*SESSION)
     start = F.coalesce(F.min("began").over(session), "session_start").alias("session_start")
     end = F.max("session_end").over(session).alias("session_end")
-    return formed.unionByName(folded, allowMissingColumns=True).select(*SESSION_KEY, start, end, "product").distinct()
+    early = formed.where(~is_new).unionByName(folded, allowMissingColumns=True)
+    return formed.where(is_new).union(materialize(early.select(*SESSION_KEY, start, end, "product").distinct()))
 
 
 def rank_products(
@@ -153,7 +171,7 @@ def rank_products(
     def update(batch: DataFrame, load: str) -> None:
         arrived = timed(accepted(batch)).drop("event_type").withColumn("began", F.lit(None).cast("timestamp_ntz"))
         touches, horizon = pending.along_with(arrived), _horizon(batch, gap)
-        formed = materialize(_resume_sessions(touches, gap).withColumn("state", _session_state(horizon)))
+        formed = _resume_sessions(touches, gap).withColumn("state", _session_state(horizon))
         final = F.col("state") == "final"
         sessions.replace(formed, load, ["open"])
         totals.upsert(time_spent(formed.where(final)).select(*ITEM, "seconds"), load)

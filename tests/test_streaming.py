@@ -25,6 +25,7 @@ from tests.support import (
     clicks,
     rows,
     with_file_numbers,
+    work_done,
     write_csv_files,
 )
 
@@ -192,3 +193,23 @@ def test_the_events_of_an_open_session_are_written_once_and_go_when_it_ends(spar
     feed(sessions.enrich_events, click(200))
     assert pending.folders()[0] == first and pending.read().count() == 2
     assert bounds(feed(sessions.enrich_events)) == [(0, 200)] and pending.folders() == []
+
+
+def test_a_replay_writes_its_rows_once_and_delivers_them_in_order(spark, tmp_path):
+    history, batches = clicks(spark, [click(second * 7 % 3000) for second in range(3000)]), []
+    with work_done(spark, tmp_path / "log") as work:
+        stream = replay(history, f"{tmp_path}/inbox", batches=12)
+    assert work["written_rows"] == 3000 and work["shuffled_rows"] < 100
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(rows(batch, "received_at"))))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(batches) == 12
+    assert [row for batch in batches for row in batch] == [(at(second),) for second in range(3000)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_product_sessions_that_close_in_their_batch_are_not_shuffled_to_be_resumed(spark, feed, tmp_path):
+    deliveries = [click(30 * nth, "AB"[nth % 2]) for nth in range(4000)]
+    with work_done(spark, tmp_path / "log") as work:
+        ranking = feed(sessions.rank_products, *deliveries)
+    assert sorted(rows(ranking)) == [("c", 1, "A", 0), ("c", 2, "B", 0)]
+    assert work["shuffled_rows"] < 4 * len(deliveries)
