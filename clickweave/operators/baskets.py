@@ -1,50 +1,93 @@
-"""Products that share sessions, found as a set-overlap join with prefix filtering.
+"""Products that share sessions.
+
+A narrow session is one row, whose products are paired where it lies. The others go through a set-overlap
+join with prefix filtering.
 
 See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
-Order the sessions by their number of products. Two products that share two sessions share one that is
+Order those sessions by their number of products. Two products that share two sessions share one that is
 the last of neither. So a product looks for partners everywhere but in its widest session, and a crawl
 through the whole catalogue yields no candidates; it is only probed for the pairs found elsewhere.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.hashing import checksum
+from clickweave.functions.times import day_of, seconds
 from clickweave.operators.products import ITEM, identified, product_stays
-from clickweave.schema import GAP_SECONDS
+from clickweave.operators.sessions import activity_slots, chain_spans
+from clickweave.schema import GAP_SECONDS, SESSION_BOUNDS, SESSION_KEY
 from clickweave.sources.scratch import materialize
 
 # The products of a wide session are spread over tiles of about this many, each a join key of its own.
 TILE_PRODUCTS = 200
 
+# The slots of time of a narrow session list no more products than this, together.
+_NARROW_PRODUCTS = 50
+
 _BASKET = ["category", "session"]
 _PAIR = ["category", "product_a", "product_b"]
 
 
 def viewed_together(events: DataFrame, gap: int = GAP_SECONDS, tile_products: int = TILE_PRODUCTS) -> DataFrame:
     """Pairs of products that are ``together`` in two sessions or more, and their ``lift`` over chance."""
+    baskets = materialize(_baskets(identified(events), gap, min(_NARROW_PRODUCTS, tile_products)))
+    narrow, product = baskets.where("rest IS NULL"), F.explode("products").alias("product")
+    touches = baskets.select("category", "rest.user_id", "products", F.explode("rest.bounds").alias("event_time"))
     session = F.struct("session_start", "user_id").alias("session")
-    members = materialize(product_stays(identified(events), gap).select(*ITEM, session))
+    members = materialize(product_stays(touches.withColumn("product", product), gap).select(*ITEM, session))
     widths = members.groupBy(*_BASKET).agg(F.count("*").alias("width"))
     sized = members.join(widths, _BASKET)
-    products = materialize(
-        sized.groupBy(*ITEM)
-        .agg(F.count("*").alias("sessions"), F.max(F.struct("width", "session")).alias("widest"))
-        .where(F.col("sessions") >= 2)
-    )
-    prefixes = sized.join(products, list(ITEM)).where(F.col("session") != F.col("widest.session"))
-    pairs = _count_pairs(prefixes.select(*_BASKET, "product", "width"), tile_products)
-    for side in "ab":
-        named = products.withColumnsRenamed({name: f"{name}_{side}" for name in ("product", "sessions", "widest")})
-        pairs = pairs.join(named, ["category", f"product_{side}"])
+    widest = materialize(sized.groupBy(*ITEM).agg(F.max(F.struct("width", "session")).alias("widest")))
+    prefixes = sized.join(widest, list(ITEM)).where(F.col("session") != F.col("widest.session"))
+    found = _pairs_in_rows(narrow).union(_pairs_in_tiles(prefixes.select(*_BASKET, "product", "width"), tile_products))
+    pairs = _on_both_sides(found.groupBy(*_PAIR).agg(F.sum("copies").alias("together")), widest, "widest")
+    may_share_more = F.col("widest_a").isNotNull() & F.col("widest_b").isNotNull()
+    is_frequent = F.col("together") >= 2
+    frequent = _add_widest_session(pairs.where(is_frequent | may_share_more), members).where(is_frequent)
 
-    totals = widths.groupBy("category").agg(F.count("*").cast("double").alias("all_sessions"))
+    held = narrow.select("category", product).union(members.select(*ITEM))
+    products = materialize(held.groupBy(*ITEM).agg(F.count("*").alias("sessions")).where(F.col("sessions") >= 2))
+    sessions = narrow.select("category").union(widths.select("category"))
+    totals = sessions.groupBy("category").agg(F.count("*").cast("double").alias("all_sessions"))
     lift = F.col("together") * F.col("all_sessions") / (F.col("sessions_a").cast("double") * F.col("sessions_b"))
-    frequent = _add_widest_session(pairs, members).where(F.col("together") >= 2)
-    return frequent.join(totals, "category").select(*_PAIR, "together", lift.alias("lift"))
+    counted = _on_both_sides(frequent, products, "sessions").join(totals, "category")
+    return counted.select(*_PAIR, "together", lift.alias("lift"))
+
+
+def _baskets(events: DataFrame, gap: int, narrow_products: int) -> DataFrame:
+    """The sorted ``products`` of each narrow session, and of each slot of the ``rest``, with its user and bounds.
+
+    Each day of a key is handled on its own, so sessions near midnight belong to the rest as well.
+    """
+    slots = activity_slots(events, width=gap, measures=[F.collect_set("product").alias("products")])
+    piece = [*SESSION_KEY, "day", "session_seq"]
+    chained = chain_spans(slots.withColumn("day", day_of("session_start")), piece[:-1], gap)
+    # A slot of the day before can reach one gap into this day, and be continued for another.
+    of_piece, margin = Window.partitionBy(*piece), seconds(2 * gap)
+    start, end = F.min("session_start").over(of_piece), F.max("session_end").over(of_piece)
+    is_whole = day_of(start - margin) == day_of(end + margin)
+    is_narrow = F.sum(F.size("products")).over(of_piece) <= narrow_products
+    rest = F.when(~(is_whole & is_narrow), F.struct("user_id", F.array(*SESSION_BOUNDS).alias("bounds")))
+    products = F.sort_array(F.array_distinct(F.flatten(F.collect_list("products")))).alias("products")
+    return chained.withColumn("rest", rest).groupBy(*piece, "rest").agg(products).select("category", "rest", "products")
+
+
+def _on_both_sides(pairs: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Add a ``column`` of ``products`` for both products of each pair, or null."""
+    for side in "ab":
+        named = products.withColumnsRenamed({name: f"{name}_{side}" for name in ("product", column)})
+        pairs = pairs.join(named, ["category", f"product_{side}"], "left")
+    return pairs
+
+
+def _pairs_in_rows(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("category", "products", F.posexplode("products").alias("nth", "product_a"))
+    later = F.explode(F.slice("products", F.col("nth") + 2, F.size("products")))
+    return firsts.withColumn("product_b", later).select(*_PAIR, F.lit(1).alias("copies"))
 
 
-def _count_pairs(members: DataFrame, tile_products: int) -> DataFrame:
+def _pairs_in_tiles(members: DataFrame, tile_products: int) -> DataFrame:
     """Sessions with the same products are paired once, and count for all of them."""
     contents = members.groupBy(*_BASKET).agg(checksum("product").alias("content"))
     kinds = contents.groupBy("category", "content").agg(F.min("session").alias("session"), F.count("*").alias("copies"))
@@ -54,7 +97,7 @@ def _count_pairs(members: DataFrame, tile_products: int) -> DataFrame:
     left = members.select(*_BASKET, F.col("product").alias("product_a"), "copies", every_tile.alias("tile"))
     right = members.select(*_BASKET, F.col("product").alias("product_b"), own_tile.alias("tile"))
     pairs = left.hint("merge").join(right, [*_BASKET, "tile"]).where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy(*_PAIR).agg(F.sum("copies").alias("together"))
+    return pairs.select(*_PAIR, "copies")
 
 
 def _add_widest_session(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from clickweave.operators import baskets, graphs, product_graph, products
 from clickweave.operators.breaks import change_sessions
-from tests.support import assert_same_rows, click, clicks, day, frame, rows
+from tests.support import assert_same_rows, click, clicks, day, frame, rows, work_done
 
 
 def trail(names, user="u", start=0):
@@ -58,6 +58,31 @@ def test_pairs_match_counting_every_pair_of_every_session(spark):
     assert_same_rows(rows(baskets.viewed_together(events, tile_products=7)), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_products_of_a_narrow_session_are_shuffled_as_one_row(spark, tmp_path):
+    events = [event for user in range(500) for event in trail("ABCDEF", f"u{user}", start=40_000)]
+    with work_done(spark, tmp_path / "log") as work:
+        pairs = rows(baskets.viewed_together(clicks(spark, events)))
+    assert_same_rows(pairs, [("c", *pair, 500, 1.0) for pair in itertools.combinations("ABCDEF", 2)])
+    assert work["shuffled_rows"] < len(events)
+
+
+@pytest.mark.parametrize("gap", [300, 7001])
+def test_pairs_add_up_over_narrow_wide_and_overnight_sessions(spark, gap):
+    rng, second, events = random.Random(gap), 86_000, []
+    catalogue = [f"p{number:02}" for number in range(40)]
+    visits = [rng.choices(catalogue, k=width) for width in [6, 30, 20, *rng.choices(range(1, 10), k=150)]]
+    for visit in visits:
+        for name in visit:
+            second += rng.choice([1, gap // 2, gap - 1])
+            events.append(click(second, name))
+        second += rng.choice([gap - 1, 20_000])
+    own = Counter(name for visit in visits for name in set(visit))
+    shared = Counter(pair for visit in visits for pair in itertools.combinations(sorted(set(visit)), 2))
+    expected = [("c", a, b, n, n * len(visits) / (own[a] * own[b])) for (a, b), n in shared.items() if n >= 2]
+    assert_same_rows(rows(baskets.viewed_together(clicks(spark, events), gap, tile_products=7)), expected)
+
+
 def test_a_crawl_of_the_whole_catalogue_is_not_paired_up(spark):
     crawl = [click(number % 200, f"p{number}", "crawler") for number in range(50_000)]
     pairs = baskets.viewed_together(clicks(spark, crawl + trail(["p1", "p2"])))
