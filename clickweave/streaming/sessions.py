@@ -99,8 +99,9 @@ def _in_open_sessions(events: DataFrame, open_sessions: DataFrame) -> DataFrame:
 def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, every: str | None = None) -> DataFrame:
     """Release each accepted event with the bounds of its complete session, and return the released events.
 
-    They are the table ``events``. An event is written once to ``pending``, where it waits; only the bounds of
-    the ``open`` sessions are revised by each batch. A pending day goes when no open session began by then.
+    They are the table ``events``. An event whose session outlasts its batch is written once to ``pending``, where
+    it waits; only the bounds of the ``open`` sessions are revised by each batch. A pending day goes when no open
+    session began by then.
     """
     spark = deliveries.sparkSession
     events = Table(spark, f"{output}/events", schema=_ENRICHED)
@@ -108,14 +109,15 @@ def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
 
     def update(batch: DataFrame, load: str) -> None:
         arrived = timed(accepted(batch))
-        pending.append(arrived.withColumn("day", day_of("event_time")), load)
         spans = still_open.along_with(activity_slots(arrived, width=gap).drop("slot"))
         formed = materialize(merge_spans(spans, gap=gap).withColumn("state", _session_state(_horizon(batch, gap))))
         final = formed.where("state = 'final'").select(*SESSION_KEY, *SESSION_BOUNDS)
         days = final.select(F.explode(F.sequence(*map(day_of, SESSION_BOUNDS)))).distinct()
-        waiting = pending.read(day for (day,) in days.collect()).drop("day")
+        waiting = pending.along_with(arrived, [day for (day,) in days.collect()])
         events.append(attach_sessions(waiting, final, how="inner"), load)
-        # The bounds go after the events: a replayed batch then closes the same sessions again.
+        # In this order, a replayed batch releases no event twice and closes the same sessions again.
+        held = _in_open_sessions(arrived, formed.where("state = 'open'")).drop(*SESSION_BOUNDS)
+        pending.append(held.withColumn("day", day_of("event_time")), load)
         still_open.replace(formed.where("state = 'open'"), load)
         oldest = still_open.read().agg(F.min(day_of("session_start"))).first()[0]
         pending.drop(day for day in pending.partitions() if oldest is None or day < str(oldest))

@@ -213,3 +213,17 @@ def test_product_sessions_that_close_in_their_batch_are_not_shuffled_to_be_resum
         ranking = feed(sessions.rank_products, *deliveries)
     assert sorted(rows(ranking)) == [("c", 1, "A", 0), ("c", 2, "B", 0)]
     assert work["shuffled_rows"] < 4 * len(deliveries)
+
+
+@pytest.mark.parametrize("stop_at", [None, "pending", "open"])
+def test_only_events_whose_session_outlasts_their_batch_wait(spark, feed, tmp_path, fail_commit, stop_at):
+    deliveries = click(0), click(100), click(100), click(20_000)
+    if stop_at:
+        fail_commit(f"out/{stop_at}/commits", after=True)
+        with pytest.raises(StreamingQueryException, match="stopped at"):
+            feed(sessions.enrich_events, *deliveries)
+    else:
+        assert bounds(feed(sessions.enrich_events, *deliveries)) == [(0, 100)]
+    assert rows(Table(spark, f"{tmp_path}/out/pending").read(), "event_time") == [(at(20_000),)]
+    released = feed(sessions.enrich_events)
+    assert bounds(released) == [(0, 100), (20_000, 20_000)] and released.count() == 4
