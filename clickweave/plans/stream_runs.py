@@ -1,5 +1,6 @@
 """The streaming jobs as queries: each replays a stored table in order of arrival and returns the final result."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +20,27 @@ from clickweave.sources.warehouse import read_table
 from clickweave.streaming import clicks, conversions, exports, scores, sessions
 from clickweave.streaming.inbox import replay
 
+# State is only forgotten between batches, so the executors' memory must hold a whole batch, and a task its share.
+STATE_BATCH_ROWS = 5_000_000
+STATE_TASK_ROWS = 250_000
+
+_BATCHES = 3
+
 _IS_ACCEPTED = "click_events.event_time BETWEEN received_at - INTERVAL 1 HOUR AND received_at + INTERVAL 1 HOUR"
 _ACCEPTED_EVENTS = f"{TIMED_EVENTS} AND {_IS_ACCEPTED}"
 _ACCEPTED_SESSIONS = SESSIONS_OF.format(events=_ACCEPTED_EVENTS, rule=ON_PAUSE)
 
 
-def _click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "click_events"), scratch_path(spark, "click-inbox"), close=True)
+def _click_stream(spark: SparkSession, data_dir: str, batches: int = _BATCHES) -> DataFrame:
+    return replay(read_table(spark, data_dir, "click_events"), scratch_path(spark, "click-inbox"), batches, close=True)
 
 
 def _run_with_state(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
-    """This state ends with the replay, so it is sized by the table's splits and the cores at hand."""
-    splits = read_table(spark, data_dir, "click_events").rdd.getNumPartitions()
-    partitions = max(splits, spark.sparkContext.defaultParallelism)
-    return job(_click_stream(spark, data_dir), scratch_path(spark, job.__name__), state_partitions=partitions)
+    """A larger table is replayed in more batches, and the state is sized by one batch and the cores at hand."""
+    deliveries = read_table(spark, data_dir, "click_events").count()
+    batches = max(_BATCHES, math.ceil(deliveries / STATE_BATCH_ROWS))
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(deliveries / batches / STATE_TASK_ROWS))
+    return job(_click_stream(spark, data_dir, batches), scratch_path(spark, job.__name__), state_partitions=partitions)
 
 
 def _change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

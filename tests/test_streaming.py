@@ -227,3 +227,14 @@ def test_only_events_whose_session_outlasts_their_batch_wait(spark, feed, tmp_pa
     assert rows(Table(spark, f"{tmp_path}/out/pending").read(), "event_time") == [(at(20_000),)]
     released = feed(sessions.enrich_events)
     assert bounds(released) == [(0, 100), (20_000, 20_000)] and released.count() == 4
+
+
+def test_a_larger_log_is_deduplicated_in_more_batches_and_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(stream_runs, "STATE_BATCH_ROWS", 2000)
+    monkeypatch.setattr(stream_runs, "STATE_TASK_ROWS", 250)
+    deliveries = [click(second, received=second + delay) for second in range(0, 60_000, 10) for delay in (0, 3000)]
+    clicks(spark, deliveries).write.parquet(f"{tmp_path}/click_events.parquet")
+    with work_done(spark, tmp_path / "log") as work:
+        events = stream_runs.stream_click_dedup(spark, str(tmp_path))
+    assert sorted(rows(events)) == [delivery[:5] for delivery in deliveries[::2]]
+    assert work["most_rows_in_a_task"] < 350
