@@ -1,12 +1,13 @@
 """An inbox: a folder that receives Parquet files in the order of their rows' ``received_at``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from clickweave.functions.times import wall_clock
 from clickweave.sources import files
-from clickweave.streaming.runner import session_settings
 
 # The times of the marker row that ends a stream. It moves every watermark past all real events.
 END_OF_STREAM = "9999-12-31 00:00:00"
@@ -80,10 +81,24 @@ def _write_stretches(rows: DataFrame, folder: str, count: int) -> list[list[str]
     divided = rows.withColumn("stretch_no", stretch.otherwise(count - 1))
     if count > _OPEN_FILES:
         divided = divided.hint("rebalance", "stretch_no")
-    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES + 1)}):
-        divided.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy="stretch_no")
+    _write_unsorted(divided, folder, "stretch_no")
     return [paths for nth in range(count) if (paths := _paths_in(spark, f"{folder}/stretch_no={nth}"))]
 
 
+def _write_unsorted(rows: DataFrame, folder: str, partition_by: str) -> None:
+    """Write partitions side by side, in a session of their own, as the setting would upset other threads' writes."""
+    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"replay_{uuid.uuid4().hex}"
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES + 1)
+    rows.createGlobalTempView(view)
+    try:
+        shared = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy=partition_by)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _paths_in(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in files.list_names(spark, folder)]

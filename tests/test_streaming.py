@@ -238,3 +238,10 @@ def test_a_larger_log_is_deduplicated_in_more_batches_and_tasks(spark, monkeypat
         events = stream_runs.stream_click_dedup(spark, str(tmp_path))
     assert sorted(rows(events)) == [delivery[:5] for delivery in deliveries[::2]]
     assert work["most_rows_in_a_task"] < 350
+
+
+def test_a_replay_never_changes_the_settings_that_other_threads_see(spark, monkeypatch, tmp_path):
+    history, changed = clicks(spark, [click(0), click(10)]), []
+    monkeypatch.setattr(spark.conf, "set", lambda key, value: changed.append(key))
+    replay(history, f"{tmp_path}/inbox")
+    assert changed == [] and spark.read.parquet(f"{tmp_path}/inbox").count() == 2
