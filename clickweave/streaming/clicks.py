stream_top_products: scan each batch and its sessions less often

Symptom: Ranking 4.3M clicks read 27.1M rows; only 8.5M of them belong to the replay that feeds the stream.
Evidence: Each batch had a full scan just for its latest arrival (4.3M rows in all), and its sessions were scanned whole to pick out the few open ones (1.9M) and the few resumed ones (1.3M).
Fix: Observe the latest arrival while the sessions are formed, take the open sessions from their stored partition, and find the resumed ones by a stored flag that lets Parquet skip pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1477 -> 1116 s, shuffle 4.91 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.27 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6345 -> 5496 s, shuffle 29.37 -> 29.36 GB, spill 4.47 -> 4.29 GB, read 27.63 -> 19.18 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1513 -> 1269 s, shuffle 5.39 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 3.44 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,9 +5,11 @@ on the row alone, so batch boundaries cannot change a result, and it bounds how
 accepted events can be, so no watermark ever drops one.
 """
 
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -46,9 +48,27 @@ def watermarked(deliveries: DataFrame) -> DataFrame:
     return clocked.withWatermark("clock", f"{2 * TOLERANCE_SECONDS + 1} seconds")
 
 
-def frontier(batch: DataFrame) -> Column:
-    """The second before which no event will be accepted after this batch."""
-    latest = batch.agg(F.max("received_at")).first()[0]
+def observe_arrivals(batch: DataFrame) -> tuple[DataFrame, Observation]:
+    """The batch, made to note its latest arrival for :func:`frontier` while it is read for another purpose.
+
+    Its first action must read all of it, in the batch's own session: in a union, put it on the left.
+    """
+    arrivals = Observation()
+    return batch.observe(arrivals, F.max("received_at").cast("string").alias("latest")), arrivals
+
+
+def _latest_arrival(batch: DataFrame, arrivals: Observation | None) -> datetime | None:
+    if arrivals is not None:
+        # Spark prunes a plan that turns out to be empty, and then fails to report what it has observed.
+        with suppress(Py4JJavaError, KeyError):
+            latest = arrivals.get["latest"]
+            return datetime.fromisoformat(latest) if latest else None
+    return batch.agg(F.max("received_at")).first()[0]
+
+
+def frontier(batch: DataFrame, arrivals: Observation | None = None) -> Column:
+    """The second before which no event will be accepted after this batch. Observed ``arrivals`` save a scan."""
+    latest = _latest_arrival(batch, arrivals)
     if latest is None:
         return wall_clock("0001-01-01")
     return wall_clock(str(latest.replace(microsecond=0) - timedelta(seconds=TOLERANCE_SECONDS)))

@@ -4,7 +4,7 @@ Jobs that need only a session's bounds keep them in Spark's session windows. Job
 hold those back in a table, because one robot's session can be too large for a row of state.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.durations import duration_band
@@ -16,7 +16,7 @@ from clickweave.operators.sessions import activity_slots, attach_sessions, merge
 from clickweave.schema import EVENT_FIELDS, GAP_SECONDS, SESSION, SESSION_BOUNDS, SESSION_KEY, ddl
 from clickweave.sources.scratch import materialize
 from clickweave.sources.table import MergedTable, Table
-from clickweave.streaming.clicks import accepted, frontier, rejects, watermarked
+from clickweave.streaming.clicks import accepted, frontier, observe_arrivals, rejects, watermarked
 from clickweave.streaming.runner import run_streams, stateful_to_loads, to_files, to_loads
 
 _BANDS = "day date, category string, band string, sessions bigint"
@@ -75,9 +75,9 @@ def count_bands(
     return bands.read()
 
 
-def _horizon(batch: DataFrame, gap: int) -> Column:
+def _horizon(batch: DataFrame, gap: int, arrivals: Observation | None = None) -> Column:
     """The last second that is a whole ``gap`` before every event still to come."""
-    return frontier(batch) - seconds(gap)
+    return frontier(batch, arrivals) - seconds(gap)
 
 
 def _session_state(horizon: Column) -> Column:
@@ -126,6 +126,11 @@ def enrich_events(deliveries: DataFrame, output: str, gap: int = GAP_SECONDS, ev
     return events.read()
 
 
+def _touches(batch: DataFrame) -> DataFrame:
+    """The accepted events, with the columns of the rows that :func:`_fold_settled` leaves."""
+    return timed(accepted(batch)).drop("event_type").withColumn("began", F.lit(None).cast("timestamp_ntz"))
+
+
 def _fold_settled(touches: DataFrame, open_sessions: DataFrame, horizon: Column) -> DataFrame:
     """What open sessions must remember: their events after ``horizon``, and one row per product before it.
 
@@ -140,21 +145,24 @@ def _fold_settled(touches: DataFrame, open_sessions: DataFrame, horizon: Column)
     return held.select(*SESSION, "product", recent).distinct().withColumns(folded).drop("session_start")
 
 
-def _resume_sessions(touches: DataFrame, gap: int) -> DataFrame:
-    """The product sessions of new events and of the rows that :func:`_fold_settled` has left.
+def _resume_sessions(arrived: DataFrame, held: DataFrame, gap: int) -> DataFrame:
+    """The product sessions of the ``arrived`` events and of the rows that :func:`_fold_settled` has ``held`` back.
 
     Only the few sessions that start no later than the last folded row are shuffled again to meet those rows.
     """
-    formed = materialize(change_sessions(touches.where("began IS NULL"), gap=gap))
     bounds = (F.col("event_time").alias(bound) for bound in SESSION_BOUNDS)
-    folded = touches.where("began IS NOT NULL").select(*SESSION_KEY, *bounds, "product", "began")
+    folded = held.where("began IS NOT NULL").select(*SESSION_KEY, *bounds, "product", "began")
     last_fold = _time_of(folded, F.max("session_start"))
     is_new = last_fold.isNull() | (F.col("session_start") > last_fold)
+    touches = arrived.union(held.where("began IS NULL"))
+    # A scan skips Parquet pages by a stored flag, but not by a time without a zone.
+    formed = materialize(change_sessions(touches, gap=gap).withColumn("is_new", is_new))
     session = Window.partitionBy(*SESSION)
     start = F.coalesce(F.min("began").over(session), "session_start").alias("session_start")
     end = F.max("session_end").over(session).alias("session_end")
-    early = formed.where(~is_new).unionByName(folded, allowMissingColumns=True)
-    return formed.where(is_new).union(materialize(early.select(*SESSION_KEY, start, end, "product").distinct()))
+    early = formed.where("is_new = false").unionByName(folded, allowMissingColumns=True)
+    resumed = materialize(early.select(*SESSION_KEY, start, end, "product").distinct())
+    return formed.where("is_new").drop("is_new").union(resumed)
 
 
 def rank_products(
@@ -171,15 +179,18 @@ def rank_products(
     ranking = Table(spark, f"{output}/ranking", schema=_RANKING)
 
     def update(batch: DataFrame, load: str) -> None:
-        arrived = timed(accepted(batch)).drop("event_type").withColumn("began", F.lit(None).cast("timestamp_ntz"))
-        touches, horizon = pending.along_with(arrived), _horizon(batch, gap)
-        formed = _resume_sessions(touches, gap).withColumn("state", _session_state(horizon))
-        final = F.col("state") == "final"
+        observed, arrivals = observe_arrivals(batch)
+        arrived = _touches(batch)
+        held = pending.along_with(arrived.limit(0))
+        resumed = _resume_sessions(_touches(observed), held, gap)
+        # Forming the sessions has read the batch, so its arrivals are known by now.
+        horizon = _horizon(batch, gap, arrivals)
+        formed = resumed.withColumn("state", _session_state(horizon))
         sessions.replace(formed, load, ["open"])
-        totals.upsert(time_spent(formed.where(final)).select(*ITEM, "seconds"), load)
+        totals.upsert(time_spent(formed.where("state = 'final'")).select(*ITEM, "seconds"), load)
         ranking.replace(top_products(totals.read(), count), load)
         # The pending events go last: a replayed batch then forms the same sessions again.
-        pending.replace(_fold_settled(touches, formed.where(~final), horizon), load)
+        pending.replace(_fold_settled(held.union(arrived), sessions.read(["open"]), horizon), load)
 
     run_streams(spark, output, {"ranking": to_loads(deliveries, update)}, every)
     return ranking.read()

@@ -38,7 +38,7 @@ def spark_settings(spark, settings):
 
 @contextmanager
 def work_done(spark, folder):
-    """What the block's tasks shuffled and wrote, known once it ends from an event log in the new ``folder``."""
+    """What the block's tasks read, shuffled and wrote, known once it ends from an event log in the new ``folder``."""
     folder.mkdir()
     jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -55,6 +55,7 @@ def work_done(spark, folder):
         log.stop()
     for line in (folder / "work").read_bytes().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            work["read_rows"] += task["Input Metrics"]["Records Read"]
             work["shuffled_rows"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["written_rows"] += task["Output Metrics"]["Records Written"]
             received = task["Shuffle Read Metrics"]["Total Records Read"]

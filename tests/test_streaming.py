@@ -215,6 +215,33 @@ def test_product_sessions_that_close_in_their_batch_are_not_shuffled_to_be_resum
     assert work["shuffled_rows"] < 4 * len(deliveries)
 
 
+def test_ranking_products_reads_a_batch_and_its_sessions_only_twice_each(spark, feed, tmp_path):
+    feed(sessions.rank_products, *(click(second) for second in range(0, 5000, 100)))
+    deliveries = [click(5000 + 30 * nth, "BA"[nth % 2]) for nth in range(60_000)]
+    with work_done(spark, tmp_path / "log") as work:
+        ranking = feed(sessions.rank_products, *deliveries)
+    assert sorted(rows(ranking)) == [("c", 1, "A", 4900), ("c", 2, "B", 0)]
+    assert work["read_rows"] < 4.5 * len(deliveries)
+
+
+def test_rejected_deliveries_close_product_sessions_with_nulls_and_copies(feed):
+    assert rows(feed(sessions.rank_products, click(None, received=0))) == []
+    unknown = [click(second, None, None, None) for second in (0.5, 0.5, 100.5)]
+    assert rows(feed(sessions.rank_products, *unknown)) == []
+    assert rows(feed(sessions.rank_products, (None,) * 6)) == []
+    assert rows(feed(sessions.rank_products, click(None, received=3999.9))) == []
+    assert rows(feed(sessions.rank_products, click(0, received=4000))) == [(None, 1, None, 100)]
+    assert rows(feed(sessions.rank_products)) == [(None, 1, None, 100)]
+
+
+@pytest.mark.parametrize("stop_at", ["sessions", "totals", "ranking"])
+def test_open_product_sessions_survive_a_stop_before_their_events_are_held(feed, fail_commit, stop_at):
+    fail_commit(f"out/{stop_at}/commits", after=True)
+    with pytest.raises(StreamingQueryException, match="stopped at"):
+        feed(sessions.rank_products, click(0, "B"), *(click(second) for second in range(100, 5000, 100)))
+    assert sorted(rows(feed(sessions.rank_products))) == [("c", 1, "A", 4800), ("c", 2, "B", 0)]
+
+
 @pytest.mark.parametrize("stop_at", [None, "pending", "open"])
 def test_only_events_whose_session_outlasts_their_batch_wait(spark, feed, tmp_path, fail_commit, stop_at):
     deliveries = click(0), click(100), click(100), click(20_000)
