sessionize_product_change_global: hold less of the log in each task

Symptom: A task held 218 MB at 4.3M clicks, and the sorted blocks kept growing with the log, to 2M rows each, at which they spill.
Evidence: The predecessor window sorted every row with a struct copy of itself (218 MB), finding the blocks' ends sorted whole scan splits (117 MB), and the two steps that cut and join up sessions kept their sorted rows again in aggregates (218 and 201 MB).
Fix: Size the blocks like the query's other sorting steps, lag columns instead of a struct, and pick the last row of a block or session from rows that are in order instead of aggregating them. Row numbering and rule-based sessions share these helpers.
Effect: at 1 GB of input CPU 1458 -> 1111 s, shuffle 7.86 -> 8.06 GB, spill 0.27 -> 0.00 GB, read 3.81 -> 2.76 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 7374 -> 5538 s, shuffle 47.00 -> 48.20 GB, spill 8.57 -> 0.00 GB, read 22.42 -> 16.75 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1501 -> 1170 s, shuffle 7.86 -> 8.01 GB, spill 0.36 -> 0.00 GB, read 3.77 -> 2.73 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -33,6 +33,20 @@ def _with_breaks(marked: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return marked.withColumns({"_opened": latest_break.over(block), "_final": latest_break.over(whole_block)})
 
 
+def _run_ends(rows: DataFrame, group: Sequence[str], run: Sequence[str], detail: Sequence[str], time: str) -> DataFrame:
+    """The last ``time`` per run and value of ``detail``. A group's rows with equal ``run`` columns follow each other.
+
+    Without detail, that is the run's last row. Picking it from sorted rows holds nothing, whereas an aggregate
+    holds every run twice over.
+    """
+    if detail:
+        return rows.groupBy(*group, *run, *detail).agg(F.max(time).alias(time))
+    in_order = Window.partitionBy(*group).orderBy(time)
+    next_run = F.struct(*(F.lead(name).over(in_order).alias(name) for name in run))
+    ends = F.lead(time).over(in_order).isNull() | (next_run != F.struct(*run))
+    return rows.withColumn("_ends", ends).where("_ends").select(*group, *run, time)
+
+
 def _between_breaks(
     marked: DataFrame, keys: Sequence[str], time: str, detail: Sequence[str] = (), tasks: int | None = None
 ) -> DataFrame:
@@ -42,14 +56,14 @@ def _between_breaks(
     session. Only the pieces at the two edges of each block meet the rest of their key to be joined up.
     """
     cut = _with_breaks(marked, keys, time)
-    lane = F.when(F.col("_opened") < F.col("_final"), F.col("block")).alias("_lane")
-    pieces = cut.groupBy("block", *keys, "_opened", lane, *detail).agg(F.max(time).alias("_last"))
+    in_lanes = cut.withColumn("_lane", F.when(F.col("_opened") < F.col("_final"), F.col("block")))
+    pieces = _run_ends(in_lanes, ["block", *keys], ["_opened", "_lane"], detail, time)
     if tasks:
         pieces = pieces.repartition(tasks, "_lane", *keys)
 
-    start = F.max("_opened").over(Window.partitionBy("_lane", *keys).orderBy("_last"))
-    parts = pieces.withColumn("session_start", start).groupBy("_lane", *keys, "session_start", *detail)
-    sessions = parts.agg(F.max("_last").alias("session_end"))
+    start = F.max("_opened").over(Window.partitionBy("_lane", *keys).orderBy(time))
+    parts = _run_ends(pieces.withColumn("session_start", start), ["_lane", *keys], ["session_start"], detail, time)
+    sessions = parts.withColumnRenamed(time, "session_end")
     if detail:
         same_session = Window.partitionBy("session_start", "_lane", *keys)
         sessions = sessions.withColumn("session_end", F.max("session_end").over(same_session))
@@ -165,7 +179,7 @@ def sessionize_on_global_change(
     The whole log is ordered by time, keys and item, so someone else's click can end a user's session.
     """
     order, tasks = [time, *keys, item], task_count(events)
-    log, previous = in_sequence(timed(events, time).select(*order), [], order), F.col("previous_row")
+    log, previous = in_sequence(timed(events, time).select(*order), [], order, tasks=tasks), F.col("previous_row")
     changed = previous[item] != F.col(item)
     # A key's events of one second follow each other, so copies can be dropped where they are.
     first_of_instant = ~previous.dropFields(item).eqNullSafe(F.struct(time, *keys))

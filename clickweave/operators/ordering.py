@@ -24,6 +24,9 @@ BLOCK_TO_OVERLAP = 12
 # A step that holds its rows several times over, in sorts and aggregates, gives a task about this many.
 TASK_ROWS = 500_000
 
+# ``monotonically_increasing_id`` counts the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks such a step needs. Adaptive execution goes by compressed bytes, and would take too few."""
@@ -31,41 +34,57 @@ def task_count(rows: DataFrame) -> int:
 
 
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    hot_key_rows: int = HOT_KEY_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``row_position``, from 1 within ``keys``, and ``previous_row``, the ``order`` columns of the row before.
 
     The order is ascending with nulls first; equal rows are numbered in any order. With no keys the
     whole table is one sequence. Ordinary keys take a single window. The rows of hot keys are first cut
-    into sorted blocks of even size, and each block is told how the blocks before it ended.
+    into sorted blocks of even size, ``tasks`` of them if given, and each block is told how the blocks
+    before it ended.
     """
     if not keys:
-        return _sequence_in_blocks(rows, keys, order, rows.count())
+        return _sequence_in_blocks(rows, keys, order, tasks or _block_count(rows, rows.count()))
     large_keys = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_key_rows)
     hot_keys = materialize(large_keys.orderBy(F.desc("_rows")).limit(_BROADCAST_KEYS))
     hot_row_count = hot_keys.agg(F.sum("_rows")).first()[0]
     if not hot_row_count:
         return _sequence_in_groups(rows, keys, order)
     ordinary, hot = (null_safe_join(rows, F.broadcast(hot_keys), keys, how) for how in ("anti", "semi"))
-    return _sequence_in_groups(ordinary, keys, order).unionByName(_sequence_in_blocks(hot, keys, order, hot_row_count))
+    in_blocks = _sequence_in_blocks(hot, keys, order, tasks or _block_count(hot, hot_row_count))
+    return _sequence_in_groups(ordinary, keys, order).unionByName(in_blocks)
+
+
+def _block_count(rows: DataFrame, row_count: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS))
 
 
 def _sequence_in_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
-    position, previous = F.row_number().over(window).cast("long"), F.lag(F.struct(*order)).over(window)
-    return rows.withColumns({"row_position": position, "previous_row": previous})
+    position = F.row_number().over(window).cast("long")
+    # The lag of a struct would put a second copy of its columns into every row that is sorted.
+    previous = F.struct(*(F.lag(name).over(window).alias(name) for name in order))
+    return rows.withColumns({"row_position": position, "previous_row": F.when(position > 1, previous)})
 
 
-def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int) -> DataFrame:
-    block_count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS))
+def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_count: int) -> DataFrame:
     # The input partition splits runs of equal rows and, unlike a random salt, is the same when a task is
     # retried. Range bounds come from a sample, so the blocks are stored before they are read twice.
     salted = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = salted.repartitionByRange(block_count, *keys, *order, "_origin")
-    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()).drop("_origin"))
+    ranges = salted.repartitionByRange(block_count, *keys, *order, "_origin").drop("_origin")
+    # A block's last row is noted while a task has just that block. For the maximum of a struct, Spark would
+    # sort all the stored blocks that a scan packs into one task.
+    backwards = ranges.sortWithinPartitions(*keys, *order, ascending=False)
+    last = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.struct(*order))
+    blocks = materialize(backwards.withColumns({"_block": F.spark_partition_id(), "_block_end": last}))
     group = ["_block", *keys]
 
-    endings = blocks.groupBy(*group).agg(F.count("*").alias("_rows"), F.max(F.struct(*order)).alias("_last"))
+    counts = blocks.groupBy(*group, "_block_end").agg(F.count("*").alias("_rows"))
+    endings = counts.groupBy(*group).agg(F.sum("_rows").alias("_rows"), F.max("_block_end").alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_block")
     handovers = endings.select(
         *group,
@@ -76,7 +95,7 @@ def _sequence_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     if block_count <= _BROADCAST_BLOCKS:
         handovers = F.broadcast(handovers)
 
-    in_blocks = _sequence_in_groups(blocks.repartitionById(block_count, "_block"), group, order)
+    in_blocks = _sequence_in_groups(blocks.drop("_block_end").repartitionById(block_count, "_block"), group, order)
     joined = null_safe_join(in_blocks, handovers, group, "left")
     continued = {
         "row_position": F.col("row_position") + F.coalesce("_rows_before", F.lit(0)),

@@ -1,8 +1,10 @@
 """Sessions that end on a change of product, on a rule, or at a maximum length."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickweave.operators import ordering
@@ -14,7 +16,8 @@ from clickweave.operators.breaks import (
     sessionize_on_global_change,
     sessionize_on_rule,
 )
-from tests.support import assert_same_rows, at, bounds, click, clicks, rows, work_done
+from clickweave.plans.sessionizing import SESSIONIZE_PRODUCT_CHANGE_GLOBAL_SQL, sessionize_product_change_global
+from tests.support import assert_matches_sql, assert_same_rows, at, bounds, click, clicks, rows, work_done
 
 
 @pytest.mark.parametrize(
@@ -73,6 +76,34 @@ def test_a_larger_log_is_cut_into_sessions_by_more_tasks(spark, monkeypatch, tmp
     assert bounds(enriched) == [(second, second) for second in range(16_000)]
 
 
+def test_a_task_holds_a_bounded_share_of_the_log_and_aggregates_no_rows_of_it(spark, monkeypatch, tmp_path, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 1000)
+    events = clicks(spark, [click(second, "AB"[second % 2], f"u{second % 2000}") for second in range(16_000)])
+    with work_done(spark, tmp_path / "log") as work:
+        sessionize_on_global_change(events)
+    assert work["most_rows_in_a_task"] < 2000
+    plans = capsys.readouterr().out
+    assert "lag(event_time" in plans and not re.search(r"partial_max\((struct\(|event_time)", plans)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_nulls_and_copies_keep_their_global_sessions_across_blocks(spark, monkeypatch, odd_dir):
+    monkeypatch.setattr(ordering, "TASK_ROWS", spark.read.parquet(f"{odd_dir}/click_events.parquet").count() // 20)
+    assert_matches_sql(sessionize_product_change_global(spark, odd_dir), odd_dir, SESSIONIZE_PRODUCT_CHANGE_GLOBAL_SQL)
+
+
+def test_a_log_without_times_has_no_global_sessions(spark):
+    enriched = sessionize_on_global_change(clicks(spark, [click(None)] * 2))
+    assert rows(enriched, "session_start", "session_end", "session_id") == [(None, None, None)] * 2
+
+
 def test_a_rule_is_the_only_reason_for_a_break(spark):
     events = clicks(spark, [click(0), click(500_000, kind=None), click(500_010), click(500_010.5, kind="login")])
     assert bounds(sessionize_on_rule(events, F.col("event_type") == "login")) == [(0, 500_000), (500_010, 500_010)]
